@@ -1,0 +1,26 @@
+"""What the models share."""
+
+import logging
+
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tidelog.storage.folders import Folder
+from tidelog.storage.outputs import write_table
+
+logger = logging.getLogger(__name__)
+
+
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Save a fitted model. An earlier one stays in place until this one is complete."""
+    target = Folder(spark, path)
+    draft = target.hidden_sibling("drafts")
+    model.save(draft.path)
+    target.replace_with(draft)
+
+
+def report_quality(figures: DataFrame, path: str) -> Row:
+    """Store and log one row of figures about a model."""
+    row = write_table(figures, path).first()
+    logger.info("%s: %s", path, row.asDict())
+    return row
