@@ -5,20 +5,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tidelog.operators.skew import MIN_SLICE_ROWS_SETTING
+from tidelog.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tidelog tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

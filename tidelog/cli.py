@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from tidelog.jobs import change_logs, documents, history, lookups, summaries, words
 from tidelog.plans.catalog import named_queries
+from tidelog.session import session_builder
 from tidelog.storage.outputs import write_table
 from tidelog.streaming import devices as device_streams
 from tidelog.streaming import forward, joins, tables
@@ -106,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidelog").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tidelog {name}").getOrCreate()
+    spark = session_builder(f"tidelog {name}").getOrCreate()
     result = JOBS[name](spark, **options)
     if isinstance(result, RunningJob):
         _run_until_signalled(result)

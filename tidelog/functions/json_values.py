@@ -34,6 +34,11 @@ def json_text(value: Column) -> Column:
     return F.btrim(F.try_validate_utf8(value.cast("string")), F.lit(_WHITE_SPACE))
 
 
+def object_text(text: Column) -> Column:
+    """The text or leaf if it starts an object, else null."""
+    return F.when(text.startswith("{"), text)
+
+
 def mark_values(text: Column) -> Column:
     """Mark the member values that `from_json` would blur. Broken JSON stays broken."""
     strings_marked = F.regexp_replace(
@@ -44,7 +49,7 @@ def mark_values(text: Column) -> Column:
         _up_to_value(_RESPELLED_NUMBER) + f"({_RESPELLED_NUMBER})",
         f'$1"{_NUMBER_MARK}$2"',
     )
-    at_risk = text.rlike(rf":\s*+(?:{_MISLEADING_STRING}|{_RESPELLED_NUMBER})")
+    at_risk = text.rlike(rf":\s*+(?:{_MISLEADING_STRING}|-0|[-\d]++[.eE])")
     return F.when(at_risk, all_marked).otherwise(text)
 
 
@@ -59,15 +64,15 @@ def _up_to_value(start: str) -> str:
 def parse_members(text: Column, names: Iterable[str]) -> Column:
     """A struct of the named leaves of an object, whose field `BROKEN` is set on bad syntax.
 
-    Null unless the text starts an object. Text after the object is ignored.
+    Text after the object is ignored.
     """
     schema = ", ".join(f"`{name}` string" for name in (*names, BROKEN))
-    return F.from_json(F.when(text.startswith("{"), text), schema, _STRICT)
+    return F.from_json(text, schema, _STRICT)
 
 
 def parse_map(text: Column) -> Column:
-    """All leaves of an object as a map, repeated names included; null for anything else."""
-    return F.from_json(F.when(text.startswith("{"), text), "map<string,string>")
+    """All leaves of an object as a map, repeated names included."""
+    return F.from_json(text, "map<string,string>")
 
 
 def last_of_repeats(members: Column) -> Column:

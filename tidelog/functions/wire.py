@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LONG_BYTES = 8
-_COUNT_LINE = r"\A\[(.*)@(-?\d+)/(-?\d+)\] (\d+)\z"
 
 
 def encode_long(number: Column | str) -> Column:
@@ -29,17 +28,16 @@ def decode_windowed_key(data: Column) -> tuple[Column, Column]:
 
 
 def count_line(word: Column, start: Column, end: Column, count: Column) -> Column:
-    """A windowed count as the line `[word@start/end] count`."""
+    """A windowed count as the line `[word@start/end] count`. Words hold none of these marks."""
     return F.concat(F.lit("["), word, F.lit("@"), start, F.lit("/"), end, F.lit("] "), count)
 
 
 def parse_count_line(line: Column | str) -> list[Column]:
     """The columns `word`, `window_start`, `window_end` and `word_count` of a `count_line`."""
-    numbers = {2: "window_start", 3: "window_end", 4: "word_count"}
+    bounds = F.substring_index(F.substring_index(line, "]", 1), "@", -1)
     return [
-        F.regexp_extract(line, _COUNT_LINE, 1).alias("word"),
-        *(
-            F.regexp_extract(line, _COUNT_LINE, group).cast("bigint").alias(name)
-            for group, name in numbers.items()
-        ),
+        F.substr(F.substring_index(line, "@", 1), F.lit(2)).alias("word"),
+        F.substring_index(bounds, "/", 1).cast("bigint").alias("window_start"),
+        F.substring_index(bounds, "/", -1).cast("bigint").alias("window_end"),
+        F.substring_index(line, " ", -1).cast("bigint").alias("word_count"),
     ]

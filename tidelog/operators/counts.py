@@ -66,12 +66,22 @@ def count_kept_and_dropped(
     )
 
 
-def count_document_words(documents: DataFrame, document_id: str, text: str) -> DataFrame:
-    """Each word's `word_count`, and the `document_count` of uniquely identified rows with it."""
+def count_document_words(documents: DataFrame, text: str) -> DataFrame:
+    """Each word's `word_count`, and the `document_count` of rows that hold it.
+
+    Each row yields its words and then its distinct words, so only totals per word are shuffled.
+    """
+    is_occurrence = F.col("place") < F.col("length")
     return (
-        tokenize(documents, text)
+        documents.select(words(text).alias("words"))
+        .select(F.array_size("words").alias("length"), "words")
+        .select("length", F.posexplode(F.concat("words", F.array_distinct("words"))))
+        .toDF("length", "place", "word")
         .groupBy("word")
-        .agg(F.count("*").alias("word_count"), F.count_distinct(document_id).alias("document_count"))
+        .agg(
+            F.count_if(is_occurrence).alias("word_count"),
+            F.count_if(~is_occurrence).alias("document_count"),
+        )
     )
 
 

@@ -58,24 +58,36 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
             for member, (name, integer_type) in _HISTORY_MEMBERS.items()
         )
     )
+    meta = J.last_of_repeats(F.col("_meta_leaves"))
+    values = {
+        **{name: J.as_string(leaves[member]) for member, name in _STRINGS.items()},
+        **{name: F.col(name) for name in (*_INTEGERS.values(), "history")},
+        "meta": F.transform_values(meta, lambda _, leaf: J.as_string(leaf)),
+    }
     return (
-        {"event_ms": F.unix_millis("record_ts"), "_text": J.json_text(F.col("record_value"))},
-        {"_leaves": J.parse_members(J.mark_values(F.col("_text")), _MEMBERS)},
+        {"_text": J.json_text(F.col("record_value"))},
+        {
+            "_is_null": F.col("record_value").isNull() | (F.col("_text") == "null"),
+            "_leaves": J.parse_members(J.mark_values(J.object_text(F.col("_text"))), _MEMBERS),
+        },
         {
-            "_history_leaves": J.parse_members(leaves["history"], _HISTORY_MEMBERS),
-            "_meta_leaves": J.parse_map(leaves["meta"]),
+            "_history_leaves": J.parse_members(J.object_text(leaves["history"]), _HISTORY_MEMBERS),
+            "_meta_leaves": J.parse_map(J.object_text(leaves["meta"])),
         },
-        {"_meta_leaves": J.last_of_repeats(F.col("_meta_leaves"))},
         {
-            **{name: J.as_string(leaves[member]) for member, name in _STRINGS.items()},
             **{name: J.as_integer(leaves[member], "bigint") for member, name in _INTEGERS.items()},
             "history": F.when(history_leaves.isNotNull(), history),
-            "meta": F.transform_values("_meta_leaves", lambda _, leaf: J.as_string(leaf)),
+            "_meta_is_flat": F.when(
+                F.col("_meta_leaves").isNotNull(), ~F.exists(F.map_values(meta), J.is_container)
+            ).otherwise(leaves["meta"].isNull()),
         },
         # A filter on a generated column stays above the generator. A filter on a plain column
         # would be pushed down to the scan, with one copy of the parse for each use of it.
         {"status": F.explode(F.array(_status()))},
-        {name: F.when(F.col("status") == OK, F.col(name)) for name in DOCUMENT},
+        {
+            "event_ms": F.unix_millis("record_ts"),
+            **{name: F.when(F.col("status") == OK, value) for name, value in values.items()},
+        },
     )
 
 
@@ -90,14 +102,9 @@ def _status() -> Column:
             leaves["history"].isNotNull() & F.col("history")[name].isNull()
             for name, _ in _HISTORY_MEMBERS.values()
         ),
-        leaves["meta"].isNotNull() & F.col("_meta_leaves").isNull(),
-        F.exists(F.map_values("_meta_leaves"), J.is_container),
+        ~F.col("_meta_is_flat"),
     ]
-    return (
-        F.when(F.col("record_value").isNull() | (F.col("_text") == "null"), NULL_VALUE)
-        .when(reduce(or_, faults), MALFORMED)
-        .otherwise(OK)
-    )
+    return F.when(F.col("_is_null"), NULL_VALUE).when(reduce(or_, faults), MALFORMED).otherwise(OK)
 
 
 @cache
@@ -119,7 +126,7 @@ def encode_documents(documents: DataFrame) -> DataFrame:
 
 def unknown_members(decoded: DataFrame) -> DataFrame:
     """One row of `event_ms`, `field_level` and `field_name` per member that decoding dropped."""
-    text = J.json_text(F.col("record_value"))
+    text = F.col("record_value").cast("string")
     levels = {
         "document": (text, _MEMBERS),
         "history": (J.parse_members(text, ["history"])["history"], _HISTORY_MEMBERS),

@@ -95,7 +95,7 @@ def with_preceding(
         earlier = _earlier([*measure.per, *keys, SLICE], [*order, _IS_ROW])
         results.append(measure.finish(measure.running(F.col(_input(name))).over(earlier)))
     return (
-        sliced.repartition(*keys, SLICE)
+        sliced.repartition(slicing.tasks, *keys, SLICE)
         .withColumns(dict(zip(measures, results)))
         .where(_IS_ROW)
         .select(*rows.columns, *measures)

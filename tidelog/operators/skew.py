@@ -19,6 +19,10 @@ _MIN_SLICE_ROWS = 50_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
+# The session's number of shuffle partitions is used as long as it gives tasks this many rows.
+_MIN_TASK_ROWS = 5_000
+_MAX_TASK_ROWS = 4_000_000
+
 # Bounds what is collected and broadcast: this many cuts, each a few numbers wide.
 _MAX_CUTS = 200_000
 
@@ -31,6 +35,7 @@ class Slicing:
 
     keys: Sequence[str]
     order: Sequence[str]
+    tasks: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
@@ -61,18 +66,19 @@ class Slicing:
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Plan slices of about a quarter of a shuffle partition's share of the rows.
+    """Choose a number of tasks for the rows, and plan slices of about a quarter of a task.
 
     Groups smaller than that stay whole. The `order` columns must be of fixed width, and rows that
     are equal in all of them stay together.
     """
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _MAX_TASK_ROWS)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, total // slices, 1)
+    slice_rows = max(smallest, total // min(_SLICES_PER_TASK * tasks, _MAX_CUTS), 1)
+    tasks = min(tasks, total // _MIN_TASK_ROWS + 2)
     if total <= slice_rows:
-        return Slicing(keys, order)
+        return Slicing(keys, order, tasks)
 
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(_group_hash(keys).alias("_group"), F.struct(*order).alias("_cut")).sample(
@@ -87,9 +93,9 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         .toArrow()
     )
     if cuts.num_rows == 0:
-        return Slicing(keys, order)
+        return Slicing(keys, order, tasks)
     # As local data the cuts are the same for every use, even if the sample were drawn again.
-    return Slicing(keys, order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
+    return Slicing(keys, order, tasks, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
 
 
 def lookup_join(
@@ -125,4 +131,4 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def _group_hash(keys: Sequence[str]) -> Column:
     """Stands in for keys of any length. Groups that collide merely share their cuts."""
-    return F.xxhash64(*keys)
+    return F.xxhash64(F.lit(0), *keys)

@@ -36,7 +36,7 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's count in the table `documents`, and the number of documents that hold it."""
     reader = spark.read.schema("doc_id bigint, text string")
     documents = fill_cores(reader.parquet(table_path(data_dir, "documents")), "doc_id")
-    return counts.count_document_words(documents, "doc_id", "text")
+    return counts.count_document_words(documents, "text")
 
 
 def word_count_windowed(spark: SparkSession, data_dir: str) -> DataFrame:

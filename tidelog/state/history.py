@@ -33,10 +33,14 @@ class HistoryState:
 
     def enrich(self, events: DataFrame, batch: int, publish: Callable[[DataFrame], None]) -> None:
         """Hand `publish` the batch's cached events with their history, and save the new state."""
-        self.clock.advance(events, batch)
+        _, history = run_together(
+            self._spark,
+            lambda: self.clock.advance(events, batch),
+            lambda: with_history(events, self._windows, self._earlier(events, batch)),
+        )
         run_together(
             self._spark,
-            lambda: publish(with_history(events, self._windows, self._earlier(events, batch))),
+            lambda: publish(history),
             lambda: self._save_counters(events, batch),
             lambda: self._save_last_seen(events, batch),
         )
