@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` inside the block. Lineage is kept, so a lost executor only costs time."""
+    """Cache `rows` inside the block. Lineage is kept, so a lost executor only costs time.
+
+    The cache is filled first, or else concurrent actions would each compute the rows.
+    """
     rows.persist()
     try:
+        compute(rows.select())
         yield rows
     finally:
         rows.unpersist()
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute all rows and discard them."""
+    rows.write.save(format="noop", mode="append")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once and return their results.
 

@@ -1,22 +1,23 @@
 """Strict JSON parsing that keeps each value's type and spelling.
 
-Senders quote integers and leave ids unquoted, so members are first read as strings, here called
+Senders quote integers and leave ids unquoted, so values are first read as strings, here called
 leaves. On its own, `from_json` then loses two things: it respells numbers (1.50 becomes 1.5), and
 it gives an object the same text as a string that looks like one. The few values at risk get a
 one-character mark before parsing, which the leaf functions below take off again.
 """
 
-from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BROKEN = "_broken"
+UNPARSED = "_unparsed"
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": BROKEN,
+    "columnNameOfCorruptRecord": UNPARSED,
 }
 _WHITE_SPACE = " \t\r\n"
 
@@ -34,11 +35,6 @@ def json_text(value: Column) -> Column:
     return F.btrim(F.try_validate_utf8(value.cast("string")), F.lit(_WHITE_SPACE))
 
 
-def object_text(text: Column) -> Column:
-    """The text or leaf if it starts an object, else null."""
-    return F.when(text.startswith("{"), text)
-
-
 def mark_values(text: Column) -> Column:
     """Mark the member values that `from_json` would blur. Broken JSON stays broken."""
     strings_marked = F.regexp_replace(
@@ -49,7 +45,7 @@ def mark_values(text: Column) -> Column:
         _up_to_value(_RESPELLED_NUMBER) + f"({_RESPELLED_NUMBER})",
         f'$1"{_NUMBER_MARK}$2"',
     )
-    at_risk = text.rlike(rf":\s*+(?:{_MISLEADING_STRING}|-0|[-\d]++[.eE])")
+    at_risk = text.rlike(rf":(?>\s*)(?:{_MISLEADING_STRING}|-0|(?>[-\d]+)[.eE])")
     return F.when(at_risk, all_marked).otherwise(text)
 
 
@@ -61,29 +57,12 @@ def _up_to_value(start: str) -> str:
     return rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\s*+(?:{start})))*+:\s*+)(?={start})'
 
 
-def parse_members(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named leaves of an object, whose field `BROKEN` is set on bad syntax.
+def parse_object(text: Column, members: str) -> Column:
+    """A struct of the members in a DDL list. Text after the object is ignored.
 
-    Text after the object is ignored.
+    If the text is broken or doesn't fit the members, the struct's field `UNPARSED` holds it.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*names, BROKEN))
-    return F.from_json(text, schema, _STRICT)
-
-
-def parse_map(text: Column) -> Column:
-    """All leaves of an object as a map, repeated names included."""
-    return F.from_json(text, "map<string,string>")
-
-
-def last_of_repeats(members: Column) -> Column:
-    """A parsed map with only the last entry of each name."""
-    names = F.reverse(F.map_keys(members))
-    last_entries = F.filter(
-        F.reverse(F.map_entries(members)),
-        lambda entry, index: F.array_position(names, entry["key"]) == index + 1,
-    )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
+    return F.from_json(text, f"{members}, {UNPARSED} string", _STRICT)
 
 
 def is_container(leaf: Column) -> Column:
@@ -103,10 +82,12 @@ def as_integer(leaf: Column, integer_type: str) -> Column:
     Null for any other value, and for one outside the range of `integer_type`.
     """
     text = as_string(leaf)
+    # The cast alone would accept white space around the digits.
+    is_unpadded = text.between("+", ":") & F.right(text, F.lit(1)).between("0", "9")
     return (
         F.when(leaf.isNull(), 0)
         .when(leaf.startswith(_NUMBER_MARK), _truncate(F.substr(leaf, F.lit(2))))
-        .when(text.rlike(r"\A[-+]?\d++\z"), text.try_cast("bigint"))
+        .when(is_unpadded, text.try_cast("bigint"))
         .try_cast(integer_type)
     )
 
@@ -118,3 +99,26 @@ def _truncate(number: Column) -> Column:
         .when(F.abs(number.try_cast("double")) < 1, 0)
         .otherwise(number.try_cast("decimal(38,18)").try_cast("bigint"))
     )
+
+
+def as_string_map(leaves: Column) -> Column:
+    """A map of leaves as strings, with the last of repeated names; null if one is a container."""
+    last = _last_of_repeats(leaves)
+    converted = F.when(
+        ~F.exists(F.map_values(last), lambda leaf: is_container(leaf).eqNullSafe(True)),
+        F.transform_values(last, lambda _, leaf: as_string(leaf)),
+    )
+    # Lambda functions are interpreted, so the usual map, which needs no conversion, bypasses them.
+    all_leaves = F.concat_ws("", F.map_values(leaves))
+    signs = (all_leaves.contains(sign) for sign in ("{", "[", _NUMBER_MARK, _STRING_MARK))
+    has_repeats = F.array_size(F.array_distinct(F.map_keys(leaves))) < F.size(leaves)
+    return F.when(reduce(or_, signs, has_repeats), converted).otherwise(leaves)
+
+
+def _last_of_repeats(leaves: Column) -> Column:
+    names = F.reverse(F.map_keys(leaves))
+    last_entries = F.filter(
+        F.reverse(F.map_entries(leaves)),
+        lambda entry, index: F.array_position(names, entry["key"]) == index + 1,
+    )
+    return F.map_from_entries(F.reverse(last_entries))

@@ -26,6 +26,10 @@ _HISTORY_MEMBERS = {
     "lastSeenTimestamp": ("last_seen_ms", "bigint"),
     "windowStartTime": ("window_start", "bigint"),
 }
+_NESTED_LEAVES = {
+    "history": f"struct<{', '.join(f'{member}: string' for member in _HISTORY_MEMBERS)}>",
+    "meta": "map<string, string>",
+}
 
 DOCUMENT = tuple(_MEMBERS.values())
 DOCUMENT_SCHEMA = (
@@ -50,59 +54,69 @@ def decode_documents(log: DataFrame) -> DataFrame:
 
 @cache
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    """Successive projections, so that each parse runs once however often its result is used."""
-    leaves, history_leaves = F.col("_leaves"), F.col("_history_leaves")
+    """Successive projections, so that the parse runs once however often its result is used."""
+    text, leaves = F.col("_text"), F.col("_leaves")
+    object_text = F.when(text.startswith("{"), text)
     history = F.struct(
         *(
-            J.as_integer(history_leaves[member], integer_type).alias(name)
+            J.as_integer(leaves["history"][member], integer_type).alias(name)
             for member, (name, integer_type) in _HISTORY_MEMBERS.items()
         )
     )
-    meta = J.last_of_repeats(F.col("_meta_leaves"))
-    values = {
-        **{name: J.as_string(leaves[member]) for member, name in _STRINGS.items()},
-        **{name: F.col(name) for name in (*_INTEGERS.values(), "history")},
-        "meta": F.transform_values(meta, lambda _, leaf: J.as_string(leaf)),
-    }
     return (
-        {"_text": J.json_text(F.col("record_value"))},
-        {
-            "_is_null": F.col("record_value").isNull() | (F.col("_text") == "null"),
-            "_leaves": J.parse_members(J.mark_values(J.object_text(F.col("_text"))), _MEMBERS),
-        },
+        {"event_ms": F.unix_millis("record_ts"), "_text": J.json_text(F.col("record_value"))},
         {
-            "_history_leaves": J.parse_members(J.object_text(leaves["history"]), _HISTORY_MEMBERS),
-            "_meta_leaves": J.parse_map(J.object_text(leaves["meta"])),
+            "_is_null": F.col("record_value").isNull() | (text == "null"),
+            "_leaves": J.parse_object(J.mark_values(object_text), _leaf_schema(_NESTED_LEAVES)),
         },
+        {"_leaves": _without_overridden_misfits(leaves)},
         {
+            **{name: J.as_string(leaves[member]) for member, name in _STRINGS.items()},
             **{name: J.as_integer(leaves[member], "bigint") for member, name in _INTEGERS.items()},
-            "history": F.when(history_leaves.isNotNull(), history),
-            "_meta_is_flat": F.when(
-                F.col("_meta_leaves").isNotNull(), ~F.exists(F.map_values(meta), J.is_container)
-            ).otherwise(leaves["meta"].isNull()),
+            "history": F.when(leaves["history"].isNotNull(), history),
+            "meta": J.as_string_map(leaves["meta"]),
         },
         # A filter on a generated column stays above the generator. A filter on a plain column
         # would be pushed down to the scan, with one copy of the parse for each use of it.
         {"status": F.explode(F.array(_status()))},
-        {
-            "event_ms": F.unix_millis("record_ts"),
-            **{name: F.when(F.col("status") == OK, value) for name, value in values.items()},
-        },
+        {name: F.when(F.col("status") == OK, F.col(name)) for name in DOCUMENT},
     )
 
 
+def _leaf_schema(nested: dict[str, str]) -> str:
+    return ", ".join(f"`{member}` {nested.get(member, 'string')}" for member in _MEMBERS)
+
+
+def _without_overridden_misfits(leaves: Column) -> Column:
+    """Parse again a text that failed only on a nested member that a later repeat replaces."""
+    unparsed = leaves[J.UNPARSED]
+
+    def reparse(flat: Column) -> Column:
+        members = [
+            F.from_json(flat[name], _NESTED_LEAVES[name]) if name in _NESTED_LEAVES else flat[name]
+            for name in _MEMBERS
+        ]
+        named = (member.alias(name) for member, name in zip(members, _MEMBERS))
+        misfits = (~flat[member].startswith("{") for member in _NESTED_LEAVES)
+        still_unparsed = F.when(reduce(or_, misfits, flat[J.UNPARSED].isNotNull()), unparsed)
+        return F.struct(*named, still_unparsed.alias(J.UNPARSED))
+
+    reparsed = F.transform(F.array(J.parse_object(unparsed, _leaf_schema({}))), reparse)[0]
+    return F.when(unparsed.isNotNull(), reparsed).otherwise(leaves)
+
+
 def _status() -> Column:
     leaves = F.col("_leaves")
     faults = [
         leaves.isNull(),
-        leaves[J.BROKEN].isNotNull(),
+        leaves[J.UNPARSED].isNotNull(),
         *(J.is_container(leaves[member]) for member in _STRINGS),
         *(F.col(name).isNull() for name in _INTEGERS.values()),
         *(
-            leaves["history"].isNotNull() & F.col("history")[name].isNull()
+            F.col("history").isNotNull() & F.col("history")[name].isNull()
             for name, _ in _HISTORY_MEMBERS.values()
         ),
-        ~F.col("_meta_is_flat"),
+        leaves["meta"].isNotNull() & F.col("meta").isNull(),
     ]
     return F.when(F.col("_is_null"), NULL_VALUE).when(reduce(or_, faults), MALFORMED).otherwise(OK)
 
@@ -129,7 +143,7 @@ def unknown_members(decoded: DataFrame) -> DataFrame:
     text = F.col("record_value").cast("string")
     levels = {
         "document": (text, _MEMBERS),
-        "history": (J.parse_members(text, ["history"])["history"], _HISTORY_MEMBERS),
+        "history": (J.parse_object(text, "history string")["history"], _HISTORY_MEMBERS),
     }
     unknown = [
         F.struct(

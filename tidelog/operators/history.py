@@ -12,6 +12,7 @@ from tidelog.operators.documents import DOCUMENT
 from tidelog.operators.joins import asof_join, join_last_seen_asof
 from tidelog.operators.running import Greatest, Latest, Total, with_preceding
 from tidelog.operators.stamping import history_with, own_last_seen, stamp
+from tidelog.storage.scratch import stage
 
 # What enrichment reads of an event. It replaces the document's timestamp and meta unseen.
 ENRICHMENT_INPUT = (*ENVELOPE, "event_ms", "device_id", "device_action", "payload_count", "history")
@@ -120,7 +121,7 @@ def with_global_history(events: DataFrame, window_ms: int = MINUTE_MS) -> DataFr
         block_count=Total(F.lit(1)),
     )
     by_device = with_preceding(
-        by_block,
+        stage(by_block),
         ["device_id"],
         TIME_ORDER,
         device_count=Total(F.lit(1), per=("window_start",)),
@@ -158,7 +159,7 @@ def with_table_history(
         group_count=Total(F.col("_one")),
     )
     by_actor = asof_join(
-        by_group,
+        stage(by_group),
         sightings(actor),
         [actor],
         order,

@@ -87,21 +87,15 @@ def join_running_window_count(events: DataFrame, earlier: DataFrame | None = Non
     return with_count_label(counted.withColumn("count_in_window", F.col("count_in_window") + 1))
 
 
-def with_trailing_counts(events: DataFrame, span_ms: int, **keys: str) -> DataFrame:
-    """For each `name=key`, count the key's events from `span_ms` before an event up to its time.
+def with_trailing_count(events: DataFrame, key: str, span_ms: int, name: str) -> DataFrame:
+    """Add the number of the key's events from `span_ms` before each event up to its time.
 
     Events of equal time don't count each other. Each event enters its key's count at its own time
     and leaves it `span_ms` later, so no pairs of events are formed.
     """
-    counted = events
-    for name, key in keys.items():
-        enter = F.struct("event_ms", F.col("count").alias("_change"))
-        leave = F.struct(
-            (F.col("event_ms") + span_ms).alias("event_ms"), (-F.col("count")).alias("_change")
-        )
-        per_instant = events.groupBy(key, "event_ms").count()
-        changes = per_instant.select(key, F.inline(F.array(enter, leave)))
-        counted = asof_join(
-            counted, changes, [key], ["event_ms"], POSITION, **{name: Total(F.col("_change"))}
-        )
-    return counted
+    enter, leave = ("event_ms", F.lit(1)), (F.col("event_ms") + span_ms, F.lit(-1))
+    changes = events.select(
+        key, *POSITION, F.stack(F.lit(2), *enter, *leave).alias("event_ms", "_change")
+    )
+    count = {name: Total(F.col("_change"))}
+    return asof_join(events, changes, [key], ["event_ms"], POSITION, **count)

@@ -8,7 +8,7 @@ from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs import summaries
 from tidelog.models import anomalies, behaviour, denials
 from tidelog.operators.history import with_history
-from tidelog.operators.joins import with_trailing_counts
+from tidelog.operators.joins import with_trailing_count
 from tidelog.operators.sessions import split_sessions
 from tidelog.operators.validation import accepted, check_events
 from tidelog.plans.dataset import Dataset
@@ -23,9 +23,11 @@ from tidelog.streaming.replay import Replay
 def device_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its device's and its block's events in the 60 seconds before it."""
     events = Dataset(spark, data_dir).staged_events()
-    counts = {"device_count": "device_id", "block_count": "record_key"}
-    counted = with_trailing_counts(events, MINUTE_MS, **counts)
-    return counted.select(*POSITION, "record_key", "device_id", "event_ms", *counts)
+    by_device = stage(with_trailing_count(events, "device_id", MINUTE_MS, "device_count"))
+    by_both = with_trailing_count(by_device, "record_key", MINUTE_MS, "block_count")
+    return by_both.select(
+        *POSITION, "record_key", "device_id", "event_ms", "device_count", "block_count"
+    )
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

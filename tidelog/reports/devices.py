@@ -58,7 +58,7 @@ def clock_drift(events: DataFrame, tolerance_ms: int = MINUTE_MS) -> DataFrame:
         F.max(drift).alias("max_drift_ms"),
         F.sum(F.when(F.abs(drift) > tolerance_ms, count).otherwise(0)).alias("far_events"),
     )
-    ranked = with_preceding(histogram, ["device_id"], ["drift"], below=Total(count))
+    ranked = stage(with_preceding(histogram, ["device_id"], ["drift"], below=Total(count)))
     middle = F.shiftright(F.col("event_count") + 1, 1)
     return (
         lookup_join(ranked, devices, ["device_id"], ["drift"])

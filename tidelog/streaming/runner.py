@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelog.execution import default_settings
+from tidelog.execution import compute, default_settings
 from tidelog.jobs.quarantine import Intake, Step
 from tidelog.sources.logs import stream_log
 from tidelog.state.settings import pin_settings
@@ -110,7 +110,7 @@ class StreamJob:
         def publish(rows: DataFrame, batch: int) -> None:
             if log.folders.has(batch):
                 # Spark saves a batch's state only if the batch is computed.
-                rows.write.save(format="noop", mode="append")
+                compute(rows)
             else:
                 log.append(rows, batch)
 
