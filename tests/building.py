@@ -103,7 +103,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     devices = ["hot"] * 6 + ["", "d1", "D1", " d1", "dé", "設備", "7", *(f"d{n}" for n in range(2, 9))]
     blocks = ["hot"] * 3 + ["", "b1", "B1", "b1 ", "🙂", "～", None]
-    words = ["the"] * 5 + ["The", "ÉTÉ", "été", "ночь", "中文", "a_b", "3", "it's"]
+    words = ["the"] * 5 + ["The", "ÉTÉ", "e\u0301te\u0301", "ночь", "中文", "a_b", "3", "it's"]
     # Deliberately broken values.
     bad = [None, "null", "", "{", "[]", "{'id':'d1'}", b'{"id":"\xff"}', '{"id":"d1","count":"x"}']
 

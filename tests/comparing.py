@@ -34,7 +34,9 @@ def assert_same_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare names, types and rows, and return the number of rows."""
     columns, rows = run_sql(name, data_dir)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)
+    return len(rows)

@@ -4,7 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tidelog.operators.skew import MIN_SLICE_ROWS_SETTING
+from tests.building import awkward_tables, write_data_folder
+from tidelog.operators.skew import HOT_GROUP_ROWS_SETTING
 from tidelog.session import session_builder
 
 
@@ -32,12 +33,32 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def small_data(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root: str) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Treat even small groups as hot, so that they take the path of very large ones."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    spark.conf.set(HOT_GROUP_ROWS_SETTING, "18")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(HOT_GROUP_ROWS_SETTING)
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

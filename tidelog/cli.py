@@ -12,7 +12,7 @@ from threading import Thread
 
 from pyspark.sql import SparkSession
 
-from tidelog.jobs import change_logs, documents, history, lookups, summaries, words
+from tidelog.jobs import change_logs, documents, history, learning, lookups, summaries, words
 from tidelog.plans.catalog import named_queries
 from tidelog.session import session_builder
 from tidelog.storage.outputs import write_table
@@ -68,8 +68,16 @@ JOBS: dict[str, Callable] = {
     "compact": change_logs.compact_log,
     "apply-changes": change_logs.apply_new_changes,
     "count-blocks": lookups.backfill_block_counts,
+    "look-up-words": lookups.answer_word_requests,
+    "look-up-blocks": lookups.answer_block_requests,
+    "look-up-devices": lookups.answer_device_requests,
     "sketch-devices": summaries.sketch_distinct_devices,
     "summarize-seen-devices": summaries.summarize_seen_devices,
+    "flag-returning-devices": summaries.flag_returning_devices,
+    "score-denials": learning.score_new_denials,
+    "forecast-load": learning.backtest_load_forecast,
+    "cluster-devices": learning.cluster_devices,
+    "score-anomalies": learning.score_anomalies,
     "query": run_query,
 }
 

@@ -23,27 +23,32 @@ def backfill_block_counts(
 
 
 def answer_word_requests(
-    spark: SparkSession, requests: str, counts: str, window_ms: int = MINUTE_MS
+    spark: SparkSession, requests: str, counts: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Give each request to the store 'word' its word's count, from a stored count table."""
-    wanted = read_requests(spark, requests, "word")
-    answers = look_up_counts(wanted, spark.read.parquet(counts), "word", "word_count", window_ms)
-    return answers.select(*_REQUEST, "window_count", F.col("total_count").alias("word_count"))
+    wanted, table = read_requests(spark, requests, "word"), spark.read.parquet(counts)
+    answers = look_up_counts(wanted, table, "word", "word_count", window_ms).select(
+        *_REQUEST, "window_count", F.col("total_count").alias("word_count")
+    )
+    return write_table(answers, f"{output}/word_answers")
 
 
 def answer_block_requests(
-    spark: SparkSession, requests: str, counts: str, window_ms: int = MINUTE_MS
+    spark: SparkSession, requests: str, counts: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Give each request to the store 'block' its busiest window, from a stored count table."""
-    wanted = read_requests(spark, requests, "block")
-    table = spark.read.parquet(counts)
-    return look_up_counts(wanted, table, "record_key", "event_count", window_ms).select(
+    wanted, table = read_requests(spark, requests, "block"), spark.read.parquet(counts)
+    answers = look_up_counts(wanted, table, "record_key", "event_count", window_ms).select(
         *_REQUEST, F.col("total_count").alias("event_count"), "peak_count", "peak_window_start"
     )
+    return write_table(answers, f"{output}/block_answers")
 
 
-def answer_device_requests(spark: SparkSession, requests: str, source: str) -> DataFrame:
+def answer_device_requests(
+    spark: SparkSession, requests: str, source: str, output: str
+) -> DataFrame:
     """Tell each request to the store 'device' when and where its device was last seen."""
     wanted = read_requests(spark, requests, "device")
     events = stage(requested_events(read_events(spark, source), wanted))
-    return look_up_last_event(wanted, events).drop("from_ms", "to_ms")
+    answers = look_up_last_event(wanted, events).drop("from_ms", "to_ms")
+    return write_table(answers, f"{output}/device_answers")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidelog.functions.times import DAY_MS, window_start
 from tidelog.operators.bloom import build_filter, with_membership
 from tidelog.operators.validation import accepted, check_events
-from tidelog.sources.logs import read_events, read_log
-from tidelog.sources.offsets import records_before
+from tidelog.sources import offsets
+from tidelog.sources.logs import read_events, read_log, scan_log
 from tidelog.storage.outputs import write_table
 from tidelog.storage.scratch import stage
 
@@ -44,14 +44,26 @@ def estimate_distinct_devices(sketches: DataFrame) -> DataFrame:
 def summarize_seen_devices(
     spark: SparkSession, source: str, output: str, *, until: DataFrame | None = None
 ) -> DataFrame:
-    """Write a Bloom filter of the devices seen, up to the positions `until`, to `output/filter`."""
+    """Write a Bloom filter of the devices seen so far to `output/filter`.
+
+    It covers the log up to the read positions `until`, or to its end; `output/covered` says how far.
+    """
     log = read_log(spark, source)
-    events = accepted(check_events(log if until is None else records_before(log, until)))
+    covered = stage(offsets.end_positions(scan_log(spark, source)) if until is None else until)
+    events = accepted(check_events(offsets.records_before(log, covered)))
     devices = stage(events.select("device_id").distinct())
-    return write_table(build_filter(devices, "device_id"), f"{output}/filter")
+    seen = write_table(build_filter(devices, "device_id"), f"{output}/filter")
+    write_table(covered, f"{output}/covered")
+    return seen
+
 
+def flag_returning_devices(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Test the devices of later records against the filter in `output`, into `output/devices`.
 
-def returning_devices(new_events: DataFrame, seen_filter: DataFrame) -> DataFrame:
-    """Each device's `new_events`, and `seen_before`, which is wrong for few new devices only."""
-    devices = new_events.groupBy("device_id").agg(F.count("*").alias("new_events"))
-    return with_membership(devices, "device_id", seen_filter, "seen_before")
+    `seen_before` is true for every device that the filter covers, and wrongly for few others.
+    """
+    covered, seen = (spark.read.parquet(f"{output}/{table}") for table in ("covered", "filter"))
+    events = accepted(check_events(offsets.records_from(read_log(spark, source), covered)))
+    devices = events.groupBy("device_id").agg(F.count("*").alias("new_events"))
+    flagged = with_membership(devices, "device_id", seen, "seen_before")
+    return write_table(flagged, f"{output}/devices")

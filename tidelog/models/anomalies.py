@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tidelog.columns import POSITION
 from tidelog.operators.skew import lookup_join
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
 
 # The fleet's rhythm weighs as much as this many of a device's own events.
 _FLEET_WEIGHT = 5
@@ -71,13 +70,6 @@ def observe(history: DataFrame) -> DataFrame:
     )
 
 
-def learn_and_score(history: DataFrame, output: str) -> DataFrame:
-    """Save the rhythms of enriched events in `output/rhythms`, and score those same events."""
-    observations = stage(observe(history))
-    learn_rhythms(observations, f"{output}/rhythms")
-    return score_events(observations, f"{output}/rhythms")
-
-
 def _signals() -> dict[str, Column]:
     return {"pause": F.log1p(F.abs("gap_ms")), "burst": F.log1p("burst_count")}
 

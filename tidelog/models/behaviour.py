@@ -61,13 +61,6 @@ def assign_clusters(devices: DataFrame, path: str) -> DataFrame:
     return devices.withColumn("cluster_id", F.array_min(ranked)["cluster_id"])
 
 
-def cluster_devices(events: DataFrame, output: str, kinds: int = 4) -> DataFrame:
-    """Each device's traits and kind. The centres are saved in `output/centres`."""
-    devices = stage(device_traits(events))
-    fit_centres(devices, f"{output}/centres", kinds)
-    return assign_clusters(devices, f"{output}/centres")
-
-
 def _k_means(points: DataFrame, kinds: int) -> list[list[float]]:
     """Cluster weighted points, starting over in the rare case that a cluster ends up empty."""
     weighted = points.select(array_to_vector(F.col("point")).alias("features"), "count")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import HOUR_MS, MINUTE_MS
-from tidelog.models.common import report_quality, save_model
+from tidelog.storage.outputs import save_model
 
 INPUT_COLUMNS = ("device_action", "device_count", "block_count", "event_ms", "last_seen_ms")
 
@@ -59,14 +59,6 @@ def compare_with_baseline(training: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(old: DataFrame, new: DataFrame, output: str) -> DataFrame:
-    """Train `output/model` on old events, score the new ones, and report in `output/quality`."""
-    train_denial_model(old, f"{output}/model")
-    scored = score_denials(new, f"{output}/model")
-    report_quality(compare_with_baseline(old, scored), f"{output}/quality")
-    return scored
-
-
 def _features() -> list[Column]:
     """Logarithms are cut to tenths, which bounds the number of distinct feature rows."""
     device_count = F.col("device_count")

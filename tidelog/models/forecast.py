@@ -8,11 +8,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
-from tidelog.models.common import report_quality, save_model
+from tidelog.functions.times import MINUTE_MS, SECOND_MS
 from tidelog.operators.counts import aggregate_windows
 from tidelog.reports.blocks import previous_hour_events
-from tidelog.storage.scratch import stage
+from tidelog.storage.outputs import save_model
 
 _TAILS = {f"last_{seconds}s_events": seconds * SECOND_MS for seconds in (30, 10, 3)}
 _FEATURES = ("event_count", "active_devices", *_TAILS, "previous_hour_events")
@@ -67,20 +66,5 @@ def compare_with_baseline(training: DataFrame, forecasts: DataFrame) -> DataFram
     )
 
 
-def backtest(events: DataFrame, output: str, held_out_ms: int = DAY_MS) -> DataFrame:
-    """Forecast the last `held_out_ms` with `output/model`, trained on the minutes before.
-
-    The errors go to `output/quality`.
-    """
-    minutes = stage(block_minutes(events))
-    last_training_start = minutes.agg(F.max("window_start") - held_out_ms).first()[0]
-    is_training = F.col("window_start") <= last_training_start
-    training = minutes.where(is_training)
-    train_load_model(training, f"{output}/model")
-    forecasts = forecast_load(minutes.where(~is_training), f"{output}/model")
-    report_quality(compare_with_baseline(training, forecasts), f"{output}/quality")
-    return forecasts
-
-
 def _with_features(minutes: DataFrame) -> DataFrame:
     return minutes.withColumn("features", array_to_vector(F.array(*_FEATURES)))

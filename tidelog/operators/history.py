@@ -14,6 +14,9 @@ from tidelog.operators.running import Greatest, Latest, Total, with_preceding
 from tidelog.operators.stamping import history_with, own_last_seen, stamp
 from tidelog.storage.scratch import stage
 
+# What history is computed from.
+HISTORY_INPUT = (*TIME_ORDER, "record_key", "device_id", "history")
+
 # What enrichment reads of an event. It replaces the document's timestamp and meta unseen.
 ENRICHMENT_INPUT = (*ENVELOPE, "event_ms", "device_id", "device_action", "payload_count", "history")
 

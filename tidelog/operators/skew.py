@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
-MIN_SLICE_ROWS_SETTING = "spark.tidelog.minSliceRows"
-_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_TASK = 4
+# A group is hot if it alone would overfill a task, unless this setting names a number of rows.
+HOT_GROUP_ROWS_SETTING = "spark.tidelog.hotGroupRows"
+_HOT_TASK_SHARES = 1.5
+_MIN_HOT_ROWS = 20_000
+
+# A group that is just hot is cut into this many slices, and a larger one into more.
+_SLICES_PER_HOT_GROUP = 6
 _SAMPLES_PER_SLICE = 16
 
 # The session's number of shuffle partitions is used as long as it gives tasks this many rows.
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 4_000_000
 
-# Bounds what is collected and broadcast: this many cuts, each a few numbers wide.
-_MAX_CUTS = 200_000
-
+# Bounds on what is collected and broadcast. Cuts and small tables are a few numbers wide.
+_MAX_CUTS = 500_000
 MAX_SMALL_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where to cut the large groups of a DataFrame. Without large groups, `cuts` is None."""
+    """Where to cut the hot groups of a DataFrame. Without hot groups, `cuts` is None."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -66,30 +69,30 @@ class Slicing:
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Choose a number of tasks for the rows, and plan slices of about a quarter of a task.
+    """Choose a number of tasks for the rows, and where to cut hot groups. Others stay whole.
 
-    Groups smaller than that stay whole. The `order` columns must be of fixed width, and rows that
-    are equal in all of them stay together.
+    The `order` columns must be of fixed width, and rows that are equal in them stay together.
     """
     spark = rows.sparkSession
     total = rows.count()
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _MAX_TASK_ROWS)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, total // min(_SLICES_PER_TASK * tasks, _MAX_CUTS), 1)
     tasks = min(tasks, total // _MIN_TASK_ROWS + 2)
-    if total <= slice_rows:
+    usual_limit = max(int(_HOT_TASK_SHARES * total / tasks), _MIN_HOT_ROWS)
+    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(usual_limit)))
+    if total <= hot_rows:
         return Slicing(keys, order, tasks)
 
+    slice_rows = max(hot_rows // _SLICES_PER_HOT_GROUP, total // _MAX_CUTS + 1)
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(_group_hash(keys).alias("_group"), F.struct(*order).alias("_cut")).sample(
-        samples / slice_rows, seed=0
-    )
     earlier = F.row_number().over(Window.partitionBy("_group").orderBy("_cut")) - 1
     cuts = (
-        sample.withColumn("_earlier", earlier)
+        rows.sample(samples / slice_rows, seed=0)
+        .select(_group_hash(keys).alias("_group"), F.struct(*order).alias("_cut"))
+        .withColumn("_earlier", earlier)
         .where((F.col("_earlier") > 0) & (F.col("_earlier") % samples == 0))
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.array_size("_cuts") >= _SLICES_PER_HOT_GROUP)
         .toArrow()
     )
     if cuts.num_rows == 0:
@@ -131,4 +134,4 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def _group_hash(keys: Sequence[str]) -> Column:
     """Stands in for keys of any length. Groups that collide merely share their cuts."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(*keys)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.columns import POSITION
 from tidelog.functions.labels import label_text
 from tidelog.functions.times import MINUTE_MS, window_start
-from tidelog.jobs import summaries
-from tidelog.models.forecast import backtest
+from tidelog.jobs import learning, summaries
 from tidelog.operators.counts import count_windows, with_window_end
 from tidelog.operators.documents import decode_documents
 from tidelog.operators.joins import join_final_window_count
@@ -80,8 +79,8 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active minute of the last day, a forecast of the block's events in the next one."""
-    forecasts = backtest(Dataset(spark, data_dir).events(), scratch_folder(spark))
-    return forecasts.select("record_key", "window_start", "event_count", "next_count", "forecast")
+    source = table_path(data_dir, "device_log")
+    return learning.backtest_load_forecast(spark, source, scratch_folder(spark))
 
 
 def _counted_events(events: DataFrame) -> DataFrame:

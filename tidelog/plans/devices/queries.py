@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION
 from tidelog.functions.times import MINUTE_MS
-from tidelog.jobs import summaries
-from tidelog.models import anomalies, behaviour, denials
-from tidelog.operators.history import with_history
+from tidelog.jobs import learning, summaries
 from tidelog.operators.joins import with_trailing_count
 from tidelog.operators.sessions import split_sessions
-from tidelog.operators.validation import accepted, check_events
-from tidelog.plans.dataset import Dataset
+from tidelog.plans.dataset import Dataset, table_path
 from tidelog.reports import devices as reports
-from tidelog.sources.offsets import records_from, with_unread
 from tidelog.storage.scratch import scratch_folder, stage
 from tidelog.storage.tables import BATCH
 from tidelog.streaming import devices as streams
@@ -52,32 +48,29 @@ def payload_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device with new events had old ones, going by a stored Bloom filter."""
-    data = Dataset(spark, data_dir)
-    source, committed = data.path("device_log"), data.committed("device_log")
-    seen = summaries.summarize_seen_devices(spark, source, scratch_folder(spark), until=committed)
-    new_events = accepted(check_events(records_from(data.log("device_log"), committed)))
-    return summaries.returning_devices(new_events, seen)
+    data, output = Dataset(spark, data_dir), scratch_folder(spark)
+    source = data.path("device_log")
+    summaries.summarize_seen_devices(spark, source, output, until=data.committed("device_log"))
+    return summaries.flag_returning_devices(spark, source, output)
 
 
 def denied_action_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new event's probability of being denied, by a model of the old events' history."""
     data = Dataset(spark, data_dir)
-    history = with_history(data.staged_events("history", "device_action"))
-    examples = history.select(*POSITION, "device_id", *denials.INPUT_COLUMNS)
-    events = stage(with_unread(examples, data.committed("device_log")))
-    old, new = events.where(~F.col("unread")), events.where("unread")
-    scored = denials.train_and_score(old, new, scratch_folder(spark))
-    return scored.select(*POSITION, "device_id", "is_denied", "denied_probability")
+    source, commits = data.path("device_log"), data.path("read_commits")
+    return learning.score_new_denials(spark, source, commits, scratch_folder(spark))
 
 
 def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's volume, burstiness and roaming, and which of four kinds that makes it."""
-    return behaviour.cluster_devices(Dataset(spark, data_dir).events(), scratch_folder(spark))
+    source = table_path(data_dir, "device_log")
+    return learning.cluster_devices(spark, source, scratch_folder(spark))
 
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event scored by how far its pause and its burst are from its device's usual rhythm."""
-    return anomalies.learn_and_score(Dataset(spark, data_dir).history(), scratch_folder(spark))
+    source = table_path(data_dir, "device_log")
+    return learning.score_anomalies(spark, source, scratch_folder(spark))
 
 
 def stream_action_count_windowed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,21 +20,23 @@ def word_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word's count over a time range, from the stored per-minute counts."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark)
     backfill_word_counts(spark, data.path("text_log"), output)
-    return lookups.answer_word_requests(spark, data.path("lookup_requests"), f"{output}/counts")
+    requests = data.path("lookup_requests")
+    return lookups.answer_word_requests(spark, requests, f"{output}/counts", output)
 
 
 def block_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A block's events and busiest minute within a time range, from the stored per-minute counts."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark)
     lookups.backfill_block_counts(spark, data.path("device_log"), output)
-    return lookups.answer_block_requests(spark, data.path("lookup_requests"), f"{output}/counts")
+    requests = data.path("lookup_requests")
+    return lookups.answer_block_requests(spark, requests, f"{output}/counts", output)
 
 
 def device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where a device was last seen within a time range."""
     data = Dataset(spark, data_dir)
     requests, source = data.path("lookup_requests"), data.path("device_log")
-    return lookups.answer_device_requests(spark, requests, source)
+    return lookups.answer_device_requests(spark, requests, source, scratch_folder(spark))
 
 
 def live_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.times import DAY_MS, HOUR_MS
-from tidelog.operators.counts import aggregate_windows, count_words_in_windows, tokenize
-from tidelog.operators.running import Total, with_preceding
-from tidelog.storage.scratch import stage
+from tidelog.functions.times import DAY_MS, HOUR_MS, window_start
+from tidelog.operators.counts import count_words_in_windows, tokenize
 
 # A frequent-items sketch that tracks n items is off by at most this many n-ths of the total.
 _SKETCH_ERROR = 3.5 * 0.75
 
+# Every scan task makes a sketch of each day. They are merged in this many groups, and then by day.
+_MERGE_GROUPS = 1_024
+
 
 def top_words(lines: DataFrame, top: int = 10) -> DataFrame:
     """The commonest non-empty words of each hour, with their `share` of its words."""
@@ -46,7 +47,7 @@ def trending_words(
 def vocabulary_growth(lines: DataFrame) -> DataFrame:
     """Each hour's words, distinct words and new words, and the `vocabulary_size` so far."""
     first_hour = F.min("hour_start").over(Window.partitionBy("word"))
-    hours = stage(
+    hours = (
         _hourly_counts(lines)
         .withColumn("is_new", F.col("hour_start") == first_hour)
         .groupBy("hour_start")
@@ -56,31 +57,38 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
             F.count_if("is_new").alias("new_words"),
         )
     )
-    grown = with_preceding(hours, [], ["hour_start"], known_words=Total(F.col("new_words")))
-    size = F.col("known_words") + F.col("new_words")
-    return grown.select(*hours.columns, size.alias("vocabulary_size"))
+    # This window is over one row per hour, however large the log is.
+    return hours.withColumn("vocabulary_size", F.sum("new_words").over(Window.orderBy("hour_start")))
 
 
 def heavy_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Each day's frequent words with a `count_estimate`, from one bounded sketch per day.
+    """Each day's frequent words with a `count_estimate`, from sketches of bounded size.
 
     Estimates are off by at most a quarter of `min_share` of the day's `total_words`. So every word
     with that share is reported, and none with less than half of it.
     """
     most = math.ceil(2 / min_share)
     tracked = math.ceil(_SKETCH_ERROR / (min_share / 4))
-    days = aggregate_windows(
-        tokenize(lines),
-        [],
-        DAY_MS,
-        F.call_function("approx_top_k", "word", F.lit(most), F.lit(tracked)).alias("frequent"),
-        F.count("*").alias("total_words"),
+    return (
+        tokenize(lines)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(window_start(DAY_MS).alias("day_start"), "merge_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
+            F.count("*").alias("words"),
+        )
+        .groupBy("day_start")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("words").alias("total_words"),
+        )
+        .select(
+            "day_start",
+            F.expr(f"inline(approx_top_k_estimate(sketch, {most})) AS (word, count_estimate)"),
+            "total_words",
+        )
+        .where(F.col("count_estimate") >= F.col("total_words") * (0.75 * min_share))
     )
-    return days.select(
-        F.col("window_start").alias("day_start"),
-        F.inline("frequent").alias("word", "count_estimate"),
-        "total_words",
-    ).where(F.col("count_estimate") >= F.col("total_words") * (0.75 * min_share))
 
 
 def _hourly_counts(lines: DataFrame) -> DataFrame:

@@ -59,6 +59,13 @@ class Folder:
         yield draft
         draft.move_to(self)
 
+    @contextmanager
+    def replacement(self) -> Iterator["Folder"]:
+        """Like `draft`, for a folder that may exist already."""
+        draft = self.hidden_sibling("drafts")
+        yield draft
+        self.replace_with(draft)
+
     def replace_with(self, successor: "Folder") -> None:
         """Move `successor` here. What was here is kept under `_replaced`, beside this folder."""
         if self.exists():

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,13 +18,17 @@ def write_table(
     An earlier table stays in place until the new one is complete, and is then set aside.
     """
     spark = rows.sparkSession
-    target = Folder(spark, path)
-    draft = target.hidden_sibling("drafts")
-    rows.write.save(draft.path, format=file_format, partitionBy=list(partition_by))
-    target.replace_with(draft)
+    with Folder(spark, path).replacement() as draft:
+        rows.write.save(draft.path, format=file_format, partitionBy=list(partition_by))
     return spark.read.load(path, format=file_format, schema=rows.schema).select(rows.columns)
 
 
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Save a fitted model, replacing an earlier one as `write_table` does."""
+    with Folder(spark, path).replacement() as draft:
+        model.save(draft.path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer removes from any plan."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
