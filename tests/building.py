@@ -61,7 +61,8 @@ class Record(NamedTuple):
 
     def as_row(self) -> tuple:
         value = self.value.encode() if isinstance(self.value, str) else self.value
-        return self.offset, self.partition, "test-log", self.ms * 1000 + self.micros, self.key, value
+        micros = self.ms * 1000 + self.micros
+        return self.offset, self.partition, "test-log", micros, self.key, value
 
 
 def document(device_id: str | None, **members: object) -> str:
@@ -101,7 +102,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     Times fall on and beside the boundaries of windows, sessions, silences and grace periods.
     """
     rng = random.Random(seed)
-    devices = ["hot"] * 6 + ["", "d1", "D1", " d1", "dé", "設備", "7", *(f"d{n}" for n in range(2, 9))]
+    devices = ["hot"] * 6 + ["", "d1", "D1", " d1", "dé", "設備", "7"]
+    devices += [f"d{n}" for n in range(2, 9)]
     blocks = ["hot"] * 3 + ["", "b1", "B1", "b1 ", "🙂", "～", None]
     words = ["the"] * 5 + ["The", "ÉTÉ", "e\u0301te\u0301", "ночь", "中文", "a_b", "3", "it's"]
     # Deliberately broken values.
@@ -142,7 +144,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def bound() -> int | None:
         ms = rng.choice(logs["device_log"] + logs["text_log"]).ms + rng.choice([-1, 0, 1])
-        return rng.choice([None, ms * 1000 + rng.choice([0, 999]), ms // MINUTE_MS * MINUTE_MS * 1000])
+        minute = ms // MINUTE_MS * MINUTE_MS
+        return rng.choice([None, ms * 1000 + rng.choice([0, 999]), minute * 1000])
 
     stores = {"word": ["the", "The", "", "s", None], "block": blocks, "device": [*devices, None]}
     requests = [
@@ -160,7 +163,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     return {
         **logs,
-        "read_commits": [*commits, *commits[:2], ("other_log", 0, 2**50, 0), ("text_log", 99, 1, 0)],
+        "read_commits": commits + commits[:2] + [("other", 0, 2**50, 0), ("text_log", 99, 1, 0)],
         "lookup_requests": requests + requests[:9],
         "events": events + [(1, START_MS * 1000, 1, "view")] * 80,
         "documents": list(enumerate([None, "", "...", " It's the END", "the end", "the end"])),

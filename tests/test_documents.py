@@ -80,7 +80,9 @@ def plainly_decoded(text: str) -> tuple:
         return number if -(2 ** (bits - 1)) <= number < 2 ** (bits - 1) else refuse(value)
 
     def nested(value, convert):
-        return None if value is None else convert(value) if isinstance(value, dict) else refuse(value)
+        if value is None:
+            return None
+        return convert(value) if isinstance(value, dict) else refuse(value)
 
     parser = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=refuse)
     try:
@@ -103,8 +105,8 @@ def plainly_decoded(text: str) -> tuple:
 
 def random_texts(count: int) -> list[str]:
     rng = random.Random(5)
-    numbers = ["0", "-0", "7", "-2.50", "1e3", "1.25E+2", "-0.0", "9007199254740993.5", "4294967296"]
-    numbers += ['"12"', '"-3"', r'"\u0031"', "null"]
+    numbers = ["0", "-0", "7", "-2.50", "1e3", "1.25E+2", "-0.0", "9007199254740993.5"]
+    numbers += ["4294967296", '"12"', '"-3"', r'"\u0031"', "null"]
     others = ["true", '""', '"a"', '"{x"', '"[]"', '"#1.5"', '"\'"', r'"\u007b"', r'"\"k\":1.0\\"']
     others += ['"é🙂"', '"t:-0"', '["a",":1.5"]', '{"id":2.0}']
 

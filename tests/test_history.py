@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.building import Record, append_records, document, log_frame
+from tests.building import Record, append_records, log_frame
 from tests.comparing import assert_same_rows
 from tests.failing import failing_once
 from tests.walkthrough import EVENTS, EXPECTED, RESULT_COLUMNS

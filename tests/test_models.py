@@ -39,7 +39,8 @@ def test_actions_of_new_events_affect_no_score(spark, tmp_path):
 @pytest.mark.parametrize("old_events", [0, 4], ids=["no training rows", "one class"])
 def test_denial_probabilities_stay_strictly_between_0_and_1(spark, tmp_path, old_events):
     log = [Record(0, n, START_MS + n, "A", document("d", action="ping")) for n in range(6)]
-    data = write_data_folder(tmp_path, device_log=log, read_commits=[("device_log", 0, old_events, 0)])
+    commits = [("device_log", 0, old_events, 0)]
+    data = write_data_folder(tmp_path, device_log=log, read_commits=commits)
     rows = queries.denied_action_model(spark, data).collect()
     assert sorted(row.log_offset for row in rows) == list(range(old_events, 6))
     assert all(0 < row.denied_probability < 1 and not row.is_denied for row in rows)
@@ -89,7 +90,8 @@ def test_every_device_is_nearest_to_its_own_clusters_mean(spark, request, data):
 
 def test_few_distinct_points_each_get_a_cluster(spark, tmp_path):
     log = [Record(0, n, START_MS, "A", document(device)) for n, device in enumerate("abcc")]
-    clustered = queries.device_behaviour_clusters(spark, write_data_folder(tmp_path, device_log=log))
+    data = write_data_folder(tmp_path, device_log=log)
+    clustered = queries.device_behaviour_clusters(spark, data)
     assert_same_rows(clustered.select("device_id", "cluster_id"), [("a", 0), ("b", 0), ("c", 1)])
 
 

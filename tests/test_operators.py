@@ -13,10 +13,12 @@ from tidelog.operators.lookups import look_up_counts
 from tidelog.plans.blocks.queries import linked_block_groups
 from tidelog.sources import offsets
 from tidelog.sources.logs import scan_log
+from tidelog.sources.offsets import MAX_FILTER_POSITIONS
+from tidelog.storage.scratch import stage
 
 
 @pytest.mark.parametrize(("grace_ms", "broadcast_rows"), [(0, 1_000), (25, 1_000), (20, 0)])
-def test_overdue_records_follow_their_partitions_clock(spark, monkeypatch, grace_ms, broadcast_rows):
+def test_each_partition_has_its_own_clock(spark, monkeypatch, grace_ms, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_SMALL_ROWS", broadcast_rows)
     rng = random.Random(grace_ms)
     rows = [(rng.randrange(3), offset, offset - 50 - rng.randrange(60)) for offset in range(400)]
@@ -25,13 +27,14 @@ def test_overdue_records_follow_their_partitions_clock(spark, monkeypatch, grace
         clocks[partition] = max(ms, clocks.get(partition, ms))
         expected.append((offset, ms // 10 * 10 + 10 + grace_ms <= clocks[partition]))
 
-    records = spark.createDataFrame(rows, "log_partition bigint, log_offset bigint, event_ms bigint")
+    records = spark.createDataFrame(rows, "log_partition long, log_offset long, event_ms long")
     assert_same_rows(with_overdue(records, 10, grace_ms).select("log_offset", "overdue"), expected)
 
 
-@pytest.mark.parametrize("partitions", [0, 3, offsets.MAX_FILTER_POSITIONS + 1])
+@pytest.mark.parametrize("partitions", [0, 3, MAX_FILTER_POSITIONS, MAX_FILTER_POSITIONS + 1])
 def test_read_positions_split_a_log(spark, partitions):
-    log = spark.range(3_000).selectExpr("id % 600 AS log_partition", "id div 600 AS log_offset")
+    columns = ("id % 600 AS log_partition", "id div 600 AS log_offset")
+    log = stage(spark.range(3_000).selectExpr(*columns))
     positions = spark.range(partitions).selectExpr("id AS log_partition", "2L AS next_offset")
     old = [(partition, offset) for partition in range(partitions) for offset in (0, 1)]
     assert_same_rows(offsets.records_before(log, positions), old)
@@ -50,17 +53,18 @@ def test_range_lookups_equal_a_scan_of_the_range(spark, windows):
     rng = random.Random(2)
     counts = [(key, window * 10, rng.randint(1, 4)) for key in ("a", "") for window in windows]
     bounds = range(windows[0] * 10 - 25, windows[-1] * 10 + 25)
-    requests = [(n, rng.choice(["a", "a", "", "b", None]), *rng.choices(bounds, k=2)) for n in range(400)]
+    keys = rng.choices(["a", "a", "", "b", None], k=400)
+    requests = [(n, key, *rng.choices(bounds, k=2)) for n, key in enumerate(keys)]
     requests.append((400, "a", -(2**60), 2**60))
 
     expected = []
     for request_id, wanted, from_ms, to_ms in requests:
-        found = [(n, -start) for key, start, n in counts if key == wanted and from_ms <= start <= to_ms]
+        found = [(n, -ms) for key, ms, n in counts if key == wanted and from_ms <= ms <= to_ms]
         peak = (max(found)[0], -max(found)[1]) if found else (0, None)
         expected.append((request_id, len(found), sum(n for n, _ in found), *peak))
 
     answers = look_up_counts(
-        spark.createDataFrame(requests, "request_id long, lookup_key string, from_ms long, to_ms long"),
+        spark.createDataFrame(requests, ["request_id", "lookup_key", "from_ms", "to_ms"]),
         spark.createDataFrame(counts, "key string, window_start long, n long"),
         "key",
         "n",

@@ -53,7 +53,9 @@ def test_start_values_come_before_every_slice(spark, any_slices):
 
 
 @pytest.mark.parametrize(
-    "time", ["0L", "id * id * 1000", "if(id % 50 = 0, id * 1000000, 7)"], ids=["tied", "sparse", "burst"]
+    "time",
+    ["0L", "id * id * 1000", "if(id % 50 = 0, id * 1000000, 7)"],
+    ids=["tied", "sparse", "burst"],
 )
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, time):
     total = 90_000
@@ -73,6 +75,13 @@ def test_salted_join_equals_a_plain_one(spark, tiny_slices, how):
     assert_same_rows(salted.select(plain.columns), [tuple(row) for row in plain.collect()])
 
 
+def test_tens_of_thousands_of_slices_can_be_planned_and_joined(spark, tiny_slices):
+    rows = spark.range(120_000).withColumn("key", F.least("id", F.lit(1)))
+    assert skew.plan_slices(rows, ["key"], ["id"]).most_cuts > 2**15
+    joined = skew.lookup_join(rows, rows.groupBy("key").count(), ["key"], ["id"])
+    assert_same_rows(joined.groupBy("count").agg(F.count("*")), [(1, 1), (119_999, 119_999)])
+
+
 def test_a_long_list_is_built_in_segments_and_stays_whole(spark, tiny_slices):
     rows = spark.range(5_000).withColumn("key", F.lit("hot"))
     segments = list_segments(rows, ["key"], ["id"], F.col("id").cast("string"))

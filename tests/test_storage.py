@@ -62,7 +62,7 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
-def test_counts_add_up_through_repeats_and_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
+def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_keys)
     rng, totals = random.Random(6), Counter()
     table = WindowCountTable(spark, str(tmp_path), "key string", compact_every=2)
@@ -93,11 +93,13 @@ def test_old_versions_are_released_but_never_a_keys_last(spark, tmp_path):
 
 def test_changes_apply_all_or_nothing_and_only_once(spark, tmp_path):
     log, output = tmp_path / "log", str(tmp_path / "out")
-    source = append_records(log, [Record(0, n, 9, key, document(key)) for n, key in enumerate("abc")])
+    inserts = [Record(0, n, 9, key, document(key)) for n, key in enumerate("abc")]
+    source = append_records(log, inserts)
     change_logs.apply_new_changes(spark, source, output)
 
     def stored():
-        return change_logs.latest_value_table(spark, output).read().select("record_key", "log_offset")
+        table = change_logs.latest_value_table(spark, output)
+        return table.read().select("record_key", "log_offset")
 
     changes = [("a", document("a")), ("b", None), ("d", document("d")), ("never-there", None)]
     append_records(log, [Record(0, 3 + n, 1, *change) for n, change in enumerate(changes)])
@@ -105,7 +107,8 @@ def test_changes_apply_all_or_nothing_and_only_once(spark, tmp_path):
         change_logs.apply_new_changes(spark, source, output)
     assert_same_rows(stored(), [("a", 0), ("b", 1), ("c", 2)])
 
-    report = change_logs.apply_new_changes(spark, source, output).select("record_key", "merge_action")
+    merged = change_logs.apply_new_changes(spark, source, output)
+    report = merged.select("record_key", "merge_action")
     assert_same_rows(report, [("a", "update"), ("b", "delete"), ("c", "keep"), ("d", "insert")])
     again = change_logs.apply_new_changes(spark, source, output)
     assert_same_rows(again.select("merge_action"), [("keep",)] * 3)

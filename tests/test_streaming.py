@@ -242,19 +242,19 @@ def test_latest_table_is_the_same_after_many_batches(spark, awkward_data):
 
 def test_live_answers_grow_into_the_final_ones(spark, awkward_data):
     answers = live_state_lookup(spark, awkward_data)
-    totals = [total for _, total in sorted(answers.groupBy("batches_read").sum("word_count").collect())]
-    assert 0 < totals[0] < totals[1] < totals[2]
+    totals = dict(answers.groupBy("batches_read").sum("word_count").collect())
+    assert 0 < totals[1] < totals[2] < totals[3]
 
-    counts = sql_records("stream_word_count_windowed", awkward_data)
-    sightings = sql_records("device_last_seen_table", awkward_data)
+    _, counts = run_sql("stream_word_count_windowed", awkward_data)
+    _, sightings = run_sql("device_last_seen_table", awkward_data)
     expected = []
     for request_id, store, key, from_ms, to_ms in run_sql("distinct_requests", awkward_data)[1]:
         span = range(from_ms, to_ms + 1)
         if store == "word":
-            found = [c["word_count"] for c in counts if c["word"] == key and c["window_start"] in span]
+            found = [count for word, start, _, count in counts if word == key and start in span]
             expected.append((request_id, bool(found), sum(found), None))
         elif store == "device":
-            found = [s["seen_ms"] for s in sightings if s["device_id"] == key and s["seen_ms"] in span]
+            found = [ms for _, device, _, _, ms, *_ in sightings if device == key and ms in span]
             expected.append((request_id, bool(found), None, max(found, default=None)))
     final = answers.where("batches_read = 3").select("request_id", "found", "word_count", "seen_ms")
     assert_same_rows(final, expected)

@@ -8,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Processes the rows of one numbered batch. Running it twice must change nothing.
+Step = Callable[[DataFrame, int], None]
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -23,6 +26,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def compute(rows: DataFrame) -> None:
     """Compute all rows and discard them."""
     rows.write.save(format="noop", mode="append")

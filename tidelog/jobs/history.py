@@ -4,6 +4,7 @@ Records that aren't events go to `output/quarantine`.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def backfill_with_metrics(
     window_ms: int = MINUTE_MS,
     retention_ms: int | None = None,
 ) -> DataFrame:
-    """Backfill `output/enriched`, and put figures gathered during that write in `output/metrics`."""
+    """Backfill `output/enriched`, with figures gathered during that write in `output/metrics`."""
     tap = Observation()
     metrics = _run_metrics()
 
@@ -144,10 +145,10 @@ def enrich_new_records(
     state = HistoryState(spark, f"{output}/state", windows)
     enriched = BatchLog(spark, f"{output}/enriched", ENRICHED_SCHEMA)
 
-    def step(events: DataFrame, batch: int) -> None:
-        state.enrich(events, batch, lambda rows: enriched.append(as_enriched_documents(rows), batch))
+    def publish(history: DataFrame, batch: int) -> None:
+        enriched.append(as_enriched_documents(history), batch)
 
-    log = read_log(spark, source)
+    log, step = read_log(spark, source), partial(state.enrich, publish=publish)
     return enriched.read(run_increment(log, output, check_for_enrichment, step, until))
 
 

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tidelog.jobs.quarantine import Intake, Step
+from tidelog.execution import Step
+from tidelog.jobs.quarantine import Intake
 from tidelog.sources import offsets
 from tidelog.storage.tables import SnapshotTable
 

@@ -22,7 +22,7 @@ def score_new_denials(
 ) -> DataFrame:
     """Learn from the committed events which get denied, and score the newer ones.
 
-    Writes `output/model`, `output/scores`, and the log loss beside a baseline's in `output/quality`.
+    Writes `output/model`, `output/scores`, and its and a baseline's log loss in `output/quality`.
     """
     committed = offsets.committed_positions(offsets.read_commits(spark, commits), log_name)
     events = stage(read_events(spark, source).select(*HISTORY_INPUT, "device_action"))
@@ -42,7 +42,7 @@ def backtest_load_forecast(
 ) -> DataFrame:
     """Forecast each block's next minute over the last `held_out_ms`, learning from before that.
 
-    Writes `output/model`, `output/forecasts`, and the error beside a baseline's in `output/quality`.
+    Writes `output/model`, `output/forecasts`, and its and a baseline's error in `output/quality`.
     """
     minutes = stage(forecast.block_minutes(read_events(spark, source)))
     last_training_start = minutes.agg(F.max("window_start") - held_out_ms).first()[0]

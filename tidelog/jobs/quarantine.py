@@ -2,14 +2,13 @@
 
 import json
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelog.columns import LOG_COLUMNS
-from tidelog.execution import cached, run_together
+from tidelog.execution import Step, cached, run_together
 from tidelog.operators.validation import accepted, rejected
 from tidelog.sources.logs import LOG_SCHEMA, scan_log
 from tidelog.storage.folders import Folder
@@ -18,9 +17,6 @@ from tidelog.storage.tables import BatchFolders, BatchLog
 
 QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, reason string"
 
-# Processes the usable records of one numbered batch. Running it twice must change nothing.
-Step = Callable[[DataFrame, int], None]
-
 logger = logging.getLogger(__name__)
 
 

@@ -46,7 +46,7 @@ def summarize_seen_devices(
 ) -> DataFrame:
     """Write a Bloom filter of the devices seen so far to `output/filter`.
 
-    It covers the log up to the read positions `until`, or to its end; `output/covered` says how far.
+    It covers the log up to the positions `until`, or to its end; `output/covered` says how far.
     """
     log = read_log(spark, source)
     covered = stage(offsets.end_positions(scan_log(spark, source)) if until is None else until)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from tidelog.jobs.increments import run_increment

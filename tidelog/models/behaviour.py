@@ -30,7 +30,8 @@ def device_traits(events: DataFrame) -> DataFrame:
             F.max("count").alias("peak_minute_events"),
         )
     )
-    blocks = visits.groupBy("device_id").agg(F.count_distinct("record_key").alias("distinct_blocks"))
+    distinct_blocks = F.count_distinct("record_key").alias("distinct_blocks")
+    blocks = visits.groupBy("device_id").agg(distinct_blocks)
     return activity.join(blocks, "device_id")
 
 

@@ -38,7 +38,8 @@ def score_denials(history: DataFrame, path: str) -> DataFrame:
     model = LogisticRegressionModel.load(path)
     scored = model.transform(history.withColumn("features", array_to_vector(F.array(*_features()))))
     probability = vector_to_array(F.col("probability"))[1]
-    bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    least = F.lit(_LEAST_PROBABILITY)
+    bounded = F.least(F.greatest(probability, least), 1 - least)
     return scored.select(
         *history.columns, _is_denied().alias("is_denied"), bounded.alias("denied_probability")
     )

@@ -53,7 +53,8 @@ def train_load_model(minutes: DataFrame, path: str) -> None:
 def forecast_load(minutes: DataFrame, path: str) -> DataFrame:
     """Add the saved model's `forecast`, which is never negative."""
     predicted = LinearRegressionModel.load(path).transform(_with_features(minutes))
-    return predicted.select(*minutes.columns, F.greatest("prediction", F.lit(0.0)).alias("forecast"))
+    forecast = F.greatest("prediction", F.lit(0.0))
+    return predicted.select(*minutes.columns, forecast.alias("forecast"))
 
 
 def compare_with_baseline(training: DataFrame, forecasts: DataFrame) -> DataFrame:

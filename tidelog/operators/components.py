@@ -23,13 +23,14 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the least of it and its neighbours."""
-    return _with_least_neighbour(edges, "low").select("high", F.coalesce("least", "low").alias("low"))
+    joined = _with_least_neighbour(edges, "low")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_neighbour(edges, "high").select(high.alias("high"), F.col("least").alias("low"))
+    return _with_least_neighbour(edges, "high").select(high, "least").toDF("high", "low")
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:

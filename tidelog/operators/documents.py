@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidelog.columns import ENVELOPE
 from tidelog.functions import json_values as J
+from tidelog.functions.barriers import computed_once
 
 OK = "ok"
 NULL_VALUE = "null_value"
@@ -76,9 +77,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
             "history": F.when(leaves["history"].isNotNull(), history),
             "meta": J.as_string_map(leaves["meta"]),
         },
-        # A filter on a generated column stays above the generator. A filter on a plain column
-        # would be pushed down to the scan, with one copy of the parse for each use of it.
-        {"status": F.explode(F.array(_status()))},
+        {"status": computed_once(_status())},
         {name: F.when(F.col("status") == OK, F.col(name)) for name in DOCUMENT},
     )
 

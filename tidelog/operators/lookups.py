@@ -46,7 +46,8 @@ def look_up_counts(
         (F.least(window_number(window_ms, "to_ms"), F.lit(last)) + 1).alias("end"),
         shifts,
     )
-    found = lookup_join(_covering_spans(ranges), spans, ["lookup_key", "shift", "span"], ["request_id"])
+    span_key = ["lookup_key", "shift", "span"]
+    found = lookup_join(_covering_spans(ranges), spans, span_key, spread_by=["request_id"])
     answers = found.groupBy("request_id").agg(
         F.sum("windows").alias("window_count"),
         F.sum("total").alias("total_count"),
@@ -63,10 +64,11 @@ def look_up_last_event(requests: DataFrame, events: DataFrame) -> DataFrame:
 
     Adds `found`, and the event's `seen_ms`, `record_key` and `device_action`.
     """
+    device = F.col("device_id")
     sighting = F.struct(F.col("event_ms").alias("seen_ms"), "record_key", "device_action")
     joined = asof_join(
         requests.withColumn("event_ms", F.col("to_ms") + 1),
-        events.select(F.col("device_id").alias("lookup_key"), *TIME_ORDER, sighting.alias("_event")),
+        events.select(device.alias("lookup_key"), *TIME_ORDER, sighting.alias("_event")),
         ["lookup_key"],
         ["event_ms"],
         [*POSITION, "request_id"],

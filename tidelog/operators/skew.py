@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.barriers import computed_once
+
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
@@ -53,7 +55,7 @@ class Slicing:
             further = F.col(SLICE) + (1 << bit)
             reached = F.get("_cuts", further - 1) <= place
             sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return sliced.drop("_cuts")
+        return sliced.select(*rows.columns, SLICE_COUNT, computed_once(F.col(SLICE)).alias(SLICE))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every `SLICE` of its group."""

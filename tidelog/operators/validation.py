@@ -69,7 +69,7 @@ def slim(checked: DataFrame, *columns: str) -> DataFrame:
 def partition_stops(checked: DataFrame) -> DataFrame:
     """Where a strict reader halts each partition: its first bad record's `stop_offset`, `reason`.
 
-    The rows are also read positions: `next_offset` is the stop or, without one, the partition's end.
+    The rows are also read positions: `next_offset` is the stop, or else the partition's end.
     """
     bad_offset = F.when(F.col("reason").isNotNull(), F.col("log_offset"))
     return checked.groupBy("log_partition").agg(

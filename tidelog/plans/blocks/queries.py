@@ -66,7 +66,7 @@ def linked_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct devices per block and day, block, day and overall, from stored sketches."""
+    """Distinct devices per block and day, block, day and overall, estimated from sketches."""
     source = table_path(data_dir, "device_log")
     sketches = summaries.sketch_distinct_devices(spark, source, scratch_folder(spark))
     return summaries.estimate_distinct_devices(sketches)

@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM device_events
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (gap_ms > 1800000) OVER (PARTITION BY device_id ORDER BY event_ms) AS session
+        count(*) FILTER (gap_ms > 1800000) OVER (PARTITION BY device_id ORDER BY event_ms)
+            AS session
     FROM gaps
 )
 SELECT device_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS event_count,

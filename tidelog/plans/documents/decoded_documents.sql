@@ -14,13 +14,15 @@ WITH parsed AS (
     SELECT *,
         list_transform(
             json_extract(doc, [
-                '$.count', '$.timestamp', '$.history.lastSeenTimestamp', '$.history.windowStartTime',
+                '$.count', '$.timestamp',
+                '$.history.lastSeenTimestamp', '$.history.windowStartTime',
                 '$.history.deviceCountInWindow', '$.history.deviceBlockCountInWindow'
             ]),
             lambda leaf: CASE
                 WHEN coalesce(json_type(leaf), 'NULL') = 'NULL' THEN 0
                 WHEN json_type(leaf) = 'DOUBLE' THEN try_cast(trunc(leaf::DOUBLE) AS BIGINT)
-                WHEN regexp_full_match(leaf ->> '$', '[-+]?\d+') THEN try_cast(leaf ->> '$' AS BIGINT)
+                WHEN regexp_full_match(leaf ->> '$', '[-+]?\d+')
+                    THEN try_cast(leaf ->> '$' AS BIGINT)
             END
         ) AS numbers,
         coalesce(json_type(doc, '$.history'), 'NULL') AS history_type,

@@ -12,7 +12,8 @@ WITH counted AS (
         (row_number() OVER (
             PARTITION BY log_partition, record_key, window_start ORDER BY log_offset
         ) - 1)::INTEGER AS full_block_count,
-        lag(event_ms) OVER (PARTITION BY log_partition, device_id ORDER BY log_offset) AS previous_ms
+        lag(event_ms) OVER (PARTITION BY log_partition, device_id ORDER BY log_offset)
+            AS previous_ms
     FROM device_events
 )
 SELECT *,

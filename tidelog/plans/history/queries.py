@@ -61,7 +61,7 @@ def device_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new events, enriched by a second run from the state that a run over the old ones saved."""
+    """The new events, enriched from the state that an earlier run over the old ones saved."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark)
     source = data.path("device_log")
     jobs.enrich_new_records(spark, source, output, until=data.committed("device_log"))

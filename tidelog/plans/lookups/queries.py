@@ -25,7 +25,7 @@ def word_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A block's events and busiest minute within a time range, from the stored per-minute counts."""
+    """A block's events and busiest minute in a time range, from the stored per-minute counts."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark)
     lookups.backfill_block_counts(spark, data.path("device_log"), output)
     requests = data.path("lookup_requests")

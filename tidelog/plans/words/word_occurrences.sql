@@ -7,7 +7,8 @@ WITH lines AS (
             [
                 if(length(bytes) = 2 AND bytes >= '80', '20', bytes)
                 FOR bytes IN regexp_extract_all(
-                    hex(record_value), '(?:C[2-F]|D.)[89AB].|E.(?:[89AB].){2}|F[0-4](?:[89AB].){3}|..'
+                    hex(record_value),
+                    '(?:C[2-F]|D.)[89AB].|E.(?:[89AB].){2}|F[0-4](?:[89AB].){3}|..'
                 )
             ],
             ''

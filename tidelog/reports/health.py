@@ -103,5 +103,7 @@ def _backlog(log: DataFrame, positions: DataFrame) -> DataFrame:
             F.min(F.when(F.col("unread"), F.unix_millis("record_ts"))).alias("oldest_unread_ms"),
         )
         .join(positions.withColumnRenamed("next_offset", "resume_offset"), "log_partition", "left")
-        .select("log_partition", "resume_offset", "end_offset", "unread_records", "oldest_unread_ms")
+        .select(
+            "log_partition", "resume_offset", "end_offset", "unread_records", "oldest_unread_ms"
+        )
     )

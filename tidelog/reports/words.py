@@ -58,7 +58,8 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
         )
     )
     # This window is over one row per hour, however large the log is.
-    return hours.withColumn("vocabulary_size", F.sum("new_words").over(Window.orderBy("hour_start")))
+    so_far = Window.orderBy("hour_start")
+    return hours.withColumn("vocabulary_size", F.sum("new_words").over(so_far))
 
 
 def heavy_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.columns import TIME_ORDER
+from tidelog.execution import run_together
+from tidelog.operators.lateness import within_grace
 from tidelog.storage.tables import SnapshotTable
 
 
@@ -31,6 +33,17 @@ class PartitionClock(SnapshotTable):
         )
         self.replace(advanced, batch)
 
+    def admit(
+        self, records: DataFrame, batch: int, window_ms: int, grace_ms: int | None
+    ) -> DataFrame:
+        """Advance by a batch's cached records, and return those that aren't overdue."""
+        _, admitted = run_together(
+            records.sparkSession,
+            lambda: self.advance(records, batch),
+            lambda: within_grace(records, window_ms, grace_ms, self.read(before=batch)),
+        )
+        return admitted
+
     def newest_ms(self, name: str, before: int) -> DataFrame:
         """`log_partition` and its greatest time, under the given column name."""
         return self.read(before).select("log_partition", F.col("event_ms").alias(name))

@@ -1,11 +1,9 @@
 """The state of the history enrichment."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.execution import run_together
+from tidelog.execution import Step, run_together
 from tidelog.operators.history import CounterWindows, EarlierHistory, with_history
 from tidelog.state.clock import PartitionClock
 from tidelog.storage.tables import KeyedTable, SnapshotTable
@@ -31,7 +29,7 @@ class HistoryState:
         self.counters = SnapshotTable(spark, f"{path}/counters", _COUNTERS_SCHEMA)
         self.last_seen = KeyedTable(spark, f"{path}/last_seen", _LAST_SEEN_SCHEMA, _DEVICE)
 
-    def enrich(self, events: DataFrame, batch: int, publish: Callable[[DataFrame], None]) -> None:
+    def enrich(self, events: DataFrame, batch: int, publish: Step) -> None:
         """Hand `publish` the batch's cached events with their history, and save the new state."""
         _, history = run_together(
             self._spark,
@@ -40,7 +38,7 @@ class HistoryState:
         )
         run_together(
             self._spark,
-            lambda: publish(history),
+            lambda: publish(history, batch),
             lambda: self._save_counters(events, batch),
             lambda: self._save_last_seen(events, batch),
         )

@@ -1,11 +1,9 @@
 """The memory of the retry filter."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.execution import cached, run_together
+from tidelog.execution import Step, cached, run_together
 from tidelog.operators.retries import without_retries
 from tidelog.state.clock import PartitionClock
 from tidelog.storage.tables import KeyedTable
@@ -25,7 +23,7 @@ class RetryMemory(KeyedTable):
         self._clock = PartitionClock(spark, f"{path}/clock")
         self._memory_ms = memory_ms
 
-    def filter(self, records: DataFrame, batch: int, publish: Callable[[DataFrame], None]) -> None:
+    def filter(self, records: DataFrame, batch: int, publish: Step) -> None:
         """Hand `publish` the batch's cached, fingerprinted records without retries."""
         self._clock.advance(records, batch)
         newest_ms = self._clock.newest_ms("value", before=batch)
@@ -33,7 +31,7 @@ class RetryMemory(KeyedTable):
         with cached(without_retries(records, self._memory_ms, newest_ms, remembered)) as passed:
             run_together(
                 records.sparkSession,
-                lambda: publish(passed),
+                lambda: publish(passed, batch),
                 lambda: self.upsert(passed.where(~F.col("unchecked")), batch),
             )
 

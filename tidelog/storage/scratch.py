@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.execution import is_local
 from tidelog.storage.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog-"))
     return context.getCheckpointDir()

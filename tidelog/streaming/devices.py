@@ -1,5 +1,7 @@
 """Counting, de-duplicating and watching a stream of raw device events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def start_action_counts(
     *,
     pace: Pace = Pace(),
 ) -> RunningJob:
-    """Keep event counts per device, action and window in `output/counts`, however late events are."""
+    """Count events, however late, per device, action and window in the table `output/counts`."""
     job = StreamJob(spark, output, progress, pace).claim("action_counts", window_ms=window_ms)
     table = action_count_table(spark, output)
     keys = ["device_id", "device_action"]
@@ -56,13 +58,9 @@ def start_retry_filter(
     """
     job = StreamJob(spark, output, progress, pace).claim("retry_filter", memory_ms=memory_ms)
     memory = RetryMemory(spark, job.state_path, memory_ms, release_every)
-    log = filtered_log(spark, output)
-
-    def pass_on(records: DataFrame, batch: int) -> None:
-        memory.filter(records, batch, lambda passed: log.append(passed, batch))
-
     all_usable = F.lit(None).cast("string")
-    return job.start(with_fingerprint(job.read(source)).withColumn("reason", all_usable), pass_on)
+    records = with_fingerprint(job.read(source)).withColumn("reason", all_usable)
+    return job.start(records, partial(memory.filter, publish=filtered_log(spark, output).append))
 
 
 def filtered_log(spark: SparkSession, output: str) -> BatchLog:

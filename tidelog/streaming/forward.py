@@ -26,9 +26,9 @@ def start_forwarding(
 
 def stream_published(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The records of a log folder as a stream, with the `batch` that published each."""
-    reader = spark.readStream.schema(_SCHEMA).options(recursiveFileLookup=True, **pace.source_options)
+    reader = spark.readStream.options(recursiveFileLookup=True, **pace.source_options)
     batch = F.regexp_extract("_metadata.file_path", rf"/{BATCH}=(\d+)/[^/]*\z", 1)
-    return reader.parquet(source).withColumn(BATCH, batch.try_cast("bigint"))
+    return reader.schema(_SCHEMA).parquet(source).withColumn(BATCH, batch.try_cast("bigint"))
 
 
 def in_sending_order(records: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """History enrichment on a stream of device events, and the jobs that build on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.execution import cached, run_together
+from tidelog.execution import Step, cached, run_together
 from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.history import ENRICHED_SCHEMA, check_for_enrichment
-from tidelog.jobs.quarantine import Intake, Step
+from tidelog.jobs.quarantine import Intake
 from tidelog.operators.alerts import BURST_ALERT_SCHEMA, burst_alerts
 from tidelog.operators.documents import encode_documents
 from tidelog.operators.history import CounterWindows, as_enriched_documents
@@ -136,8 +138,7 @@ def burst_alert_log(spark: SparkSession, output: str) -> BatchLog:
 
 def _enriching(job: StreamJob, windows: CounterWindows, publish: Step) -> Step:
     """A step that hands `publish` each batch's events with their history."""
-    state = HistoryState(job.spark, job.state_path, windows)
-    return lambda events, batch: state.enrich(events, batch, lambda rows: publish(rows, batch))
+    return partial(HistoryState(job.spark, job.state_path, windows).enrich, publish=publish)
 
 
 def _bad_record_error(stops: DataFrame) -> BadRecordError:

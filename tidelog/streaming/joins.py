@@ -7,7 +7,6 @@ from tidelog.execution import cached, run_together
 from tidelog.functions.times import DAY_MS, MINUTE_MS
 from tidelog.operators import joins
 from tidelog.operators.documents import DOCUMENT, DOCUMENT_SCHEMA, decode_documents, document_bytes
-from tidelog.operators.lateness import within_grace
 from tidelog.operators.stamping import history_with, own_last_seen, rekey_by_device
 from tidelog.operators.validation import check_events, check_updates, slim
 from tidelog.sources.logs import ENVELOPE_SCHEMA, LOG_SCHEMA
@@ -41,11 +40,7 @@ def start_window_count_join(
     log = counted_log(spark, output)
 
     def join(events: DataFrame, batch: int) -> None:
-        _, kept = run_together(
-            spark,
-            lambda: clock.advance(events, batch),
-            lambda: within_grace(events, window_ms, grace_ms, clock.read(before=batch)),
-        )
+        kept = clock.admit(events, batch, window_ms, grace_ms)
         changed = table.add(kept.groupBy(table.keys).count(), batch)
         earlier = changed.withColumnRenamed("previous_count", "value").where(F.col("value") > 0)
         joined = joins.join_running_window_count(kept, earlier)

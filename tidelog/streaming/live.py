@@ -26,8 +26,14 @@ def answer_from_live_state(
     answers are fixed on return, whatever the jobs do afterwards.
     """
     counts = word_count_table(spark, word_count_output).read()
-    words = look_up_counts(read_requests(spark, requests, "word"), counts, "word", "count", window_ms)
-    word_answers = words.select(
+    last_seen = flatten_enriched(last_event_table(spark, fan_out_output).read())
+    words = _word_answers(read_requests(spark, requests, "word"), counts, window_ms)
+    devices = _device_answers(read_requests(spark, requests, "device"), last_seen)
+    return stage(words.unionByName(devices, allowMissingColumns=True))
+
+
+def _word_answers(requests: DataFrame, counts: DataFrame, window_ms: int) -> DataFrame:
+    return look_up_counts(requests, counts, "word", "count", window_ms).select(
         "request_id",
         F.lit("word").alias("store_name"),
         "lookup_key",
@@ -35,8 +41,7 @@ def answer_from_live_state(
         F.col("total_count").alias("word_count"),
     )
 
-    wanted = read_requests(spark, requests, "device")
-    last_seen = flatten_enriched(last_event_table(spark, fan_out_output).read())
-    devices = look_up_last_event(wanted, requested_events(last_seen, wanted))
-    device_answers = devices.withColumn("store_name", F.lit("device")).drop("from_ms", "to_ms")
-    return stage(word_answers.unionByName(device_answers, allowMissingColumns=True))
+
+def _device_answers(requests: DataFrame, last_seen: DataFrame) -> DataFrame:
+    answers = look_up_last_event(requests, stage(requested_events(last_seen, requests)))
+    return answers.withColumn("store_name", F.lit("device")).drop("from_ms", "to_ms")

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelog.execution import compute, default_settings
-from tidelog.jobs.quarantine import Intake, Step
+from tidelog.execution import Step, compute, default_settings, is_local
+from tidelog.jobs.quarantine import Intake
 from tidelog.sources.logs import stream_log
 from tidelog.state.settings import pin_settings
 from tidelog.storage.folders import Folder
@@ -120,7 +120,11 @@ class StreamJob:
         return RunningJob([aggregation, *self.start(checked, lambda *_: None).queries])
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
+        # Partitions of state and of cached rows aren't coalesced, and 200 swamp one machine.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        sizing = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
+        with default_settings(self.spark, sizing):
+            return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
 
 
 def state_path(progress: str) -> str:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION, TIME_ORDER
-from tidelog.execution import cached, run_together
+from tidelog.execution import Step, cached, run_together
 from tidelog.functions.text import has_words
 from tidelog.functions.times import MINUTE_MS
-from tidelog.jobs.quarantine import Step
 from tidelog.jobs.words import word_count_table
 from tidelog.operators import counts, exports, lists
-from tidelog.operators.lateness import default_grace, within_grace
+from tidelog.operators.lateness import default_grace
 from tidelog.operators.latest import last_row
 from tidelog.operators.validation import accepted, check_lines, slim
 from tidelog.state.clock import PartitionClock
@@ -162,12 +161,6 @@ def _start_within_grace(
     clock = PartitionClock(job.spark, f"{job.state_path}/clock")
 
     def admit(lines: DataFrame, batch: int) -> None:
-        worded = lines.where(has_words("line"))
-        _, kept = run_together(
-            job.spark,
-            lambda: clock.advance(worded, batch),
-            lambda: within_grace(worded, window_ms, grace_ms, clock.read(before=batch)),
-        )
-        step(kept, batch)
+        step(clock.admit(lines.where(has_words("line")), batch, window_ms, grace_ms), batch)
 
     return job.start(slim(check_lines(job.read(source)), "line"), admit)
