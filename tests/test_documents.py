@@ -12,7 +12,12 @@ from tests.building import Record, append_records, document, values_frame
 from tests.comparing import assert_same_rows, sql_records
 from tidelog.jobs import documents as jobs
 from tidelog.jobs.quarantine import read_quarantine
-from tidelog.operators.documents import DOCUMENT, decode_documents, encode_documents
+from tidelog.operators.documents import (
+    DOCUMENT,
+    decode_documents,
+    decode_published,
+    encode_documents,
+)
 from tidelog.operators.stamping import stamp
 from tidelog.plans.documents.queries import device_normalize
 from tidelog.sources.logs import read_events, scan_log
@@ -152,7 +157,9 @@ def test_random_documents_decode_as_in_python(spark, ansi):
 
 def test_encoding_loses_nothing(spark):
     readable = decode_documents(values_frame(spark, random_texts(2_000))).where("status = 'ok'")
-    assert decoded_rows(decode_documents(encode_documents(readable))) == decoded_rows(readable)
+    log, expected = encode_documents(readable), decoded_rows(readable)
+    assert decoded_rows(decode_documents(log)) == expected
+    assert decoded_rows(decode_published(log).withColumn("status", F.lit("ok"))) == expected
 
 
 def test_a_long_label_full_of_escapes_stays_whole(spark):

@@ -1,6 +1,7 @@
 """What streaming jobs publish when, and how they stop, fail and continue."""
 
 import json
+import time
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests.building import START_MS, Record, append_records, document
-from tests.comparing import assert_same_rows, run_sql, sql_records
+from tests.comparing import assert_same_rows, run_sql
 from tests.failing import failing_once
 from tests.walkthrough import EVENTS, EXPECTED, RESULT_COLUMNS
 from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
@@ -143,6 +144,15 @@ def test_running_enrichment_is_the_same_with_one_event_per_batch(spark, site):
     assert [json.loads(file.read_text())["passed"] for file in reports] == [1] * len(EVENTS)
 
 
+def test_stopping_lets_the_batch_in_progress_finish(site):
+    site.deliver(EVENTS)
+    with site.start(history.start_enrichment, pace=Pace("1 minute")) as job:
+        while job.queries[0].isActive and not Path(state_path(site.progress)).exists():
+            time.sleep(0.01)
+    assert_same_rows(site.enriched(), EXPECTED)
+    assert Path(site.progress, "checkpoints", "records", "commits", "0").exists()
+
+
 def test_strict_enrichment_stops_at_a_bad_record_and_can_go_on_leniently(spark, site):
     doubled = [event._replace(offset=2 * event.offset) for event in EVENTS]
     expected = [(partition, 2 * offset, *rest) for partition, offset, *rest in EXPECTED]

@@ -11,6 +11,7 @@ from tidelog.operators import latest
 from tidelog.operators.validation import accepted, check_updates, slim
 from tidelog.sources.logs import read_log
 from tidelog.state.latest import UPDATE_COLUMNS, VALUE_COLUMNS, LatestValueTable
+from tidelog.state.settings import pin_settings
 from tidelog.storage.outputs import write_table
 from tidelog.storage.scratch import stage
 
@@ -66,6 +67,7 @@ def apply_new_changes(
     spark: SparkSession, source: str, output: str, *, until: DataFrame | None = None
 ) -> DataFrame:
     """Apply the changes not read yet to `output/table`, and say what happened to each key."""
+    pin_settings(spark, output, job="apply_new_changes")
     table = latest_value_table(spark, output)
     batches = run_increment(read_log(spark, source), output, check_for_table, table.apply, until)
     return latest.describe_merge(table.read(before=min(batches, default=None)), table.read())

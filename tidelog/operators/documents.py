@@ -8,6 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelog.columns import ENVELOPE
 from tidelog.functions import json_values as J
@@ -68,7 +69,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
         {"event_ms": F.unix_millis("record_ts"), "_text": J.json_text(F.col("record_value"))},
         {
             "_is_null": F.col("record_value").isNull() | (text == "null"),
-            "_leaves": J.parse_object(J.mark_values(object_text), _leaf_schema(_NESTED_LEAVES)),
+            "_leaves": J.parse_object(J.mark_values(object_text), _member_schema(_NESTED_LEAVES)),
         },
         {"_leaves": _without_overridden_misfits(leaves)},
         {
@@ -82,8 +83,9 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
     )
 
 
-def _leaf_schema(nested: dict[str, str]) -> str:
-    return ", ".join(f"`{member}` {nested.get(member, 'string')}" for member in _MEMBERS)
+def _member_schema(types: dict[str, str]) -> str:
+    """The members of a document as a DDL list; those not in `types` are strings."""
+    return ", ".join(f"`{member}` {types.get(member, 'string')}" for member in _MEMBERS)
 
 
 def _without_overridden_misfits(leaves: Column) -> Column:
@@ -100,7 +102,7 @@ def _without_overridden_misfits(leaves: Column) -> Column:
         still_unparsed = F.when(reduce(or_, misfits, flat[J.UNPARSED].isNotNull()), unparsed)
         return F.struct(*named, still_unparsed.alias(J.UNPARSED))
 
-    reparsed = F.transform(F.array(J.parse_object(unparsed, _leaf_schema({}))), reparse)[0]
+    reparsed = F.transform(F.array(J.parse_object(unparsed, _member_schema({}))), reparse)[0]
     return F.when(unparsed.isNotNull(), reparsed).otherwise(leaves)
 
 
@@ -137,6 +139,21 @@ def encode_documents(documents: DataFrame) -> DataFrame:
     return documents.select(*ENVELOPE, document_bytes().alias("record_value"))
 
 
+def decode_published(log: DataFrame) -> DataFrame:
+    """Add `event_ms` and the document columns to records that `document_bytes` encoded.
+
+    Their types are known to be right, which makes this much faster than `decode_documents`.
+    """
+    history = ", ".join(f"{member}: {kind}" for member, (_, kind) in _HISTORY_MEMBERS.items())
+    types = _NESTED_LEAVES | dict.fromkeys(_INTEGERS, "bigint") | {"history": f"struct<{history}>"}
+    parsed = F.from_json(F.col("record_value").cast("string"), _member_schema(types))
+    return (
+        log.withColumn("_document", computed_once(parsed))
+        .withColumn("_document", F.col("_document").cast(StructType.fromDDL(DOCUMENT_SCHEMA)))
+        .select(*log.columns, F.unix_millis("record_ts").alias("event_ms"), "_document.*")
+    )
+
+
 def unknown_members(decoded: DataFrame) -> DataFrame:
     """One row of `event_ms`, `field_level` and `field_name` per member that decoding dropped."""
     text = F.col("record_value").cast("string")

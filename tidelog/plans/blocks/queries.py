@@ -8,7 +8,7 @@ from tidelog.functions.labels import label_text
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.jobs import learning, summaries
 from tidelog.operators.counts import count_windows, with_window_end
-from tidelog.operators.documents import decode_documents
+from tidelog.operators.documents import decode_published
 from tidelog.operators.joins import join_final_window_count
 from tidelog.operators.lists import list_segments, whole_lists
 from tidelog.operators.stamping import COUNT_LABEL
@@ -47,7 +47,7 @@ def stream_window_count_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start": window_start(MINUTE_MS),
         "count_in_window": F.col("meta")[COUNT_LABEL].cast("bigint"),
     }
-    return _counted_events(decode_documents(log).withColumns(derived))
+    return _counted_events(decode_published(log).withColumns(derived))
 
 
 def block_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.columns import POSITION
 from tidelog.functions.labels import label_text
 from tidelog.jobs import documents as jobs
-from tidelog.operators.documents import OK, decode_documents
+from tidelog.operators.documents import OK, decode_documents, decode_published
 from tidelog.operators.history import flatten_enriched
 from tidelog.operators.stamping import stamp
 from tidelog.plans.dataset import Dataset, table_path
@@ -34,7 +34,7 @@ def device_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean copy of the log, each document as re-encoded and as decoded again."""
     log = jobs.normalize_log(spark, table_path(data_dir, "device_log"), scratch_folder(spark))
-    return _with_meta_text(decode_documents(log)).select(
+    return _with_meta_text(decode_published(log)).select(
         *POSITION,
         "record_key",
         "event_ms",
@@ -48,7 +48,7 @@ def device_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log keyed by device id instead of block, decoded again."""
     log = jobs.rekey_log(spark, table_path(data_dir, "device_log"), scratch_folder(spark))
-    return _with_meta_text(flatten_enriched(decode_documents(log))).select(
+    return _with_meta_text(flatten_enriched(decode_published(log))).select(
         *POSITION,
         F.col("record_key").alias("new_key"),
         "event_ms",

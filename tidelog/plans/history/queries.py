@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.columns import POSITION
 from tidelog.functions.times import DAY_MS, HOUR_MS
 from tidelog.jobs import history as jobs
-from tidelog.operators.documents import decode_documents
+from tidelog.operators.documents import decode_published
 from tidelog.operators.history import (
     CounterWindows,
     flatten_enriched,
@@ -184,5 +184,5 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _published_events(spark: SparkSession, output: str) -> DataFrame:
-    documents = decode_documents(streams.enriched_log(spark, output).read())
+    documents = decode_published(streams.enriched_log(spark, output).read())
     return flatten_enriched(at_source_position(documents))

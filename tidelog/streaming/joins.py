@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.execution import cached, run_together
 from tidelog.functions.times import DAY_MS, MINUTE_MS
 from tidelog.operators import joins
-from tidelog.operators.documents import DOCUMENT, DOCUMENT_SCHEMA, decode_documents, document_bytes
+from tidelog.operators.documents import DOCUMENT, DOCUMENT_SCHEMA, decode_published, document_bytes
 from tidelog.operators.stamping import history_with, own_last_seen, rekey_by_device
 from tidelog.operators.validation import check_events, check_updates, slim
 from tidelog.sources.logs import ENVELOPE_SCHEMA, LOG_SCHEMA
@@ -136,7 +136,7 @@ def start_feedback_join(
 
 def joined_events(spark: SparkSession, output: str) -> DataFrame:
     """The log of the last-seen or the feedback join, decoded, with `matched` and `last_seen_ms`."""
-    documents = decode_documents(_joined_log(spark, output).read())
+    documents = decode_published(_joined_log(spark, output).read())
     return documents.withColumn("last_seen_ms", own_last_seen())
 
 

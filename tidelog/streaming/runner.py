@@ -1,5 +1,6 @@
 """Starting and stopping the streaming queries of a job."""
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ _STATEFUL_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,9 @@ class RunningJob:
             query.processAllAvailable()
 
     def stop(self) -> None:
-        """Stop the job. A batch that is cut short is completed by the next start."""
+        """Stop the job once the batch in progress has ended."""
         for query in self.queries:
+            _await_end_of_batch(query)
             query.stop()
 
     def __enter__(self) -> "RunningJob":
@@ -135,3 +137,15 @@ def state_path(progress: str) -> str:
 def launch(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _await_end_of_batch(query: StreamingQuery) -> None:
+    """Wait until the query is idle or, if it has a backlog, has just finished a batch."""
+
+    def last_finished() -> str | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.timestamp
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        time.sleep(_POLL_SECONDS)
