@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tests.building import awkward_tables, write_data_folder
 from tidelog.operators.skew import HOT_GROUP_ROWS_SETTING
 from tidelog.session import session_builder
+from tidelog.storage import tables
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +55,9 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Treat even small groups as hot, so that they take the path of very large ones."""
+def tiny_slices(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make even small groups and state tables take the path of very large ones."""
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     spark.conf.set(HOT_GROUP_ROWS_SETTING, "18")
     yield
     spark.conf.unset(HOT_GROUP_ROWS_SETTING)

@@ -63,6 +63,7 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
 
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
 def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_keys)
     rng, totals = random.Random(6), Counter()
     table = WindowCountTable(spark, str(tmp_path), "key string", compact_every=2)

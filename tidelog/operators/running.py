@@ -77,76 +77,86 @@ def with_preceding(
 ) -> DataFrame:
     """Add one column per measure, taken over the earlier rows with the same `keys`.
 
-    `order` should have no ties within a group. All measures share one shuffle of the rows. The
-    rows are read more than once, so cache or stage them if they are costly to compute.
+    `order` should have no ties within a group. All measures share one shuffle of the rows. Rows
+    and start values are read more than once, so cache or stage them if they are costly to compute.
     """
-    slicing = plan_slices(rows, keys, order)
-    sliced = slicing.assign(rows).withColumns(
+    inputs = rows.withColumns(
         {_IS_ROW: F.lit(True), **{_input(name): m.value for name, m in measures.items()}}
     )
-    if any(measure.start is not None for measure in measures.values()):
-        sliced = _with_carried(sliced, sliced, keys, order, measures)
-    elif slicing.cuts is not None:
-        sliced = _with_carried(sliced, sliced.where(F.col(SLICE_COUNT) > 1), keys, order, measures)
-
-    results = []
+    starts = [
+        measure.start.select(
+            *keys,
+            *measure.per,
+            F.lit(_scope(measure, measures)).alias(_SCOPE),
+            F.col("value").alias(_input(name)),
+        )
+        for name, measure in measures.items()
+        if measure.start is not None
+    ]
+    everything = _union(inputs, *starts)
+    slicing = plan_slices(everything, keys, order)
+    sliced = slicing.assign(everything)
+    if slicing.cuts is not None:
+        sliced = _carry_through_slices(sliced, keys, order, measures)
+
+    # Start values and carried rows have nulls in all ordering columns, which puts them first.
+    results = {}
     for name, measure in measures.items():
-        # Carried rows have nulls in all ordering columns, which puts them first.
         earlier = _earlier([*measure.per, *keys, SLICE], [*order, _IS_ROW])
-        results.append(measure.finish(measure.running(F.col(_input(name))).over(earlier)))
+        results[name] = measure.finish(measure.running(F.col(_input(name))).over(earlier))
     return (
         sliced.repartition(slicing.tasks, *keys, SLICE)
-        .withColumns(dict(zip(measures, results)))
+        .withColumns(results)
         .where(_IS_ROW)
         .select(*rows.columns, *measures)
     )
 
 
-def _with_carried(
-    sliced: DataFrame,
-    continued: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: dict[str, Measure],
+def _carry_through_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """Add, for the slices in `continued`, rows that stand for everything before the slice."""
-    scopes = list(dict.fromkeys(frozenset(measure.per) for measure in measures.values()))
-    subkeys = sorted(frozenset().union(*scopes))
-    group = [*keys, SLICE]
+    """Give each slice of a hot group rows that stand for its start values and earlier slices."""
+    is_hot, is_row = F.col(SLICE_COUNT) > 1, F.col(_IS_ROW).isNotNull()
+    group, subkeys = [*keys, SLICE], _subkeys(measures)
+    scopes = dict.fromkeys(tuple(sorted(measure.per)) for measure in measures.values())
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-
-    def scope_id(measure: Measure) -> int:
-        """What `grouping_id` gives for the measure's grouping set."""
-        return sum(1 << bit for bit, key in enumerate(reversed(subkeys)) if key not in measure.per)
-
-    summaries = continued.groupingSets(
-        [[*group, *sorted(scope)] for scope in scopes], *group, *subkeys
-    ).agg(
-        F.grouping_id().alias(_SCOPE),
-        *(m.summary(F.col(_input(n)), place).alias(_input(n)) for n, m in measures.items()),
+    summaries = (
+        sliced.where(is_hot & is_row)
+        .groupingSets([[*group, *scope] for scope in scopes], *group, *subkeys)
+        .agg(
+            F.grouping_id().alias(_SCOPE),
+            *(m.summary(F.col(_input(n)), place).alias(_input(n)) for n, m in measures.items()),
+        )
     )
-    for name, measure in measures.items():
-        if measure.start is not None:
-            start = measure.start.select(
-                *keys,
-                *measure.per,
-                F.lit(_BEFORE_ALL_SLICES).alias(SLICE),
-                F.lit(scope_id(measure)).alias(_SCOPE),
-                F.col("value").alias(_input(name)),
-            )
-            summaries = summaries.unionByName(start, allowMissingColumns=True)
+    if any(measure.start is not None for measure in measures.values()):
+        starts = sliced.where(is_hot & ~is_row).withColumn(SLICE, F.lit(_BEFORE_ALL_SLICES))
+        summaries = summaries.unionByName(starts.select(summaries.columns))
 
     earlier_slices = _earlier([*subkeys, *keys, _SCOPE], [SLICE])
     inputs = {
         _input(name): F.when(
-            F.col(_SCOPE) == scope_id(measure),
+            F.col(_SCOPE) == _scope(measure, measures),
             measure.running(F.col(_input(name))).over(earlier_slices),
         )
         for name, measure in measures.items()
     }
     carries_something = reduce(or_, (F.col(name).isNotNull() for name in inputs))
     carried = summaries.withColumns(inputs).where((F.col(SLICE) >= 0) & carries_something)
-    return sliced.unionByName(carried.drop(_SCOPE), allowMissingColumns=True)
+    return _union(sliced.where(is_row | ~is_hot), carried)
+
+
+def _subkeys(measures: dict[str, Measure]) -> list[str]:
+    return sorted({key for measure in measures.values() for key in measure.per})
+
+
+def _scope(measure: Measure, measures: dict[str, Measure]) -> int:
+    """What `grouping_id` gives for the measure's grouping set: a bit for each subkey left out."""
+    subkeys = reversed(_subkeys(measures))
+    return sum(1 << bit for bit, key in enumerate(subkeys) if key not in measure.per)
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _earlier(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.execution import Step, run_together
+from tidelog.execution import Step, cached, run_together
 from tidelog.operators.history import CounterWindows, EarlierHistory, with_history
 from tidelog.state.clock import PartitionClock
 from tidelog.storage.tables import KeyedTable, SnapshotTable
@@ -31,19 +31,21 @@ class HistoryState:
 
     def enrich(self, events: DataFrame, batch: int, publish: Step) -> None:
         """Hand `publish` the batch's cached events with their history, and save the new state."""
-        _, history = run_together(
-            self._spark,
-            lambda: self.clock.advance(events, batch),
-            lambda: with_history(events, self._windows, self._earlier(events, batch)),
-        )
-        run_together(
-            self._spark,
-            lambda: publish(history, batch),
-            lambda: self._save_counters(events, batch),
-            lambda: self._save_last_seen(events, batch),
-        )
+        last_seen = self.last_seen.read_for(events.select(*_DEVICE), before=batch)
+        with cached(last_seen):
+            _, history = run_together(
+                self._spark,
+                lambda: self.clock.advance(events, batch),
+                lambda: with_history(events, self._windows, self._earlier(last_seen, batch)),
+            )
+            run_together(
+                self._spark,
+                lambda: publish(history, batch),
+                lambda: self._save_counters(events, batch),
+                lambda: self._save_last_seen(events, batch),
+            )
 
-    def _earlier(self, events: DataFrame, batch: int) -> EarlierHistory:
+    def _earlier(self, last_seen: DataFrame, batch: int) -> EarlierHistory:
         if batch == 0:
             return EarlierHistory()
         counters = self.counters.read(before=batch).withColumnRenamed("event_count", "value")
@@ -51,7 +53,6 @@ class HistoryState:
             counters.where(F.col("scope") == scope).withColumnRenamed("counter_key", key)
             for scope, key in _SCOPES.items()
         )
-        last_seen = self.last_seen.read_for(events.select(*_DEVICE), before=batch)
         return EarlierHistory(
             self.clock.newest_ms("value", before=batch),
             device_counts,

@@ -33,6 +33,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, prefix: str) -> list[str]:
         """Names of the entries that start with `prefix`; none if the folder doesn't exist."""
         if not self.exists():

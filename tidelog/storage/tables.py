@@ -19,6 +19,9 @@ _PART = "part"
 
 COMPACT_EVERY = 10
 
+# Up to this size, reading a table whole costs less than working out which rows a batch needs.
+SMALL_TABLE_BYTES = 4 << 20
+
 # The most key hashes, of 8 bytes each, that are broadcast to narrow down a table scan.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -33,8 +36,11 @@ class BatchFolders:
     def path(self, batch: int) -> str:
         return f"{self.root.path}/{BATCH}={batch}"
 
+    def folder(self, batch: int) -> Folder:
+        return Folder(self.root.spark, self.path(batch))
+
     def has(self, batch: int) -> bool:
-        return Folder(self.root.spark, self.path(batch)).exists()
+        return self.folder(batch).exists()
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The batches that are complete, in ascending order."""
@@ -127,7 +133,7 @@ class PartitionedTable(SnapshotTable):
         return {
             part: batch
             for batch in self.folders.numbers(before)
-            for part in Folder(self._snapshots.spark, self.folders.path(batch)).names(f"{_PART}=")
+            for part in self.folders.folder(batch).names(f"{_PART}=")
         }
 
 
@@ -196,13 +202,19 @@ class KeyedTable:
 
     def _stored_for(self, wanted: DataFrame, before: int | None) -> DataFrame:
         stored = self._stored(before)
-        return stored if before == 0 else self._narrow(stored, wanted)
+        return stored if self._is_small(before) else self._narrow(stored, wanted)
+
+    def _is_small(self, before: int | None) -> bool:
+        compacted, pending = self._batches(before)
+        folders = [self._changes.folders.folder(batch) for batch in pending]
+        if compacted >= 0:
+            folders.append(self._base.folders.root)
+        return sum(folder.size() for folder in folders) <= SMALL_TABLE_BYTES
 
     def _narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        if wanted.count() > MAX_BROADCAST_KEYS:
-            return stored
         key_hash = F.xxhash64(*wanted.columns)
-        hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+        hashes = wanted.select(key_hash.alias("_wanted"))
+        hashes = F.broadcast(hashes) if wanted.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
         return stored.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
     def _newest(self, stored: DataFrame) -> DataFrame:
