@@ -46,7 +46,7 @@ def test_named_query_from_the_command_line(spark, small_data, tmp_path):
 
 def test_topic_locations():
     # Made-up hosts; nothing connects to them.
-    options = kafka.source_options("kafka://one:9092,two:9092/lines")
+    options = kafka.source_options("kafka://one:9092,two:9092/lines", tasks=8)
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
     assert options["subscribe"] == "lines"
     with pytest.raises(ValueError, match="host:port/topic"):

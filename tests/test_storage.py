@@ -79,8 +79,9 @@ def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, br
     assert_same_rows(current, [(*key, count) for key, count in totals.items()])
 
     assert batch_folders(tmp_path / "changes") == [4, 5]
-    rewritten = {folder.name for folder in (tmp_path / "base" / "batch=3").glob("part=*")}
-    assert rewritten == {f"part={DAY_MS}", f"part={2 * DAY_MS}"}
+    for batch, days in {3: (1, 2), 5: (0, 3)}.items():
+        rewritten = {folder.name for folder in tmp_path.glob(f"base/batch={batch}/part=*")}
+        assert rewritten == {f"part={day * DAY_MS}" for day in days}
 
 
 def test_old_versions_are_released_but_never_a_keys_last(spark, tmp_path):

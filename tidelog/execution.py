@@ -31,6 +31,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def compute(rows: DataFrame) -> None:
     """Compute all rows and discard them."""
     rows.write.save(format="noop", mode="append")

@@ -50,5 +50,5 @@ def answer_device_requests(
     """Tell each request to the store 'device' when and where its device was last seen."""
     wanted = read_requests(spark, requests, "device")
     events = stage(requested_events(read_events(spark, source), wanted))
-    answers = look_up_last_event(wanted, events).drop("from_ms", "to_ms")
+    answers = look_up_last_event(wanted, events).drop("store_name", "from_ms", "to_ms")
     return write_table(answers, f"{output}/device_answers")

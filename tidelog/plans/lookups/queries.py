@@ -9,8 +9,8 @@ from tidelog.jobs import lookups
 from tidelog.jobs.words import backfill_word_counts
 from tidelog.plans.dataset import Dataset
 from tidelog.storage.scratch import scratch_folder
-from tidelog.streaming.history import start_fan_out
-from tidelog.streaming.live import answer_from_live_state
+from tidelog.streaming.history import start_enrichment, start_fan_out
+from tidelog.streaming.live import answer_from_enrichment_state, answer_from_live_state
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Pace
 from tidelog.streaming.words import start_windowed_word_count
@@ -39,6 +39,14 @@ def device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.answer_device_requests(spark, requests, source, scratch_folder(spark))
 
 
+def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A device's or block's open counters and last-seen time, from the enrichment's saved state."""
+    data = Dataset(spark, data_dir)
+    replay = Replay.by_offset(data.log("device_log"))
+    replay.run(start_enrichment)
+    return answer_from_enrichment_state(spark, data.path("lookup_requests"), replay.progress)
+
+
 def live_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and device requests, answered after each batch while both streaming jobs keep running.
 

@@ -15,10 +15,18 @@ def is_topic(location: str) -> bool:
     return location.startswith(_SCHEME)
 
 
-def source_options(location: str) -> dict[str, str]:
-    """Connector options that read the topic from its earliest record."""
+def source_options(location: str, tasks: int) -> dict[str, str]:
+    """Connector options that read the topic from its earliest record.
+
+    Its offset ranges are divided among at least `tasks` tasks, so a busy partition gets several.
+    """
     brokers, topic = _split(location)
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "minPartitions": str(tasks),
+    }
 
 
 def sink_options(location: str) -> dict[str, str]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.columns import LOG_COLUMNS, POSITION
+from tidelog.execution import core_count
 from tidelog.operators.validation import accepted, check_events, check_lines, check_updates
 from tidelog.sources import kafka
 
@@ -13,11 +14,15 @@ ENVELOPE_SCHEMA = (
 )
 LOG_SCHEMA = f"{ENVELOPE_SCHEMA}, record_value binary"
 
+# A scan with fewer splits than cores has splits of a few megabytes. Each is worth this many tasks.
+_TASKS_PER_SPLIT = 8
+
 
 def scan_log(spark: SparkSession, location: str) -> DataFrame:
     """All records of a log, split among tasks as they are stored."""
     if kafka.is_topic(location):
-        return kafka.as_log(spark.read.load(format="kafka", **kafka.source_options(location)))
+        settings = kafka.source_options(location, core_count(spark))
+        return kafka.as_log(spark.read.load(format="kafka", **settings))
     return spark.read.schema(LOG_SCHEMA).parquet(location).select(*LOG_COLUMNS)
 
 
@@ -31,16 +36,17 @@ def stream_log(
 ) -> DataFrame:
     """A log as a stream. Files must hold all columns, and each partition's offsets must rise."""
     if kafka.is_topic(location):
-        settings = {**kafka.source_options(location), **(options or {})}
+        settings = {**kafka.source_options(location, core_count(spark)), **(options or {})}
         return kafka.as_log(spark.readStream.load(format="kafka", **settings))
     settings = {"recursiveFileLookup": "true", **(options or {})}
     return spark.readStream.schema(LOG_SCHEMA).options(**settings).parquet(location)
 
 
 def fill_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Redistribute a scan that has fewer splits than there are cores. Larger scans stay as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
+    """Redistribute a scan so small that it would leave half the cores idle."""
+    splits = scan.rdd.getNumPartitions()
+    tasks = min(core_count(scan.sparkSession), splits * _TASKS_PER_SPLIT)
+    return scan.repartition(tasks, *unique_key) if 0 < 2 * splits <= tasks else scan
 
 
 def scan_lines(spark: SparkSession, location: str) -> DataFrame:

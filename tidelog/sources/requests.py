@@ -11,17 +11,18 @@ REQUESTS_SCHEMA = (
 _OPEN_END_MS = 2**60
 
 
-def read_requests(spark: SparkSession, location: str, store_name: str) -> DataFrame:
-    """One row per request to a store: `request_id`, `lookup_key`, `from_ms` and `to_ms`.
+def read_requests(spark: SparkSession, location: str, *store_names: str) -> DataFrame:
+    """One row per request to the named stores, with its range as `from_ms` and `to_ms`.
 
     Both bounds are inclusive and never null. Resent requests count once.
     """
     return (
         spark.read.schema(REQUESTS_SCHEMA)
         .parquet(location)
-        .where(F.col("store_name") == store_name)
+        .where(F.col("store_name").isin(*store_names))
         .select(
             "request_id",
+            "store_name",
             "lookup_key",
             F.coalesce(F.unix_millis("from_ts"), F.lit(-_OPEN_END_MS)).alias("from_ms"),
             F.coalesce(F.unix_millis("to_ts"), F.lit(_OPEN_END_MS)).alias("to_ms"),

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tidelog.execution import cached
 from tidelog.functions.times import DAY_MS, window_start
+from tidelog.operators.skew import broadcast_if_small
 from tidelog.storage.tables import BATCH, COMPACT_EVERY, KeyedTable, PartitionedTable
 
 
@@ -22,8 +23,10 @@ class WindowedTable(KeyedTable):
 
     def _next_base(self, batch: int, pending: DataFrame) -> DataFrame:
         day = window_start(DAY_MS, "window_start")
-        first, last = pending.agg(F.min(day), F.max(day) + (DAY_MS - 1)).first()
-        return self.read(before=batch + 1).where(F.col("window_start").between(first, last))
+        days = broadcast_if_small(pending.select(day.alias("day")).distinct())
+        first, last = days.agg(F.min("day"), F.max("day") + (DAY_MS - 1)).first()
+        rows = self.read(before=batch + 1).where(F.col("window_start").between(first, last))
+        return rows.join(days, day == F.col("day"), "left_semi")
 
     def _narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         first, last = wanted.agg(F.min("window_start"), F.max("window_start")).first()

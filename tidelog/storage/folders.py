@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path, self._files = _resolve(spark, path)
         self.path: str = self._files.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Folder":
@@ -93,16 +93,25 @@ class Folder:
             stream.close()
 
 
-class OwnFolder(Folder):
-    """A folder that didn't exist when this run claimed it, and that this run may remove again."""
+class OwnFolder:
+    """A claim on a path that doesn't exist yet. Only claimed folders can be removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(self.path)
+    def __init__(self, folder: Folder):
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        self._spark = folder.spark
+        self._location = folder.path
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        path, files = _resolve(self._spark, self._location)
+        files.delete(path, True)
 
     def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+        path, files = _resolve(self._spark, self._location)
+        files.deleteOnExit(path)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's path for a location, and its file system."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -6,16 +6,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.execution import is_local
-from tidelog.storage.folders import OwnFolder
+from tidelog.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{_shared_folder(spark)}/tidelog-{uuid4().hex}")
+    folder = Folder(spark, f"{_shared_folder(spark)}/tidelog-{uuid4().hex}")
+    claim = OwnFolder(folder)
     folder.create()
-    folder.remove_at_exit()
+    claim.remove_at_exit()
     return folder.path
 
 

@@ -49,12 +49,13 @@ class BatchFolders:
 
     def write_once(self, batch: int, write: Callable[[Folder], None]) -> None:
         """Have `write` fill the batch's folder, unless that is complete already."""
-        if self.has(batch):
+        folder = self.folder(batch)
+        if folder.exists():
             return
-        folder = OwnFolder(self.root.spark, self.path(batch))
+        claim = OwnFolder(folder)
         with folder.draft() as draft:
             write(draft)
-        self._made[batch] = folder
+        self._made[batch] = claim
 
     def discard_own(self, is_obsolete: Callable[[int], bool]) -> None:
         """Remove obsolete batches, but only those written through this object."""

@@ -7,9 +7,12 @@ from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.words import word_count_table
 from tidelog.operators.history import flatten_enriched
 from tidelog.operators.lookups import look_up_counts, look_up_last_event, requested_events
+from tidelog.operators.skew import lookup_join
 from tidelog.sources.requests import read_requests
+from tidelog.state.history import HistoryState
 from tidelog.storage.scratch import stage
 from tidelog.streaming.history import last_event_table
+from tidelog.streaming.runner import state_path
 
 
 def answer_from_live_state(
@@ -32,10 +35,34 @@ def answer_from_live_state(
     return stage(words.unionByName(devices, allowMissingColumns=True))
 
 
+def answer_from_enrichment_state(spark: SparkSession, requests: str, progress: str) -> DataFrame:
+    """Answer 'device' and 'block' requests from what an enrichment job remembers.
+
+    `open_event_count` sums the key's open counters whose windows start in the request's range.
+    `seen_ms` is the greatest of a device's last-seen times, one per partition, in that range.
+    """
+    state = HistoryState(spark, state_path(progress))
+    counters = state.counters.read().select("scope", "counter_key", "window_start", "event_count")
+    times = state.last_seen.read().select(F.lit("device"), "device_id", "seen_ms", F.lit(None))
+    entries = counters.union(times).toDF("store_name", "lookup_key", "entry_ms", "event_count")
+
+    wanted = stage(read_requests(spark, requests, "device", "block"))
+    in_range = F.col("entry_ms").between(F.col("from_ms"), F.col("to_ms"))
+    count = F.col("event_count")
+    return (
+        lookup_join(wanted, entries, ["store_name", "lookup_key"], ["request_id"], "left")
+        .groupBy("request_id", "store_name", "lookup_key")
+        .agg(
+            F.coalesce(F.sum(F.when(in_range, count)), F.lit(0)).alias("open_event_count"),
+            F.max(F.when(in_range & count.isNull(), F.col("entry_ms"))).alias("seen_ms"),
+        )
+    )
+
+
 def _word_answers(requests: DataFrame, counts: DataFrame, window_ms: int) -> DataFrame:
     return look_up_counts(requests, counts, "word", "count", window_ms).select(
         "request_id",
-        F.lit("word").alias("store_name"),
+        "store_name",
         "lookup_key",
         (F.col("window_count") > 0).alias("found"),
         F.col("total_count").alias("word_count"),
@@ -44,4 +71,4 @@ def _word_answers(requests: DataFrame, counts: DataFrame, window_ms: int) -> Dat
 
 def _device_answers(requests: DataFrame, last_seen: DataFrame) -> DataFrame:
     answers = look_up_last_event(requests, stage(requested_events(last_seen, requests)))
-    return answers.withColumn("store_name", F.lit("device")).drop("from_ms", "to_ms")
+    return answers.drop("from_ms", "to_ms")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelog.execution import Step, compute, default_settings, is_local
+from tidelog.execution import Step, compute, core_count, default_settings, is_local
 from tidelog.jobs.quarantine import Intake
 from tidelog.sources.logs import stream_log
 from tidelog.state.settings import pin_settings
@@ -123,7 +123,7 @@ class StreamJob:
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         # Partitions of state and of cached rows aren't coalesced, and 200 swamp one machine.
-        cores = str(self.spark.sparkContext.defaultParallelism)
+        cores = str(core_count(self.spark))
         sizing = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
         with default_settings(self.spark, sizing):
             return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
