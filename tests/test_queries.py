@@ -1,5 +1,7 @@
 """Every named query against the SQL that states its result."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -64,4 +66,5 @@ def test_query_without_records(spark, empty_data, name):
 
 
 def test_every_query_is_described():
-    assert all(query.__doc__ for query in QUERIES.values())
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(query.__doc__ and f"`{name}`" in listing for name, query in QUERIES.items())

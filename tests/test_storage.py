@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tidelog.state.counts import WindowCountTable
 from tidelog.state.latest import UPDATE_SCHEMA, RecentVersions
 from tidelog.storage import tables
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import SHARED_FOLDER_SETTING, stage
+from tidelog.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder, stage
 from tidelog.storage.tables import BatchLog, KeyedTable, SnapshotTable
 
 
@@ -44,6 +45,13 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster)
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "a log"), "id bigint")
     assert log.read().isEmpty()

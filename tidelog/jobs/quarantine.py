@@ -78,10 +78,14 @@ class Intake:
     def finished_batches(self) -> list[int]:
         return self._reports.numbers()
 
-    def process(self, checked: DataFrame, batch: int, step: Step) -> None:
-        """Run `step` on the usable records, which stay cached while it runs."""
+    def process(
+        self, checked: DataFrame, batch: int, step: Step, screen: Step | None = None
+    ) -> None:
+        """Run `screen` on all records and then `step` on the usable ones. They stay cached."""
         passed_ms = F.when(F.col("reason").isNull(), F.col("event_ms"))
         with cached(checked):
+            if screen is not None:
+                screen(checked, batch)
             summary = checked.agg(
                 F.count(passed_ms).alias("passed"),
                 F.count("reason").alias("quarantined"),

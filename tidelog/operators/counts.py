@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.columns import TIME_ORDER
+from tidelog.execution import core_count
 from tidelog.functions.text import has_words, words
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.operators.lateness import with_overdue
@@ -120,7 +121,7 @@ def every_step(changes: DataFrame) -> DataFrame:
     runs = changes.withColumn("_first", F.explode(firsts))
     last = F.least(F.col("_first") + (_RUN_LENGTH - 1), F.col("count"))
     return (
-        runs.repartition(*runs.columns)
+        runs.repartition(core_count(runs.sparkSession), *runs.columns)
         .withColumn("count", F.explode(F.sequence("_first", last)))
         .drop("_first", "previous_count")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidelog.execution import Step, cached, run_together
 from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.history import ENRICHED_SCHEMA, check_for_enrichment
-from tidelog.jobs.quarantine import Intake
 from tidelog.operators.alerts import BURST_ALERT_SCHEMA, burst_alerts
 from tidelog.operators.documents import encode_documents
 from tidelog.operators.history import CounterWindows, as_enriched_documents
@@ -44,7 +43,7 @@ def start_enrichment(
     """
     windows = CounterWindows(window_ms, retention_ms)
     job = StreamJob(spark, output, progress, pace).claim("enrichment", **windows.settings())
-    log, intake = enriched_log(spark, output), Intake(spark, output)
+    log = enriched_log(spark, output)
     stops = BatchLog(spark, f"{output}/stops", f"{POSITIONS_SCHEMA}, reason string")
 
     def publish(history: DataFrame, batch: int) -> None:
@@ -59,14 +58,12 @@ def start_enrichment(
             records = records_from(records, positions)
         log.append(records, entry)
 
-    step = _enriching(job, windows, publish)
-
-    def process(checked: DataFrame, batch: int) -> None:
-        if strict and not rejected(checked).isEmpty():
+    def note_stops(checked: DataFrame, batch: int) -> None:
+        if not rejected(checked).isEmpty():
             stops.append(partition_stops(checked), batch)
-        intake.process(checked, batch, step)
 
-    return job.start_raw(check_for_enrichment(job.read(source)), process)
+    step = _enriching(job, windows, publish)
+    return job.start(check_for_enrichment(job.read(source)), step, note_stops if strict else None)
 
 
 def enriched_log(spark: SparkSession, output: str) -> BatchLog:

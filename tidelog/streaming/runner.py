@@ -3,6 +3,7 @@
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -95,14 +96,11 @@ class StreamJob:
     def read(self, source: str) -> DataFrame:
         return stream_log(self.spark, source, self.pace.source_options)
 
-    def start(self, checked: DataFrame, step: Step) -> RunningJob:
-        """Quarantine each batch's bad records and run `step` on the others."""
+    def start(self, checked: DataFrame, step: Step, screen: Step | None = None) -> RunningJob:
+        """Quarantine each batch's bad records and run `step` on the others, as `Intake` does."""
         intake = Intake(self.spark, self.output)
-        return self.start_raw(checked, lambda rows, batch: intake.process(rows, batch, step))
-
-    def start_raw(self, rows: DataFrame, step: Step) -> RunningJob:
-        """Run `step` on each whole batch."""
-        return RunningJob([self._launch(rows.writeStream.foreachBatch(step), "records")])
+        writer = checked.writeStream.foreachBatch(partial(intake.process, step=step, screen=screen))
+        return RunningJob([self._launch(writer, "records")])
 
     def start_aggregation(
         self, checked: DataFrame, aggregated: DataFrame, output_mode: str, log: BatchLog
