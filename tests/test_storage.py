@@ -60,12 +60,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(log.read(), [(0, 0), (1, 0), (0, 1), (1, 1)])
 
 
-def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
+def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tidelog")
     SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(0), 0)
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for batch in range(1, 5):
         table.replace(spark.range(batch), batch)
     assert batch_folders(tmp_path) == [0, 3, 4]
+    assert caplog.messages == [f"no longer needed: file:{tmp_path}/batch=0"]
     assert (table.read(before=4).count(), table.read().count()) == (3, 4)
 
 

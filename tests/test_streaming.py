@@ -197,12 +197,21 @@ def test_offsets_that_go_back_fail_the_job_before_it_publishes(site):
     assert site.enriched().count() == 2
 
 
+def test_a_repeated_batch_adds_no_event_twice(spark, site):
+    site.run(devices.start_event_counts, EVENTS[:3])
+    site.run(devices.start_event_counts, EVENTS[3:5])
+    site.forget_last_commit()
+    site.run(devices.start_event_counts)
+    table = devices.event_count_table(spark, site.output, devices.BY_BLOCK)
+    assert_same_rows(table.read().select("record_key", "count"), [("A", 4), ("B", 1)])
+
+
 def test_a_job_refuses_folders_that_do_not_fit(spark, site, tmp_path):
-    site.run(devices.start_action_counts, EVENTS)
+    site.run(devices.start_event_counts, EVENTS)
     with pytest.raises(ValueError, match="can't continue"):
-        site.run(devices.start_action_counts, window_ms=HOUR_MS)
+        site.run(devices.start_event_counts, window_ms=HOUR_MS)
     with pytest.raises(ValueError, match="knows nothing of"):
-        devices.start_action_counts(spark, site.source, site.output, str(tmp_path / "elsewhere"))
+        devices.start_event_counts(spark, site.source, site.output, str(tmp_path / "elsewhere"))
 
 
 def test_silence_alert_waits_for_a_strictly_later_event(spark, site):

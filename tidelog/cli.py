@@ -36,7 +36,7 @@ JOBS: dict[str, Callable] = {
     "stream-enrich": history_streams.start_enrichment,
     "stream-fan-out": history_streams.start_fan_out,
     "stream-burst-alerts": history_streams.start_burst_alerts,
-    "stream-action-counts": device_streams.start_action_counts,
+    "stream-event-counts": device_streams.start_event_counts,
     "stream-retry-filter": device_streams.start_retry_filter,
     "stream-silence-alerts": device_streams.start_silence_alerts,
     "stream-latest-table": tables.start_latest_table,
@@ -87,6 +87,7 @@ _OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
 }
 
 

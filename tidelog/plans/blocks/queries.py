@@ -16,6 +16,7 @@ from tidelog.plans.dataset import Dataset, table_path
 from tidelog.reports import blocks as reports
 from tidelog.storage.scratch import scratch_folder
 from tidelog.streaming import joins
+from tidelog.streaming.devices import BY_BLOCK, event_count_table, start_event_counts
 from tidelog.streaming.replay import Replay
 
 
@@ -25,6 +26,14 @@ def key_count_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_window_end(count_windows(events, ["record_key"], name="event_count"), MINUTE_MS)
 
 
+def stream_key_count_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream's table of event counts per block and minute."""
+    replay = Replay.by_offset(Dataset(spark, data_dir).log("device_log"))
+    table = event_count_table(spark, replay.run(start_event_counts, keys=BY_BLOCK), BY_BLOCK)
+    counts = table.read().select(*table.keys, F.col("count").alias("event_count"))
+    return with_window_end(counts, MINUTE_MS)
+
+
 def collect_list_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices of each partition, block and minute, in the order in which their events came."""
     events = Dataset(spark, data_dir).staged_events()

@@ -76,7 +76,9 @@ def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_action_count_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's table of event counts per device, action and minute."""
     replay = Replay.by_offset(Dataset(spark, data_dir).log("device_log"))
-    table = streams.action_count_table(spark, replay.run(streams.start_action_counts))
+    keys = streams.BY_DEVICE_AND_ACTION
+    output = replay.run(streams.start_event_counts, keys=keys)
+    table = streams.event_count_table(spark, output, keys)
     return table.read().select(*table.keys, F.col("count").alias("event_count"))
 
 

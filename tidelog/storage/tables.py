@@ -5,6 +5,7 @@ it had finished. Reads can stop short of a batch number, so the repeat also sees
 Each table has one writer at a time, and any number of readers.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ SMALL_TABLE_BYTES = 4 << 20
 # The most key hashes, of 8 bytes each, that are broadcast to narrow down a table scan.
 MAX_BROADCAST_KEYS = 2_000_000
 
+logger = logging.getLogger(__name__)
+
 
 class BatchFolders:
     """The subfolders `batch=0`, `batch=1`, ... of one folder."""
@@ -32,6 +35,7 @@ class BatchFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
         self._made: dict[int, OwnFolder] = {}
+        self._reported: set[int] = set()
 
     def path(self, batch: int) -> str:
         return f"{self.root.path}/{BATCH}={batch}"
@@ -57,10 +61,14 @@ class BatchFolders:
             write(draft)
         self._made[batch] = claim
 
-    def discard_own(self, is_obsolete: Callable[[int], bool]) -> None:
-        """Remove obsolete batches, but only those written through this object."""
-        for batch in [batch for batch in self._made if is_obsolete(batch)]:
-            self._made.pop(batch).remove()
+    def retire(self, is_obsolete: Callable[[int], bool]) -> None:
+        """Remove the obsolete batches written through this object, and log each other one once."""
+        for batch in filter(is_obsolete, self.numbers()):
+            if batch in self._made:
+                self._made.pop(batch).remove()
+            elif batch not in self._reported:
+                self._reported.add(batch)
+                logger.info("no longer needed: %s", self.path(batch))
 
 
 class BatchLog:
@@ -101,7 +109,7 @@ class SnapshotTable:
         """Store a snapshot. The one before it stays, for readers and for a repeat of the batch."""
         self._snapshots.append(rows, batch)
         previous = max(self.folders.numbers(before=batch), default=-1)
-        self.folders.discard_own(lambda number: number < previous)
+        self.folders.retire(lambda number: number < previous)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._snapshots.read(self.folders.numbers(before)[-1:]).drop(BATCH)
@@ -120,7 +128,7 @@ class PartitionedTable(SnapshotTable):
         writer = parted.sortWithinPartitions(_PART, self._sort_by).write.partitionBy(_PART)
         self.folders.write_once(batch, lambda folder: writer.parquet(folder.path))
         in_use = {batch, *self._batch_of_parts(before=batch).values()}
-        self.folders.discard_own(lambda number: number not in in_use)
+        self.folders.retire(lambda number: number not in in_use)
 
     def read(self, before: int | None = None) -> DataFrame:
         parts = self._batch_of_parts(before)
@@ -164,7 +172,7 @@ class KeyedTable:
         compacted, pending = self._batches(before=batch + 1)
         if len(pending) >= self._compact_every:
             self._base.replace(self._next_base(batch, self._changes.read(pending)), batch)
-            self._changes.folders.discard_own(lambda number: number <= compacted)
+            self._changes.folders.retire(lambda number: number <= compacted)
 
     def changed_in(self, batches: Sequence[int]) -> DataFrame:
         """The rows that recent batches upserted."""

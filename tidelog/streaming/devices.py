@@ -16,20 +16,27 @@ from tidelog.state.retries import RetryMemory
 from tidelog.storage.tables import BatchLog
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 
+BY_BLOCK = ("record_key",)
+BY_DEVICE_AND_ACTION = ("device_id", "device_action")
 
-def start_action_counts(
+
+def start_event_counts(
     spark: SparkSession,
     source: str,
     output: str,
     progress: str,
+    keys: Sequence[str] = BY_BLOCK,
     window_ms: int = MINUTE_MS,
     *,
     pace: Pace = Pace(),
 ) -> RunningJob:
-    """Count events, however late, per device, action and window in the table `output/counts`."""
-    job = StreamJob(spark, output, progress, pace).claim("action_counts", window_ms=window_ms)
-    table = action_count_table(spark, output)
-    keys = ["device_id", "device_action"]
+    """Count events, however late, per `keys` and window in the table `output/counts`.
+
+    The keys are any of `record_key`, `device_id` and `device_action`.
+    """
+    job = StreamJob(spark, output, progress, pace)
+    job.claim(f"event_counts by {', '.join(keys)}", window_ms=window_ms)
+    table = event_count_table(spark, output, keys)
 
     def count(events: DataFrame, batch: int) -> None:
         table.add(count_windows(events, keys, window_ms), batch)
@@ -37,8 +44,9 @@ def start_action_counts(
     return job.start(slim(check_events(job.read(source)), *keys), count)
 
 
-def action_count_table(spark: SparkSession, output: str) -> WindowCountTable:
-    return WindowCountTable(spark, f"{output}/counts", "device_id string, device_action string")
+def event_count_table(spark: SparkSession, output: str, keys: Sequence[str]) -> WindowCountTable:
+    """The table that the event count with these keys keeps."""
+    return WindowCountTable(spark, f"{output}/counts", ", ".join(f"{key} string" for key in keys))
 
 
 def start_retry_filter(
@@ -64,6 +72,7 @@ def start_retry_filter(
 
 
 def filtered_log(spark: SparkSession, output: str) -> BatchLog:
+    """The records that the retry filter has passed on."""
     return BatchLog(spark, f"{output}/log", LOG_SCHEMA)
 
 
@@ -88,4 +97,5 @@ def start_silence_alerts(
 
 
 def silence_alert_log(spark: SparkSession, output: str) -> BatchLog:
+    """The silence alerts raised so far."""
     return BatchLog(spark, f"{output}/alerts", SILENCE_ALERT_SCHEMA)

@@ -130,6 +130,7 @@ def start_burst_alerts(
 
 
 def burst_alert_log(spark: SparkSession, output: str) -> BatchLog:
+    """The burst alerts raised so far."""
     return BatchLog(spark, f"{output}/alerts", BURST_ALERT_SCHEMA)
 
 

@@ -50,6 +50,7 @@ def start_window_count_join(
 
 
 def counted_log(spark: SparkSession, output: str) -> BatchLog:
+    """The JSON log that the window-count join has published."""
     return BatchLog(spark, f"{output}/log", LOG_SCHEMA)
 
 
@@ -73,6 +74,7 @@ def start_snapshot_join(
 
 
 def snapshot_joined_table(spark: SparkSession, output: str) -> BatchLog:
+    """The events that the snapshot join has appended."""
     joined = "event_ms bigint, matched boolean, last_seen_ms bigint"
     return BatchLog(spark, f"{output}/joined", f"{ENVELOPE_SCHEMA}, {DOCUMENT_SCHEMA}, {joined}")
 
