@@ -52,6 +52,8 @@ STATUSES = {
     '{"history":{"deviceCountInWindow":2147483648}}': "malformed",
     '{"meta":{"k":[]}}': "malformed",
     b'{"id":"\xff"}': "malformed",
+    b'{"other":"\xed\xa0\x80"}': "malformed",
+    b'{"id":"\xc0\xa2"}': "malformed",
 }
 
 HISTORY_BITS = {
@@ -136,6 +138,35 @@ def random_texts(count: int) -> list[str]:
     return [damaged(text) if rng.random() < 0.25 else text for text in texts]
 
 
+def nearly_plain_texts(count: int) -> list[str]:
+    """Texts as most senders write them, with repeats, look-alike names and slight faults."""
+    rng = random.Random(8)
+    strings = ['""', '"a"', '"id"', '"id:"', '","', '"}"', '"{"', '"#1"', '"null"', '" é🙂\ufffd"']
+    integers = ["0", "-0", "7", "-12", "9" * 9, "9" * 10, "9" * 18, "9" * 19, "01", "-"]
+    names = ["id", "action", "count", "timestamp", "history", "meta", "other", "ID", "xid", "id "]
+
+    def listed(members):
+        colon, comma = rng.choice([(":", ","), (": ", ", ")])
+        return "{" + comma.join(f'"{name}"{colon}{value}' for name, value in members) + "}"
+
+    def value(name):
+        if rng.random() < 0.15:
+            return "null"
+        if name == "history":
+            return listed((member, rng.choice(integers[:6])) for member in HISTORY_BITS)
+        if name in ("meta", "other"):
+            labels = rng.choices(["a", "b"] * 9 + names, k=rng.randrange(4))
+            return listed((label, rng.choice(strings)) for label in labels)
+        return rng.choice(integers if name in ("count", "timestamp") else strings)
+
+    endings = [""] * 20 + [' "id":"after"', "}", "\n"]
+    return [
+        listed((name, value(name)) for name in rng.choices(names, k=rng.randrange(7)))
+        + rng.choice(endings)
+        for _ in range(count)
+    ]
+
+
 def decoded_rows(decoded):
     rows = sorted(decoded.select("log_offset", "status", *DOCUMENT).collect())
     return [tuple(row)[1:] for row in rows]
@@ -150,7 +181,7 @@ def test_status_of_odd_values(spark):
 def test_random_documents_decode_as_in_python(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    texts = random_texts(6_000)
+    texts = random_texts(6_000) + nearly_plain_texts(6_000)
     for text, row in zip(texts, decoded_rows(decode_documents(values_frame(session, texts)))):
         assert row == plainly_decoded(text), text
 

@@ -13,14 +13,16 @@ Step = Callable[[DataFrame, int], None]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
     """Cache `rows` inside the block. Lineage is kept, so a lost executor only costs time.
 
-    The cache is filled first, or else concurrent actions would each compute the rows.
+    The cache is filled first, or else concurrent actions would each compute the rows. A block that
+    starts with one pass over them needs no `fill`.
     """
     rows.persist()
     try:
-        compute(rows.select())
+        if fill:
+            compute(rows.select())
         yield rows
     finally:
         rows.unpersist()

@@ -1,4 +1,6 @@
-"""Keeping the optimizer from copying a costly expression."""
+"""Keeping Spark from computing a costly expression once for each use of it."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,14 @@ def computed_once(column: Column) -> Column:
     use of it. A filter on a generated column stays above the generator.
     """
     return F.explode(F.array(column))
+
+
+def in_steps(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Pass a value through functions in turn, each of which may use its input many times.
+
+    Spark interprets such steps instead of compiling them, so they suit work that few rows need.
+    """
+    held = F.array(value)
+    for step in steps:
+        held = F.transform(held, step)
+    return held[0]

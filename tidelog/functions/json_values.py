@@ -6,9 +6,6 @@ it gives an object the same text as a string that looks like one. The few values
 one-character mark before parsing, which the leaf functions below take off again.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNPARSED,
 }
-_WHITE_SPACE = " \t\r\n"
+_WHITE_SPACE = r"[ \t\r\n]*+"
 
 _NUMBER_MARK = "#"
 _STRING_MARK = "'"
@@ -30,9 +27,14 @@ _RESPELLED_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-
 _MISLEADING_STRING = rf'"[\[{{\\{_NUMBER_MARK}{_STRING_MARK}]'
 
 
-def json_text(value: Column) -> Column:
-    """Bytes as text without the white space around it; null if they aren't valid UTF-8."""
-    return F.btrim(F.try_validate_utf8(value.cast("string")), F.lit(_WHITE_SPACE))
+def is_null(text: Column) -> Column:
+    """Whether there is no text, or it is JSON's null."""
+    return text.isNull() | text.rlike(rf"\A{_WHITE_SPACE}null{_WHITE_SPACE}\z")
+
+
+def only_objects(text: Column) -> Column:
+    """The text if it starts like an object, else null. `from_json` would also take a list."""
+    return F.when(text.rlike(rf"\A{_WHITE_SPACE}\{{"), text)
 
 
 def mark_values(text: Column) -> Column:
@@ -76,19 +78,16 @@ def as_string(leaf: Column) -> Column:
     return F.when(is_marked, F.substr(leaf, F.lit(2))).otherwise(leaf)
 
 
-def as_integer(leaf: Column, integer_type: str) -> Column:
+def as_integer(leaf: Column) -> Column:
     """A number truncated toward zero, or a quoted integer; 0 if absent.
 
-    Null for any other value, and for one outside the range of `integer_type`.
+    Null for any other value, and for one that needs more than 64 bits.
     """
     text = as_string(leaf)
-    # The cast alone would accept white space around the digits.
-    is_unpadded = text.between("+", ":") & F.right(text, F.lit(1)).between("0", "9")
     return (
         F.when(leaf.isNull(), 0)
         .when(leaf.startswith(_NUMBER_MARK), _truncate(F.substr(leaf, F.lit(2))))
-        .when(is_unpadded, text.try_cast("bigint"))
-        .try_cast(integer_type)
+        .when(text.rlike(r"\A[-+]?\d+\z"), text.try_cast("bigint"))
     )
 
 
@@ -101,24 +100,12 @@ def _truncate(number: Column) -> Column:
     )
 
 
-def as_string_map(leaves: Column) -> Column:
-    """A map of leaves as strings, with the last of repeated names; null if one is a container."""
-    last = _last_of_repeats(leaves)
-    converted = F.when(
-        ~F.exists(F.map_values(last), lambda leaf: is_container(leaf).eqNullSafe(True)),
-        F.transform_values(last, lambda _, leaf: as_string(leaf)),
-    )
-    # Lambda functions are interpreted, so the usual map, which needs no conversion, bypasses them.
-    all_leaves = F.concat_ws("", F.map_values(leaves))
-    signs = (all_leaves.contains(sign) for sign in ("{", "[", _NUMBER_MARK, _STRING_MARK))
-    has_repeats = F.array_size(F.array_distinct(F.map_keys(leaves))) < F.size(leaves)
-    return F.when(reduce(or_, signs, has_repeats), converted).otherwise(leaves)
-
-
-def _last_of_repeats(leaves: Column) -> Column:
-    names = F.reverse(F.map_keys(leaves))
+def without_repeats(members: Column) -> Column:
+    """A parsed map with only the last of repeated names, all of which `from_json` keeps."""
+    names = F.reverse(F.map_keys(members))
     last_entries = F.filter(
-        F.reverse(F.map_entries(leaves)),
+        F.reverse(F.map_entries(members)),
         lambda entry, index: F.array_position(names, entry["key"]) == index + 1,
     )
-    return F.map_from_entries(F.reverse(last_entries))
+    has_repeats = F.array_size(F.array_distinct(F.map_keys(members))) < F.size(members)
+    return F.when(has_repeats, F.map_from_entries(F.reverse(last_entries))).otherwise(members)

@@ -81,20 +81,19 @@ class Intake:
     def process(
         self, checked: DataFrame, batch: int, step: Step, screen: Step | None = None
     ) -> None:
-        """Run `screen` on all records and then `step` on the usable ones. They stay cached."""
+        """Run `step` on the usable records, cached. If any is bad, `screen` sees them all first."""
         passed_ms = F.when(F.col("reason").isNull(), F.col("event_ms"))
-        with cached(checked):
-            if screen is not None:
-                screen(checked, batch)
-            summary = checked.agg(
+        with cached(checked, fill=False):
+            (figures,) = checked.agg(
                 F.count(passed_ms).alias("passed"),
                 F.count("reason").alias("quarantined"),
                 F.min(passed_ms).alias("min_event_ms"),
                 F.max(passed_ms).alias("max_event_ms"),
-            )
-            figures, *_ = run_together(
+            ).collect()
+            if screen is not None and figures.quarantined:
+                screen(checked, batch)
+            run_together(
                 self._spark,
-                summary.first,
                 lambda: self._quarantine.append(rejected(checked), batch),
                 lambda: step(accepted(checked), batch),
             )

@@ -8,11 +8,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidelog.columns import ENVELOPE
 from tidelog.functions import json_values as J
-from tidelog.functions.barriers import computed_once
+from tidelog.functions import plain_json as plain
+from tidelog.functions.barriers import computed_once, in_steps
 
 OK = "ok"
 NULL_VALUE = "null_value"
@@ -28,16 +28,18 @@ _HISTORY_MEMBERS = {
     "lastSeenTimestamp": ("last_seen_ms", "bigint"),
     "windowStartTime": ("window_start", "bigint"),
 }
-_NESTED_LEAVES = {
-    "history": f"struct<{', '.join(f'{member}: string' for member in _HISTORY_MEMBERS)}>",
-    "meta": "map<string, string>",
-}
+
+# The nested members as leaves, as typed values under their wire names, and as columns.
+_META = "map<string, string>"
+_HISTORY_LEAVES = f"struct<{', '.join(f'{member}: string' for member in _HISTORY_MEMBERS)}>"
+_WIRE_HISTORY = f"struct<{', '.join(f'{m}: {kind}' for m, (_, kind) in _HISTORY_MEMBERS.items())}>"
+_HISTORY = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _HISTORY_MEMBERS.values())}>"
+_NESTED_LEAVES = {"history": _HISTORY_LEAVES, "meta": _META}
 
 DOCUMENT = tuple(_MEMBERS.values())
 DOCUMENT_SCHEMA = (
     "device_id string, device_action string, payload_count bigint, payload_ms bigint, "
-    "history struct<device_count: int, block_count: int, last_seen_ms: bigint, "
-    "window_start: bigint>, meta map<string, string>"
+    f"history {_HISTORY}, meta {_META}"
 )
 
 
@@ -49,37 +51,62 @@ def decode_documents(log: DataFrame) -> DataFrame:
     document columns are null. Unknown members are dropped and absent integers read as 0.
     """
     decoded = log
-    for projection in _decoding_steps():
-        decoded = decoded.withColumns(projection)
-    return decoded.select(*log.columns, "event_ms", "status", *DOCUMENT)
+    for columns in _decoding_steps():
+        decoded = decoded.select("*", *columns)
+    return decoded.drop("_is_plain", "_parsed")
 
 
 @cache
-def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    """Successive projections, so that the parse runs once however often its result is used."""
-    text, leaves = F.col("_text"), F.col("_leaves")
-    object_text = F.when(text.startswith("{"), text)
-    history = F.struct(
-        *(
-            J.as_integer(leaves["history"][member], integer_type).alias(name)
-            for member, (name, integer_type) in _HISTORY_MEMBERS.items()
-        )
+def _decoding_steps() -> tuple[list[Column], ...]:
+    """Successive columns to add. Only values that aren't plainly written are parsed."""
+    text = F.col("record_value").cast("string")
+    is_plain, parsed = F.col("_is_plain"), F.col("_parsed")
+    status = (
+        F.when(is_plain | parsed.isNotNull(), OK)
+        .when(J.is_null(text), NULL_VALUE)
+        .otherwise(MALFORMED)
     )
+    # Depending on the status keeps filters on these columns from being pushed below it.
+    document = [
+        F.when(is_plain, column).when(F.col("status") == OK, parsed[name]).alias(name)
+        for name, column in _plain_document(text).items()
+    ]
     return (
-        {"event_ms": F.unix_millis("record_ts"), "_text": J.json_text(F.col("record_value"))},
-        {
-            "_is_null": F.col("record_value").isNull() | (text == "null"),
-            "_leaves": J.parse_object(J.mark_values(object_text), _member_schema(_NESTED_LEAVES)),
-        },
-        {"_leaves": _without_overridden_misfits(leaves)},
-        {
-            **{name: J.as_string(leaves[member]) for member, name in _STRINGS.items()},
-            **{name: J.as_integer(leaves[member], "bigint") for member, name in _INTEGERS.items()},
-            "history": F.when(leaves["history"].isNotNull(), history),
-            "meta": J.as_string_map(leaves["meta"]),
-        },
-        {"status": computed_once(_status())},
-        {name: F.when(F.col("status") == OK, F.col(name)) for name in DOCUMENT},
+        [F.unix_millis("record_ts").alias("event_ms"), _is_plain(text).alias("_is_plain")],
+        [F.when(~is_plain, _parsed_document(text)).alias("_parsed")],
+        [computed_once(status).alias("status")],
+        document,
+    )
+
+
+def _is_plain(text: Column) -> Column:
+    history = {member: plain.INTEGERS[kind] for member, (_, kind) in _HISTORY_MEMBERS.items()}
+    members = {
+        **dict.fromkeys(_STRINGS, plain.STRING),
+        **dict.fromkeys(_INTEGERS, plain.INTEGERS["bigint"]),
+        "history": plain.record_of(history),
+    }
+    return plain.is_plain(text, members, maps={"meta": plain.STRING})
+
+
+def _plain_document(text: Column) -> dict[str, Column]:
+    return {
+        **{name: plain.string_member(text, member) for member, name in _STRINGS.items()},
+        **{name: plain.integer_member(text, member) for member, name in _INTEGERS.items()},
+        "history": plain.nested_member(text, "history", _WIRE_HISTORY).cast(_HISTORY),
+        "meta": in_steps(plain.nested_member(text, "meta", _META), J.without_repeats),
+    }
+
+
+def _parsed_document(text: Column) -> Column:
+    """A struct of the document columns from any text; null unless it is a readable document."""
+    return in_steps(
+        F.try_validate_utf8(text),
+        J.only_objects,
+        lambda json: J.parse_object(J.mark_values(json), _member_schema(_NESTED_LEAVES)),
+        _without_overridden_misfits,
+        _by_kind,
+        _as_document,
     )
 
 
@@ -102,24 +129,43 @@ def _without_overridden_misfits(leaves: Column) -> Column:
         still_unparsed = F.when(reduce(or_, misfits, flat[J.UNPARSED].isNotNull()), unparsed)
         return F.struct(*named, still_unparsed.alias(J.UNPARSED))
 
-    reparsed = F.transform(F.array(J.parse_object(unparsed, _member_schema({}))), reparse)[0]
+    reparsed = in_steps(J.parse_object(unparsed, _member_schema({})), reparse)
     return F.when(unparsed.isNotNull(), reparsed).otherwise(leaves)
 
 
-def _status() -> Column:
-    leaves = F.col("_leaves")
+def _by_kind(leaves: Column) -> Column:
+    """The leaves as `strings`, converted `integers` and `meta`; null if the text didn't parse."""
+    integers = [leaves[m] for m in _INTEGERS] + [leaves["history"][m] for m in _HISTORY_MEMBERS]
+    kinds = F.struct(
+        F.array(*(leaves[member] for member in _STRINGS)).alias("strings"),
+        F.transform(F.array(*integers), J.as_integer).alias("integers"),
+        leaves["history"].isNotNull().alias("has_history"),
+        J.without_repeats(leaves["meta"]).alias("meta"),
+    )
+    return F.when(leaves.isNotNull() & leaves[J.UNPARSED].isNull(), kinds)
+
+
+def _as_document(kinds: Column) -> Column:
+    """The struct of document columns; null if a member is of the wrong type or range."""
+    strings, integers, meta = kinds["strings"], kinds["integers"], kinds["meta"]
+    history = {
+        name: integers[index].try_cast(kind)
+        for index, (name, kind) in enumerate(_HISTORY_MEMBERS.values(), start=len(_INTEGERS))
+    }
     faults = [
-        leaves.isNull(),
-        leaves[J.UNPARSED].isNotNull(),
-        *(J.is_container(leaves[member]) for member in _STRINGS),
-        *(F.col(name).isNull() for name in _INTEGERS.values()),
-        *(
-            F.col("history").isNotNull() & F.col("history")[name].isNull()
-            for name, _ in _HISTORY_MEMBERS.values()
-        ),
-        leaves["meta"].isNotNull() & F.col("meta").isNull(),
+        F.exists(strings, J.is_container),
+        F.exists(F.map_values(meta), J.is_container),
+        F.exists(integers, F.isnull),
+        *(value.isNull() for value in history.values()),
     ]
-    return F.when(F.col("_is_null"), NULL_VALUE).when(reduce(or_, faults), MALFORMED).otherwise(OK)
+    nested = F.struct(*(value.alias(name) for name, value in history.items()))
+    document = F.struct(
+        *(J.as_string(strings[index]).alias(name) for index, name in enumerate(_STRINGS.values())),
+        *(integers[index].alias(name) for index, name in enumerate(_INTEGERS.values())),
+        F.when(kinds["has_history"], nested).alias("history"),
+        F.transform_values(meta, lambda _, leaf: J.as_string(leaf)).alias("meta"),
+    )
+    return F.when(reduce(or_, faults, kinds.isNull()), None).otherwise(document)
 
 
 @cache
@@ -142,14 +188,13 @@ def encode_documents(documents: DataFrame) -> DataFrame:
 def decode_published(log: DataFrame) -> DataFrame:
     """Add `event_ms` and the document columns to records that `document_bytes` encoded.
 
-    Their types are known to be right, which makes this much faster than `decode_documents`.
+    They are known to be well formed, so nothing is checked and there is no `status`.
     """
-    history = ", ".join(f"{member}: {kind}" for member, (_, kind) in _HISTORY_MEMBERS.items())
-    types = _NESTED_LEAVES | dict.fromkeys(_INTEGERS, "bigint") | {"history": f"struct<{history}>"}
+    types = {**dict.fromkeys(_INTEGERS, "bigint"), "history": _WIRE_HISTORY, "meta": _META}
     parsed = F.from_json(F.col("record_value").cast("string"), _member_schema(types))
     return (
         log.withColumn("_document", computed_once(parsed))
-        .withColumn("_document", F.col("_document").cast(StructType.fromDDL(DOCUMENT_SCHEMA)))
+        .withColumn("_document", F.col("_document").cast(f"struct<{DOCUMENT_SCHEMA}>"))
         .select(*log.columns, F.unix_millis("record_ts").alias("event_ms"), "_document.*")
     )
 

@@ -17,9 +17,10 @@ def list_segments(
 
     A long list is sorted and joined piecewise by many tasks, and has no length limit in this form.
     """
-    sliced = plan_slices(rows, keys, order).assign(rows.withColumn("_item", item))
+    slicing = plan_slices(rows, keys, order)
     return (
-        sliced.repartition(*keys, SLICE)
+        slicing.assign(rows.withColumn("_item", item))
+        .repartition(slicing.tasks, *slicing.group)
         .groupBy(*keys, SLICE)
         .agg(F.count("*").alias("item_count"), _joined("_item", order).alias("items"))
         .withColumnRenamed(SLICE, "segment")

@@ -102,10 +102,10 @@ def with_preceding(
     # Start values and carried rows have nulls in all ordering columns, which puts them first.
     results = {}
     for name, measure in measures.items():
-        earlier = _earlier([*measure.per, *keys, SLICE], [*order, _IS_ROW])
+        earlier = _earlier([*measure.per, *slicing.group], [*order, _IS_ROW])
         results[name] = measure.finish(measure.running(F.col(_input(name))).over(earlier))
     return (
-        sliced.repartition(slicing.tasks, *keys, SLICE)
+        sliced.repartition(slicing.tasks, *slicing.group)
         .withColumns(results)
         .where(_IS_ROW)
         .select(*rows.columns, *measures)

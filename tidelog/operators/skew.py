@@ -11,22 +11,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.execution import core_count
 from tidelog.functions.barriers import computed_once
 
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
-# A group is hot if it alone would overfill a task, unless this setting names a number of rows.
+# A group is hot if it has well over one core's share of the rows, or would overfill a task. This
+# setting can name a number of rows instead.
 HOT_GROUP_ROWS_SETTING = "spark.tidelog.hotGroupRows"
-_HOT_TASK_SHARES = 1.5
+_HOT_SHARES = 1.5
 _MIN_HOT_ROWS = 20_000
 
 # A group that is just hot is cut into this many slices, and a larger one into more.
 _SLICES_PER_HOT_GROUP = 6
 _SAMPLES_PER_SLICE = 16
 
-# The session's number of shuffle partitions is used as long as it gives tasks this many rows.
-_MIN_TASK_ROWS = 5_000
+# Several tasks per core even out groups that hash alike. A cluster that is still starting has few
+# cores, so a minimum is assumed.
+_TASKS_PER_CORE = 3
+_MIN_CORES = 8
+_MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 4_000_000
 
 # Bounds on what is collected and broadcast. Cuts and small tables are a few numbers wide.
@@ -44,6 +49,15 @@ class Slicing:
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
+    @property
+    def group(self) -> list[str]:
+        """The columns that tell slices apart.
+
+        A constant `SLICE` is left out. The optimizer would drop it from windows and groupings but
+        not from a repartitioning, and then shuffle the rows a second time.
+        """
+        return list(self.keys) if self.cuts is None else [*self.keys, SLICE]
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `SLICE`, which never falls along `order`, and its `SLICE_COUNT`."""
         if self.cuts is None:
@@ -77,9 +91,9 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     """
     spark = rows.sparkSession
     total = rows.count()
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _MAX_TASK_ROWS)
-    tasks = min(tasks, total // _MIN_TASK_ROWS + 2)
-    usual_limit = max(int(_HOT_TASK_SHARES * total / tasks), _MIN_HOT_ROWS)
+    cores = max(core_count(spark), _MIN_CORES)
+    tasks = min(max(_TASKS_PER_CORE * cores, total // _MAX_TASK_ROWS), total // _MIN_TASK_ROWS + 2)
+    usual_limit = max(int(_HOT_SHARES * min(total / cores, _MAX_TASK_ROWS)), _MIN_HOT_ROWS)
     hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(usual_limit)))
     if total <= hot_rows:
         return Slicing(keys, order, tasks)

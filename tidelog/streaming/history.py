@@ -12,7 +12,7 @@ from tidelog.operators.alerts import BURST_ALERT_SCHEMA, burst_alerts
 from tidelog.operators.documents import encode_documents
 from tidelog.operators.history import CounterWindows, as_enriched_documents
 from tidelog.operators.latest import last_arrived
-from tidelog.operators.validation import partition_stops, rejected
+from tidelog.operators.validation import partition_stops
 from tidelog.sources.logs import LOG_SCHEMA
 from tidelog.sources.offsets import POSITIONS_SCHEMA, records_before, records_from
 from tidelog.state.history import HistoryState
@@ -59,8 +59,7 @@ def start_enrichment(
         log.append(records, entry)
 
     def note_stops(checked: DataFrame, batch: int) -> None:
-        if not rejected(checked).isEmpty():
-            stops.append(partition_stops(checked), batch)
+        stops.append(partition_stops(checked), batch)
 
     step = _enriching(job, windows, publish)
     return job.start(check_for_enrichment(job.read(source)), step, note_stops if strict else None)
