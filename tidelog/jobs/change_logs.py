@@ -1,12 +1,14 @@
 """Jobs over a stored change log. Null keys and malformed values go to `output/quarantine`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.columns import LOG_COLUMNS, POSITION
 from tidelog.functions.times import DAY_MS
 from tidelog.jobs.increments import run_increment
-from tidelog.jobs.quarantine import write_quarantine
+from tidelog.jobs.quarantine import write_with_quarantine
 from tidelog.operators import latest
 from tidelog.operators.validation import accepted, check_updates, slim
 from tidelog.sources.logs import read_log
@@ -23,28 +25,29 @@ def check_for_table(log: DataFrame) -> DataFrame:
 
 def build_latest_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the last value of each partition and key, without deleted keys, to `output/table`."""
-    table = latest.current_table(_usable_updates(spark, source, output))
-    return write_table(table.withColumnRenamed("event_ms", "seen_ms"), f"{output}/table")
+
+    def entries(updates: DataFrame) -> DataFrame:
+        return latest.current_table(updates).withColumnRenamed("event_ms", "seen_ms")
+
+    return _build(spark, source, output, "table", entries)
 
 
 def build_last_seen_snapshot(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write one `seen_ms` per `device_id` of the current table to `output/snapshot`."""
-    times = latest.newest_entry_times(_usable_updates(spark, source, output))
-    return write_table(times, f"{output}/snapshot")
+    return _build(spark, source, output, "snapshot", latest.newest_entry_times)
 
 
 def build_version_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write every value with the time range in which it was current to `output/versions`."""
-    versions = latest.with_validity(_usable_updates(spark, source, output))
-    table = versions.where(~F.col("is_delete")).select(
-        *POSITION,
-        "record_key",
-        F.col("event_ms").alias("valid_from_ms"),
-        "valid_to_ms",
-        "ended_by",
-        "device_action",
-    )
-    return write_table(table, f"{output}/versions")
+
+    def versions(updates: DataFrame) -> DataFrame:
+        values = latest.with_validity(updates).where(~F.col("is_delete"))
+        valid_from = F.col("event_ms").alias("valid_from_ms")
+        return values.select(
+            *POSITION, "record_key", valid_from, "valid_to_ms", "ended_by", "device_action"
+        )
+
+    return _build(spark, source, output, "versions", versions)
 
 
 def compact_log(
@@ -53,9 +56,8 @@ def compact_log(
     """Copy each key's last record, untouched, to `output/log`, leaving out old delete markers."""
     decoded = check_updates(read_log(spark, source))
     checked = stage(decoded.select(*LOG_COLUMNS, "event_ms", "is_delete", "reason"))
-    write_quarantine(checked, output)
-    kept = latest.compact(accepted(checked), delete_retention_ms)
-    return write_table(kept.select(*LOG_COLUMNS), f"{output}/log")
+    kept = latest.compact(accepted(checked), delete_retention_ms).select(*LOG_COLUMNS)
+    return write_with_quarantine(lambda: write_table(kept, f"{output}/log"), checked, output)
 
 
 def latest_value_table(spark: SparkSession, output: str) -> LatestValueTable:
@@ -73,7 +75,16 @@ def apply_new_changes(
     return latest.describe_merge(table.read(before=min(batches, default=None)), table.read())
 
 
-def _usable_updates(spark: SparkSession, source: str, output: str) -> DataFrame:
+def _build(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    table: str,
+    shape: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Decode once, and write the shaped updates and the quarantine."""
     checked = stage(check_for_table(read_log(spark, source)))
-    write_quarantine(checked, output)
-    return accepted(checked).select(*UPDATE_COLUMNS, *VALUE_COLUMNS)
+    updates = accepted(checked).select(*UPDATE_COLUMNS, *VALUE_COLUMNS)
+    return write_with_quarantine(
+        lambda: write_table(shape(updates), f"{output}/{table}"), checked, output
+    )

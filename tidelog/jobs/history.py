@@ -9,10 +9,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.execution import run_together
 from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.increments import run_increment
-from tidelog.jobs.quarantine import RecordCount, write_quarantine
+from tidelog.jobs.quarantine import RecordCount, read_quarantine, write_with_quarantine
 from tidelog.operators.documents import DOCUMENT_SCHEMA, OK, decode_documents, encode_documents
 from tidelog.operators.history import (
     ENRICHMENT_INPUT,
@@ -164,12 +163,12 @@ def _enrich_log(
     count = RecordCount()
     checked = stage(check_for_enrichment(count.watch(read_log(spark, source))))
     events = accepted(checked).select(*ENRICHMENT_INPUT)
-    enriched, quarantine = run_together(
-        spark,
+    enriched = write_with_quarantine(
         lambda: write_table(shape(with_history(events, windows)), f"{output}/{table}"),
-        lambda: write_quarantine(checked, output),
+        checked,
+        output,
     )
-    count.check(enriched, quarantine)
+    count.check(enriched, read_quarantine(spark, output))
     return enriched
 
 

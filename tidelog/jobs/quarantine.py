@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +32,21 @@ class RecordCount:
 
     def check(self, *outputs: DataFrame) -> None:
         read = self._observation.get["records"]
-        written = [output.count() for output in outputs]
+        written = run_together(outputs[0].sparkSession, *(output.count for output in outputs))
         if sum(written) != read:
             raise RuntimeError(f"read {read} records, but the outputs hold {written}")
 
 
-def write_quarantine(checked: DataFrame, output: str) -> DataFrame:
-    """Write the rejected records to `output/quarantine`."""
-    return write_table(rejected(checked), f"{output}/quarantine")
+def write_with_quarantine(
+    write: Callable[[], DataFrame], checked: DataFrame, output: str
+) -> DataFrame:
+    """Run a job's main `write` while the rejected records go to `output/quarantine`."""
+    written, _ = run_together(
+        checked.sparkSession,
+        write,
+        lambda: write_table(_in_few_files(rejected(checked)), f"{output}/quarantine"),
+    )
+    return written
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
@@ -94,9 +102,14 @@ class Intake:
                 screen(checked, batch)
             run_together(
                 self._spark,
-                lambda: self._quarantine.append(rejected(checked), batch),
+                lambda: self._quarantine.append(_in_few_files(rejected(checked)), batch),
                 lambda: step(accepted(checked), batch),
             )
         report = json.dumps(figures.asDict())
         self._reports.write_once(batch, lambda folder: folder.write_text("report.json", report))
         logger.info("batch %d: %s", batch, report)
+
+
+def _in_few_files(records: DataFrame) -> DataFrame:
+    """Bad records are scattered thinly over the input, so each task would write a tiny file."""
+    return records.hint("rebalance")

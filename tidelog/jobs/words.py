@@ -1,12 +1,14 @@
 """Jobs over a stored text log. Records without a value go to `output/quarantine`."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.columns import POSITION
 from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from tidelog.jobs.increments import run_increment
-from tidelog.jobs.quarantine import write_quarantine
+from tidelog.jobs.quarantine import write_with_quarantine
 from tidelog.operators import counts, exports
 from tidelog.operators.validation import check_lines, slim
 from tidelog.sources.logs import read_lines, read_log, scan_lines
@@ -19,48 +21,47 @@ ROLLUP_SIZES = (5 * SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS)
 
 def write_tokens(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write one row per word occurrence, with its position, to `output/tokens`."""
-    tokens = counts.tokenize(_usable_lines(spark, source, output))
-    columns = ("log_partition", "log_offset", "word_pos", "word")
-    return write_table(tokens.select(*columns), f"{output}/tokens")
+    tokens = counts.tokenize(read_lines(spark, source)).select(*POSITION, "word_pos", "word")
+    return _write(tokens, source, output, "tokens")
 
 
 def backfill_word_counts(
     spark: SparkSession, source: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Count every word per window, however late its records, into `output/counts`."""
-    counted = counts.count_words_in_windows(_usable_lines(spark, source, output), window_ms)
-    return write_table(counts.with_window_end(counted, window_ms), f"{output}/counts")
+    counted = counts.count_words_in_windows(read_lines(spark, source), window_ms)
+    return _write(counts.with_window_end(counted, window_ms), source, output, "counts")
 
 
 def roll_up_word_counts(
     spark: SparkSession, source: str, output: str, window_sizes: Sequence[int] = ROLLUP_SIZES
 ) -> DataFrame:
     """Count words at several window sizes into `output/counts`, partitioned by size."""
-    counted = counts.roll_up_words(_usable_lines(spark, source, output), window_sizes)
-    return write_table(counted, f"{output}/counts", partition_by=["window_ms"])
+    counted = counts.roll_up_words(read_lines(spark, source), window_sizes)
+    return _write(counted, source, output, "counts", partition_by=["window_ms"])
 
 
 def export_count_lines(
     spark: SparkSession, source: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Write each word's count per window as a line of text under `output/lines`."""
-    counted = counts.count_words_in_windows(_usable_lines(spark, source, output), window_ms)
+    counted = counts.count_words_in_windows(read_lines(spark, source), window_ms)
     lines = exports.as_count_lines(counted, "word_count", window_ms)
-    return write_table(lines, f"{output}/lines", file_format="text")
+    return _write(lines, source, output, "lines", file_format="text")
 
 
 def export_window_counts(
     spark: SparkSession, source: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Write each word's count per window as a binary record to `output/log`."""
-    counted = counts.count_words_in_windows(_usable_lines(spark, source, output), window_ms)
-    return write_table(exports.as_window_count_records(counted), f"{output}/log")
+    counted = counts.count_words_in_windows(read_lines(spark, source), window_ms)
+    return _write(exports.as_window_count_records(counted), source, output, "log")
 
 
 def export_total_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write each word's all-time count as a binary record to `output/log`."""
-    counted = counts.count_words(_usable_lines(spark, source, output))
-    return write_table(exports.as_count_records(counted), f"{output}/log")
+    counted = counts.count_words(read_lines(spark, source))
+    return _write(exports.as_count_records(counted), source, output, "log")
 
 
 def word_count_table(spark: SparkSession, output: str) -> WindowCountTable:
@@ -89,7 +90,7 @@ def merge_new_word_counts(
     return table.changed_in(run_increment(read_log(spark, source), output, check, merge, until))
 
 
-def _usable_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Null values are found without decoding, which is cheaper than caching the whole log."""
-    write_quarantine(scan_lines(spark, source), output)
-    return read_lines(spark, source)
+def _write(rows: DataFrame, source: str, output: str, table: str, **layout: object) -> DataFrame:
+    """Null values are found by a scan of their own, which is cheaper than caching the whole log."""
+    write = partial(write_table, rows, f"{output}/{table}", **layout)
+    return write_with_quarantine(write, scan_lines(rows.sparkSession, source), output)

@@ -8,7 +8,9 @@ than once and should be cached or staged.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.execution import core_count
@@ -34,8 +36,8 @@ _MIN_CORES = 8
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 4_000_000
 
-# Bounds on what is collected and broadcast. Cuts and small tables are a few numbers wide.
-_MAX_CUTS = 500_000
+# Bounds on what is collected and broadcast. Samples and small tables are a few numbers wide.
+_MAX_SAMPLES = 2_000_000
 MAX_SMALL_ROWS = 200_000
 
 
@@ -98,25 +100,30 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     if total <= hot_rows:
         return Slicing(keys, order, tasks)
 
-    slice_rows = max(hot_rows // _SLICES_PER_HOT_GROUP, total // _MAX_CUTS + 1)
-    samples = min(_SAMPLES_PER_SLICE, slice_rows)
-    earlier = F.row_number().over(Window.partitionBy("_group").orderBy("_cut")) - 1
-    cuts = (
-        rows.sample(samples / slice_rows, seed=0)
-        .select(_group_hash(keys).alias("_group"), F.struct(*order).alias("_cut"))
-        .withColumn("_earlier", earlier)
-        .where((F.col("_earlier") > 0) & (F.col("_earlier") % samples == 0))
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .where(F.array_size("_cuts") >= _SLICES_PER_HOT_GROUP)
-        .toArrow()
-    )
+    slice_rows = max(hot_rows // _SLICES_PER_HOT_GROUP, total * _SAMPLES_PER_SLICE // _MAX_SAMPLES, 1)
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.sample(step / slice_rows, seed=0).select(_group_hash(keys).alias("_group"), *order)
+    cuts = _cuts_of_hot_groups(sample.toArrow(), step)
     if cuts.num_rows == 0:
         return Slicing(keys, order, tasks)
     # As local data the cuts are the same for every use, even if the sample were drawn again.
     return Slicing(keys, order, tasks, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
 
 
+def _cuts_of_hot_groups(sample: pa.Table, step: int) -> pa.Table:
+    """Each `_group` that is large in the sample, with every `step`-th of its places as `_cuts`."""
+    ascending = [(name, "ascending") for name in sample.column_names]
+    ordered = sample.sort_by(ascending, null_placement="at_start")
+    places = ordered.drop_columns("_group").to_struct_array()
+    groups, firsts, sizes = np.unique(ordered["_group"], return_index=True, return_counts=True)
+    is_hot = sizes > step * _SLICES_PER_HOT_GROUP
+    cuts = [
+        places[first + step : first + size : step].to_pylist()
+        for first, size in zip(firsts[is_hot], sizes[is_hot])
+    ]
+    return pa.table({"_group": groups[is_hot], "_cuts": pa.array(cuts, pa.list_(places.type))})
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -46,7 +46,7 @@ class WindowCountTable(WindowedTable):
     def add(self, counts: DataFrame, batch: int) -> DataFrame:
         """Add a batch's `count` per key and window, and return the rows that changed."""
         previous = F.coalesce(F.max_by("count", BATCH), F.lit(0))
-        with cached(counts):
+        with cached(counts, fill=False):
             changed = (
                 self._stored_for(counts.select(self.keys), before=batch)
                 .unionByName(counts.withColumnRenamed("count", "added"), allowMissingColumns=True)

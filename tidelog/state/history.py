@@ -32,7 +32,7 @@ class HistoryState:
     def enrich(self, events: DataFrame, batch: int, publish: Step) -> None:
         """Hand `publish` the batch's cached events with their history, and save the new state."""
         last_seen = self.last_seen.read_for(events.select(*_DEVICE), before=batch)
-        with cached(last_seen):
+        with cached(last_seen, fill=False):
             _, history = run_together(
                 self._spark,
                 lambda: self.clock.advance(events, batch),

@@ -27,8 +27,9 @@ class RetryMemory(KeyedTable):
         """Hand `publish` the batch's cached, fingerprinted records without retries."""
         self._clock.advance(records, batch)
         newest_ms = self._clock.newest_ms("value", before=batch)
+        remembered = self.read_for(records.select(self.keys), before=batch)
         with (
-            cached(self.read_for(records.select(self.keys), before=batch)) as remembered,
+            cached(remembered, fill=False),
             cached(without_retries(records, self._memory_ms, newest_ms, remembered)) as passed,
         ):
             run_together(

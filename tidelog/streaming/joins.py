@@ -152,7 +152,7 @@ def _device_keys(events: DataFrame) -> DataFrame:
 
 def _publish_joined(events: DataFrame, updates: DataFrame, log: BatchLog, batch: int) -> None:
     """Append the events as JSON keyed by device id. Unmatched ones keep their own history."""
-    with cached(updates):
+    with cached(updates, fill=False):
         joined = rekey_by_device(joins.join_last_seen_asof(events, updates))
         updated = history_with(last_seen_ms=F.col("last_seen_ms"))
         history = F.when(F.col("matched"), updated).otherwise(F.col("history"))

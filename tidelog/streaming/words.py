@@ -130,7 +130,7 @@ def start_word_lists(
 
     def publish(occurrences: DataFrame, batch: int) -> None:
         earlier = table.in_lists_of(occurrences, before=batch)
-        with cached(earlier.unionByName(occurrences)) as whole:
+        with cached(earlier.unionByName(occurrences), fill=False) as whole:
             order, item = [*TIME_ORDER, "word_pos"], F.concat_ws(":", *POSITION)
             published.append(lists.list_segments(whole, _WORD_WINDOW, order, item), batch)
 
