@@ -1,6 +1,9 @@
-"""Comparing a query with the SQL that states its result."""
+"""Comparing a query with the SQL that states its result, and looking at its plan."""
 
+import io
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,3 +43,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)
     return len(rows)
+
+
+def shuffle_count(rows: DataFrame) -> int:
+    """The number of shuffles in the plan of a query that hasn't run yet."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return len(re.findall(r"\bExchange\b", plan.getvalue()))

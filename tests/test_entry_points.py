@@ -4,6 +4,7 @@ import pytest
 
 from tests.building import Record, append_records
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.walkthrough import EVENTS
 from tidelog import cli
 from tidelog.columns import LOG_COLUMNS
 from tidelog.operators.exports import RECORDS_SCHEMA
@@ -39,6 +40,14 @@ def test_streaming_job_from_the_command_line(spark, tmp_path):
     assert_same_rows(lines, [("[flow@0/60000] 1",), ("[flow@0/60000] 2",)])
 
 
+def test_a_streams_state_from_the_command_line(spark, tmp_path):
+    source, progress = append_records(tmp_path / "log", EVENTS), ["--progress", f"{tmp_path}/p"]
+    cli.main(["stream-enrich", "--source", source, "--output", f"{tmp_path}/out", *progress])
+    cli.main(["open-counters", *progress, "--output", str(tmp_path)])
+    counters = spark.read.parquet(f"{tmp_path}/counters").where("log_partition = 1")
+    assert_same_rows(counters.groupBy("scope").sum("event_count"), [("device", 2), ("block", 2)])
+
+
 def test_named_query_from_the_command_line(spark, small_data, tmp_path):
     cli.main(["query", "word_count", "--data", small_data, "--output", str(tmp_path)])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/word_count"), "word_count", small_data)

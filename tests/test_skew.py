@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
-from tidelog.operators import skew
+from tests.comparing import assert_same_rows, shuffle_count
+from tidelog.operators import broadcasts, skew
 from tidelog.operators.lists import list_segments, whole_lists
 from tidelog.operators.running import Greatest, Latest, Total, with_preceding
 
@@ -52,6 +52,13 @@ def test_start_values_come_before_every_slice(spark, any_slices):
     assert_same_rows(result, [(n, "hot", 100 + n, n - 1 if n else 100) for n in range(40)])
 
 
+def test_rows_are_shuffled_once_if_no_group_is_hot(spark):
+    rows, amount = frame(spark, random_rows(50)), F.col("amount")
+    measures = {"total": Total(amount), "latest_of_kind": Latest(amount, per=("kind",))}
+    assert shuffle_count(with_preceding(rows, ["key"], ["n"], **measures)) == 1
+    assert shuffle_count(whole_lists(list_segments(rows, ["key"], ["n"], rows.kind), ["key"])) == 1
+
+
 @pytest.mark.parametrize(
     "time",
     ["0L", "id * id * 1000", "if(id % 50 = 0, id * 1000000, 7)"],
@@ -91,7 +98,7 @@ def test_a_long_list_is_built_in_segments_and_stays_whole(spark, tiny_slices):
 
 
 def test_a_table_beyond_the_bound_is_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SMALL_ROWS", 10)
-    assert skew.collect_if_small(spark.range(10)).count() == 10
+    monkeypatch.setattr(broadcasts, "MAX_SMALL_ROWS", 10)
+    assert broadcasts.collect_if_small(spark.range(10)).count() == 10
     large = spark.range(11)
-    assert skew.broadcast_if_small(large) is large
+    assert broadcasts.broadcast_if_small(large) is large

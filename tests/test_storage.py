@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import Record, append_records, document
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffle_count
 from tests.failing import failing_once
 from tidelog.functions.times import DAY_MS
 from tidelog.jobs import change_logs, words
+from tidelog.operators import broadcasts
 from tidelog.state.counts import WindowCountTable
 from tidelog.state.latest import UPDATE_SCHEMA, RecentVersions
 from tidelog.storage import tables
@@ -74,7 +75,7 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, caplog):
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
 def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_KEYS", broadcast_keys)
     rng, totals = random.Random(6), Counter()
     table = WindowCountTable(spark, str(tmp_path), "key string", compact_every=2)
     for batch, days in enumerate([[0], [0, 1], [1, 2], [], [0], [3]]):
@@ -94,6 +95,15 @@ def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, br
         assert rewritten == {f"part={day * DAY_MS}" for day in days}
 
 
+def test_a_few_changes_are_merged_without_shuffling_the_base(spark, tmp_path):
+    schema = "key string, amount bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
+    for batch, rows in enumerate([[("a", 1), (None, 1)], [("b", 2)], [(None, 3), ("c", 3)]]):
+        table.upsert(spark.createDataFrame(rows, schema), batch)
+    assert shuffle_count(table.read()) == 0
+    assert_same_rows(table.read(), [("a", 1), ("b", 2), (None, 3), ("c", 3)])
+
+
 def test_old_versions_are_released_but_never_a_keys_last(spark, tmp_path):
     versions = RecentVersions(spark, str(tmp_path), history_ms=100, compact_every=1)
     times = [("idle", 1), ("busy", 2), ("busy", 3), ("busy", 950), ("busy", 1_000)]

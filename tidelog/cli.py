@@ -17,7 +17,7 @@ from tidelog.plans.catalog import named_queries
 from tidelog.session import session_builder
 from tidelog.storage.outputs import write_table
 from tidelog.streaming import devices as device_streams
-from tidelog.streaming import forward, joins, tables
+from tidelog.streaming import forward, joins, live, tables
 from tidelog.streaming import history as history_streams
 from tidelog.streaming import words as word_streams
 from tidelog.streaming.runner import Pace, RunningJob
@@ -71,6 +71,9 @@ JOBS: dict[str, Callable] = {
     "look-up-words": lookups.answer_word_requests,
     "look-up-blocks": lookups.answer_block_requests,
     "look-up-devices": lookups.answer_device_requests,
+    "look-up-live": live.answer_from_live_state,
+    "look-up-state": live.answer_from_enrichment_state,
+    "open-counters": live.export_open_counters,
     "sketch-devices": summaries.sketch_distinct_devices,
     "summarize-seen-devices": summaries.summarize_seen_devices,
     "flag-returning-devices": summaries.flag_returning_devices,

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Processes the rows of one numbered batch. Running it twice must change nothing.
 Step = Callable[[DataFrame, int], None]
 
+# Without this, cached rows keep all their shuffle partitions however few rows there are.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @contextmanager
 def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
@@ -19,7 +22,8 @@ def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
     The cache is filled first, or else concurrent actions would each compute the rows. A block that
     starts with one pass over them needs no `fill`.
     """
-    rows.persist()
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         if fill:
             compute(rows.select())

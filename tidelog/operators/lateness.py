@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelog.columns import TIME_ORDER
 from tidelog.functions.times import DAY_MS, window_start
-from tidelog.operators.skew import broadcast_if_small
+from tidelog.operators.broadcasts import broadcast_if_small
 
 
 def default_grace(window_ms: int, grace_ms: int | None = None) -> int:

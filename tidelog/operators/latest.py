@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.columns import TIME_ORDER
+from tidelog.operators.broadcasts import broadcast_if_small
 from tidelog.operators.running import Latest, with_preceding
-from tidelog.operators.skew import broadcast_if_small
 
 PARTITION_KEY = ("log_partition", "record_key")
 

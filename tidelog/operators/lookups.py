@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION, TIME_ORDER
 from tidelog.functions.times import MINUTE_MS, window_number
+from tidelog.operators.broadcasts import collect_if_small
 from tidelog.operators.joins import asof_join
 from tidelog.operators.running import Latest
-from tidelog.operators.skew import collect_if_small, lookup_join
+from tidelog.operators.skew import lookup_join
 
 # A span at one level covers 2**_LEVEL_BITS spans of the level below; level 0 is single windows.
 _LEVEL_BITS = 3

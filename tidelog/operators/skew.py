@@ -31,14 +31,13 @@ _SAMPLES_PER_SLICE = 16
 
 # Several tasks per core even out groups that hash alike. A cluster that is still starting has few
 # cores, so a minimum is assumed.
-_TASKS_PER_CORE = 3
+_TASKS_PER_CORE = 2
 _MIN_CORES = 8
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 4_000_000
 
-# Bounds on what is collected and broadcast. Samples and small tables are a few numbers wide.
+# About the most sampled rows, each a few numbers wide, that are collected to choose cuts from.
 _MAX_SAMPLES = 2_000_000
-MAX_SMALL_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -100,10 +99,11 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     if total <= hot_rows:
         return Slicing(keys, order, tasks)
 
-    slice_rows = max(hot_rows // _SLICES_PER_HOT_GROUP, total * _SAMPLES_PER_SLICE // _MAX_SAMPLES, 1)
+    least_slice_rows = total * _SAMPLES_PER_SLICE // _MAX_SAMPLES + 1
+    slice_rows = max(hot_rows // _SLICES_PER_HOT_GROUP, least_slice_rows)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(step / slice_rows, seed=0).select(_group_hash(keys).alias("_group"), *order)
-    cuts = _cuts_of_hot_groups(sample.toArrow(), step)
+    places = rows.select(_group_hash(keys).alias("_group"), *order)
+    cuts = _cuts_of_hot_groups(places.sample(step / slice_rows, seed=0).toArrow(), step)
     if cuts.num_rows == 0:
         return Slicing(keys, order, tasks)
     # As local data the cuts are the same for every use, even if the sample were drawn again.
@@ -143,18 +143,6 @@ def lookup_join(
     return joined.drop(SLICE, SLICE_COUNT)
 
 
-def collect_if_small(table: DataFrame) -> DataFrame | None:
-    """A table of fixed-width rows as local data, or None if it has over `MAX_SMALL_ROWS`."""
-    rows = table.limit(MAX_SMALL_ROWS + 1).toArrow()
-    return table.sparkSession.createDataFrame(rows) if rows.num_rows <= MAX_SMALL_ROWS else None
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table marked for broadcast if it proves small, so the other side isn't shuffled."""
-    local = collect_if_small(table)
-    return table if local is None else F.broadcast(local)
-
-
 def _group_hash(keys: Sequence[str]) -> Column:
     """Stands in for keys of any length. Groups that collide merely share their cuts."""
     return F.xxhash64(*keys)

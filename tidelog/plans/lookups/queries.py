@@ -44,7 +44,8 @@ def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     replay = Replay.by_offset(data.log("device_log"))
     replay.run(start_enrichment)
-    return answer_from_enrichment_state(spark, data.path("lookup_requests"), replay.progress)
+    requests = data.path("lookup_requests")
+    return answer_from_enrichment_state(spark, requests, replay.progress, scratch_folder(spark))
 
 
 def live_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,7 @@ def live_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         for batch, _ in zip(text.deliveries(), devices.deliveries()):
             word_count.catch_up()
             fan_out.catch_up()
-            current = answer_from_live_state(spark, requests, text.output, devices.output)
+            output = scratch_folder(spark)
+            current = answer_from_live_state(spark, requests, text.output, devices.output, output)
             answers.append(current.select(F.lit(batch + 1).alias("batches_read"), "*"))
     return reduce(DataFrame.unionByName, answers)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tidelog.execution import cached
 from tidelog.functions.times import DAY_MS, window_start
-from tidelog.operators.skew import broadcast_if_small
+from tidelog.operators.broadcasts import broadcast_if_small
 from tidelog.storage.tables import BATCH, COMPACT_EVERY, KeyedTable, PartitionedTable
 
 

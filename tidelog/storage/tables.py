@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidelog.operators.broadcasts import narrow_to_keys
 from tidelog.storage.folders import Folder, OwnFolder
 from tidelog.storage.outputs import no_rows
 
@@ -23,12 +24,14 @@ COMPACT_EVERY = 10
 # Up to this size, reading a table whole costs less than working out which rows a batch needs.
 SMALL_TABLE_BYTES = 4 << 20
 
-# The most key hashes, of 8 bytes each, that are broadcast to narrow down a table scan.
-MAX_BROADCAST_KEYS = 2_000_000
-
 logger = logging.getLogger(__name__)
 
 
+def is_small_table(*folders: Folder) -> bool:
+    """Whether a batch may as well read all of the table that these folders hold."""
+    return sum(folder.size() for folder in folders) <= SMALL_TABLE_BYTES
+
+
 class BatchFolders:
     """The subfolders `batch=0`, `batch=1`, ... of one folder."""
 
@@ -179,14 +182,21 @@ class KeyedTable:
         return self._changes.read(batches).drop(BATCH)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch."""
-        return self._newest(self._stored(before))
+        """The current rows, or those that were current before a batch.
 
-    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """At least those current rows that agree with a row of `wanted` in all its columns.
-
-        If few enough are wanted, the others are left out at the scan and never shuffled.
+        The base is only joined to the changed keys, so it isn't shuffled while these are few.
         """
+        compacted, pending = self._batches(before)
+        changes = self._changes.read(pending)
+        changed = self._newest(changes) if len(pending) > 1 else changes.drop(BATCH)
+        if compacted < 0:
+            return changed
+        base = self._base.read(before=compacted + 1)
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        return base.join(changes, same_key, "left_anti").unionByName(changed)
+
+    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least those current rows that agree with a row of `wanted` in all its columns."""
         return self._newest(self._stored_for(wanted, before))
 
     def _open_base(self, spark: SparkSession, path: str, schema: str) -> SnapshotTable:
@@ -218,13 +228,10 @@ class KeyedTable:
         folders = [self._changes.folders.folder(batch) for batch in pending]
         if compacted >= 0:
             folders.append(self._base.folders.root)
-        return sum(folder.size() for folder in folders) <= SMALL_TABLE_BYTES
+        return is_small_table(*folders)
 
     def _narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*wanted.columns)
-        hashes = wanted.select(key_hash.alias("_wanted"))
-        hashes = F.broadcast(hashes) if wanted.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
-        return stored.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+        return narrow_to_keys(stored, wanted)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         columns = self._changes.schema.names

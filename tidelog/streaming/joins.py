@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.execution import cached, run_together
 from tidelog.functions.times import DAY_MS, MINUTE_MS
 from tidelog.operators import joins
+from tidelog.operators.broadcasts import narrow_to_keys
 from tidelog.operators.documents import DOCUMENT, DOCUMENT_SCHEMA, decode_published, document_bytes
 from tidelog.operators.stamping import history_with, own_last_seen, rekey_by_device
 from tidelog.operators.validation import check_events, check_updates, slim
@@ -13,7 +14,8 @@ from tidelog.sources.logs import ENVELOPE_SCHEMA, LOG_SCHEMA
 from tidelog.state.clock import PartitionClock
 from tidelog.state.counts import WindowCountTable
 from tidelog.state.latest import UPDATE_COLUMNS, RecentVersions
-from tidelog.storage.tables import BatchLog
+from tidelog.storage.folders import Folder
+from tidelog.storage.tables import BatchLog, is_small_table
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 from tidelog.streaming.tables import sighting_table, start_sighting_table
 
@@ -66,9 +68,11 @@ def start_snapshot_join(
     """Left-join events to a stored last-seen snapshot, and append them to `output/joined`."""
     job = StreamJob(spark, output, progress, pace).claim("snapshot_join")
     last_seen, table = spark.read.parquet(snapshot), snapshot_joined_table(spark, output)
+    is_small = is_small_table(Folder(spark, snapshot))
 
     def join(events: DataFrame, batch: int) -> None:
-        table.append(joins.join_last_seen(events, last_seen), batch)
+        entries = last_seen if is_small else narrow_to_keys(last_seen, events.select("device_id"))
+        table.append(joins.join_last_seen(events, entries), batch)
 
     return job.start(slim(check_events(job.read(source)), *DOCUMENT), join)
 

@@ -10,8 +10,9 @@ from tidelog.operators.lookups import look_up_counts, look_up_last_event, reques
 from tidelog.operators.skew import lookup_join
 from tidelog.sources.requests import read_requests
 from tidelog.state.history import HistoryState
+from tidelog.storage.outputs import write_table
 from tidelog.storage.scratch import stage
-from tidelog.streaming.history import last_event_table
+from tidelog.streaming.history import last_event_table, open_counters
 from tidelog.streaming.runner import state_path
 
 
@@ -20,23 +21,26 @@ def answer_from_live_state(
     requests: str,
     word_count_output: str,
     fan_out_output: str,
+    output: str,
     window_ms: int = MINUTE_MS,
 ) -> DataFrame:
     """Answer 'word' and 'device' requests as of the last batch that each job has stored.
 
     A word request gets its `word_count` so far over the windows that start in its range. A device
     request gets the newest of the device's last-seen rows, one per partition, in its range. The
-    answers are fixed on return, whatever the jobs do afterwards.
+    answers are written to `output/answers`, and stay the same whatever the jobs do afterwards.
     """
     counts = word_count_table(spark, word_count_output).read()
     last_seen = flatten_enriched(last_event_table(spark, fan_out_output).read())
     words = _word_answers(read_requests(spark, requests, "word"), counts, window_ms)
     devices = _device_answers(read_requests(spark, requests, "device"), last_seen)
-    return stage(words.unionByName(devices, allowMissingColumns=True))
+    return write_table(words.unionByName(devices, allowMissingColumns=True), f"{output}/answers")
 
 
-def answer_from_enrichment_state(spark: SparkSession, requests: str, progress: str) -> DataFrame:
-    """Answer 'device' and 'block' requests from what an enrichment job remembers.
+def answer_from_enrichment_state(
+    spark: SparkSession, requests: str, progress: str, output: str
+) -> DataFrame:
+    """Answer 'device' and 'block' requests from an enrichment job's state, in `output/answers`.
 
     `open_event_count` sums the key's open counters whose windows start in the request's range.
     `seen_ms` is the greatest of a device's last-seen times, one per partition, in that range.
@@ -49,7 +53,7 @@ def answer_from_enrichment_state(spark: SparkSession, requests: str, progress: s
     wanted = stage(read_requests(spark, requests, "device", "block"))
     in_range = F.col("entry_ms").between(F.col("from_ms"), F.col("to_ms"))
     count = F.col("event_count")
-    return (
+    answers = (
         lookup_join(wanted, entries, ["store_name", "lookup_key"], ["request_id"], "left")
         .groupBy("request_id", "store_name", "lookup_key")
         .agg(
@@ -57,6 +61,12 @@ def answer_from_enrichment_state(spark: SparkSession, requests: str, progress: s
             F.max(F.when(in_range & count.isNull(), F.col("entry_ms"))).alias("seen_ms"),
         )
     )
+    return write_table(answers, f"{output}/answers")
+
+
+def export_open_counters(spark: SparkSession, progress: str, output: str) -> DataFrame:
+    """Copy the counters that an enrichment job holds open to `output/counters`."""
+    return write_table(open_counters(spark, progress), f"{output}/counters")
 
 
 def _word_answers(requests: DataFrame, counts: DataFrame, window_ms: int) -> DataFrame:

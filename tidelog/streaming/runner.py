@@ -120,7 +120,7 @@ class StreamJob:
         return RunningJob([aggregation, *self.start(checked, lambda *_: None).queries])
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        # Partitions of state and of cached rows aren't coalesced, and 200 swamp one machine.
+        # Partitions of state aren't coalesced, and 200 swamp one machine.
         cores = str(core_count(self.spark))
         sizing = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
         with default_settings(self.spark, sizing):
