@@ -120,10 +120,7 @@ class StreamJob:
         return RunningJob([aggregation, *self.start(checked, lambda *_: None).queries])
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        # Partitions of state aren't coalesced, and 200 swamp one machine.
-        cores = str(core_count(self.spark))
-        sizing = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
-        with default_settings(self.spark, sizing):
+        with default_settings(self.spark, _local_defaults(self.spark)):
             return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
 
 
@@ -137,6 +134,18 @@ def launch(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQu
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for streams on one machine, where they are short and often restarted."""
+    if not is_local(spark):
+        return {}
+    return {
+        # Partitions of state aren't coalesced, and 200 swamp one machine.
+        "spark.sql.shuffle.partitions": str(core_count(spark)),
+        # An isolated stream gets a class loader of its own, and so compiles all its code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 def _await_end_of_batch(query: StreamingQuery) -> None:
     """Wait until the query is idle or, if it has a backlog, has just finished a batch."""
 
