@@ -19,7 +19,7 @@ from tidelog.operators.documents import (
     encode_documents,
 )
 from tidelog.operators.stamping import stamp
-from tidelog.plans.documents.queries import device_normalize
+from tidelog.plans.documents.queries import device_normalize, stream_device_normalize
 from tidelog.sources.logs import read_events, scan_log
 
 STATUSES = {
@@ -199,6 +199,13 @@ def test_a_long_label_full_of_escapes_stays_whole(spark):
     assert row[-1] == {"t": trace}
 
 
+def test_a_plain_document_may_have_very_many_members(spark):
+    many = {f"k{n}": "v" for n in range(30_000)}
+    sent = document("d", **many, tags=list(many), meta=many, count=7)
+    (row,) = decoded_rows(decode_documents(values_frame(spark, [sent])))
+    assert row == ("ok", "d", None, 7, 0, None, many)
+
+
 def test_wire_form_of_a_stamped_document(spark):
     sent = document('é\x1f"\n', count=7, timestamp=1, extra=True, meta={"old": "x"})
     stamped = stamp(decode_documents(values_frame(spark, [sent])), extra_labels={"job": "test"})
@@ -218,8 +225,9 @@ def test_filters_do_not_repeat_the_parse(spark, small_data, capsys):
     assert "EqualTo(log_partition,3)" in plan
 
 
-def test_normalized_log_decodes_like_the_original(spark, awkward_data):
-    normalized = device_normalize(spark, awkward_data)
+@pytest.mark.parametrize("query", [device_normalize, stream_device_normalize])
+def test_normalized_log_decodes_like_the_original(spark, awkward_data, query):
+    normalized = query(spark, awkward_data)
     decoded = normalized.drop("value_json", "event_ms")
     expected = [
         tuple(row[name] for name in decoded.columns)

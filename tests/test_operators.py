@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.comparing import assert_same_rows, sql_records
-from tidelog.operators import skew
+from tidelog.operators import broadcasts
 from tidelog.operators.components import component_roots
 from tidelog.operators.lateness import with_overdue
 from tidelog.operators.lookups import look_up_counts
@@ -19,7 +19,7 @@ from tidelog.storage.scratch import stage
 
 @pytest.mark.parametrize(("grace_ms", "broadcast_rows"), [(0, 1_000), (25, 1_000), (20, 0)])
 def test_each_partition_has_its_own_clock(spark, monkeypatch, grace_ms, broadcast_rows):
-    monkeypatch.setattr(skew, "MAX_SMALL_ROWS", broadcast_rows)
+    monkeypatch.setattr(broadcasts, "MAX_SMALL_ROWS", broadcast_rows)
     rng = random.Random(grace_ms)
     rows = [(rng.randrange(3), offset, offset - 50 - rng.randrange(60)) for offset in range(400)]
     expected, clocks = [], {}

@@ -57,6 +57,7 @@ def test_query_on_sample_data(spark, small_data, name):
         "device_tap",
         "device_history_incremental",
         "open_window_scan",
+        "stream_device_reingest",
         "retention_tradeoff",
         "silent_devices",
     ],

@@ -23,7 +23,7 @@ from tidelog.plans.lookups.queries import live_state_lookup
 from tidelog.plans.words.queries import stream_word_count_closed
 from tidelog.state.retries import RetryMemory
 from tidelog.storage.tables import COMPACT_EVERY, KeyedTable
-from tidelog.streaming import devices, history, joins, tables, words
+from tidelog.streaming import copies, devices, history, joins, tables, words
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Pace, state_path
 
@@ -104,7 +104,7 @@ def test_totals_survive_a_batch_that_was_published_but_not_committed(spark, site
     site.run(words.start_total_word_count, [line(1, 0, "a")])
     expected = [(b"a", 2, 0), (b"b", 1, 0), (b"a", 3, 1)]
     assert_same_rows(
-        words.total_updates(spark, site.output).read(),
+        words.count_records(spark, site.output).read(),
         [(word, count.to_bytes(8, "big"), batch) for word, count, batch in expected],
     )
 
@@ -230,12 +230,12 @@ def test_retry_filter_forgets_records_a_day_behind(spark, site):
     lookalikes = [first._replace(offset=1, key=""), first._replace(offset=2, value="")]
     next_day = Record(0, 4, DAY_MS, "k", "v")
     batch = [first, *lookalikes, first._replace(offset=3), next_day]
-    site.run(devices.start_retry_filter, batch, release_every=1)
+    site.run(copies.start_retry_filter, batch, release_every=1)
     memory = RetryMemory(spark, state_path(site.progress), DAY_MS, release_every=1)
     assert_same_rows(memory.read().select("event_ms"), [(DAY_MS,)])
 
-    site.run(devices.start_retry_filter, [first._replace(offset=5), next_day._replace(offset=6)])
-    passed = devices.filtered_log(spark, site.output).read().select("log_offset")
+    site.run(copies.start_retry_filter, [first._replace(offset=5), next_day._replace(offset=6)])
+    passed = copies.copied_log(spark, site.output).read().select("log_offset")
     assert_same_rows(passed, [(0,), (1,), (2,), (4,), (5,)])
 
 

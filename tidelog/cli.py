@@ -16,8 +16,8 @@ from tidelog.jobs import change_logs, documents, history, learning, lookups, sum
 from tidelog.plans.catalog import named_queries
 from tidelog.session import session_builder
 from tidelog.storage.outputs import write_table
+from tidelog.streaming import copies, forward, joins, live, tables
 from tidelog.streaming import devices as device_streams
-from tidelog.streaming import forward, joins, live, tables
 from tidelog.streaming import history as history_streams
 from tidelog.streaming import words as word_streams
 from tidelog.streaming.runner import Pace, RunningJob
@@ -30,6 +30,7 @@ def run_query(spark: SparkSession, name: str, data: str, output: str) -> None:
 
 JOBS: dict[str, Callable] = {
     "stream-word-count": word_streams.start_windowed_word_count,
+    "stream-binary-window-count": word_streams.start_binary_window_count,
     "stream-word-totals": word_streams.start_total_word_count,
     "stream-closed-word-count": word_streams.start_closed_word_count,
     "stream-word-lists": word_streams.start_word_lists,
@@ -37,8 +38,10 @@ JOBS: dict[str, Callable] = {
     "stream-fan-out": history_streams.start_fan_out,
     "stream-burst-alerts": history_streams.start_burst_alerts,
     "stream-event-counts": device_streams.start_event_counts,
-    "stream-retry-filter": device_streams.start_retry_filter,
     "stream-silence-alerts": device_streams.start_silence_alerts,
+    "stream-normalize": copies.start_normalizing,
+    "stream-rekey": copies.start_rekeying,
+    "stream-retry-filter": copies.start_retry_filter,
     "stream-latest-table": tables.start_latest_table,
     "stream-window-count-join": joins.start_window_count_join,
     "stream-snapshot-join": joins.start_snapshot_join,

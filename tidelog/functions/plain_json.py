@@ -53,7 +53,7 @@ def string_member(text: Column, name: str) -> Column:
 
 def integer_member(text: Column, name: str) -> Column:
     """An integer; 0 if it is null or absent."""
-    return F.coalesce(_captured(text, name, r"(-?\d+)").cast("bigint"), F.lit(0))
+    return F.coalesce(_captured(text, name, r"(-?\d+)").try_cast("bigint"), F.lit(0))
 
 
 def nested_member(text: Column, name: str, schema: str) -> Column:

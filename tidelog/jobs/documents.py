@@ -1,13 +1,12 @@
 """Jobs that treat each record of a device log by itself."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog.columns import ENVELOPE
 from tidelog.jobs.quarantine import RecordCount, read_quarantine, write_log_and_quarantine
-from tidelog.operators.documents import DOCUMENT, MALFORMED, OK, decode_documents, document_bytes
-from tidelog.operators.stamping import rekey_by_device
-from tidelog.operators.validation import check_documents, check_events
+from tidelog.operators.documents import DOCUMENT, decode_documents
+from tidelog.operators.rewriting import normalize_records, rekey_records
+from tidelog.operators.validation import check_events
 from tidelog.sources.logs import read_log
 from tidelog.storage.outputs import write_table
 
@@ -29,20 +28,9 @@ def validate_log(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def normalize_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Copy a log to `output/log` with every document re-encoded; quarantine malformed ones."""
-    status = F.col("status")
-    value = F.when(status == OK, document_bytes()).when(status == MALFORMED, F.col("record_value"))
-    checked = check_documents(read_log(spark, source))
-    return write_log_and_quarantine(checked.withColumn("record_value", value), output)
+    return write_log_and_quarantine(normalize_records(read_log(spark, source)), output)
 
 
 def rekey_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Copy a log to `output/log` keyed by device id; quarantine records without a readable id."""
-    checked = check_events(read_log(spark, source), needs_key=False)
-    usable = F.col("reason").isNull()
-    rekeyed = rekey_by_device(checked.withColumn("old_key", F.col("record_key"))).withColumns(
-        {
-            "record_key": F.when(usable, F.col("record_key")).otherwise(F.col("old_key")),
-            "record_value": F.when(usable, document_bytes()).otherwise(F.col("record_value")),
-        }
-    )
-    return write_log_and_quarantine(rekeyed, output)
+    return write_log_and_quarantine(rekey_records(read_log(spark, source)), output)

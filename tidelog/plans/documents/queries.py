@@ -1,5 +1,7 @@
 """Decoding, validating and rewriting the JSON documents of `device_log`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from tidelog.operators.history import flatten_enriched
 from tidelog.operators.stamping import stamp
 from tidelog.plans.dataset import Dataset, table_path
 from tidelog.storage.scratch import scratch_folder
-from tidelog.streaming import devices as streams
+from tidelog.streaming import copies as streams
 from tidelog.streaming.replay import Replay
+from tidelog.streaming.runner import RunningJob
 
 _SCALARS = ("device_id", "device_action", "payload_count", "payload_ms")
 
@@ -34,29 +37,23 @@ def device_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean copy of the log, each document as re-encoded and as decoded again."""
     log = jobs.normalize_log(spark, table_path(data_dir, "device_log"), scratch_folder(spark))
-    return _with_meta_text(decode_published(log)).select(
-        *POSITION,
-        "record_key",
-        "event_ms",
-        F.col("record_value").cast("string").alias("value_json"),
-        *_SCALARS,
-        "history.last_seen_ms",
-        "meta_text",
-    )
+    return _normalized_documents(log)
+
+
+def stream_device_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean copy that a stream keeps of the log, as re-encoded and as decoded again."""
+    return _normalized_documents(_streamed_copy(spark, data_dir, streams.start_normalizing))
 
 
 def device_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log keyed by device id instead of block, decoded again."""
     log = jobs.rekey_log(spark, table_path(data_dir, "device_log"), scratch_folder(spark))
-    return _with_meta_text(flatten_enriched(decode_published(log))).select(
-        *POSITION,
-        F.col("record_key").alias("new_key"),
-        "event_ms",
-        "device_action",
-        "payload_count",
-        "last_seen_ms",
-        "meta_text",
-    )
+    return _rekeyed_documents(log)
+
+
+def stream_device_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log keyed by device id that a stream has published, decoded again."""
+    return _rekeyed_documents(_streamed_copy(spark, data_dir, streams.start_rekeying))
 
 
 def device_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +78,7 @@ def device_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the retry filter passes on from the raw stream."""
-    replay = Replay.by_offset(Dataset(spark, data_dir).log("device_log"))
-    passed = streams.filtered_log(spark, replay.run(streams.start_retry_filter)).read()
-    return passed.select(
+    return _streamed_copy(spark, data_dir, streams.start_retry_filter).select(
         *POSITION,
         "record_key",
         F.unix_millis("record_ts").alias("event_ms"),
@@ -91,6 +86,35 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _streamed_copy(spark: SparkSession, data_dir: str, job: Callable[..., RunningJob]) -> DataFrame:
+    replay = Replay.by_offset(Dataset(spark, data_dir).log("device_log"))
+    return streams.copied_log(spark, replay.run(job)).read()
+
+
+def _normalized_documents(log: DataFrame) -> DataFrame:
+    return _with_meta_text(decode_published(log)).select(
+        *POSITION,
+        "record_key",
+        "event_ms",
+        F.col("record_value").cast("string").alias("value_json"),
+        *_SCALARS,
+        "history.last_seen_ms",
+        "meta_text",
+    )
+
+
+def _rekeyed_documents(log: DataFrame) -> DataFrame:
+    return _with_meta_text(flatten_enriched(decode_published(log))).select(
+        *POSITION,
+        F.col("record_key").alias("new_key"),
+        "event_ms",
+        "device_action",
+        "payload_count",
+        "last_seen_ms",
+        "meta_text",
+    )
+
+
 def _stamped(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_documents(Dataset(spark, data_dir).log("device_log"))
     readable = decoded.where(F.col("status") == OK)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.columns import POSITION
 from tidelog.functions.times import DAY_MS, HOUR_MS
 from tidelog.jobs import history as jobs
+from tidelog.jobs.change_logs import latest_value_table
 from tidelog.operators.documents import decode_published
 from tidelog.operators.history import (
     CounterWindows,
@@ -20,6 +21,7 @@ from tidelog.storage.scratch import scratch_folder, stage
 from tidelog.storage.tables import BATCH
 from tidelog.streaming import history as streams
 from tidelog.streaming.replay import Replay
+from tidelog.streaming.tables import start_latest_table
 
 _EVENT = (*POSITION, "record_key", "device_id")
 _PAYLOAD = ("device_id", "device_action", "payload_count")
@@ -155,6 +157,15 @@ def stream_device_history_resume(spark: SparkSession, data_dir: str) -> DataFram
     return events.select(*POSITION, run_no, "record_key", "device_id", *_HISTORY)
 
 
+def stream_device_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block's latest event, kept by a second stream that follows the enrichment's log."""
+    replay, follower = _replay(spark, data_dir), scratch_folder(spark)
+    for _ in replay.runs(streams.start_enrichment):
+        start_latest_table(spark, f"{replay.output}/log", follower, f"{follower}/progress").wait()
+    table = latest_value_table(spark, follower).read()
+    return table.select("log_partition", "record_key", "log_offset", *_PAYLOAD, "event_ms")
+
+
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fan-out's last-seen table, beside each device's number of records in its log."""
     output = _replay(spark, data_dir).run(streams.start_fan_out)

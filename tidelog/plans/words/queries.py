@@ -158,10 +158,16 @@ def stream_word_count_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_window_count_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last binary record streamed for each word and minute, in hex and decoded again."""
+    output = _replay(spark, data_dir).run(streams.start_binary_window_count)
+    return _in_hex(exports.decode_window_count_records(streams.last_count_records(spark, output)))
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last binary record that the all-time streaming count published for each word."""
     output = _replay(spark, data_dir).run(streams.start_total_word_count)
-    totals = streams.last_published_totals(spark, output)
+    totals = exports.decode_count_records(streams.last_count_records(spark, output))
     return totals.select("word", "word_count", F.hex("record_value").alias("value_hex"))
 
 

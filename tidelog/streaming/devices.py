@@ -1,19 +1,14 @@
-"""Counting, de-duplicating and watching a stream of raw device events."""
+"""Counting and watching a stream of raw device events."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from tidelog.functions.times import HOUR_MS, MINUTE_MS
 from tidelog.operators.alerts import SILENCE_ALERT_SCHEMA, silence_alerts
 from tidelog.operators.counts import count_windows
-from tidelog.operators.retries import with_fingerprint
 from tidelog.operators.validation import accepted, check_events, slim
-from tidelog.sources.logs import LOG_SCHEMA
 from tidelog.state.counts import WindowCountTable
-from tidelog.state.retries import RetryMemory
 from tidelog.storage.tables import BatchLog
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 
@@ -50,33 +45,6 @@ def event_count_table(spark: SparkSession, output: str, keys: Sequence[str]) ->
     return WindowCountTable(spark, f"{output}/counts", ", ".join(f"{key} string" for key in keys))
 
 
-def start_retry_filter(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    progress: str,
-    memory_ms: int = DAY_MS,
-    release_every: int = 3,
-    *,
-    pace: Pace = Pace(),
-) -> RunningJob:
-    """Append records unchanged to `output/log`, except repeats of a key, time and value.
-
-    Records `memory_ms` or more behind their partition pass unchecked, and what is remembered of
-    records that old is released every `release_every` batches. Values aren't decoded.
-    """
-    job = StreamJob(spark, output, progress, pace).claim("retry_filter", memory_ms=memory_ms)
-    memory = RetryMemory(spark, job.state_path, memory_ms, release_every)
-    all_usable = F.lit(None).cast("string")
-    records = with_fingerprint(job.read(source)).withColumn("reason", all_usable)
-    return job.start(records, partial(memory.filter, publish=filtered_log(spark, output).append))
-
-
-def filtered_log(spark: SparkSession, output: str) -> BatchLog:
-    """The records that the retry filter has passed on."""
-    return BatchLog(spark, f"{output}/log", LOG_SCHEMA)
-
-
 def start_silence_alerts(
     spark: SparkSession,
     source: str,

@@ -44,6 +44,8 @@ def start_enrichment(
     windows = CounterWindows(window_ms, retention_ms)
     job = StreamJob(spark, output, progress, pace).claim("enrichment", **windows.settings())
     log = enriched_log(spark, output)
+    # Other streams can then follow the log even before it has a batch.
+    log.folders.root.create()
     stops = BatchLog(spark, f"{output}/stops", f"{POSITIONS_SCHEMA}, reason string")
 
     def publish(history: DataFrame, batch: int) -> None:

@@ -43,7 +43,7 @@ def start_windowed_word_count(
     table, updates = word_count_table(spark, output), count_updates(spark, output)
 
     def count(lines: DataFrame, batch: int) -> None:
-        changed = table.add(counts.tokenize(lines).groupBy(*_WORD_WINDOW).count(), batch)
+        changed = table.add(_count_words(lines), batch)
         published = counts.every_step(changed) if every_occurrence else changed
         updates.append(exports.as_count_lines(published, "count", window_ms), batch)
 
@@ -55,6 +55,30 @@ def count_updates(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/updates", exports.LINES_SCHEMA, "text")
 
 
+def start_binary_window_count(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    progress: str,
+    window_ms: int = MINUTE_MS,
+    grace_ms: int | None = None,
+    *,
+    pace: Pace = Pace(),
+) -> RunningJob:
+    """Count each word per window, and append changed counts as binary records to `output/log`.
+
+    A record's key holds the word and its window, so a compacted topic keeps one count for each.
+    """
+    job = StreamJob(spark, output, progress, pace).claim("binary_window_count", window_ms=window_ms)
+    table, log = word_count_table(spark, output), count_records(spark, output)
+
+    def count(lines: DataFrame, batch: int) -> None:
+        changed = table.add(_count_words(lines), batch).withColumnRenamed("count", "word_count")
+        log.append(exports.as_window_count_records(changed), batch)
+
+    return _start_within_grace(job, source, window_ms, grace_ms, count)
+
+
 def start_total_word_count(
     spark: SparkSession, source: str, output: str, progress: str, *, pace: Pace = Pace()
 ) -> RunningJob:
@@ -62,18 +86,17 @@ def start_total_word_count(
     job = StreamJob(spark, output, progress, pace).claim("total_word_count")
     checked = check_lines(job.read(source))
     records = exports.as_count_records(counts.count_words(accepted(checked)))
-    return job.start_aggregation(slim(checked), records, "update", total_updates(spark, output))
+    return job.start_aggregation(slim(checked), records, "update", count_records(spark, output))
 
 
-def total_updates(spark: SparkSession, output: str) -> BatchLog:
-    """The records that the all-time word count has published."""
+def count_records(spark: SparkSession, output: str) -> BatchLog:
+    """The records that the all-time or the binary windowed word count has published."""
     return BatchLog(spark, f"{output}/log", exports.RECORDS_SCHEMA)
 
 
-def last_published_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Each word's last record in `total_updates`, decoded."""
-    last = last_row(total_updates(spark, output).read(), ["record_key"], [BATCH])
-    return exports.decode_count_records(last)
+def last_count_records(spark: SparkSession, output: str) -> DataFrame:
+    """Each key's last record in `count_records`."""
+    return last_row(count_records(spark, output).read(), ["record_key"], [BATCH]).drop(BATCH)
 
 
 def start_closed_word_count(
@@ -149,6 +172,10 @@ def last_published_lists(spark: SparkSession, output: str) -> DataFrame:
     return lists.whole_lists(segments.where(F.col(BATCH) == F.col("last_batch")), _WORD_WINDOW)
 
 
+def _count_words(lines: DataFrame) -> DataFrame:
+    return counts.tokenize(lines).groupBy(*_WORD_WINDOW).count()
+
+
 def _list_updates(spark: SparkSession, output: str) -> BatchLog:
     schema = f"word string, window_start bigint, {lists.SEGMENT_SCHEMA}"
     return BatchLog(spark, f"{output}/lists", schema)
