@@ -188,6 +188,7 @@ def _start_within_grace(
     clock = PartitionClock(job.spark, f"{job.state_path}/clock")
 
     def admit(lines: DataFrame, batch: int) -> None:
-        step(clock.admit(lines.where(has_words("line")), batch, window_ms, grace_ms), batch)
+        step(clock.admit(lines.where("has_words"), batch, window_ms, grace_ms), batch)
 
-    return job.start(slim(check_lines(job.read(source)), "line"), admit)
+    checked = slim(check_lines(job.read(source)), "line")
+    return job.start(checked.withColumn("has_words", has_words("line")), admit)
