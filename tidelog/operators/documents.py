@@ -3,6 +3,7 @@
 A decoded document is the columns in `DOCUMENT`; `history` is a struct and `meta` a map.
 """
 
+from collections.abc import Iterable
 from functools import cache, reduce
 from operator import or_
 
@@ -29,12 +30,19 @@ _HISTORY_MEMBERS = {
     "windowStartTime": ("window_start", "bigint"),
 }
 
-# The nested members as leaves, as typed values under their wire names, and as columns.
+
+def _struct_type(fields: Iterable[tuple[str, str]]) -> str:
+    return "struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields) + ">"
+
+
+# The types of the nested members: as columns, under their wire names, and as unconverted leaves.
 _META = "map<string, string>"
-_HISTORY_LEAVES = f"struct<{', '.join(f'{member}: string' for member in _HISTORY_MEMBERS)}>"
-_WIRE_HISTORY = f"struct<{', '.join(f'{m}: {kind}' for m, (_, kind) in _HISTORY_MEMBERS.items())}>"
-_HISTORY = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _HISTORY_MEMBERS.values())}>"
-_NESTED_LEAVES = {"history": _HISTORY_LEAVES, "meta": _META}
+_HISTORY = _struct_type(_HISTORY_MEMBERS.values())
+_WIRE_HISTORY = _struct_type((member, kind) for member, (_, kind) in _HISTORY_MEMBERS.items())
+_NESTED_LEAVES = {
+    "history": _struct_type((member, "string") for member in _HISTORY_MEMBERS),
+    "meta": _META,
+}
 
 DOCUMENT = tuple(_MEMBERS.values())
 DOCUMENT_SCHEMA = (
