@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.operators.skew import lookup_join
-from tidelog.storage.scratch import stage
+from tidelog.storage.scratch import Scratch, stage
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked `node` to `root`, the least node of its component. Roots have no row."""
-    edges = _staged_edges(
-        links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    )
-    while not _is_forest_of_stars(edges):
-        edges = _staged_edges(_small_star(_staged_edges(_large_star(edges))))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    earlier, current = Scratch(), Scratch()
+    try:
+        with current.collecting():
+            edges = _staged_edges(ordered)
+        while not _is_forest_of_stars(edges):
+            earlier, current = current, Scratch()
+            with current.collecting():
+                edges = _staged_edges(_small_star(_staged_edges(_large_star(edges))))
+            earlier.release()
+        return stage(edges.select(F.col("high").alias("node"), F.col("low").alias("root")))
+    finally:
+        earlier.release()
+        current.release()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -71,16 +71,29 @@ class Folder:
         self.replace_with(draft)
 
     def replace_with(self, successor: "Folder") -> None:
-        """Move `successor` here. What was here is kept under `_replaced`, beside this folder."""
-        if self.exists():
-            self.move_to(self.hidden_sibling("replaced"))
-        successor.move_to(self)
+        """Move `successor` here. What was here is kept under `_replaced`, beside this folder.
+
+        If the successor can't be moved, what was here is put back.
+        """
+        if not self.exists():
+            successor.move_to(self)
+            return
+        earlier = self.hidden_sibling("replaced")
+        self.move_to(earlier)
+        try:
+            successor.move_to(self)
+        except BaseException:
+            earlier.move_to(self)
+            raise
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in this folder."""
         stream = self._files.create((self / name)._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

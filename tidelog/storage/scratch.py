@@ -1,6 +1,10 @@
 """Working space in the folder that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +14,77 @@ from tidelog.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_claims: ContextVar[list[OwnFolder] | None] = ContextVar("scratch claims", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """A new folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     folder = Folder(spark, f"{_shared_folder(spark)}/tidelog-{uuid4().hex}")
     claim = OwnFolder(folder)
     folder.create()
-    claim.remove_at_exit()
+    claims = _claims.get()
+    if claims is None:
+        claim.remove_at_exit()
+    else:
+        claims.append(claim)
     return folder.path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts their lineage and survives the loss of any executor. Later passes read only the
     columns they need instead of decoding the source again.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Scratch folders that are released together."""
+
+    def __init__(self) -> None:
+        self._claims: list[OwnFolder] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take charge of the scratch folders that are made inside the block."""
+        token = _claims.set(self._claims)
+        try:
+            yield
+        finally:
+            _claims.reset(token)
+
+    def release(self) -> None:
+        while self._claims:
+            self._claims.pop().remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made inside the block when it ends. Also a decorator."""
+    scratch = Scratch()
+    try:
+        with scratch.collecting():
+            yield
+    finally:
+        scratch.release()
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog-"))
-    return context.getCheckpointDir()
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
+    """Where all of Spark runs in one process, any folder is shared."""
+    return tempfile.mkdtemp(prefix="tidelog-")
