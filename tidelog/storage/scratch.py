@@ -22,15 +22,19 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    folder = Folder(spark, f"{_shared_folder(spark)}/tidelog-{uuid4().hex}")
-    claim = OwnFolder(folder)
-    folder.create()
     claims = _claims.get()
     if claims is None:
-        claim.remove_at_exit()
-    else:
-        claims.append(claim)
-    return folder.path
+        return lasting_folder(spark)
+    path, claim = _new_folder(spark)
+    claims.append(claim)
+    return path
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    path, claim = _new_folder(spark)
+    claim.remove_at_exit()
+    return path
 
 
 def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -75,6 +79,13 @@ def scratch_scope() -> Iterator[None]:
         scratch.release()
 
 
+def _new_folder(spark: SparkSession) -> tuple[str, OwnFolder]:
+    folder = Folder(spark, f"{_shared_folder(spark)}/tidelog-{uuid4().hex}")
+    claim = OwnFolder(folder)
+    folder.create()
+    return folder.path, claim
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
