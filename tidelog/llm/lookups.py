@@ -8,7 +8,7 @@ from tidelog.storage.scratch import stage
 # The column of a lookup table that tells about how many rows will match each of its rows.
 DEMAND = "demand"
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 
 # A key that more rows than this ask for is salted, unless that would make too many keys hot.
 ROWS_PER_SALT = 50_000

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import contamination, main_text, simhash, token_files, warc
+from tidelog.llm import (
+    contamination,
+    identifiers,
+    licenses,
+    main_text,
+    quality_classifier,
+    quality_rules,
+    sanitising,
+    simhash,
+    token_files,
+    warc,
+)
 from tidelog.llm.byte_pairs import BytePairCodec, Vocabulary
 from tidelog.llm.vocabularies import vocabulary_path
 from tidelog.plans.dataset import table_path
@@ -12,6 +23,8 @@ from tidelog.storage.scratch import scratch_folder
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
+LABEL_FOLDS = 5
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +46,44 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, as a network sees it that learned from no `held_out` document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    fold = F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS
+    held_out = F.coalesce(fold == 0, F.lit(True))
+    network = quality_classifier.train_quality_network(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    scores = quality_classifier.score_quality(docs, network)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families confirmed in each document, its surest notice, and counts of findings."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
+    confirmed = F.filter("findings", lambda found: found["confirmed"])
+    fields = ("probability", "similarity", "family")
+    surest = F.array_max(
+        F.transform(confirmed, lambda found: F.struct(*(found[name].alias(name) for name in fields)))
+    )
+    return scanned.select(
+        "doc_id",
+        F.coalesce(surest["family"], F.lit(licenses.UNKNOWN)).alias("family"),
+        surest["probability"].alias("probability"),
+        surest["similarity"].alias("similarity"),
+        F.concat_ws(",", "licenses").alias("licenses"),
+        "n_paragraphs",
+        _count(confirmed).alias("n_confirmed"),
+        (_count("findings") - _count(confirmed)).alias("n_unconfirmed"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, whether the quality rules keep it, and which signals speak against."""
+    verdicts = quality_rules.quality_verdicts(read_table(spark, data_dir, "documents"))
+    return verdicts.withColumn("outliers", F.concat_ws(",", "outliers"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -52,6 +103,23 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all spans to sanitise."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return sanitising.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in identifiers.KINDS),
+        _list_digest(written(of_kinds(*identifiers.KINDS))).alias("base_sha256"),
+        F.concat_ws(",", written("spans")).alias("spans"),
+    )
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     return encoded_documents(read_table(spark, data_dir, "documents")).drop("token_ids")
