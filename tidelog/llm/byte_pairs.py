@@ -24,8 +24,9 @@ from tidelog.llm.workers import per_slice, per_value, utf8
 # The pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_WORDS = 1_390_000
+_REMEMBERED_PIECES = 170_000
+_REMEMBERED_PAIRS = 690_000
 _NO_MERGE = float("inf")
 
 
@@ -47,9 +48,18 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return {"_ranks": self._ranks, "_pattern": self._pattern}
 
-    def encode(self, text: str) -> np.ndarray:
-        packed = b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
-        return np.frombuffer(packed, np.int32)
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a UTF-8 text.
+
+        `SPLIT_PATTERN` starts a piece at every space that anything but white space follows. A text
+        that has only such spaces is cut there, and only words that are new meet the pattern.
+        """
+        if self._pattern.pattern == SPLIT_PATTERN:
+            first, *others = text.split(b" ")
+            parts = [self._encode_pieces(first), *map(self._words.__getitem__, others)]
+            if all(parts):
+                return np.frombuffer(b"".join(parts), np.int32)
+        return np.frombuffer(self._encode_pieces(text), np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or holds anything but ranks."""
@@ -59,6 +69,19 @@ class Vocabulary:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    def _encode_pieces(self, text: bytes) -> bytes:
+        pieces = self._pattern.findall(text.decode(errors="replace"))
+        return b"".join(map(self._pieces.__getitem__, pieces))
+
+    def _encode_word(self, word: bytes) -> bytes | None:
+        """The ids of a space and the word after it, or None if the space starts no piece."""
+        first, *others = self._pattern.findall(" " + word.decode(errors="replace"))
+        if first.isspace():
+            return None
+        if not others:
+            return self._encode_piece(first)
+        return self._words[first[1:].encode()] + b"".join(map(self._pieces.__getitem__, others))
+
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")
         tokens = [letters] if letters in self._ranks else self._backtrack(letters)
@@ -128,9 +151,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; none for null. No token is special."""
         shared = self._vocabulary
-        return per_value(
-            lambda raw: shared.value.encode(raw.decode(errors="replace")), "array<int>", utf8(text)
-        )
+        return per_value(lambda raw: shared.value.encode(raw), "array<int>", utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for; null if `ids` is null or holds a null or unknown id."""
