@@ -93,16 +93,17 @@ class Vocabulary:
         for end, token in self._automaton.iter(letters):
             untried[end + 1 - len(token)].append(token)
 
-        compatible, tokens, position = self._compatible, [], 0
+        # The empty token makes the first one pass the test too; merges may never reach some tokens.
+        compatible, tokens, position = self._compatible, [""], 0
         while position < len(letters):
             if not untried[position]:
                 position -= len(tokens.pop())
                 continue
             token = untried[position].pop()
-            if not tokens or compatible[tokens[-1], token]:
+            if compatible[tokens[-1], token]:
                 tokens.append(token)
                 position += len(token)
-        return tokens
+        return tokens[1:]
 
     def _survive_merging(self, pair: tuple[str, str]) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, ends in those two."""
@@ -114,7 +115,7 @@ class Vocabulary:
                 break
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) == pair
+        return parts == [token for token in pair if token]
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -124,6 +125,10 @@ class Vocabulary:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _words(self) -> Memo:
+        return Memo(self._encode_word, _REMEMBERED_WORDS)
+
     @cached_property
     def _pieces(self) -> Memo:
         return Memo(self._encode_piece, _REMEMBERED_PIECES)
