@@ -247,3 +247,20 @@ def test_quarantined_records_keep_their_key_and_bytes(spark, tmp_path, job):
     quarantine = read_quarantine(spark, output).drop("topic", "record_ts")
     assert_same_rows(quarantine, [(1, 0, "block", b"{\xff", "malformed")])
     assert_same_rows(scan_log(spark, f"{output}/log").select("log_offset"), [(0,)])
+
+
+def test_exponents_move_the_point_before_a_number_is_cut(spark):
+    numbers = {
+        "1.9999999999999999999e0": 1,
+        "0.99999999999999999999e0": 0,
+        "-19.999999999999999999999E-1": -1,
+        "0.00012e+5": 12,
+        "7e-1": 0,
+        "0e999999999999": 0,
+        "9.2233720368547758079e18": 2**63 - 1,
+        "-9.223372036854775808e18": -(2**63),
+        "9.223372036854775808e18": None,
+    }
+    decoded = decode_documents(values_frame(spark, (f'{{"count":{text}}}' for text in numbers)))
+    found = dict(decoded.select("log_offset", "payload_count").collect())
+    assert found == dict(enumerate(numbers.values()))

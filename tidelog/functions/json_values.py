@@ -92,11 +92,18 @@ def as_integer(leaf: Column) -> Column:
 
 
 def _truncate(number: Column) -> Column:
-    # Tiny numbers skip the decimal cast, whose cost grows with the exponent.
+    """The digits before the decimal point, once the exponent has moved it. Nothing is rounded."""
+    mantissa = F.regexp_extract(number, r"[\d.]+", 0)
+    exponent = F.regexp_extract(number, r"[eE](.*)", 1).try_cast("int")
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    digits = F.rpad(F.translate(mantissa, ".", ""), point, "0")
+    magnitude = F.abs(number.try_cast("double"))
+    # Only numbers near the range are written out, since the exponent can be of any size.
     return (
-        F.when(~number.rlike("[eE]"), F.substring_index(number, ".", 1).try_cast("bigint"))
-        .when(F.abs(number.try_cast("double")) < 1, 0)
-        .otherwise(number.try_cast("decimal(38,18)").try_cast("bigint"))
+        F.when(~number.rlike("[eE]"), F.substring_index(number, ".", 1))
+        .when(magnitude < 0.5, "0")
+        .when(magnitude < 1e19, F.concat(F.regexp_extract(number, "^-?", 0), F.lit("0"), digits))
+        .try_cast("bigint")
     )
 
 
