@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import NamedTuple
@@ -83,6 +84,8 @@ def append_records(folder: Path, records: Iterable[Record]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{len(list(folder.iterdir()))}.parquet"
     pq.write_table(_table(_LOG, [record.as_row() for record in records]), folder / f".{name}")
+    # Streams take files in the order of their times, which count milliseconds.
+    time.sleep(0.01)
     (folder / f".{name}").rename(folder / name)
     return str(folder)
 

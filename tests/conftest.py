@@ -1,17 +1,37 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.building import awkward_tables, write_data_folder
+from tests.sites import Site
 from tidelog.operators.skew import HOT_GROUP_ROWS_SETTING
 from tidelog.session import session_builder
 from tidelog.storage import tables
+from tidelog.storage.batches import KEEP_REPLACED_SETTING
+from tidelog.storage.scratch import SHARED_FOLDER_SETTING
+
+# The tests run thousands of tiny jobs, whose time goes into compiling and into creating files.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, which no result may depend on."""
     session = (
         session_builder("tidelog tests")
@@ -19,8 +39,10 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config(map=_FOR_TINY_JOBS)
+        .config(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -31,6 +53,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -54,6 +78,19 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    return Site(spark, tmp_path)
+
+
+@pytest.fixture
+def no_readers(spark: SparkSession) -> Iterator[None]:
+    """Have replaced files removed at once."""
+    spark.conf.set(KEEP_REPLACED_SETTING, "0")
+    yield
+    spark.conf.unset(KEEP_REPLACED_SETTING)
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make even small groups and state tables take the path of very large ones."""

@@ -9,7 +9,7 @@ from tidelog import cli
 from tidelog.columns import LOG_COLUMNS
 from tidelog.operators.exports import RECORDS_SCHEMA
 from tidelog.sources import kafka
-from tidelog.storage.tables import BatchLog
+from tidelog.storage.batches import BatchLog
 from tidelog.streaming.forward import in_sending_order, stream_published
 from tidelog.streaming.runner import Pace
 

@@ -5,11 +5,15 @@ import pytest
 from tests.building import Record, append_records, log_frame
 from tests.comparing import assert_same_rows
 from tests.failing import failing_once
+from tests.measuring import rows_moved
 from tests.walkthrough import EVENTS, EXPECTED, RESULT_COLUMNS
 from tidelog.jobs import history as jobs
 from tidelog.jobs.quarantine import RecordCount, read_quarantine
+from tidelog.operators import broadcasts
 from tidelog.operators.history import NEVER_EXPIRE, CounterWindows, flatten_enriched, with_history
+from tidelog.operators.skew import HOT_GROUP_ROWS_SETTING
 from tidelog.operators.validation import accepted, check_events
+from tidelog.storage.scratch import stage
 from tidelog.storage.tables import KeyedTable
 
 # Deliberately not JSON.
@@ -28,6 +32,29 @@ def test_walkthrough(spark, any_slices):
     assert_same_rows(history_of(spark, CounterWindows()).select(*RESULT_COLUMNS), EXPECTED)
 
 
+def test_walkthrough_with_too_many_windows_to_broadcast(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_SMALL_ROWS", 0)
+    spark.conf.set(HOT_GROUP_ROWS_SETTING, "2")
+    assert_same_rows(history_of(spark, CounterWindows()).select(*RESULT_COLUMNS), EXPECTED)
+
+
+def test_hot_partitions_cost_about_two_shuffles_of_the_events(spark, tiny_slices):
+    spark.conf.set(HOT_GROUP_ROWS_SETTING, "3000")
+    events = spark.range(100_000).selectExpr(
+        "id % 16 AS log_partition",
+        "id AS log_offset",
+        "id * 100 - if(id % 13 = 0, 200000, 0) AS event_ms",
+        "string(pmod(hash(id), 300)) AS record_key",
+        "string(if(id % 3 = 0, -1, pmod(hash(id), 9000))) AS device_id",
+        "named_struct('last_seen_ms', 0L) AS history",
+    )
+    with rows_moved(spark) as moved:
+        sliced = stage(with_history(events))
+    assert moved["shuffled"] < 2.1 * 100_000
+    spark.conf.set(HOT_GROUP_ROWS_SETTING, "1000000")
+    assert sliced.exceptAll(with_history(events).select(sliced.columns)).isEmpty()
+
+
 def test_late_events_count_if_windows_never_expire(spark):
     history = history_of(spark, CounterWindows(retention_ms=NEVER_EXPIRE))
     late = history.where("log_offset IN (6, 7)").select("device_count", "block_count", "expired")

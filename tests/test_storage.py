@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -13,12 +14,15 @@ from tests.failing import failing_once
 from tidelog.functions.times import DAY_MS
 from tidelog.jobs import change_logs, words
 from tidelog.operators import broadcasts
+from tidelog.session import job_session
 from tidelog.state.counts import WindowCountTable
-from tidelog.state.latest import UPDATE_SCHEMA, RecentVersions
+from tidelog.state.latest import UPDATE_SCHEMA, VersionedTable
 from tidelog.storage import tables
+from tidelog.storage.batches import BatchLog
+from tidelog.storage.folders import Folder
 from tidelog.storage.outputs import write_table
 from tidelog.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder, stage
-from tidelog.storage.tables import BatchLog, KeyedTable, SnapshotTable
+from tidelog.storage.tables import KeyedTable, SnapshotTable
 
 
 def batch_folders(path):
@@ -61,7 +65,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(log.read(), [(0, 0), (1, 0), (0, 1), (1, 1)])
 
 
-def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, caplog):
+def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, caplog, no_readers):
     caplog.set_level("INFO", "tidelog")
     SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(0), 0)
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
@@ -72,6 +76,7 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, caplog):
     assert (table.read(before=4).count(), table.read().count()) == (3, 4)
 
 
+@pytest.mark.usefixtures("no_readers")
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
 def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
@@ -104,13 +109,45 @@ def test_a_few_changes_are_merged_without_shuffling_the_base(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 2), (None, 3), ("c", 3)])
 
 
-def test_old_versions_are_released_but_never_a_keys_last(spark, tmp_path):
-    versions = RecentVersions(spark, str(tmp_path), history_ms=100, compact_every=1)
-    times = [("idle", 1), ("busy", 2), ("busy", 3), ("busy", 950), ("busy", 1_000)]
-    rows = [(0, key, offset, ms, False) for offset, (key, ms) in enumerate(times)]
-    versions.upsert(spark.createDataFrame(rows, UPDATE_SCHEMA), 0)
-    times.remove(("busy", 2))
-    assert_same_rows(versions.read().select("record_key", "event_ms"), times)
+def test_no_version_is_lost_to_compaction(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_every=1)
+    times = [("idle", 1), ("busy", 2), ("busy", 9 * DAY_MS), ("busy", 4), ("busy", 99 * DAY_MS)]
+    for batch, (key, ms) in enumerate(times):
+        table.add(spark.createDataFrame([(0, key, batch, ms, False)], UPDATE_SCHEMA), batch)
+    for key, ms in times:
+        wanted = spark.range(1).select(F.lit(key).alias("record_key"), F.lit(ms + 1).alias("event_ms"))
+        assert (key, ms) in table.versions_for(wanted).select("record_key", "event_ms").collect()
+
+
+def test_a_large_table_is_rewritten_only_once_half_of_it_has_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"], compact_every=1)
+    for batch, size in enumerate([50_000, 1, 1, 30_000, 1]):
+        table.upsert(spark.range(size).withColumn("amount", F.xxhash64("id")), batch)
+    assert batch_folders(tmp_path / "base") == [3]
+    assert table.read().count() == 50_000
+
+
+def test_a_table_is_put_back_if_its_successor_cannot_be_moved(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path / "table"))
+    with pytest.raises(Exception, match="missing"):
+        Folder(spark, str(tmp_path / "table")).replace_with(Folder(spark, str(tmp_path / "missing")))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
+def test_a_job_releases_its_own_stages_and_no_others(spark, tmp_path):
+    shared, earlier = Path(spark.conf.get(SHARED_FOLDER_SETTING)), stage(spark.range(3))
+    before = set(shared.iterdir())
+    source = append_records(tmp_path / "log", [Record(0, 0, 0, "a", "{}")])
+    assert change_logs.build_latest_table(spark, source, str(tmp_path)).count() == 1
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+
+
+def test_a_jobs_settings_stay_out_of_the_callers_session(spark):
+    session = job_session(spark, {"spark.tidelog.example": "1", "spark.sql.shuffle.partitions": "1"})
+    assert session.conf.get("spark.tidelog.example") == "1"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.tidelog.example", None) is None
 
 
 def test_changes_apply_all_or_nothing_and_only_once(spark, tmp_path):

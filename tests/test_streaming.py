@@ -2,22 +2,19 @@
 
 import json
 import time
-from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
 
 from tests.building import START_MS, Record, append_records, document
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import failing_once
-from tests.walkthrough import EVENTS, EXPECTED, RESULT_COLUMNS
+from tests.sites import line
+from tests.walkthrough import EVENTS, EXPECTED
 from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tidelog.jobs.change_logs import latest_value_table
 from tidelog.jobs.quarantine import read_quarantine
-from tidelog.operators.documents import decode_documents
-from tidelog.operators.history import flatten_enriched
 from tidelog.plans.dataset import Dataset
 from tidelog.plans.lookups.queries import live_state_lookup
 from tidelog.plans.words.queries import stream_word_count_closed
@@ -28,51 +25,6 @@ from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Pace, state_path
 
 
-@dataclass
-class Site:
-    """The folders of one job."""
-
-    spark: SparkSession
-    root: Path
-
-    def __post_init__(self) -> None:
-        (self.root / "source").mkdir()
-        self.source, self.output, self.progress = (
-            str(self.root / name) for name in ("source", "output", "progress")
-        )
-
-    def deliver(self, records) -> None:
-        append_records(self.root / "source", records)
-
-    def start(self, job, **settings):
-        return job(self.spark, self.source, self.output, self.progress, **settings)
-
-    def run(self, job, records=(), **settings) -> None:
-        if records:
-            self.deliver(records)
-        self.start(job, **settings).wait()
-
-    def forget_last_commit(self, query: str = "records") -> None:
-        """Make the job look as if it had died just before recording its last batch as done."""
-        commits = Path(self.progress, "checkpoints", query, "commits")
-        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-        last.unlink()
-        (commits / f".{last.name}.crc").unlink()
-
-    def enriched(self):
-        log = history.enriched_log(self.spark, self.output).read()
-        return flatten_enriched(decode_documents(log)).select(*RESULT_COLUMNS)
-
-
-@pytest.fixture
-def site(spark, tmp_path) -> Site:
-    return Site(spark, tmp_path)
-
-
-def line(offset: int, ms: int, text: str | None, partition: int = 0) -> Record:
-    return Record(partition, offset, ms, None, text)
-
-
 def test_word_count_publishes_open_windows_and_keeps_its_clock_over_restarts(spark, site):
     job = words.start_windowed_word_count
     # A line without words doesn't move the clock.
@@ -253,7 +205,8 @@ def test_an_event_ignores_an_earlier_batchs_update_of_its_own_time(spark, site,
 
 
 def test_latest_table_is_the_same_after_many_batches(spark, awkward_data):
-    replay = Replay.by_offset(Dataset(spark, awkward_data).log("last_seen_log"), COMPACT_EVERY + 2)
+    log = Dataset(spark, awkward_data).log("last_seen_log")
+    replay = Replay.by_offset(log, batches=COMPACT_EVERY + 2)
     table = latest_value_table(spark, replay.run(tables.start_latest_table)).read()
     expected = [row[:3] for row in run_sql("latest_by_key", awkward_data)[1]]
     assert_same_rows(table.select("log_partition", "record_key", "log_offset"), expected)

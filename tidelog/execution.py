@@ -1,6 +1,6 @@
 """Helpers for running Spark actions."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 # Processes the rows of one numbered batch. Running it twice must change nothing.
 Step = Callable[[DataFrame, int], None]
 
-# Without this, cached rows keep all their shuffle partitions however few rows there are.
-_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-
 
 @contextmanager
 def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
@@ -23,8 +20,7 @@ def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
     The cache is filled first, or else concurrent actions would each compute the rows. A block that
     starts with one pass over them needs no `fill`.
     """
-    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
-        rows.persist()
+    rows.persist()
     try:
         if fill:
             compute(rows.select())
@@ -42,6 +38,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which takes no job. Unknown sizes are huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def compute(rows: DataFrame) -> None:
     """Compute all rows and discard them."""
     rows.write.save(format="noop", mode="append")
@@ -58,16 +59,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
     return [future.result() for future in futures]
-
-
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of `defaults` that the session leaves unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -20,3 +20,11 @@ def window_start(window_ms: int, time_ms: Column | str = "event_ms") -> Column:
 def window_number(window_ms: int, time_ms: Column | str = "event_ms") -> Column:
     """Number of the window that holds `time_ms`; window 0 starts at the epoch."""
     return F.call_function("div", window_start(window_ms, time_ms), F.lit(window_ms))
+
+
+def watermark_shift(window_ms: int = 1) -> int:
+    """What to add to times under a watermark: about 100,000 years, in whole windows.
+
+    Spark's watermark starts at the epoch, so it would drop every record from before 1970.
+    """
+    return 36_500_000 * DAY_MS // window_ms * window_ms

@@ -1,4 +1,4 @@
-"""The text and binary forms in which counts are published."""
+"""The text and binary forms in which counts and events are published."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +41,14 @@ def parse_count_line(line: Column | str) -> list[Column]:
         F.substring_index(bounds, "/", -1).cast("bigint").alias("window_end"),
         F.substring_index(line, " ", -1).cast("bigint").alias("word_count"),
     ]
+
+
+def member(name: Column, value: Column) -> Column:
+    """`name=value`, neither quoted nor escaped. Null reads `null`."""
+    return F.concat(name, F.lit("="), F.coalesce(value.cast("string"), F.lit("null")))
+
+
+def record_text(kind: str, **members: Column) -> Column:
+    """A record as `Kind [name=value, ...]`."""
+    listed = F.concat_ws(", ", *(member(F.lit(name), value) for name, value in members.items()))
+    return F.concat(F.lit(f"{kind} ["), listed, F.lit("]"))

@@ -15,7 +15,7 @@ from tidelog.sources.logs import read_log
 from tidelog.state.latest import UPDATE_COLUMNS, VALUE_COLUMNS, LatestValueTable
 from tidelog.state.settings import pin_settings
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
+from tidelog.storage.scratch import scratch_scope, stage
 
 
 def check_for_table(log: DataFrame) -> DataFrame:
@@ -50,6 +50,7 @@ def build_version_table(spark: SparkSession, source: str, output: str) -> DataFr
     return _build(spark, source, output, "versions", versions)
 
 
+@scratch_scope()
 def compact_log(
     spark: SparkSession, source: str, output: str, delete_retention_ms: int = DAY_MS
 ) -> DataFrame:
@@ -75,6 +76,7 @@ def apply_new_changes(
     return latest.describe_merge(table.read(before=min(batches, default=None)), table.read())
 
 
+@scratch_scope()
 def _build(
     spark: SparkSession,
     source: str,

@@ -1,9 +1,10 @@
 """Jobs that give the events of a stored device log their history.
 
-Records that aren't events go to `output/quarantine`.
+Records that aren't events go to `output/quarantine`. Constant `labels`, such as the name of the
+application, follow the lineage in each event's meta.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,9 +28,9 @@ from tidelog.sources.logs import ENVELOPE_SCHEMA, read_log
 from tidelog.sources.offsets import records_before
 from tidelog.state.history import HistoryState
 from tidelog.state.settings import pin_settings
+from tidelog.storage.batches import BatchLog
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
-from tidelog.storage.tables import BatchLog
+from tidelog.storage.scratch import scratch_scope, stage
 
 ENRICHED_SCHEMA = f"{ENVELOPE_SCHEMA}, {DOCUMENT_SCHEMA}"
 
@@ -45,10 +46,12 @@ def backfill_history(
     output: str,
     window_ms: int = MINUTE_MS,
     retention_ms: int | None = None,
+    labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the events that the enrichment stream would have produced to `output/enriched`."""
     windows = CounterWindows(window_ms, retention_ms)
-    return _enrich_log(spark, source, output, "enriched", windows, as_enriched_documents)
+    as_documents = partial(as_enriched_documents, extra_labels=labels)
+    return _enrich_log(spark, source, output, "enriched", windows, as_documents)
 
 
 def backfill_with_metrics(
@@ -78,11 +81,12 @@ def export_history(
     output: str,
     window_ms: int = MINUTE_MS,
     retention_ms: int | None = None,
+    labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the enriched events as JSON, under their original keys and times, to `output/log`."""
 
     def as_records(history: DataFrame) -> DataFrame:
-        return encode_documents(as_enriched_documents(history))
+        return encode_documents(as_enriched_documents(history, labels))
 
     windows = CounterWindows(window_ms, retention_ms)
     return _enrich_log(spark, source, output, "log", windows, as_records)
@@ -103,6 +107,7 @@ def reingest_enriched_log(spark: SparkSession, source: str, output: str) -> Data
     return write_table(last_arrived(events), f"{output}/latest")
 
 
+@scratch_scope()
 def backfill_until_bad_record(
     spark: SparkSession,
     source: str,
@@ -135,6 +140,7 @@ def enrich_new_records(
     output: str,
     window_ms: int = MINUTE_MS,
     retention_ms: int | None = None,
+    labels: Mapping[str, str] | None = None,
     *,
     until: DataFrame | None = None,
 ) -> DataFrame:
@@ -145,12 +151,13 @@ def enrich_new_records(
     enriched = BatchLog(spark, f"{output}/enriched", ENRICHED_SCHEMA)
 
     def publish(history: DataFrame, batch: int) -> None:
-        enriched.append(as_enriched_documents(history), batch)
+        enriched.append(as_enriched_documents(history, labels), batch)
 
     log, step = read_log(spark, source), partial(state.enrich, publish=publish)
     return enriched.read(run_increment(log, output, check_for_enrichment, step, until))
 
 
+@scratch_scope()
 def _enrich_log(
     spark: SparkSession,
     source: str,

@@ -26,7 +26,7 @@ def run_increment(
     spark = log.sparkSession
     positions = SnapshotTable(spark, f"{output}/offsets", offsets.POSITIONS_SCHEMA)
     intake = Intake(spark, output)
-    batch = max(intake.finished_batches(), default=-1) + 1
+    batch = intake.next_batch()
     unread = offsets.records_from(log, positions.read(before=batch))
 
     is_repeat = positions.folders.has(batch)

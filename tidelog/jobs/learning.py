@@ -12,11 +12,12 @@ from tidelog.operators.history import HISTORY_INPUT, with_history
 from tidelog.sources import offsets
 from tidelog.sources.logs import read_events
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
+from tidelog.storage.scratch import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def score_new_denials(
     spark: SparkSession, source: str, commits: str, output: str, log_name: str = "device_log"
 ) -> DataFrame:
@@ -37,6 +38,7 @@ def score_new_denials(
     return write_table(scores, f"{output}/scores")
 
 
+@scratch_scope()
 def backtest_load_forecast(
     spark: SparkSession, source: str, output: str, held_out_ms: int = DAY_MS
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def backtest_load_forecast(
     return write_table(forecasts.select(*columns), f"{output}/forecasts")
 
 
+@scratch_scope()
 def cluster_devices(spark: SparkSession, source: str, output: str, kinds: int = 4) -> DataFrame:
     """Group devices into kinds; writes `output/centres` and `output/devices`."""
     devices = stage(behaviour.device_traits(read_events(spark, source)))
@@ -63,6 +66,7 @@ def cluster_devices(spark: SparkSession, source: str, output: str, kinds: int =
     return write_table(behaviour.assign_clusters(devices, f"{output}/centres"), f"{output}/devices")
 
 
+@scratch_scope()
 def score_anomalies(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Score events against their devices' rhythms; writes `output/rhythms` and `output/scores`."""
     events = stage(read_events(spark, source).select(*HISTORY_INPUT))

@@ -9,7 +9,7 @@ from tidelog.operators.lookups import look_up_counts, look_up_last_event, reques
 from tidelog.sources.logs import read_events
 from tidelog.sources.requests import read_requests
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
+from tidelog.storage.scratch import scratch_scope, stage
 
 _REQUEST = ("request_id", "lookup_key")
 
@@ -22,6 +22,7 @@ def backfill_block_counts(
     return write_table(with_window_end(counts, window_ms), f"{output}/counts")
 
 
+@scratch_scope()
 def answer_word_requests(
     spark: SparkSession, requests: str, counts: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def answer_word_requests(
     return write_table(answers, f"{output}/word_answers")
 
 
+@scratch_scope()
 def answer_block_requests(
     spark: SparkSession, requests: str, counts: str, output: str, window_ms: int = MINUTE_MS
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def answer_block_requests(
     return write_table(answers, f"{output}/block_answers")
 
 
+@scratch_scope()
 def answer_device_requests(
     spark: SparkSession, requests: str, source: str, output: str
 ) -> DataFrame:

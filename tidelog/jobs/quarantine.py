@@ -12,9 +12,10 @@ from tidelog.columns import LOG_COLUMNS
 from tidelog.execution import Step, cached, run_together
 from tidelog.operators.validation import accepted, rejected
 from tidelog.sources.logs import LOG_SCHEMA, scan_log
+from tidelog.storage.batches import BatchFolders, BatchLog
 from tidelog.storage.folders import Folder
 from tidelog.storage.outputs import no_rows, write_table
-from tidelog.storage.tables import BatchFolders, BatchLog
+from tidelog.storage.scratch import scratch_scope
 
 QUARANTINE_SCHEMA = f"{LOG_SCHEMA}, reason string"
 
@@ -86,6 +87,11 @@ class Intake:
     def finished_batches(self) -> list[int]:
         return self._reports.numbers()
 
+    def next_batch(self) -> int:
+        """The number of the first batch that hasn't finished."""
+        return self._reports.last() + 1
+
+    @scratch_scope()
     def process(
         self, checked: DataFrame, batch: int, step: Step, screen: Step | None = None
     ) -> None:

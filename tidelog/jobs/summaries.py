@@ -9,7 +9,7 @@ from tidelog.operators.validation import accepted, check_events
 from tidelog.sources import offsets
 from tidelog.sources.logs import read_events, read_log, scan_log
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
+from tidelog.storage.scratch import scratch_scope, stage
 
 # A sketch has at most 2**14 registers, or 16 KB, for a standard error below 1%.
 _LOG_REGISTERS = 14
@@ -41,6 +41,7 @@ def estimate_distinct_devices(sketches: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def summarize_seen_devices(
     spark: SparkSession, source: str, output: str, *, until: DataFrame | None = None
 ) -> DataFrame:

@@ -64,6 +64,12 @@ def export_total_counts(spark: SparkSession, source: str, output: str) -> DataFr
     return _write(exports.as_count_records(counted), source, output, "log")
 
 
+def export_total_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write each word's all-time count as a line `word count` under `output/lines`."""
+    lines = exports.as_total_lines(counts.count_words(read_lines(spark, source)), "word_count")
+    return _write(lines, source, output, "lines", file_format="text")
+
+
 def word_count_table(spark: SparkSession, output: str) -> WindowCountTable:
     """The count table that `merge_new_word_counts`, or a word-count stream, keeps in `output`."""
     return WindowCountTable(spark, f"{output}/counts", "word string")

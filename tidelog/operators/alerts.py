@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION
+from tidelog.functions.times import watermark_shift
 
 BURST_ALERT_SCHEMA = (
     "log_partition bigint, log_offset bigint, scope string, alert_key string, event_ms bigint, "
@@ -39,9 +40,10 @@ def silence_alerts(event_stream: DataFrame, silence_ms: int) -> DataFrame:
     A silence is the end of a session with that gap. Spark emits a session once the watermark
     reaches its end, so a delay of one millisecond waits for an event that is strictly later.
     """
-    alert_ms = F.unix_millis("session_window.end")
+    seen = F.timestamp_millis(F.col("event_ms") + watermark_shift())
+    alert_ms = F.unix_millis("session_window.end") - watermark_shift()
     return (
-        event_stream.select("device_id", F.timestamp_millis("event_ms").alias("seen"))
+        event_stream.select("device_id", seen.alias("seen"))
         .withWatermark("seen", "1 millisecond")
         .groupBy("device_id", F.session_window("seen", f"{silence_ms} milliseconds"))
         .count()

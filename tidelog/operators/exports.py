@@ -1,9 +1,10 @@
-"""Word counts as text lines and as binary keyed records, and back."""
+"""Word counts and events as text lines and as binary keyed records, and back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import wire
+from tidelog.operators.stamping import LINEAGE_LABELS
 
 LINES_SCHEMA = "line string"
 RECORDS_SCHEMA = "record_key binary, record_value binary"
@@ -21,6 +22,42 @@ def decode_count_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", *wire.parse_count_line("line"))
 
 
+def as_total_lines(counts: DataFrame, count: str) -> DataFrame:
+    """One `line`, reading `word count`, per `word` and count."""
+    return counts.select(F.concat_ws(" ", "word", count).alias("line"))
+
+
+def decode_total_lines(lines: DataFrame, count: str) -> DataFrame:
+    """The `word` and the count of each `line` of `as_total_lines`, and the line."""
+    number = F.substring_index("line", " ", -1).cast("bigint")
+    return lines.select(F.substring_index("line", " ", 1).alias("word"), number.alias(count), "line")
+
+
+def as_event_lines(documents: DataFrame) -> DataFrame:
+    """One readable `line` per enriched document. Its lineage leads its other labels."""
+    history, meta = F.col("history"), F.col("meta")
+    others = F.filter(F.map_keys(meta), lambda name: ~name.isin(*LINEAGE_LABELS))
+    labels = F.transform(
+        F.concat(F.lit(list(LINEAGE_LABELS)), others), lambda name: wire.member(name, meta[name])
+    )
+    line = wire.record_text(
+        "Device",
+        id=F.col("device_id"),
+        action=F.col("device_action"),
+        count=F.col("payload_count"),
+        timestamp=F.col("payload_ms"),
+        history=wire.record_text(
+            "History",
+            deviceCountInWindow=history["device_count"],
+            deviceBlockCountInWindow=history["block_count"],
+            lastSeenTimestamp=history["last_seen_ms"],
+            windowStartTime=history["window_start"],
+        ),
+        meta=F.concat(F.lit("{"), F.array_join(labels, ", "), F.lit("}")),
+    )
+    return documents.select(line.alias("line"))
+
+
 def as_count_records(counts: DataFrame) -> DataFrame:
     """Records with the `word` as their key and the `word_count` as their value."""
     return counts.select(

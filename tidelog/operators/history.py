@@ -10,7 +10,8 @@ from tidelog.columns import ENVELOPE, TIME_ORDER
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.operators.documents import DOCUMENT
 from tidelog.operators.joins import asof_join, join_last_seen_asof
-from tidelog.operators.running import Greatest, Latest, Total, with_preceding
+from tidelog.operators.lateness import with_newest_window
+from tidelog.operators.running import Greatest, Latest, OrderedPass, Total, with_preceding
 from tidelog.operators.stamping import history_with, own_last_seen, stamp
 from tidelog.storage.scratch import stage
 
@@ -38,6 +39,11 @@ class CounterWindows:
         if self.retention_ms is not None and self.retention_ms < self.window_ms:
             raise ValueError("retention must be at least the window size")
 
+    @property
+    def lifetime_ms(self) -> int:
+        """How long after its start a window expires: the retention, rounded up to whole windows."""
+        return -(-(self.retention_ms or self.window_ms) // self.window_ms) * self.window_ms
+
     def settings(self) -> dict[str, int]:
         return {"window_ms": self.window_ms, "retention_ms": self.retention_ms or self.window_ms}
 
@@ -74,16 +80,7 @@ def with_history(
     - `previous_ms`: time of the device's last event to arrive, null at a first sighting;
     - `last_seen_ms`: the same, falling back on the document's own value.
     """
-    time, one = F.col("event_ms"), F.lit(1)
-    counted = with_preceding(
-        events.withColumn("window_start", windows.start()),
-        ["log_partition"],
-        ["log_offset"],
-        newest_ms=Greatest(time, start=earlier.newest_ms),
-        full_device_count=Total(one, ("device_id", "window_start"), earlier.device_counts),
-        full_block_count=Total(one, ("record_key", "window_start"), earlier.block_counts),
-        previous_ms=Latest(time, ("device_id",), earlier.last_seen_ms),
-    )
+    counted = _with_measures(events.withColumn("window_start", windows.start()), earlier)
     expired = windows.is_expired("newest_ms")
     device_count = F.col("full_device_count").cast("int")
     block_count = F.col("full_block_count").cast("int")
@@ -100,6 +97,43 @@ def with_history(
     ).drop("newest_ms")
 
 
+def _with_measures(events: DataFrame, earlier: EarlierHistory) -> DataFrame:
+    """Add `newest_ms`, a time in the partition's newest window, both full counts and `previous_ms`.
+
+    If every partition fits a task, one shuffle serves all four. Cutting partitions into slices would
+    carry every device through every slice, so larger inputs are shuffled twice instead, by block and
+    by device, and only keys that are hot themselves are sliced.
+    """
+    time, one, by_offset = F.col("event_ms"), F.lit(1), ["log_offset"]
+    by_partition = OrderedPass(
+        events,
+        ["log_partition"],
+        by_offset,
+        newest_ms=Greatest(time, start=earlier.newest_ms),
+        full_device_count=Total(one, ("device_id", "window_start"), earlier.device_counts),
+        full_block_count=Total(one, ("record_key", "window_start"), earlier.block_counts),
+        previous_ms=Latest(time, ("device_id",), earlier.last_seen_ms),
+    )
+    if not by_partition.has_hot_groups:
+        return by_partition.over(events)
+
+    by_block = OrderedPass(
+        events,
+        ["record_key", "window_start", "log_partition"],
+        by_offset,
+        full_block_count=Total(one, start=earlier.block_counts),
+    )
+    by_device = OrderedPass(
+        events,
+        ["device_id", "log_partition"],
+        by_offset,
+        full_device_count=Total(one, ("window_start",), earlier.device_counts),
+        previous_ms=Latest(time, start=earlier.last_seen_ms),
+    )
+    timed = with_newest_window(events, "newest_ms", earlier.newest_ms)
+    return by_device.over(by_block.over(timed))
+
+
 def with_warm_start(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Take `last_seen_ms` of first sightings from a last-seen change log, as of their time.
 

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.columns import TIME_ORDER
+from tidelog.functions.barriers import computed_once
 from tidelog.functions.times import DAY_MS, window_start
-from tidelog.operators.broadcasts import broadcast_if_small
+from tidelog.operators.broadcasts import collect_if_small
+from tidelog.operators.running import Greatest, with_preceding
+from tidelog.operators.skew import lookup_join, with_cuts_reached
+
+_PARTITION_WINDOW = ["log_partition", "window_start"]
+_ARRIVALS_PER_TASK = 2_000_000
 
 
 def default_grace(window_ms: int, grace_ms: int | None = None) -> int:
@@ -34,12 +40,42 @@ def with_overdue(
     if clock is not None:
         arrivals = arrivals.unionByName(clock.select(*TIME_ORDER))
     closings = _missed_closings(arrivals, window_ms, window_ms + default_grace(window_ms, grace_ms))
-    return (
-        records.withColumn("window_start", window_start(window_ms))
-        .join(broadcast_if_small(closings), ["log_partition", "window_start"], "left")
-        .withColumn("overdue", F.coalesce(F.col("log_offset") > F.col("closed_at"), F.lit(False)))
-        .drop("closed_at")
+    windowed, keys = records.withColumn("window_start", window_start(window_ms)), _PARTITION_WINDOW
+    if (few := collect_if_small(closings)) is not None:
+        joined = windowed.join(F.broadcast(few), keys, "left")
+    else:
+        joined = lookup_join(windowed, closings, keys, ["log_offset"], "left")
+    overdue = F.coalesce(F.col("log_offset") > F.col("closed_at"), F.lit(False))
+    return joined.withColumn("overdue", overdue).drop("closed_at")
+
+
+def with_newest_window(records: DataFrame, name: str, start: DataFrame | None = None) -> DataFrame:
+    """Add the greatest `window_start` among the earlier offsets of each record's partition.
+
+    `start` has each partition's `value` before all records. Only the offsets at which the greatest
+    rises are worked out, and if they are few enough to broadcast, the records aren't shuffled.
+    """
+    # Large tasks, so that each window's records meet in a few of them before the shuffle.
+    arrivals = records.select(*_PARTITION_WINDOW, "log_offset")
+    arrivals = arrivals.coalesce(arrivals.count() // _ARRIVALS_PER_TASK + 1)
+    firsts = arrivals.groupBy(_PARTITION_WINDOW).agg((F.min("log_offset") + 1).alias("from_offset"))
+    if start is not None:
+        firsts = firsts.union(start.select("log_partition", "value", F.lit(-(2**63))))
+    by_arrival = Window.partitionBy("log_partition").orderBy("from_offset")
+    is_rise = F.col("window_start") == F.max("window_start").over(by_arrival)
+    rises = collect_if_small(firsts.withColumn("is_rise", is_rise).where("is_rise"))
+    if rises is None:
+        measure = {name: Greatest(F.col("window_start"), start=start)}
+        return with_preceding(records, ["log_partition"], ["log_offset"], **measure)
+
+    in_order = F.sort_array(F.collect_list(F.struct("from_offset", "window_start")))
+    steps = rises.groupBy("log_partition").agg(
+        in_order["from_offset"].alias("_offsets"), in_order["window_start"].alias("_windows")
     )
+    joined = records.join(F.broadcast(steps), "log_partition")
+    searched = with_cuts_reached(joined, "_step", "_offsets", F.col("log_offset"), rises.count())
+    newest = computed_once(F.get("_windows", F.col("_step") - 1))
+    return searched.select(*records.columns, newest.alias(name))
 
 
 def within_grace(

@@ -80,6 +80,50 @@ def with_preceding(
     `order` should have no ties within a group. All measures share one shuffle of the rows. Rows
     and start values are read more than once, so cache or stage them if they are costly to compute.
     """
+    return OrderedPass(rows, keys, order, **measures).over(rows)
+
+
+class OrderedPass:
+    """The two steps of `with_preceding`: planning from some rows, and running over them.
+
+    In between, the rows may gain columns. So several passes can be planned from one stored input and
+    then chained, without computing or storing the result of one for the planning of the next.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    ):
+        self._keys, self._order, self._measures = keys, order, measures
+        self._planned = _with_inputs(rows, keys, measures)
+        self._slicing = plan_slices(self._planned, keys, order)
+
+    @property
+    def has_hot_groups(self) -> bool:
+        return self._slicing.cuts is not None
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        keys, order, measures, slicing = self._keys, self._order, self._measures, self._slicing
+        sliced = slicing.assign(_with_inputs(rows, keys, measures))
+        if self.has_hot_groups:
+            carried = _carried_rows(slicing.assign(self._planned), keys, order, measures)
+            is_not_carried = F.col(_IS_ROW).isNotNull() | (F.col(SLICE_COUNT) == 1)
+            sliced = _union(sliced.where(is_not_carried), carried)
+
+        # Start values and carried rows have nulls in all ordering columns, which puts them first.
+        results = {}
+        for name, measure in measures.items():
+            earlier = _earlier([*measure.per, *slicing.group], [*order, _IS_ROW])
+            results[name] = measure.finish(measure.running(F.col(_input(name))).over(earlier))
+        return (
+            sliced.repartition(slicing.tasks, *slicing.group)
+            .withColumns(results)
+            .where(_IS_ROW)
+            .select(*rows.columns, *measures)
+        )
+
+
+def _with_inputs(rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """The rows with each measure's input, and a further row for each start value."""
     inputs = rows.withColumns(
         {_IS_ROW: F.lit(True), **{_input(name): m.value for name, m in measures.items()}}
     )
@@ -93,29 +137,13 @@ def with_preceding(
         for name, measure in measures.items()
         if measure.start is not None
     ]
-    everything = _union(inputs, *starts)
-    slicing = plan_slices(everything, keys, order)
-    sliced = slicing.assign(everything)
-    if slicing.cuts is not None:
-        sliced = _carry_through_slices(sliced, keys, order, measures)
-
-    # Start values and carried rows have nulls in all ordering columns, which puts them first.
-    results = {}
-    for name, measure in measures.items():
-        earlier = _earlier([*measure.per, *slicing.group], [*order, _IS_ROW])
-        results[name] = measure.finish(measure.running(F.col(_input(name))).over(earlier))
-    return (
-        sliced.repartition(slicing.tasks, *slicing.group)
-        .withColumns(results)
-        .where(_IS_ROW)
-        .select(*rows.columns, *measures)
-    )
+    return _union(inputs, *starts)
 
 
-def _carry_through_slices(
+def _carried_rows(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """Give each slice of a hot group rows that stand for its start values and earlier slices."""
+    """For each slice of a hot group, rows that stand for its start values and earlier slices."""
     is_hot, is_row = F.col(SLICE_COUNT) > 1, F.col(_IS_ROW).isNotNull()
     group, subkeys = [*keys, SLICE], _subkeys(measures)
     scopes = dict.fromkeys(tuple(sorted(measure.per)) for measure in measures.values())
@@ -141,8 +169,7 @@ def _carry_through_slices(
         for name, measure in measures.items()
     }
     carries_something = reduce(or_, (F.col(name).isNotNull() for name in inputs))
-    carried = summaries.withColumns(inputs).where((F.col(SLICE) >= 0) & carries_something)
-    return _union(sliced.where(is_row | ~is_hot), carried)
+    return summaries.withColumns(inputs).where((F.col(SLICE) >= 0) & carries_something)
 
 
 def _subkeys(measures: dict[str, Measure]) -> list[str]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.execution import core_count
+from tidelog.execution import core_count, estimated_bytes
 from tidelog.functions.barriers import computed_once
 
 SLICE = "_slice"
@@ -25,6 +25,9 @@ HOT_GROUP_ROWS_SETTING = "spark.tidelog.hotGroupRows"
 _HOT_SHARES = 1.5
 _MIN_HOT_ROWS = 20_000
 
+# A stream pays for a count and a sample in every batch, so batches up to this size go without.
+_SMALL_BATCH_BYTES = 16 << 20
+
 # A group that is just hot is cut into this many slices, and a larger one into more.
 _SLICES_PER_HOT_GROUP = 6
 _SAMPLES_PER_SLICE = 16
@@ -63,13 +66,8 @@ class Slicing:
         """Add each row's `SLICE`, which never falls along `order`, and its `SLICE_COUNT`."""
         if self.cuts is None:
             return rows.withColumns({SLICE: F.lit(0), SLICE_COUNT: F.lit(1)})
-        sliced = self._with_cuts(rows).withColumn(SLICE, F.lit(0))
         place = F.struct(*self.order)
-        # Binary search for the number of cuts at or before the row, one bit at a time.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= place
-            sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+        sliced = with_cuts_reached(self._with_cuts(rows), SLICE, "_cuts", place, self.most_cuts)
         return sliced.select(*rows.columns, SLICE_COUNT, computed_once(F.col(SLICE)).alias(SLICE))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -85,17 +83,33 @@ class Slicing:
         )
 
 
+def with_cuts_reached(rows: DataFrame, name: str, cuts: str, place: Column, most: int) -> DataFrame:
+    """Add how many of a sorted array of at most `most` cuts lie at or before a place.
+
+    It is a binary search, one bit at a time.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        further = F.col(name) + (1 << bit)
+        reached = F.get(cuts, further - 1) <= place
+        rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+    return rows
+
+
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
     """Choose a number of tasks for the rows, and where to cut hot groups. Others stay whole.
 
     The `order` columns must be of fixed width, and rows that are equal in them stay together.
     """
     spark = rows.sparkSession
-    total = rows.count()
     cores = max(core_count(spark), _MIN_CORES)
+    named_limit = spark.conf.get(HOT_GROUP_ROWS_SETTING, None)
+    if named_limit is None and _is_small_batch(rows):
+        return Slicing(keys, order, cores)
+    total = rows.count()
     tasks = min(max(_TASKS_PER_CORE * cores, total // _MAX_TASK_ROWS), total // _MIN_TASK_ROWS + 2)
     usual_limit = max(int(_HOT_SHARES * min(total / cores, _MAX_TASK_ROWS)), _MIN_HOT_ROWS)
-    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(usual_limit)))
+    hot_rows = int(named_limit or usual_limit)
     if total <= hot_rows:
         return Slicing(keys, order, tasks)
 
@@ -110,6 +124,12 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slicing(keys, order, tasks, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
 
 
+def _is_small_batch(rows: DataFrame) -> bool:
+    """Whether these rows of a stream are so few that even one task would sort them at once."""
+    in_stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return in_stream is not None and estimated_bytes(rows) <= _SMALL_BATCH_BYTES
+
+
 def _cuts_of_hot_groups(sample: pa.Table, step: int) -> pa.Table:
     """Each `_group` that is large in the sample, with every `step`-th of its places as `_cuts`."""
     ascending = [(name, "ascending") for name in sample.column_names]

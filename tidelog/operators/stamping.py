@@ -9,6 +9,7 @@ from tidelog.functions.labels import labels, with_label
 from tidelog.functions.times import MINUTE_MS, window_start
 
 COUNT_LABEL = "countInTimeWindow"
+LINEAGE_LABELS = ("partition", "offset", "topic")
 
 
 def own_last_seen() -> Column:
@@ -32,6 +33,8 @@ def history_with(**fields: Column) -> Column:
 
 def lineage(extra_labels: Mapping[str, str] | None = None) -> Column:
     """A `meta` that names the source record, followed by any constant labels."""
+    if taken := set(LINEAGE_LABELS).intersection(extra_labels or ()):
+        raise ValueError(f"these labels are set from each record's position: {sorted(taken)}")
     return labels(
         topic=F.col("topic"),
         partition=F.col("log_partition"),

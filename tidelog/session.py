@@ -1,15 +1,48 @@
-"""The Spark session that the jobs run best in. They work in any other as well."""
+"""The Spark sessions that the jobs run best in. They can be started from any other as well."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+_APPLICATION_SETTINGS = {
     # A batch generates a few hundred classes. If they don't all fit, each batch compiles them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes building a batch's plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOB_SETTINGS = {
+    # Without this, cached rows keep all their shuffle partitions however few rows there are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # An isolated stream gets a class loader of its own, and so compiles all its code at each start.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # State stays off the heap, and a batch saves only what it changed.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # A hot key's sessions are merged before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def session_builder(name: str) -> SparkSession.Builder:
-    """A builder with those settings that can't be changed once a session exists."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS)
+    """A builder with the jobs' settings, some of which can't be changed once a session exists."""
+    return SparkSession.builder.appName(name).config(map=_APPLICATION_SETTINGS | _JOB_SETTINGS)
+
+
+def job_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A session like `spark` in which the settings for streams, and `defaults`, are set.
+
+    The caller's session is never changed, since other jobs may share it. What it sets prevails.
+    """
+    wanted = {**_JOB_SETTINGS, **(defaults or {})}
+    if all(spark.conf.get(name, None) is not None for name in wanted):
+        return spark
+    session = spark.newSession()
+    for name, value in {**wanted, **spark.conf.getAll}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session

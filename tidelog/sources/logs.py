@@ -17,6 +17,11 @@ LOG_SCHEMA = f"{ENVELOPE_SCHEMA}, record_value binary"
 # A scan with fewer splits than cores has splits of a few megabytes. Each is worth this many tasks.
 _TASKS_PER_SPLIT = 8
 
+# A stream caches each batch, so it takes only this much at once. The rest waits; none is dropped.
+BATCH_BYTES_PER_CORE = 128 << 20
+BATCH_RECORDS_PER_CORE = 1_000_000
+_MIN_BATCH_CORES = 8
+
 
 def scan_log(spark: SparkSession, location: str) -> DataFrame:
     """All records of a log, split among tasks as they are stored."""
@@ -34,11 +39,19 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
 def stream_log(
     spark: SparkSession, location: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A log as a stream. Files must hold all columns, and each partition's offsets must rise."""
+    """A log as a stream, in batches of bounded size unless `options` set a bound of their own.
+
+    Files must hold all columns. They are taken in the order in which they were written, and each
+    partition's offsets must rise from batch to batch.
+    """
+    options, cores = dict(options or {}), max(core_count(spark), _MIN_BATCH_CORES)
     if kafka.is_topic(location):
-        settings = {**kafka.source_options(location, core_count(spark)), **(options or {})}
+        bound = {"maxOffsetsPerTrigger": str(cores * BATCH_RECORDS_PER_CORE)}
+        settings = {**kafka.source_options(location, core_count(spark)), **bound, **options}
         return kafka.as_log(spark.readStream.load(format="kafka", **settings))
-    settings = {"recursiveFileLookup": "true", **(options or {})}
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options["maxBytesPerTrigger"] = str(cores * BATCH_BYTES_PER_CORE)
+    settings = {"recursiveFileLookup": "true", **options}
     return spark.readStream.schema(LOG_SCHEMA).options(**settings).parquet(location)
 
 

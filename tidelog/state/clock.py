@@ -1,12 +1,14 @@
 """How far each partition of a log has come, in offsets and in time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.columns import TIME_ORDER
 from tidelog.execution import run_together
 from tidelog.operators.lateness import within_grace
-from tidelog.storage.tables import SnapshotTable
+from tidelog.storage.tables import COMPACT_EVERY, SnapshotTable, StateTable
 
 
 class PartitionClock(SnapshotTable):
@@ -44,6 +46,35 @@ class PartitionClock(SnapshotTable):
         )
         return admitted
 
-    def newest_ms(self, name: str, before: int) -> DataFrame:
+    def newest_ms(self, name: str, before: int | None) -> DataFrame:
         """`log_partition` and its greatest time, under the given column name."""
         return self.read(before).select("log_partition", F.col("event_ms").alias(name))
+
+    def unexpired(self, rows: DataFrame, before: int | None) -> DataFrame:
+        """The rows whose partition hadn't reached their `expires_ms` before a batch."""
+        timed = rows.join(self.newest_ms("_newest_ms", before), "log_partition")
+        return timed.where(F.col("_newest_ms") < F.col("expires_ms")).select(rows.columns)
+
+
+class ExpiringTable(StateTable):
+    """A table whose rows go once their partition's clock reaches their `expires_ms`.
+
+    Reads leave them out at once, and the next compaction frees their space.
+    """
+
+    releases_rows = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        clock: PartitionClock,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path, f"{schema}, expires_ms bigint", keys, compact_every)
+        self._clock = clock
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._clock.unexpired(super().read(before), before)

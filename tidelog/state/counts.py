@@ -1,20 +1,49 @@
-"""Tables keyed by window that batches add to."""
+"""Tables of counts and of list items that batches add to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidelog.columns import TIME_ORDER
 from tidelog.execution import cached
 from tidelog.functions.times import DAY_MS, window_start
 from tidelog.operators.broadcasts import broadcast_if_small
-from tidelog.storage.tables import BATCH, COMPACT_EVERY, KeyedTable, PartitionedTable
+from tidelog.operators.counts import every_step
+from tidelog.operators.running import Total, with_preceding
+from tidelog.state.clock import PartitionClock
+from tidelog.storage.batches import BATCH
+from tidelog.storage.tables import COMPACT_EVERY, PartitionedTable, StateTable
 
 
-class WindowedTable(KeyedTable):
+class CountTable(StateTable):
+    """A `count` per key, with the `previous_count` before its last change."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, key_schema: str, compact_every: int = COMPACT_EVERY
+    ):
+        schema = f"{key_schema}, previous_count bigint, count bigint"
+        super().__init__(spark, path, schema, StructType.fromDDL(key_schema).names, compact_every)
+
+    def add(self, counts: DataFrame, batch: int) -> DataFrame:
+        """Add a batch's `count` per key, and return the rows that changed."""
+        previous = F.coalesce(F.max_by("count", BATCH), F.lit(0))
+        with cached(counts, fill=False):
+            changed = (
+                self._stored_for(counts, before=batch)
+                .unionByName(counts.withColumnRenamed("count", "added"), allowMissingColumns=True)
+                .groupBy(self.keys)
+                .agg(previous.alias("previous_count"), (previous + F.sum("added")).alias("count"))
+                .where(F.col("count").isNotNull())
+            )
+            self.upsert(changed, batch)
+        return self.changed_in([batch])
+
+
+class WindowedTable(StateTable):
     """A table whose keys include `window_start`.
 
     No window is ever forgotten, so a partition that lags by days still adds to the right rows. The
-    base is stored by day, and days that get no more records are neither read nor rewritten.
+    base is stored by day, and days that get no more records aren't rewritten.
     """
 
     def _open_base(self, spark: SparkSession, path: str, schema: str) -> PartitionedTable:
@@ -28,48 +57,58 @@ class WindowedTable(KeyedTable):
         rows = self.read(before=batch + 1).where(F.col("window_start").between(first, last))
         return rows.join(days, day == F.col("day"), "left_semi")
 
-    def _narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        first, last = wanted.agg(F.min("window_start"), F.max("window_start")).first()
-        return super()._narrow(stored.where(F.col("window_start").between(first, last)), wanted)
 
-
-class WindowCountTable(WindowedTable):
-    """A `count` per key and window, with the `previous_count` before its last change."""
+class WindowCountTable(CountTable, WindowedTable):
+    """Counts per key and `window_start`."""
 
     def __init__(
         self, spark: SparkSession, path: str, key_schema: str, compact_every: int = COMPACT_EVERY
     ):
-        schema = f"{key_schema}, window_start bigint, previous_count bigint, count bigint"
-        keys = [*StructType.fromDDL(key_schema).names, "window_start"]
-        super().__init__(spark, path, schema, keys, compact_every)
+        super().__init__(spark, path, f"{key_schema}, window_start bigint", compact_every)
 
-    def add(self, counts: DataFrame, batch: int) -> DataFrame:
-        """Add a batch's `count` per key and window, and return the rows that changed."""
-        previous = F.coalesce(F.max_by("count", BATCH), F.lit(0))
-        with cached(counts, fill=False):
-            changed = (
-                self._stored_for(counts.select(self.keys), before=batch)
-                .unionByName(counts.withColumnRenamed("count", "added"), allowMissingColumns=True)
-                .groupBy(self.keys)
-                .agg(previous.alias("previous_count"), (previous + F.sum("added")).alias("count"))
-                .where(F.col("count").isNotNull())
-            )
-            self.upsert(changed, batch)
-        return self.changed_in([batch])
 
+class OpenWindowCounts(CountTable):
+    """Counts per block, partition and window.
 
-class OccurrenceTable(WindowedTable):
-    """One row per occurrence of a word in a window. Rows are added and never changed."""
+    Compaction releases the windows that started `lifetime_ms` or more behind their partition's clock.
+    """
+
+    releases_rows = True
+
+    def __init__(self, spark: SparkSession, path: str, clock: PartitionClock, lifetime_ms: int):
+        super().__init__(spark, path, "record_key string, log_partition bigint, window_start bigint")
+        self._clock, self._lifetime_ms = clock, lifetime_ms
+
+    def _next_base(self, batch: int, pending: DataFrame) -> DataFrame:
+        closing = F.col("window_start") + self._lifetime_ms
+        counts = self.read(before=batch + 1).withColumn("expires_ms", closing)
+        return self._clock.unexpired(counts, before=batch + 1)
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
+
+class OccurrenceLists:
+    """The occurrences of each word in each window.
+
+    Each is a row of its own, numbered within its list, so a long list is spread over all tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         schema = (
-            "word string, window_start bigint, event_ms bigint, log_partition bigint, "
-            "log_offset bigint, word_pos int"
+            "word string, window_start bigint, number bigint, event_ms bigint, "
+            "log_partition bigint, log_offset bigint, word_pos int"
         )
-        keys = ["window_start", "log_partition", "log_offset", "word_pos"]
-        super().__init__(spark, path, schema, keys, compact_every)
-
-    def in_lists_of(self, occurrences: DataFrame, before: int) -> DataFrame:
-        """The stored rows that share their word and window with one of `occurrences`."""
-        lists = occurrences.select("word", "window_start").distinct()
-        return self._stored_for(lists, before).drop(BATCH).join(lists, lists.columns, "left_semi")
+        self._lengths = WindowCountTable(spark, f"{path}/lengths", "word string")
+        self._items = WindowedTable(spark, f"{path}/items", schema, [*self._lengths.keys, "number"])
+
+    def extend(self, occurrences: DataFrame, batch: int) -> DataFrame:
+        """Add a batch's cached occurrences, and return all those of the lists that grew."""
+        keys = self._lengths.keys
+        grown = self._lengths.add(occurrences.groupBy(keys).count(), batch)
+        lengths = grown.select(*keys, F.col("previous_count").alias("value")).where("value > 0")
+        from_zero = lengths.select(*keys, F.lit(0), "value").toDF(*keys, "previous_count", "count")
+        wanted = every_step(from_zero).withColumnRenamed("count", "number")
+        earlier = self._items.read_for(wanted, before=batch).join(lengths, keys, "left_semi")
+
+        before = Total(F.lit(1), start=lengths)
+        numbered = with_preceding(occurrences, keys, [*TIME_ORDER, "word_pos"], number=before)
+        self._items.upsert(numbered.withColumn("number", F.col("number") + 1), batch)
+        return earlier.drop("number").unionByName(occurrences)

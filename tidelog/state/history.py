@@ -1,16 +1,20 @@
 """The state of the history enrichment."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.execution import Step, cached, run_together
 from tidelog.operators.history import CounterWindows, EarlierHistory, with_history
-from tidelog.state.clock import PartitionClock
-from tidelog.storage.tables import KeyedTable, SnapshotTable
+from tidelog.state.clock import ExpiringTable, PartitionClock
+from tidelog.storage.batches import BatchFolders
+from tidelog.storage.tables import StateTable
 
 # Each scope of counter, with the column that it counts by.
 _SCOPES = {"device": "device_id", "block": "record_key"}
 
+_COUNTER = ("counter_key", "scope", "window_start", "log_partition")
 _COUNTERS_SCHEMA = (
     "log_partition bigint, scope string, counter_key string, window_start bigint, "
     "event_count bigint"
@@ -19,63 +23,98 @@ _LAST_SEEN_SCHEMA = "log_partition bigint, device_id string, seen_ms bigint"
 _DEVICE = ("device_id", "log_partition")
 
 
+@dataclass(frozen=True)
+class HistorySnapshot:
+    """The open `counters` and the `last_seen` times as one finished batch left them."""
+
+    counters: DataFrame
+    last_seen: DataFrame
+
+
 class HistoryState:
     """Each partition's newest time, the counters of its open windows, and its last-seen times."""
 
     def __init__(self, spark: SparkSession, path: str, windows: CounterWindows = CounterWindows()):
         self._spark = spark
         self._windows = windows
-        self.clock = PartitionClock(spark, f"{path}/clock")
-        self.counters = SnapshotTable(spark, f"{path}/counters", _COUNTERS_SCHEMA)
-        self.last_seen = KeyedTable(spark, f"{path}/last_seen", _LAST_SEEN_SCHEMA, _DEVICE)
+        self._clock = PartitionClock(spark, f"{path}/clock")
+        self._counters = ExpiringTable(
+            spark, f"{path}/counters", _COUNTERS_SCHEMA, _COUNTER, self._clock
+        )
+        self._last_seen = StateTable(spark, f"{path}/last_seen", _LAST_SEEN_SCHEMA, _DEVICE)
+        self._finished = BatchFolders(spark, f"{path}/finished")
+
+    def snapshot(self) -> HistorySnapshot:
+        """The state after the last batch that was published in full. The job may be running."""
+        before = self._finished.last() + 1
+        counters = self._counters.read(before).drop("expires_ms")
+        return HistorySnapshot(counters, self._last_seen.read(before))
 
     def enrich(self, events: DataFrame, batch: int, publish: Step) -> None:
         """Hand `publish` the batch's cached events with their history, and save the new state."""
-        last_seen = self.last_seen.read_for(events.select(*_DEVICE), before=batch)
-        with cached(last_seen, fill=False):
+        ticks = self._ticks(events)
+        counters, last_seen = run_together(
+            self._spark,
+            lambda: self._counters.read_for(self._maybe_counted(ticks, batch), before=batch),
+            lambda: self._last_seen.read_for(events, before=batch),
+        )
+        with cached(counters, fill=False), cached(last_seen, fill=False):
+            earlier = self._earlier(counters, last_seen, batch)
             _, history = run_together(
                 self._spark,
-                lambda: self.clock.advance(events, batch),
-                lambda: with_history(events, self._windows, self._earlier(last_seen, batch)),
+                lambda: self._clock.advance(events, batch),
+                lambda: with_history(events, self._windows, earlier),
             )
             run_together(
                 self._spark,
                 lambda: publish(history, batch),
-                lambda: self._save_counters(events, batch),
+                lambda: self._save_counters(ticks, counters, batch),
                 lambda: self._save_last_seen(events, batch),
             )
+        self._finished.mark(batch)
 
-    def _earlier(self, last_seen: DataFrame, batch: int) -> EarlierHistory:
+    def _ticks(self, events: DataFrame) -> DataFrame:
+        """One row for each counter that each event adds to."""
+        start = self._windows.start()
+        return events.select(
+            "log_partition",
+            start.alias("window_start"),
+            (start + self._windows.lifetime_ms).alias("expires_ms"),
+            *(F.col(key).alias(scope) for scope, key in _SCOPES.items()),
+        ).unpivot(["log_partition", "window_start", "expires_ms"], None, "scope", "counter_key")
+
+    def _maybe_counted(self, ticks: DataFrame, batch: int) -> DataFrame:
+        """The ticks of windows that were open before the batch; no others have a stored count."""
+        was_open = F.col("newest_ms").between(F.col("window_start"), F.col("expires_ms") - 1)
+        return ticks.join(self._clock.newest_ms("newest_ms", batch), "log_partition").where(was_open)
+
+    def _earlier(self, counters: DataFrame, last_seen: DataFrame, batch: int) -> EarlierHistory:
         if batch == 0:
             return EarlierHistory()
-        counters = self.counters.read(before=batch).withColumnRenamed("event_count", "value")
+        counters = counters.withColumnRenamed("event_count", "value")
         device_counts, block_counts = (
             counters.where(F.col("scope") == scope).withColumnRenamed("counter_key", key)
             for scope, key in _SCOPES.items()
         )
         return EarlierHistory(
-            self.clock.newest_ms("value", before=batch),
+            self._clock.newest_ms("value", before=batch),
             device_counts,
             block_counts,
             last_seen.withColumnRenamed("seen_ms", "value"),
         )
 
-    def _save_counters(self, events: DataFrame, batch: int) -> None:
-        ticks = events.select(
-            "log_partition",
-            self._windows.start().alias("window_start"),
-            F.lit(1).alias("event_count"),
-            *(F.col(key).alias(scope) for scope, key in _SCOPES.items()),
-        ).unpivot(["log_partition", "window_start", "event_count"], None, "scope", "counter_key")
-        still_open = (
-            ticks.unionByName(self.counters.read(before=batch))
-            .join(self.clock.newest_ms("newest_ms", before=batch + 1), "log_partition")
-            .where(~self._windows.is_expired("newest_ms"))
-            .groupBy("log_partition", "scope", "counter_key", "window_start")
-            .agg(F.sum("event_count").alias("event_count"))
+    def _save_counters(self, ticks: DataFrame, counters: DataFrame, batch: int) -> None:
+        added = F.count_if(F.col("event_count").isNull())
+        total = added + F.coalesce(F.sum("event_count"), F.lit(0))
+        changed = (
+            self._clock.unexpired(ticks, before=batch + 1)
+            .unionByName(counters, allowMissingColumns=True)
+            .groupBy(*_COUNTER, "expires_ms")
+            .agg(added.alias("added"), total.alias("event_count"))
+            .where(F.col("added") > 0)
         )
-        self.counters.replace(still_open, batch)
+        self._counters.upsert(changed, batch)
 
     def _save_last_seen(self, events: DataFrame, batch: int) -> None:
         seen = events.groupBy(*_DEVICE).agg(F.max_by("event_ms", "log_offset").alias("seen_ms"))
-        self.last_seen.upsert(seen, batch)
+        self._last_seen.upsert(seen, batch)

@@ -1,16 +1,24 @@
 """Stored tables that follow a change log."""
 
+from uuid import NAMESPACE_URL, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.columns import POSITION
+from tidelog.columns import POSITION, TIME_ORDER
+from tidelog.execution import cached, run_together
+from tidelog.operators.broadcasts import narrow_to_keys
 from tidelog.operators.latest import PARTITION_KEY, last_arrived, last_row
-from tidelog.storage.tables import COMPACT_EVERY, KeyedTable
+from tidelog.storage.batches import BATCH
+from tidelog.storage.folders import Folder
+from tidelog.storage.keyed_state import KeyedState
+from tidelog.storage.tables import COMPACT_EVERY, KeyedTable, StateTable, is_small_table
 
 UPDATE_SCHEMA = (
     "log_partition bigint, record_key string, log_offset bigint, event_ms bigint, is_delete boolean"
 )
 _VALUE_SCHEMA = "device_id string, device_action string, payload_count bigint"
+_KEY = ["record_key"]
 
 UPDATE_COLUMNS = ("log_partition", "record_key", "log_offset", "event_ms", "is_delete")
 VALUE_COLUMNS = ("device_id", "device_action", "payload_count")
@@ -32,18 +40,72 @@ class LatestValueTable(KeyedTable):
         return super().read(before).where(~F.col("is_delete"))
 
 
-class RecentVersions(KeyedTable):
-    """Each key's entries of the last `history_ms`, and the one before them however old it is."""
+class LastSeenSnapshot:
+    """A fixed table of `device_id` and `seen_ms`. A large one is loaded into Spark's state once."""
+
+    def __init__(self, spark: SparkSession, path: str, state_path: str):
+        schema = "device_id string, seen_ms bigint"
+        self._rows = spark.read.schema(schema).parquet(path)
+        self._is_small = is_small_table(Folder(spark, path).size())
+        # A job that is restarted with another snapshot must not find the rows of this one.
+        edition = uuid5(NAMESPACE_URL, " ".join(sorted(self._rows.inputFiles())))
+        self._store = KeyedState(spark, f"{state_path}/{edition}", schema, ["device_id"])
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows of the `wanted` devices."""
+        if self._is_small:
+            return self._rows
+        unsent = self._rows.limit(0) if self._store.sent_through() == 0 else self._rows
+        return self._store.exchange(unsent.withColumn(BATCH, F.lit(0)), 0, wanted)
+
+
+class VersionedTable:
+    """Every version that each key has had, by time. None expires, since an event may be any age.
+
+    Most events need only their key's newest version, which is looked up by key. The others read the
+    versions that were still current, or not yet written, at the time of the oldest of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
+        self._spark = spark
+        self.newest = StateTable(spark, f"{path}/newest", UPDATE_SCHEMA, _KEY, compact_every)
+        self._versions = _Versions(spark, f"{path}/versions", compact_every)
+
+    def add(self, updates: DataFrame, batch: int) -> None:
+        """Store a batch's cached updates, whatever their times."""
+        stored = self.newest.read_for(updates, before=batch).join(updates, _KEY, "left_semi")
+        with cached(stored.unionByName(updates.select(*UPDATE_COLUMNS)), fill=False) as rivals:
+            replaced_by_ms = F.lit(rivals.agg(F.max("event_ms")).first()[0]).cast("bigint")
+            versions = rivals.withColumn("replaced_by_ms", replaced_by_ms)
+            run_together(
+                self._spark,
+                lambda: self._versions.upsert(versions, batch),
+                lambda: self.newest.upsert(last_row(rivals, _KEY, TIME_ORDER), batch),
+            )
+
+    def versions_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the last version before each `record_key` and `event_ms`; some come twice."""
+        newest = self.newest.read_for(wanted, before)
+        earliest = wanted.groupBy(_KEY).agg(F.min("event_ms").alias("wanted_ms"))
+        behind = earliest.join(newest, _KEY).where(F.col("wanted_ms") <= F.col("event_ms"))
+        oldest_ms = behind.agg(F.min("wanted_ms")).first()[0]
+        if oldest_ms is None:
+            return newest
+        older = narrow_to_keys(self._versions.current_since(oldest_ms, before), behind.select(_KEY))
+        return newest.unionByName(older)
+
+
+class _Versions(KeyedTable):
+    """Versions, each with a time `replaced_by_ms` by which it was replaced, if it has been."""
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int):
+        schema = f"{UPDATE_SCHEMA}, replaced_by_ms bigint"
+        super().__init__(spark, path, schema, POSITION, compact_every)
 
-    def __init__(
-        self, spark: SparkSession, path: str, history_ms: int, compact_every: int = COMPACT_EVERY
-    ):
-        super().__init__(spark, path, UPDATE_SCHEMA, POSITION, compact_every)
-        self._history_ms = history_ms
+    def current_since(self, time_ms: int, before: int | None) -> DataFrame:
+        recent = self._stored(before).where(F.col("replaced_by_ms") >= time_ms)
+        return recent.select(*UPDATE_COLUMNS)
 
     def _next_base(self, batch: int, pending: DataFrame) -> DataFrame:
-        versions = self.read(before=batch + 1)
-        horizon = versions.agg(F.max("event_ms") - self._history_ms).first()[0]
-        is_recent = F.col("event_ms") >= horizon
-        older = last_row(versions.where(~is_recent), ["record_key"], ["event_ms", *POSITION])
-        return versions.where(is_recent).unionByName(older)
+        """Sorted, so that a scan skips the pages of versions that were replaced long ago."""
+        return super()._next_base(batch, pending).sortWithinPartitions("replaced_by_ms")

@@ -5,40 +5,32 @@ from pyspark.sql import functions as F
 
 from tidelog.execution import Step, cached, run_together
 from tidelog.operators.retries import without_retries
-from tidelog.state.clock import PartitionClock
-from tidelog.storage.tables import KeyedTable
+from tidelog.state.clock import ExpiringTable, PartitionClock
 
 _SCHEMA = "log_partition bigint, fingerprint binary, event_ms bigint"
 
 
-class RetryMemory(KeyedTable):
-    """Fingerprints of recent records.
-
-    Every `release_every` batches, those `memory_ms` or more behind their partition are released.
-    """
+class RetryMemory(ExpiringTable):
+    """Fingerprints of the records that are less than `memory_ms` behind their partition."""
 
     def __init__(self, spark: SparkSession, path: str, memory_ms: int, release_every: int):
-        keys = ["fingerprint", "log_partition"]
-        super().__init__(spark, f"{path}/fingerprints", _SCHEMA, keys, release_every)
-        self._clock = PartitionClock(spark, f"{path}/clock")
+        keys, clock = ["fingerprint", "log_partition"], PartitionClock(spark, f"{path}/clock")
+        super().__init__(spark, f"{path}/fingerprints", _SCHEMA, keys, clock, release_every)
         self._memory_ms = memory_ms
 
     def filter(self, records: DataFrame, batch: int, publish: Step) -> None:
         """Hand `publish` the batch's cached, fingerprinted records without retries."""
         self._clock.advance(records, batch)
         newest_ms = self._clock.newest_ms("value", before=batch)
-        remembered = self.read_for(records.select(self.keys), before=batch)
+        remembered = self.read_for(records, before=batch)
         with (
             cached(remembered, fill=False),
             cached(without_retries(records, self._memory_ms, newest_ms, remembered)) as passed,
         ):
+            checked = passed.where(~F.col("unchecked"))
+            entries = checked.withColumn("expires_ms", F.col("event_ms") + self._memory_ms)
             run_together(
                 records.sparkSession,
                 lambda: publish(passed, batch),
-                lambda: self.upsert(passed.where(~F.col("unchecked")), batch),
+                lambda: self.upsert(entries, batch),
             )
-
-    def _next_base(self, batch: int, pending: DataFrame) -> DataFrame:
-        newest = self._clock.newest_ms("newest_ms", before=batch + 1)
-        remembered = self.read(before=batch + 1).join(newest, "log_partition")
-        return remembered.where(F.col("newest_ms") - F.col("event_ms") < self._memory_ms)

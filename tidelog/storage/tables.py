@@ -1,104 +1,35 @@
-"""Folders of files that a job extends batch by batch.
+"""Tables that a job changes batch by batch.
 
-Writes carry a batch number and happen once: a batch that is repeated after a failure skips what
-it had finished. Reads can stop short of a batch number, so the repeat also sees the same input.
-Each table has one writer at a time, and any number of readers.
+Reads can stop short of a batch number. So a batch that is repeated sees the same input again, and a
+reader can see several tables as one batch left them.
 """
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.operators.broadcasts import narrow_to_keys
-from tidelog.storage.folders import Folder, OwnFolder
+from tidelog.storage.batches import BATCH, BatchFolders, BatchLog
+from tidelog.storage.keyed_state import KeyedState
 from tidelog.storage.outputs import no_rows
 
-BATCH = "batch"
 _PART = "part"
 
 COMPACT_EVERY = 10
 
+# A large table is rewritten only when its changes come to this share of it, so that each changed
+# row pays for a bounded number of rewritten ones, or when it has too many folders to list.
+_COMPACT_SHARE = 0.5
+_MAX_PENDING_BATCHES = 1_000
+
 # Up to this size, reading a table whole costs less than working out which rows a batch needs.
 SMALL_TABLE_BYTES = 4 << 20
 
-logger = logging.getLogger(__name__)
-
-
-def is_small_table(*folders: Folder) -> bool:
-    """Whether a batch may as well read all of the table that these folders hold."""
-    return sum(folder.size() for folder in folders) <= SMALL_TABLE_BYTES
-
-
-class BatchFolders:
-    """The subfolders `batch=0`, `batch=1`, ... of one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.root = Folder(spark, path)
-        self._made: dict[int, OwnFolder] = {}
-        self._reported: set[int] = set()
-
-    def path(self, batch: int) -> str:
-        return f"{self.root.path}/{BATCH}={batch}"
-
-    def folder(self, batch: int) -> Folder:
-        return Folder(self.root.spark, self.path(batch))
-
-    def has(self, batch: int) -> bool:
-        return self.folder(batch).exists()
-
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The batches that are complete, in ascending order."""
-        found = (int(name.partition("=")[2]) for name in self.root.names(f"{BATCH}="))
-        return sorted(batch for batch in found if before is None or batch < before)
-
-    def write_once(self, batch: int, write: Callable[[Folder], None]) -> None:
-        """Have `write` fill the batch's folder, unless that is complete already."""
-        folder = self.folder(batch)
-        if folder.exists():
-            return
-        claim = OwnFolder(folder)
-        with folder.draft() as draft:
-            write(draft)
-        self._made[batch] = claim
-
-    def retire(self, is_obsolete: Callable[[int], bool]) -> None:
-        """Remove the obsolete batches written through this object, and log each other one once."""
-        for batch in filter(is_obsolete, self.numbers()):
-            if batch in self._made:
-                self._made.pop(batch).remove()
-            elif batch not in self._reported:
-                self._reported.add(batch)
-                logger.info("no longer needed: %s", self.path(batch))
-
-
-class BatchLog:
-    """An append-only log. Rows are read with the number of their batch in the column `batch`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.folders = BatchFolders(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self._format = file_format
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        writer = rows.select(self.schema.names).write.format(self._format)
-        self.folders.write_once(batch, lambda folder: writer.save(folder.path))
-
-    def last_batch(self) -> int:
-        """The number of the newest batch, or -1."""
-        return max(self.folders.numbers(), default=-1)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        chosen = self.folders.numbers() if batches is None else batches
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if not chosen:
-            return no_rows(self.spark, schema)
-        paths = [self.folders.path(batch) for batch in chosen]
-        return self.spark.read.load(paths, self._format, schema, basePath=self.folders.root.path)
+def is_small_table(size: int) -> bool:
+    """Whether a batch may as well read all of a table of this many bytes."""
+    return size <= SMALL_TABLE_BYTES
 
 
 class SnapshotTable:
@@ -111,12 +42,16 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Store a snapshot. The one before it stays, for readers and for a repeat of the batch."""
         self._snapshots.append(rows, batch)
-        previous = max(self.folders.numbers(before=batch), default=-1)
+        previous = self.folders.last(before=batch)
         self.folders.retire(lambda number: number < previous)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._snapshots.read(self.folders.numbers(before)[-1:]).drop(BATCH)
 
+    def size(self, batch: int) -> int:
+        """At least the bytes that a read takes, of the table as this batch wrote it."""
+        return self.folders.size(batch)
+
 
 class PartitionedTable(SnapshotTable):
     """A table of which each batch replaces only the parts that it has rows for."""
@@ -140,6 +75,9 @@ class PartitionedTable(SnapshotTable):
         paths = [f"{self.folders.path(batch)}/{part}" for part, batch in parts.items()]
         return self._snapshots.spark.read.schema(self._snapshots.schema).parquet(*paths)
 
+    def size(self, batch: int) -> int:
+        return sum(map(self.folders.size, self.folders.numbers(before=batch + 1)))
+
     def _batch_of_parts(self, before: int | None) -> dict[str, int]:
         """For each part's folder name, the last batch that wrote it."""
         return {
@@ -152,8 +90,8 @@ class PartitionedTable(SnapshotTable):
 class KeyedTable:
     """A table with one row per key that takes upserts.
 
-    A batch writes only the rows that it changes. Reads merge these into a base, and every
-    `compact_every` batches the merged rows become the next base.
+    A batch writes only the rows that it changes, and reads merge these into a base. The merged rows
+    become the next base after at least `compact_every` batches, once enough of them have changed.
     """
 
     def __init__(
@@ -173,9 +111,11 @@ class KeyedTable:
         """Insert or replace rows, at most one per key."""
         self._changes.append(rows, batch)
         compacted, pending = self._batches(before=batch + 1)
-        if len(pending) >= self._compact_every:
+        if len(pending) >= self._compact_every and self._is_worth_compacting(batch):
             self._base.replace(self._next_base(batch, self._changes.read(pending)), batch)
-            self._changes.folders.retire(lambda number: number <= compacted)
+        else:
+            compacted = self._base.folders.last(before=compacted)
+        self._changes.folders.retire(lambda number: number <= compacted)
 
     def changed_in(self, batches: Sequence[int]) -> DataFrame:
         """The rows that recent batches upserted."""
@@ -195,10 +135,6 @@ class KeyedTable:
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         return base.join(changes, same_key, "left_anti").unionByName(changed)
 
-    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """At least those current rows that agree with a row of `wanted` in all its columns."""
-        return self._newest(self._stored_for(wanted, before))
-
     def _open_base(self, spark: SparkSession, path: str, schema: str) -> SnapshotTable:
         return SnapshotTable(spark, path, schema)
 
@@ -208,9 +144,19 @@ class KeyedTable:
 
     def _batches(self, before: int | None) -> tuple[int, list[int]]:
         """The batch that wrote the base, or -1, and the batches that made changes since."""
-        compacted = max(self._base.folders.numbers(before), default=-1)
+        compacted = self._base.folders.last(before)
         return compacted, [n for n in self._changes.folders.numbers(before) if n > compacted]
 
+    def _is_worth_compacting(self, batch: int) -> bool:
+        compacted, pending = self._batches(before=batch + 1)
+        sizes = [*map(self._changes.folders.size, pending)]
+        if compacted >= 0:
+            sizes.append(self._base.folders.size(compacted))
+        # A first large batch stands for the base until there is one.
+        has_changed_enough = sum(sizes) - max(sizes) >= _COMPACT_SHARE * max(sizes)
+        is_scattered = len(pending) >= _MAX_PENDING_BATCHES
+        return is_small_table(sum(sizes)) or has_changed_enough or is_scattered
+
     def _stored(self, before: int | None) -> DataFrame:
         compacted, pending = self._batches(before)
         changes = self._changes.read(pending)
@@ -219,21 +165,66 @@ class KeyedTable:
         base = self._base.read(before=compacted + 1)
         return changes.unionByName(base.withColumn(BATCH, F.lit(compacted)))
 
-    def _stored_for(self, wanted: DataFrame, before: int | None) -> DataFrame:
-        stored = self._stored(before)
-        return stored if self._is_small(before) else self._narrow(stored, wanted)
-
-    def _is_small(self, before: int | None) -> bool:
-        compacted, pending = self._batches(before)
-        folders = [self._changes.folders.folder(batch) for batch in pending]
-        if compacted >= 0:
-            folders.append(self._base.folders.root)
-        return is_small_table(*folders)
-
-    def _narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        return narrow_to_keys(stored, wanted)
-
     def _newest(self, stored: DataFrame) -> DataFrame:
         columns = self._changes.schema.names
         values = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
         return stored.groupBy(self.keys).agg(*values).select(columns)
+
+
+class StateTable(KeyedTable):
+    """A keyed table in which batches look up their keys.
+
+    While it is small they read all of it. From then on its changes also go to Spark's state store,
+    which answers the lookups, so that a batch's cost follows the batch and not the table.
+    """
+
+    # Whether compaction drops rows. If so, the state store starts afresh from each new base.
+    releases_rows = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path, schema, keys, compact_every)
+        self._spark, self._schema = spark, schema
+        self._stores = BatchFolders(spark, f"{path}/_store")
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        super().upsert(rows, batch)
+        # Small changes travel with the next lookup, which saves a turn of the store's query.
+        is_bulk = not is_small_table(self._changes.folders.size(batch))
+        if is_bulk or (self._base.folders.has(batch) and not self._is_small(before=batch + 1)):
+            self._exchange(before=batch + 1)
+
+    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the current rows of the `wanted` keys. Only the table's own job may ask."""
+        return self._newest(self._stored_for(wanted, before))
+
+    def _stored_for(self, wanted: DataFrame, before: int | None) -> DataFrame:
+        upcoming = self._changes.last_batch() + 1
+        if self._is_small(before):
+            return self._stored(before)
+        if before is not None and before < upcoming:
+            # This batch is being repeated, and the store may hold its changes already.
+            return narrow_to_keys(self._stored(before), wanted.select(self.keys))
+        return self._exchange(upcoming, wanted).withColumn(BATCH, F.lit(upcoming - 1))
+
+    def _is_small(self, before: int | None) -> bool:
+        compacted, pending = self._batches(before)
+        base = self._base.size(compacted) if compacted >= 0 else 0
+        return is_small_table(base + sum(map(self._changes.folders.size, pending)))
+
+    def _exchange(self, before: int, wanted: DataFrame | None = None) -> DataFrame:
+        """Bring the state store up to date, and look up keys in it."""
+        generation = self._base.folders.last(before) + 1 if self.releases_rows else 0
+        self._stores.mark(generation)
+        store = KeyedState(self._spark, self._stores.path(generation), self._schema, self.keys)
+        sent = store.sent_through()
+        unsent = [batch for batch in self._changes.folders.numbers(before) if batch > sent]
+        can_catch_up = sent >= 0 and len(unsent) == before - 1 - sent
+        rows = self._changes.read(unsent) if can_catch_up else self._stored(before)
+        return store.exchange(rows, before - 1, wanted)

@@ -10,7 +10,7 @@ from tidelog.operators.retries import with_fingerprint
 from tidelog.operators.rewriting import normalize_records, rekey_records
 from tidelog.sources.logs import LOG_SCHEMA
 from tidelog.state.retries import RetryMemory
-from tidelog.storage.tables import BatchLog
+from tidelog.storage.batches import BatchLog
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 
 

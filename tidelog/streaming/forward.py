@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.sources import kafka
-from tidelog.storage.tables import BATCH
+from tidelog.storage.batches import BATCH
 from tidelog.streaming.runner import Pace, RunningJob, launch
 
 # Logs of counts have no offsets, which then read as null.

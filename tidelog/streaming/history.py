@@ -1,5 +1,6 @@
 """History enrichment on a stream of device events, and the jobs that build on it."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,15 @@ from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.history import ENRICHED_SCHEMA, check_for_enrichment
 from tidelog.operators.alerts import BURST_ALERT_SCHEMA, burst_alerts
 from tidelog.operators.documents import encode_documents
+from tidelog.operators.exports import LINES_SCHEMA, as_event_lines
 from tidelog.operators.history import CounterWindows, as_enriched_documents
 from tidelog.operators.latest import last_arrived
 from tidelog.operators.validation import partition_stops
 from tidelog.sources.logs import LOG_SCHEMA
 from tidelog.sources.offsets import POSITIONS_SCHEMA, records_before, records_from
 from tidelog.state.history import HistoryState
-from tidelog.storage.tables import BatchLog, KeyedTable
+from tidelog.storage.batches import BatchLog
+from tidelog.storage.tables import KeyedTable
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob, state_path
 
 
@@ -32,33 +35,49 @@ def start_enrichment(
     window_ms: int = MINUTE_MS,
     retention_ms: int | None = None,
     strict: bool = False,
+    labels: Mapping[str, str] | None = None,
+    text: bool = False,
     *,
     pace: Pace = Pace(),
 ) -> RunningJob:
     """Give each event its history and lineage, and append it as JSON to `output/log`.
 
+    Constant `labels` follow the lineage in each event's meta. With `text`, each event is also
+    appended to `output/lines` in readable form.
+
     With `strict`, a batch that has a bad record publishes only what precedes each partition's first
     one, notes these stops in `output/stops`, and fails the job. Started again without `strict`, the
     job quarantines the bad records and goes on from the stops.
     """
     windows = CounterWindows(window_ms, retention_ms)
     job = StreamJob(spark, output, progress, pace).claim("enrichment", **windows.settings())
-    log = enriched_log(spark, output)
+    log, lines = enriched_log(spark, output), event_lines(spark, output)
     # Other streams can then follow the log even before it has a batch.
     log.folders.root.create()
     stops = BatchLog(spark, f"{output}/stops", f"{POSITIONS_SCHEMA}, reason string")
 
+    def append(documents: DataFrame, entry: int) -> None:
+        if not text:
+            log.append(encode_documents(documents), entry)
+            return
+        with cached(documents):
+            run_together(
+                spark,
+                lambda: log.append(encode_documents(documents), entry),
+                lambda: lines.append(as_event_lines(documents), entry),
+            )
+
     def publish(history: DataFrame, batch: int) -> None:
-        records = encode_documents(as_enriched_documents(history))
+        documents = as_enriched_documents(history, labels)
         # A stopped batch fills two entries of the log: one up to its stops, and one after them.
         entry = batch + len(stops.folders.numbers(before=batch + 1))
         if stops.folders.has(batch):
             positions = stops.read([batch])
-            log.append(records_before(records, positions), entry - 1)
+            append(records_before(documents, positions), entry - 1)
             if strict:
                 raise _bad_record_error(positions)
-            records = records_from(records, positions)
-        log.append(records, entry)
+            documents = records_from(documents, positions)
+        append(documents, entry)
 
     def note_stops(checked: DataFrame, batch: int) -> None:
         stops.append(partition_stops(checked), batch)
@@ -72,9 +91,14 @@ def enriched_log(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/log", LOG_SCHEMA)
 
 
+def event_lines(spark: SparkSession, output: str) -> BatchLog:
+    """The text that the enrichment has printed. A value's own line breaks aren't escaped in it."""
+    return BatchLog(spark, f"{output}/lines", LINES_SCHEMA, "text")
+
+
 def open_counters(spark: SparkSession, progress: str) -> DataFrame:
-    """List the device and block counters that an enrichment job holds open."""
-    return HistoryState(spark, state_path(progress)).counters.read()
+    """List the device and block counters that were open after a job's last finished batch."""
+    return HistoryState(spark, state_path(progress)).snapshot().counters
 
 
 def start_fan_out(

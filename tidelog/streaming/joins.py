@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.execution import cached, run_together
-from tidelog.functions.times import DAY_MS, MINUTE_MS
+from tidelog.functions.times import MINUTE_MS
 from tidelog.operators import joins
-from tidelog.operators.broadcasts import narrow_to_keys
 from tidelog.operators.documents import DOCUMENT, DOCUMENT_SCHEMA, decode_published, document_bytes
+from tidelog.operators.lateness import default_grace
 from tidelog.operators.stamping import history_with, own_last_seen, rekey_by_device
 from tidelog.operators.validation import check_events, check_updates, slim
 from tidelog.sources.logs import ENVELOPE_SCHEMA, LOG_SCHEMA
 from tidelog.state.clock import PartitionClock
-from tidelog.state.counts import WindowCountTable
-from tidelog.state.latest import UPDATE_COLUMNS, RecentVersions
-from tidelog.storage.folders import Folder
-from tidelog.storage.tables import BatchLog, is_small_table
+from tidelog.state.counts import OpenWindowCounts
+from tidelog.state.latest import UPDATE_COLUMNS, LastSeenSnapshot, VersionedTable
+from tidelog.storage.batches import BatchLog
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 from tidelog.streaming.tables import sighting_table, start_sighting_table
 
@@ -33,12 +32,13 @@ def start_window_count_join(
     """Append each event to `output/log` with its block's count so far in its window as a label.
 
     Events that arrive after their window's grace period have no count to join, and are dropped.
+    The counts of such closed windows are released.
     """
-    job = StreamJob(spark, output, progress, pace).claim("window_count_join", window_ms=window_ms)
+    job = StreamJob(spark, output, progress, pace)
+    grace_ms = default_grace(window_ms, grace_ms)
+    job.claim("window_count_join", window_ms=window_ms, grace_ms=grace_ms)
     clock = PartitionClock(spark, f"{job.state_path}/clock")
-    table = WindowCountTable(
-        spark, f"{job.state_path}/counts", "record_key string, log_partition bigint"
-    )
+    table = OpenWindowCounts(spark, f"{job.state_path}/counts", clock, window_ms + grace_ms)
     log = counted_log(spark, output)
 
     def join(events: DataFrame, batch: int) -> None:
@@ -67,12 +67,11 @@ def start_snapshot_join(
 ) -> RunningJob:
     """Left-join events to a stored last-seen snapshot, and append them to `output/joined`."""
     job = StreamJob(spark, output, progress, pace).claim("snapshot_join")
-    last_seen, table = spark.read.parquet(snapshot), snapshot_joined_table(spark, output)
-    is_small = is_small_table(Folder(spark, snapshot))
+    table = snapshot_joined_table(spark, output)
+    entries = LastSeenSnapshot(spark, snapshot, f"{job.state_path}/snapshots")
 
     def join(events: DataFrame, batch: int) -> None:
-        entries = last_seen if is_small else narrow_to_keys(last_seen, events.select("device_id"))
-        table.append(joins.join_last_seen(events, entries), batch)
+        table.append(joins.join_last_seen(events, entries.read_for(events)), batch)
 
     return job.start(slim(check_events(job.read(source)), *DOCUMENT), join)
 
@@ -89,28 +88,27 @@ def start_last_seen_join(
     table_source: str,
     output: str,
     progress: str,
-    history_ms: int = DAY_MS,
     *,
     pace: Pace = Pace(),
 ) -> RunningJob:
     """Left-join events to a changing last-seen table as of their times; append to `output/log`.
 
     `table_source` is the table's change log. An event sees the changes delivered by the end of its
-    own batch. A key's current entry never expires; replaced ones are kept for `history_ms`, which
-    is how late an event may be and still find the entry of its time.
+    own batch. No version expires, so it finds the entry of its time however late it is, and however
+    far the change log runs ahead.
     """
     job = StreamJob(spark, output, progress, pace).claim("last_seen_join")
-    versions = RecentVersions(spark, f"{job.state_path}/versions", history_ms)
+    versions = VersionedTable(spark, f"{job.state_path}/last_seen")
     log = _joined_log(spark, output)
 
     def join(records: DataFrame, batch: int) -> None:
         events = records.where(F.col("is_delete").isNull()).drop("is_delete")
         updates = records.where(F.col("is_delete").isNotNull()).select(*UPDATE_COLUMNS)
-        stored = versions.read_for(_device_keys(events), before=batch)
+        stored = versions.versions_for(_device_keys(events), before=batch)
         run_together(
             spark,
             lambda: _publish_joined(events, stored.unionByName(updates), log, batch),
-            lambda: versions.upsert(updates, batch),
+            lambda: versions.add(updates, batch),
         )
 
     both_logs = slim(check_events(job.read(source)), *DOCUMENT).unionByName(
@@ -125,8 +123,8 @@ def start_feedback_join(
     """Left-join events to a last-seen table that a second stream builds from `output/log`.
 
     Left to themselves the two streams would race. So a batch ends only when the second stream has
-    read what it published, and its events also see each other. With batches in time order, every
-    event gets the time of its device's last event strictly before it.
+    read what it published, and its events also see each other. Every event gets the time of its
+    device's last event strictly before it, of all that have arrived by the end of its batch.
     """
     job = StreamJob(spark, output, progress, pace).claim("feedback_join")
     log, feedback = _joined_log(spark, output), f"{output}/feedback"
@@ -134,7 +132,8 @@ def start_feedback_join(
 
     def join(events: DataFrame, batch: int) -> None:
         own = rekey_by_device(events).withColumn("is_delete", F.lit(False)).select(*UPDATE_COLUMNS)
-        _publish_joined(events, table.read_for(_device_keys(events)).unionByName(own), log, batch)
+        stored = table.versions_for(_device_keys(events))
+        _publish_joined(events, stored.unionByName(own), log, batch)
         start_sighting_table(spark, f"{output}/log", feedback, f"{progress}/feedback").wait()
 
     return job.start(slim(check_events(job.read(source)), *DOCUMENT), join)
@@ -151,7 +150,7 @@ def _joined_log(spark: SparkSession, output: str) -> BatchLog:
 
 
 def _device_keys(events: DataFrame) -> DataFrame:
-    return events.select(F.col("device_id").alias("record_key"))
+    return events.select(F.col("device_id").alias("record_key"), "event_ms")
 
 
 def _publish_joined(events: DataFrame, updates: DataFrame, log: BatchLog, batch: int) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import MINUTE_MS
+from tidelog.jobs.quarantine import Intake
 from tidelog.jobs.words import word_count_table
 from tidelog.operators.history import flatten_enriched
 from tidelog.operators.lookups import look_up_counts, look_up_last_event, requested_events
@@ -11,11 +12,12 @@ from tidelog.operators.skew import lookup_join
 from tidelog.sources.requests import read_requests
 from tidelog.state.history import HistoryState
 from tidelog.storage.outputs import write_table
-from tidelog.storage.scratch import stage
+from tidelog.storage.scratch import scratch_scope, stage
 from tidelog.streaming.history import last_event_table, open_counters
 from tidelog.streaming.runner import state_path
 
 
+@scratch_scope()
 def answer_from_live_state(
     spark: SparkSession,
     requests: str,
@@ -24,30 +26,33 @@ def answer_from_live_state(
     output: str,
     window_ms: int = MINUTE_MS,
 ) -> DataFrame:
-    """Answer 'word' and 'device' requests as of the last batch that each job has stored.
+    """Answer 'word' and 'device' requests as of the last batch that each job has finished.
 
     A word request gets its `word_count` so far over the windows that start in its range. A device
     request gets the newest of the device's last-seen rows, one per partition, in its range. The
     answers are written to `output/answers`, and stay the same whatever the jobs do afterwards.
     """
-    counts = word_count_table(spark, word_count_output).read()
-    last_seen = flatten_enriched(last_event_table(spark, fan_out_output).read())
+    counted, seen = (Intake(spark, job).next_batch() for job in (word_count_output, fan_out_output))
+    counts = word_count_table(spark, word_count_output).read(before=counted)
+    last_seen = flatten_enriched(last_event_table(spark, fan_out_output).read(before=seen))
     words = _word_answers(read_requests(spark, requests, "word"), counts, window_ms)
     devices = _device_answers(read_requests(spark, requests, "device"), last_seen)
     return write_table(words.unionByName(devices, allowMissingColumns=True), f"{output}/answers")
 
 
+@scratch_scope()
 def answer_from_enrichment_state(
     spark: SparkSession, requests: str, progress: str, output: str
 ) -> DataFrame:
     """Answer 'device' and 'block' requests from an enrichment job's state, in `output/answers`.
 
     `open_event_count` sums the key's open counters whose windows start in the request's range.
-    `seen_ms` is the greatest of a device's last-seen times, one per partition, in that range.
+    `seen_ms` is the greatest of a device's last-seen times, one per partition, in that range. Both
+    are as the job's last finished batch left them.
     """
-    state = HistoryState(spark, state_path(progress))
-    counters = state.counters.read().select("scope", "counter_key", "window_start", "event_count")
-    times = state.last_seen.read().select(F.lit("device"), "device_id", "seen_ms", F.lit(None))
+    state = HistoryState(spark, state_path(progress)).snapshot()
+    counters = state.counters.select("scope", "counter_key", "window_start", "event_count")
+    times = state.last_seen.select(F.lit("device"), "device_id", "seen_ms", F.lit(None))
     entries = counters.union(times).toDF("store_name", "lookup_key", "entry_ms", "event_count")
 
     wanted = stage(read_requests(spark, requests, "device", "block"))

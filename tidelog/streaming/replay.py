@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION
+from tidelog.execution import core_count
+from tidelog.session import job_session
 from tidelog.sources.offsets import records_before, records_from
 from tidelog.storage.folders import Folder
 from tidelog.storage.scratch import scratch_folder
@@ -26,7 +28,9 @@ class Replay:
 
     def __init__(self, logs: Sequence[DataFrame], batches: int):
         """Each log has a column `delivery` that numbers the batches from 0."""
-        self._spark = logs[0].sparkSession
+        spark = logs[0].sparkSession
+        # A replay's state doesn't outlive it, so it needs no more partitions than there are cores.
+        self._spark = job_session(spark, {"spark.sql.shuffle.partitions": str(core_count(spark))})
         self._batches = batches
         self._root = Folder(self._spark, scratch_folder(self._spark))
         self.output = f"{self._root.path}/output"
@@ -37,9 +41,9 @@ class Replay:
             Folder(self._spark, source).create()
 
     @classmethod
-    def by_offset(cls, log: DataFrame, batches: int = BATCHES) -> "Replay":
+    def by_offset(cls, *logs: DataFrame, batches: int = BATCHES) -> "Replay":
         """Batches of about equal size, each the next range of offsets in all partitions."""
-        return cls(_cut([log], "log_offset", batches), batches)
+        return cls(_cut(logs, "log_offset", batches), batches)
 
     @classmethod
     def by_time(cls, *logs: DataFrame, batches: int = BATCHES) -> "Replay":

@@ -3,29 +3,18 @@
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelog.execution import Step, compute, core_count, default_settings, is_local
+from tidelog.execution import Step, compute
 from tidelog.jobs.quarantine import Intake
+from tidelog.session import job_session
 from tidelog.sources.logs import stream_log
 from tidelog.state.settings import pin_settings
+from tidelog.storage.batches import BatchFolders, BatchLog
 from tidelog.storage.folders import Folder
-from tidelog.storage.tables import BatchLog
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# For queries whose state Spark holds: keep it off the heap, and merge a hot key's sessions before
-# the shuffle.
-_STATEFUL_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 
 _POLL_SECONDS = 0.05
 
@@ -35,7 +24,8 @@ class Pace:
     """When a job takes a batch, and how much.
 
     With an `interval` such as "30 seconds" it runs until stopped; without one it processes what is
-    there and ends. `source_options` can bound a batch, for example by `maxOffsetsPerTrigger`.
+    there and ends. Either way a backlog is taken in batches of bounded size; `source_options` can
+    set another bound, such as `maxOffsetsPerTrigger`.
     """
 
     interval: str | None = None
@@ -85,22 +75,35 @@ class StreamJob:
     def state_path(self) -> str:
         return state_path(self.progress)
 
-    def claim(self, name: str, **settings: int | None) -> "StreamJob":
-        """Check that the locations are new, or belong together and to this job and its settings."""
+    @cached_property
+    def _session(self) -> SparkSession:
+        return job_session(self.spark)
+
+    def claim(
+        self, name: str, written: BatchFolders | None = None, **settings: int | None
+    ) -> "StreamJob":
+        """Check that the locations are new, or belong together and to this job and its settings.
+
+        `written` is where a job that leaves no reports shows which batches it has finished.
+        """
+        finished = written.numbers() if written else Intake(self.spark, self.output).finished_batches()
         is_new = not Folder(self.spark, f"{self.progress}/checkpoints").exists()
-        if is_new and Intake(self.spark, self.output).finished_batches():
+        if is_new and finished:
             raise ValueError(f"{self.output} holds batches that {self.progress} knows nothing of")
         pin_settings(self.spark, self.progress, job=name, **settings)
         return self
 
     def read(self, source: str) -> DataFrame:
-        return stream_log(self.spark, source, self.pace.source_options)
+        return stream_log(self._session, source, self.pace.source_options)
 
     def start(self, checked: DataFrame, step: Step, screen: Step | None = None) -> RunningJob:
         """Quarantine each batch's bad records and run `step` on the others, as `Intake` does."""
         intake = Intake(self.spark, self.output)
-        writer = checked.writeStream.foreachBatch(partial(intake.process, step=step, screen=screen))
-        return RunningJob([self._launch(writer, "records")])
+        return self.start_unchecked(checked, partial(intake.process, step=step, screen=screen))
+
+    def start_unchecked(self, records: DataFrame, step: Step) -> RunningJob:
+        """Run `step` on each batch as it comes."""
+        return RunningJob([self._launch(records.writeStream.foreachBatch(step), "records")])
 
     def start_aggregation(
         self, checked: DataFrame, aggregated: DataFrame, output_mode: str, log: BatchLog
@@ -115,13 +118,11 @@ class StreamJob:
                 log.append(rows, batch)
 
         writer = aggregated.writeStream.outputMode(output_mode).foreachBatch(publish)
-        with default_settings(self.spark, _STATEFUL_DEFAULTS):
-            aggregation = self._launch(writer, "aggregation")
+        aggregation = self._launch(writer, "aggregation")
         return RunningJob([aggregation, *self.start(checked, lambda *_: None).queries])
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        with default_settings(self.spark, _local_defaults(self.spark)):
-            return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
+        return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
 
 
 def state_path(progress: str) -> str:
@@ -134,18 +135,6 @@ def launch(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQu
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _local_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for streams on one machine, where they are short and often restarted."""
-    if not is_local(spark):
-        return {}
-    return {
-        # Partitions of state aren't coalesced, and 200 swamp one machine.
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
-        # An isolated stream gets a class loader of its own, and so compiles all its code anew.
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
-
-
 def _await_end_of_batch(query: StreamingQuery) -> None:
     """Wait until the query is idle or, if it has a backlog, has just finished a batch."""
 

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.columns import TIME_ORDER
 from tidelog.jobs.change_logs import check_for_table, latest_value_table
-from tidelog.operators.latest import last_row
-from tidelog.state.latest import UPDATE_COLUMNS, UPDATE_SCHEMA
-from tidelog.storage.tables import KeyedTable
+from tidelog.state.clock import PartitionClock
+from tidelog.state.latest import VersionedTable
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 
 
@@ -15,24 +13,26 @@ def start_latest_table(
 ) -> RunningJob:
     """Apply a stream of changes and deletes to the latest-value table in `output/table`."""
     job = StreamJob(spark, output, progress, pace).claim("latest_table")
-    return job.start(check_for_table(job.read(source)), latest_value_table(spark, output).apply)
+    clock, table = PartitionClock(spark, f"{job.state_path}/clock"), latest_value_table(spark, output)
+
+    def apply(updates: DataFrame, batch: int) -> None:
+        # The clock refuses a batch with earlier offsets, which would overwrite newer values.
+        clock.advance(updates, batch)
+        table.apply(updates, batch)
+
+    return job.start(check_for_table(job.read(source)), apply)
 
 
 def start_sighting_table(
     spark: SparkSession, source: str, output: str, progress: str, *, pace: Pace = Pace()
 ) -> RunningJob:
-    """From a log keyed by device id, keep each device's last sighting in `output/sightings`.
+    """From a log keyed by device id, keep each device's sightings in `output/sightings`.
 
-    There is one row per device over all partitions: the newest of the last batch that had any.
+    A device's newest sighting is its greatest by time over all partitions, whenever that arrived.
     """
     job = StreamJob(spark, output, progress, pace).claim("sighting_table")
-    table = sighting_table(spark, output)
-
-    def upsert(updates: DataFrame, batch: int) -> None:
-        table.upsert(last_row(updates.select(*UPDATE_COLUMNS), table.keys, TIME_ORDER), batch)
-
-    return job.start(check_for_table(job.read(source)), upsert)
+    return job.start(check_for_table(job.read(source)), sighting_table(spark, output).add)
 
 
-def sighting_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/sightings", UPDATE_SCHEMA, ["record_key"])
+def sighting_table(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/sightings")

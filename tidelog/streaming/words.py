@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION, TIME_ORDER
-from tidelog.execution import Step, cached, run_together
+from tidelog.execution import Step, cached
 from tidelog.functions.text import has_words
-from tidelog.functions.times import MINUTE_MS
+from tidelog.functions.times import MINUTE_MS, watermark_shift
 from tidelog.jobs.words import word_count_table
 from tidelog.operators import counts, exports, lists
 from tidelog.operators.lateness import default_grace
 from tidelog.operators.latest import last_row
 from tidelog.operators.validation import accepted, check_lines, slim
 from tidelog.state.clock import PartitionClock
-from tidelog.state.counts import OccurrenceTable
-from tidelog.storage.tables import BATCH, BatchLog
+from tidelog.state.counts import CountTable, OccurrenceLists
+from tidelog.storage.batches import BATCH, BatchLog
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
 
 _WORD_WINDOW = ("word", "window_start")
@@ -51,7 +51,7 @@ def start_windowed_word_count(
 
 
 def count_updates(spark: SparkSession, output: str) -> BatchLog:
-    """The lines that the windowed word count has published."""
+    """The lines that the windowed or the all-time word count has published."""
     return BatchLog(spark, f"{output}/updates", exports.LINES_SCHEMA, "text")
 
 
@@ -89,6 +89,25 @@ def start_total_word_count(
     return job.start_aggregation(slim(checked), records, "update", count_records(spark, output))
 
 
+def start_total_updates(
+    spark: SparkSession, source: str, output: str, progress: str, *, pace: Pace = Pace()
+) -> RunningJob:
+    """For every occurrence, append its word's new all-time count to `output/updates` as text.
+
+    A line reads `word count`. A batch's words are counted first and their rises expanded afterwards,
+    so a frequent word costs no task more than any other.
+    """
+    job = StreamJob(spark, output, progress, pace).claim("total_updates")
+    totals = CountTable(spark, f"{job.state_path}/totals", "word string")
+    updates = count_updates(spark, output)
+
+    def count(lines: DataFrame, batch: int) -> None:
+        changed = totals.add(counts.tokenize(lines).groupBy("word").count(), batch)
+        updates.append(exports.as_total_lines(counts.every_step(changed), "count"), batch)
+
+    return job.start(slim(check_lines(job.read(source)), "line"), count)
+
+
 def count_records(spark: SparkSession, output: str) -> BatchLog:
     """The records that the all-time or the binary windowed word count has published."""
     return BatchLog(spark, f"{output}/log", exports.RECORDS_SCHEMA)
@@ -114,15 +133,17 @@ def start_closed_word_count(
     A count can only be final by a clock that all partitions share, so this job uses Spark's
     watermark, which also releases the state of closed windows.
     """
-    job = StreamJob(spark, output, progress, pace).claim("closed_word_count", window_ms=window_ms)
+    job, shift_ms = StreamJob(spark, output, progress, pace), watermark_shift(window_ms)
+    job.claim("closed_word_count", window_ms=window_ms, shift_ms=shift_ms)
     checked = check_lines(job.read(source))
     closed = (
         counts.tokenize(accepted(checked))
-        .withWatermark("record_ts", f"{default_grace(window_ms, grace_ms)} milliseconds")
-        .groupBy("word", F.window("record_ts", f"{window_ms} milliseconds"))
+        .withColumn("shifted", F.timestamp_millis(F.col("event_ms") + shift_ms))
+        .withWatermark("shifted", f"{default_grace(window_ms, grace_ms)} milliseconds")
+        .groupBy("word", F.window("shifted", f"{window_ms} milliseconds"))
         .agg(F.count("*").alias("word_count"))
-        .withColumn("window_start", F.unix_millis("window.start"))
-        .withColumn("window_end", F.unix_millis("window.end"))
+        .withColumn("window_start", F.unix_millis("window.start") - shift_ms)
+        .withColumn("window_end", F.unix_millis("window.end") - shift_ms)
     )
     return job.start_aggregation(slim(checked), closed, "append", closed_counts(spark, output))
 
@@ -148,19 +169,16 @@ def start_word_lists(
     Items read `partition:offset` and are in time order. A long list is published in segments.
     """
     job = StreamJob(spark, output, progress, pace).claim("word_lists", window_ms=window_ms)
-    table = OccurrenceTable(spark, f"{job.state_path}/occurrences")
+    stored = OccurrenceLists(spark, f"{job.state_path}/lists")
     published = _list_updates(spark, output)
 
-    def publish(occurrences: DataFrame, batch: int) -> None:
-        earlier = table.in_lists_of(occurrences, before=batch)
-        with cached(earlier.unionByName(occurrences), fill=False) as whole:
-            order, item = [*TIME_ORDER, "word_pos"], F.concat_ws(":", *POSITION)
-            published.append(lists.list_segments(whole, _WORD_WINDOW, order, item), batch)
-
     def extend(lines: DataFrame, batch: int) -> None:
-        tokens = counts.tokenize(lines).select(*_WORD_WINDOW, *TIME_ORDER, "word_pos")
-        with cached(tokens):
-            run_together(spark, lambda: publish(tokens, batch), lambda: table.upsert(tokens, batch))
+        order, item = [*TIME_ORDER, "word_pos"], F.concat_ws(":", *POSITION)
+        with (
+            cached(counts.tokenize(lines).select(*_WORD_WINDOW, *order), fill=False) as tokens,
+            cached(stored.extend(tokens, batch), fill=False) as whole,
+        ):
+            published.append(lists.list_segments(whole, _WORD_WINDOW, order, item), batch)
 
     return _start_within_grace(job, source, window_ms, grace_ms, extend)
 
