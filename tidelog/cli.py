@@ -7,16 +7,25 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from threading import Thread
 
 from pyspark.sql import SparkSession
 
-from tidelog.jobs import change_logs, documents, history, learning, lookups, summaries, words
+from tidelog.jobs import (
+    change_logs,
+    corrections,
+    documents,
+    history,
+    learning,
+    lookups,
+    summaries,
+    words,
+)
 from tidelog.plans.catalog import named_queries
 from tidelog.session import session_builder
 from tidelog.storage.outputs import write_table
-from tidelog.streaming import copies, forward, joins, live, tables
+from tidelog.streaming import archive, copies, forward, joins, live, tables
 from tidelog.streaming import devices as device_streams
 from tidelog.streaming import history as history_streams
 from tidelog.streaming import words as word_streams
@@ -32,6 +41,7 @@ JOBS: dict[str, Callable] = {
     "stream-word-count": word_streams.start_windowed_word_count,
     "stream-binary-window-count": word_streams.start_binary_window_count,
     "stream-word-totals": word_streams.start_total_word_count,
+    "stream-word-total-updates": word_streams.start_total_updates,
     "stream-closed-word-count": word_streams.start_closed_word_count,
     "stream-word-lists": word_streams.start_word_lists,
     "stream-enrich": history_streams.start_enrichment,
@@ -48,6 +58,8 @@ JOBS: dict[str, Callable] = {
     "stream-last-seen-join": joins.start_last_seen_join,
     "stream-feedback-join": joins.start_feedback_join,
     "stream-forward": forward.start_forwarding,
+    "stream-archive": archive.start_archiving,
+    "verify-archive": archive.verify_archive,
     "tokenize": words.write_tokens,
     "count-words": words.backfill_word_counts,
     "roll-up-words": words.roll_up_word_counts,
@@ -55,6 +67,7 @@ JOBS: dict[str, Callable] = {
     "export-count-lines": words.export_count_lines,
     "export-window-counts": words.export_window_counts,
     "export-total-counts": words.export_total_counts,
+    "export-total-lines": words.export_total_lines,
     "ingest": documents.ingest_documents,
     "validate": documents.validate_log,
     "normalize": documents.normalize_log,
@@ -63,6 +76,7 @@ JOBS: dict[str, Callable] = {
     "enrich-with-metrics": history.backfill_with_metrics,
     "enrich-strictly": history.backfill_until_bad_record,
     "enrich-new": history.enrich_new_records,
+    "correct-history": corrections.correct_history,
     "export-enriched": history.export_history,
     "reingest": history.reingest_enriched_log,
     "latest-table": change_logs.build_latest_table,
@@ -87,20 +101,36 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
 }
 
+
+class _NamedValues(argparse.Action):
+    """Reads arguments of the form NAME=VALUE into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
+_NAMED_VALUES = {"action": _NamedValues, "nargs": "+", "metavar": "NAME=VALUE"}
 _OPTION_KINDS = {
     str: {},
     bool: {"action": "store_true"},
     int: {"type": int},
+    float: {"type": float},
     int | None: {"type": int},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    Mapping[str, str]: _NAMED_VALUES,
+    Mapping[str, str] | None: _NAMED_VALUES,
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidelog", description="Run one job on Spark.")
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "tidelog"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -115,16 +145,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "tidelog"
+) -> None:
+    options = vars(build_parser(jobs, program).parse_args(argv))
     name = options.pop("job")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), dict(options.pop("source_option")))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidelog").setLevel(logging.INFO)
-    spark = session_builder(f"tidelog {name}").getOrCreate()
-    result = JOBS[name](spark, **options)
+    spark = session_builder(f"{program} {name}").getOrCreate()
+    result = jobs[name](spark, **options)
     if isinstance(result, RunningJob):
         _run_until_signalled(result)
 

@@ -7,6 +7,9 @@ from tidelog.operators.validation import check_events
 from tidelog.plans.dataset import Dataset
 from tidelog.reports import health as reports
 from tidelog.sources.logs import scan_log
+from tidelog.streaming import archive
+from tidelog.streaming.replay import Replay
+from tidelog.streaming.runner import RunningJob
 
 _LOGS = ("device_log", "text_log", "last_seen_log")
 
@@ -18,6 +21,19 @@ def restart_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.restart_backlog(logs, data.commits())
 
 
+def stream_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verified manifest of an archive that a stream has filled from all three logs."""
+    data = Dataset(spark, data_dir)
+
+    def start(session: SparkSession, *locations: str) -> RunningJob:
+        *sources, output, progress = locations
+        return archive.start_archiving(session, dict(zip(_LOGS, sources)), output, progress)
+
+    output = Replay.by_offset(*(scan_log(spark, data.path(name)) for name in _LOGS)).run(start)
+    archive.verify_archive(spark, output)
+    return archive.archive_manifest(spark, output).read()
+
+
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device partition's bad records, out-of-order arrivals and hottest block."""
     return reports.partition_health(check_events(Dataset(spark, data_dir).log("device_log")))

@@ -7,6 +7,7 @@ from tidelog.columns import POSITION
 from tidelog.functions.times import DAY_MS, HOUR_MS
 from tidelog.jobs import history as jobs
 from tidelog.jobs.change_logs import latest_value_table
+from tidelog.jobs.corrections import correct_history
 from tidelog.operators.documents import decode_published
 from tidelog.operators.history import (
     CounterWindows,
@@ -17,8 +18,8 @@ from tidelog.operators.history import (
 )
 from tidelog.operators.stamping import at_source_position
 from tidelog.plans.dataset import Dataset, table_path
+from tidelog.storage.batches import BATCH
 from tidelog.storage.scratch import scratch_folder, stage
-from tidelog.storage.tables import BATCH
 from tidelog.streaming import history as streams
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.tables import start_latest_table
@@ -84,6 +85,13 @@ def device_history_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_global_history(events).select(*_EVENT, *_HISTORY)
 
 
+def history_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old events whose time-ordered history the new ones changed, before and after."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark)
+    correct_history(spark, data.path("device_log"), output, until=data.committed("device_log"))
+    return correct_history(spark, data.path("device_log"), output).drop(BATCH)
+
+
 def device_history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """History with one-hour windows that stay open to late events for six hours."""
     history = Dataset(spark, data_dir).history(CounterWindows(HOUR_MS, retention_ms=6 * HOUR_MS))
@@ -146,6 +154,21 @@ def stream_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_events(spark, output).select(*_ENRICHED)
 
 
+def stream_device_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event as the enrichment stream printed it, labelled with the application's name."""
+    label, name = "applicationId", "fleet-enricher"
+    output = _replay(spark, data_dir).run(streams.start_enrichment, labels={label: name}, text=True)
+    # Values may hold line breaks, so it is the last label that tells where an event's text ends.
+    ending = f", {label}={name}}}]"
+    texts = streams.event_lines(spark, output).read(lineSep=f"{ending}\n")
+    lineage = F.substring_index("line", "], meta={partition=", -1)
+    return texts.select(
+        F.substring_index(lineage, ",", 1).cast("bigint").alias("log_partition"),
+        F.regexp_extract(lineage, r"offset=(-?\d+)", 1).cast("bigint").alias("log_offset"),
+        F.concat("line", F.lit(ending)).alias("line"),
+    )
+
+
 def stream_device_history_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched log of a stream that stops after the old records, with each event's run."""
     data = Dataset(spark, data_dir)

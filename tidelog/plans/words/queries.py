@@ -10,8 +10,8 @@ from tidelog.operators import counts, exports
 from tidelog.plans.dataset import Dataset, table_path
 from tidelog.reports import words as reports
 from tidelog.sources.logs import fill_cores, scan_lines
+from tidelog.storage.batches import BATCH
 from tidelog.storage.scratch import scratch_folder, stage
-from tidelog.storage.tables import BATCH
 from tidelog.streaming import words as streams
 from tidelog.streaming.replay import Replay
 
@@ -91,6 +91,11 @@ def count_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_count_lines(spark, table_path(data_dir, "text_log"), scratch_folder(spark))
 
 
+def total_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time counts as exported text lines `word count`."""
+    return jobs.export_total_lines(spark, table_path(data_dir, "text_log"), scratch_folder(spark))
+
+
 def count_binary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time counts as exported binary records, in hex and decoded again."""
     log = jobs.export_total_counts(spark, table_path(data_dir, "text_log"), scratch_folder(spark))
@@ -171,6 +176,12 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("word", "word_count", F.hex("record_value").alias("value_hex"))
 
 
+def stream_word_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line with its word's new all-time count that the stream printed for each occurrence."""
+    output = _replay(spark, data_dir).run(streams.start_total_updates)
+    return exports.decode_total_lines(streams.count_updates(spark, output).read(), "running_count")
+
+
 def stream_word_count_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts that the stream appended for minutes whose grace period ended."""
     output = _replay(spark, data_dir).run(streams.start_closed_word_count)
