@@ -16,6 +16,7 @@ from tests.llm.corpus import documents, odd_rows, sample_rows, table, with_clash
 from tidelog.llm import queries
 from tidelog.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, Vocabulary
 from tidelog.llm.vocabularies import vocabulary_path
+from tidelog.storage.scratch import stage
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -77,6 +78,13 @@ def test_odd_rows(spark, ids_of):
     assert queries.encoded_documents(documents(spark, [])).collect() == []
 
 
+def test_stored_ids_decode_to_their_texts(spark, vocabulary):
+    codec, rows = BytePairCodec(spark, vocabulary), odd_rows()[:7]
+    stored = stage(documents(spark, rows).select("doc_id", codec.encode("text").alias("ids")))
+    decoded = stored.select("doc_id", codec.decode(F.col("ids")).cast("string"))
+    assert_same_rows(decoded, [(doc_id, text or "") for doc_id, text in rows])
+
+
 def test_ids_that_are_no_tokens_decode_to_null(spark):
     lists = [[104, 105], [], None, [104, None], [-1], [256]]
     rows = table(spark, enumerate(lists), "n int, ids array<int>")

@@ -162,3 +162,16 @@ class BytePairCodec:
         """The bytes that ids stand for; null if `ids` is null or holds a null or unknown id."""
         shared = self._vocabulary
         return per_slice(lambda lists: shared.value.decode(lists), "binary", ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and the bytes `decoded` from them.
+
+        Chaining the two functions above would take two Python workers for each task.
+        """
+        shared = self._vocabulary
+
+        def both_ways(texts: pa.BinaryArray) -> pa.StructArray:
+            ids = pa.array(map(shared.value.encode, texts.to_pylist()), pa.list_(pa.int32()))
+            return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+        return per_slice(both_ways, "ids array<int>, decoded binary", utf8(text))

@@ -129,13 +129,13 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id` and `token_ids`, their number, and digests of them and their bytes."""
     vocabulary = Vocabulary.from_file(vocabulary_path(BYTE_VOCABULARY))
     codec = BytePairCodec(docs.sparkSession, vocabulary)
-    ids = F.col("token_ids")
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
+    ids = F.col("coded.ids")
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
         _count(ids).alias("n_tokens"),
         _list_digest(ids.cast("array<string>")).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
-        ids,
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        ids.alias("token_ids"),
     )
 
 

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Hashable, Sized
 from pathlib import Path
 from typing import Any
+from weakref import WeakValueDictionary
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -19,12 +20,17 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Memo(dict):
     """A function's results for short keys. A hit costs one dictionary lookup and no call.
 
-    When it is full it starts again, which bounds its memory; frequent keys soon return.
+    When it is full it starts again, which bounds its memory; frequent keys soon return. A worker
+    outlives its jobs, so a new memo also empties the one that an earlier job kept for that function.
     """
 
+    _latest: WeakValueDictionary[str, "Memo"] = WeakValueDictionary()
+
     def __init__(self, function: Callable[[Any], Any], capacity: int, longest_key: int = 64):
         super().__init__()
         self._function, self._capacity, self._longest_key = function, capacity, longest_key
+        self._latest.get(function.__qualname__, {}).clear()
+        self._latest[function.__qualname__] = self
 
     def __missing__(self, key: Hashable | Sized) -> Any:
         value = self._function(key)
