@@ -1,8 +1,11 @@
 """A small convolutional network over bytes, and its training, in NumPy.
 
 A text is cut into overlapping chunks. In each chunk the bytes are embedded, learned filters slide
-over them, and each filter's greatest response is kept. A hidden layer turns those into features of
+over them, and their responses are max-pooled. A hidden layer turns those maxima into features of
 the chunk, and their mean over all chunks gives one probability.
+
+The pooling is done in two interleaved halves of the chunk, and the hidden layer also sees how far
+the halves' maxima differ. In text that repeats itself they hardly do, whichever words it repeats.
 """
 
 from dataclasses import dataclass
@@ -17,17 +20,27 @@ _PADDING = 256
 _EMBEDDING, _WIDTH, _FILTERS, _HIDDEN = 8, 5, 48, 24
 _CHUNKS_AT_ONCE = 16
 
+# The halves of a chunk take turns after this many positions.
+_TURN = 14
+_GAP_SCALE = 0.5
+
 Weights = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """Each of `steps` Adam steps sees `batch_chunks` chunks of `batch_docs` texts of each class."""
+    """Each of `steps` Adam steps sees `batch_chunks` chunks of `batch_docs` texts of each class.
+
+    `noise` on the filters' maxima, and `weight_decay`, keep a few examples from being learned by
+    heart.
+    """
 
     steps: int = 800
     batch_docs: int = 20
     batch_chunks: int = 2
     learning_rate: float = 0.01
+    noise: float = 3.0
+    weight_decay: float = 0.5
     seed: int = 0
 
 
@@ -49,7 +62,7 @@ class ByteNetwork:
             "embedding": random.normal(0, 0.5, (_PADDING + 1, _EMBEDDING)),
             "filters": random.normal(0, 0.2, (_WIDTH * _EMBEDDING, _FILTERS)),
             "filter_bias": np.full(_FILTERS, -1.0),
-            "hidden": random.normal(0, 0.1, (_FILTERS, _HIDDEN)),
+            "hidden": random.normal(0, 0.1, (_FILTERS + 1, _HIDDEN)),
             "hidden_bias": np.zeros(_HIDDEN),
             "output": np.zeros(_HIDDEN),
             "output_bias": np.zeros(1),
@@ -60,46 +73,57 @@ class ByteNetwork:
         """The chance that a whole text has the label 1."""
         chunks = chunks_of(text)
         parts = (chunks[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._responses(self._windows(part)).max(axis=1) for part in parts])
-        return float(self._combine(self._features(pooled)[None])[0])
+        responses = (self._responses(self._windows(part)) for part in parts)
+        pooled = np.concatenate([part.max(axis=1).max(axis=2) for part in responses])
+        return float(self._combine(self._features(self._summary(pooled))[None])[0])
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, training: Training) -> None:
         """Learn from the chunks of texts. With one class or none, only the prior is learned."""
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if all(map(len, classes)):
-            random, optimizer = np.random.default_rng(training.seed), _Adam(self.weights)
+            random = np.random.default_rng(training.seed)
+            optimizer = _Adam(self.weights, training.weight_decay)
             for step in range(training.steps):
                 chosen = np.concatenate([random.choice(of, training.batch_docs) for of in classes])
                 batch = np.stack([random.choice(texts[at], training.batch_chunks) for at in chosen])
                 rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-                optimizer.step(self.gradients(batch, labels[chosen])[1], rate)
+                noise = random.normal(0, training.noise, (batch[..., 0].size, _FILTERS))
+                optimizer.step(self.gradients(batch, labels[chosen], noise)[1], rate)
         # Batches hold both classes equally often, so their true odds are put back.
         self.weights["output_bias"] += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
 
-    def gradients(self, batch: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+    def gradients(
+        self, batch: np.ndarray, labels: np.ndarray, noise: np.ndarray | float = 0.0
+    ) -> tuple[float, Weights]:
         """The mean log loss over texts with equally many chunks, and its gradient."""
         n_texts, n_chunks, _ = batch.shape
         chunks = batch.reshape(-1, CHUNK_BYTES)
         windows = self._windows(chunks)
-        responses = self._responses(windows)
-        rows, peaks = np.arange(len(chunks))[:, None], responses.argmax(axis=1)
-        pooled = responses[rows, peaks, np.arange(_FILTERS)]
-        features = self._features(pooled)
+        by_half = self._responses(windows).swapaxes(1, 2).reshape(len(chunks), 2, -1, _FILTERS)
+        pooled, (turn, step) = by_half.max(axis=2), np.divmod(by_half.argmax(axis=2), _TURN)
+        summary = self._summary(pooled)
+        summary[:, :_FILTERS] += noise
+        features = self._features(summary)
         chances = self._combine(features.reshape(n_texts, n_chunks, _HIDDEN))
 
         errors = np.repeat((chances - labels) / len(chunks), n_chunks).astype(features.dtype)
         at_hidden = errors[:, None] * self.weights["output"] * (1 - features**2)
-        at_pooled = at_hidden @ self.weights["hidden"].T
-        # Only the window at which a filter peaked has a part in its gradient.
-        at_windows = (at_pooled[:, :, None] * self.weights["filters"].T).reshape(-1, _EMBEDDING)
-        symbols = chunks[rows[:, :, None], peaks[:, :, None] + np.arange(_WIDTH)].ravel()
+        at_maxima, at_gap = np.hsplit(at_hidden @ self.weights["hidden"].T, [_FILTERS])
+        lead = np.sign(pooled - pooled[:, ::-1])
+        at_pooled = (1 + lead) / 2 * at_maxima[:, None] + lead * _GAP_SCALE * at_gap[:, None]
+
+        # Only the windows at which a filter peaked have a part in its gradient.
+        rows = np.arange(len(chunks))[:, None, None]
+        peaks = (2 * turn + np.arange(2)[:, None]) * _TURN + step
+        at_windows = (at_pooled[..., None] * self.weights["filters"].T).reshape(-1, _EMBEDDING)
+        symbols = chunks[rows[..., None], peaks[..., None] + np.arange(_WIDTH)].ravel()
         at_embedding = [np.bincount(symbols, column, _PADDING + 1) for column in at_windows.T]
         loss = -np.log(np.where(labels == 1, chances, 1 - chances).clip(1e-12)).mean()
         return loss, {
             "embedding": np.column_stack(at_embedding),
-            "filters": np.einsum("cf,cfw->wf", at_pooled, windows[rows, peaks]),
-            "filter_bias": at_pooled.sum(axis=0),
-            "hidden": (pooled + self.weights["filter_bias"]).T @ at_hidden,
+            "filters": np.einsum("chf,chfw->wf", at_pooled, windows[rows, peaks]),
+            "filter_bias": at_maxima.sum(axis=0),
+            "hidden": summary.T @ at_hidden,
             "hidden_bias": at_hidden.sum(axis=0),
             "output": errors @ features,
             "output_bias": errors.sum(keepdims=True),
@@ -112,12 +136,17 @@ class ByteNetwork:
         return np.ndarray(shape, embedded.dtype, embedded, strides=embedded.strides)
 
     def _responses(self, windows: np.ndarray) -> np.ndarray:
+        """The filters' responses by chunk, turn, half, position in the turn, and filter."""
         flat = np.ascontiguousarray(windows).reshape(-1, windows.shape[2])
-        return (flat @ self.weights["filters"]).reshape(len(windows), -1, _FILTERS)
+        return (flat @ self.weights["filters"]).reshape(len(windows), -1, 2, _TURN, _FILTERS)
+
+    def _summary(self, pooled: np.ndarray) -> np.ndarray:
+        """For each chunk, each filter's maximum and the gap between the maxima of its halves."""
+        gap = _GAP_SCALE * np.abs(pooled[:, 0] - pooled[:, 1]).sum(axis=1, keepdims=True)
+        return np.hstack([pooled.max(axis=1) + self.weights["filter_bias"], gap])
 
-    def _features(self, pooled: np.ndarray) -> np.ndarray:
-        centred = pooled + self.weights["filter_bias"]
-        return np.tanh(centred @ self.weights["hidden"] + self.weights["hidden_bias"])
+    def _features(self, summary: np.ndarray) -> np.ndarray:
+        return np.tanh(summary @ self.weights["hidden"] + self.weights["hidden_bias"])
 
     def _combine(self, features: np.ndarray) -> np.ndarray:
         logits = features.mean(axis=1) @ self.weights["output"] + self.weights["output_bias"]
@@ -127,8 +156,8 @@ class ByteNetwork:
 class _Adam:
     """Updates weights in place; see Kingma and Ba (2015)."""
 
-    def __init__(self, weights: Weights):
-        self._weights, self._steps = weights, 0
+    def __init__(self, weights: Weights, decay: float):
+        self._weights, self._decay, self._steps = weights, decay, 0
         self._means = {name: np.zeros_like(array) for name, array in weights.items()}
         self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
 
@@ -138,4 +167,6 @@ class _Adam:
         for name, gradient in gradients.items():
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.001 * (gradient**2 - self._squares[name])
+            if gradient.ndim > 1:
+                self._weights[name] *= 1 - rate * self._decay
             self._weights[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)
