@@ -26,6 +26,9 @@ LAYOUTS = {
     "named divs": f'<div id="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div class="post">'
     f'{ARTICLE}</div><div class="comment-list">{COMMENTS}</div></div>',
     "nameless divs": f"<div>{MENU}</div><div>{OTHER}</div><div>{ARTICLE}</div><div>{MENU}<p>{OTHER}</div>",
+    "nameless comments": f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{prose(4, 150)}<p>{OTHER}",
+    "comments outweigh": f"<article>{ARTICLE}</article><section>{COMMENTS}</section>",
+    "flat page": f"<div>We bake</div>{MENU}{ARTICLE}{MENU}<div>Since 2031</div>",
     "table": f"<table><tr><td>{MENU}<td>{'<br>'.join(LINES)}<td>{OTHER}<tr><td>{OTHER}</table>",
     "heading outside": f"<div>{MENU}</div><h1>{LINES[0]}</h1><div>{BODY}</div><div>{OTHER}</div>",
     "furniture inside": f'<article><header><h1>{LINES[0]}</h1>By someone</header><div class="ad">{OTHER}'

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -62,8 +63,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # How many open elements are searched for one that a start tag ends.
 _IMPLIED_END_DEPTH = 32
 
-# The share of the content lines' text that the content region must hold.
-_REGION_SHARE = 0.85
+# The share of the content lines' text that a region must hold, by whether it is an `article` and
+# whether it has a main heading.
+_REGION_SHARES = {(False, False): 0.85, (False, True): 0.35, (True, False): 0.5, (True, True): 0}
 _MAX_LINK_SHARE = 0.7
 
 
@@ -96,12 +98,21 @@ def extract(html: str, sigma: float = 1.0) -> str:
     ratios = prose / [max(line.tags, 1) for line in page.lines]
     smoothed = smooth(np.log1p(ratios), sigma)
     content = prose * (smoothed >= cluster_threshold(smoothed))
-    region = _content_region(page.containers, content if content.any() else prose)
-    lines = page.lines[region.first_line : region.end_line]
-    before = page.lines[region.first_line - 1] if region.first_line else None
-    if before and before.tag == "h1" and region.tag != "article":
-        lines.insert(0, before)
-    return "\n".join(line.text for line in lines if line.may_be_content)
+    region = _content_region(page, content if content.any() else prose)
+    first = region.first_line
+    if first and page.lines[first - 1].tag == "h1" and region.tag != "article":
+        first -= 1
+
+    # Where no element sets the article apart, menus and furniture do: a run of lines between them
+    # needs a content line, or else only its paragraphs and headings stay.
+    is_whole_page, kept = region.tag in ("", "html", "body"), []
+    weighed = zip(page.lines[first : region.end_line], content[first:])
+    for may_be_content, group in groupby(weighed, lambda pair: pair[0].may_be_content):
+        lines, weights = zip(*group)
+        is_content = any(weights) or not is_whole_page or not content.any()
+        if may_be_content:
+            kept += (line.text for line in lines if is_content or line.is_running_text)
+    return "\n".join(kept)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -148,18 +159,30 @@ class _Line:
         """The characters that count as text. Those of links and furniture don't."""
         return 0 if self.is_furniture else len(self.text) * (1 - self.link_share)
 
+    @property
+    def is_running_text(self) -> bool:
+        return self.tag == "p" or self.tag in _HEADINGS
+
     @property
     def may_be_content(self) -> bool:
-        is_running_text = self.tag == "p" or self.tag in _HEADINGS
-        return not self.is_furniture and (is_running_text or self.link_share <= _MAX_LINK_SHARE)
+        is_menu_entry = self.link_share > _MAX_LINK_SHARE and not self.is_running_text
+        return not (self.is_furniture or is_menu_entry)
+
 
+def _content_region(page: "_PageReader", content: np.ndarray) -> _Element:
+    """The innermost `article` that holds enough of the content, or else any container that does.
 
-def _content_region(containers: list[_Element], content: np.ndarray) -> _Element:
-    """The innermost container with most of the content, or the `article` that has half of it."""
+    One that has a main heading needs less, since what readers add may be longer than the article.
+    """
     before = np.concatenate([[0], content.cumsum()]) / content.sum()
-    shares = [(c, before[c.end_line] - before[c.first_line]) for c in containers]
-    articles = (c for c, share in shares if c.tag == "article" and share > 0.5)
-    return next(articles, None) or next(c for c, share in shares if share >= _REGION_SHARE)
+    headings = np.cumsum([0, *(line.tag == "h1" and not line.is_furniture for line in page.lines)])
+
+    def holds_enough(element: _Element) -> bool:
+        first, end = element.first_line, element.end_line
+        has_heading = headings[end] > headings[first] and end - first > 1
+        return before[end] - before[first] >= _REGION_SHARES[element.tag == "article", has_heading]
+
+    return min(filter(holds_enough, page.containers), key=lambda element: element.tag != "article")
 
 
 class _PageReader(HTMLParser):
