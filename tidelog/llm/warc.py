@@ -16,6 +16,7 @@ from tidelog.llm.lookups import DEMAND, Lookup
 from tidelog.llm.warc_records import DamagedArchive, Record
 from tidelog.llm.workers import in_groups, utf8
 from tidelog.storage.folders import Folder
+from tidelog.storage.scratch import scratch_scope
 
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, record_id string, refers_to long,"
@@ -31,6 +32,7 @@ _BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD_BYTES = 1_000
 
 
+@scratch_scope()
 def write_warc(
     pages: DataFrame, path: str, min_revisit_bytes: int = 1_000, captured: datetime | None = None
 ) -> None:
