@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (3, " \t\r\n\x0b\x0c "),
         (4, "one"),
         (5, "Two  WORDS"),
-        (6, "ÉCOLE İstanbul ΟΔΟΣ 日本語 😀😀 é no break em \x1c\x85 ﻿mark \x00nul"),
+        (6, "ÉCOLE İstanbul ΟΔΟΣ 日本語 😀😀 e\u0301 no\u00a0break\u2003em \x1c\x85 \ufeffmark \x00nul"),
         (7, "it's 'quoted', isn't it?!  <|endoftext|>. 12 345 \n\n end "),
         (8, prose(8, 70_000)),
         (9, "x" * 20_000),

@@ -22,7 +22,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -45,7 +47,7 @@ def digests(ids_of, rows):
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from([*"   \n\r\x1c\x85 .'sa7é", "'ll", "the"]) | st.text()))
+@given(st.lists(st.sampled_from([*"   \n\r\x1c\x85\u00a0.'sa7é", "'ll", "the"]) | st.text()))
 def test_any_text_is_encoded_as_the_library_does(vocabulary, ids_of, parts):
     text = "".join(parts)
     assert vocabulary.encode(text.encode()).tolist() == ids_of(text)

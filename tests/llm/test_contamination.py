@@ -27,7 +27,9 @@ def assert_as_plain(spark, rows, items, **settings):
 
 def test_odd_rows_on_both_sides(spark):
     end_of_long_text = " ".join(prose(8, 70_000).split()[-20:])
-    items = [(1, None), (2, "?!"), (3, "ONE"), (4, "two-words"), (5, end_of_long_text), (6, "ÉCOLE")]
+    items = [
+        (1, None), (2, "?!"), (3, "ONE"), (4, "two-words"), (5, end_of_long_text), (6, "ÉCOLE")
+    ]
     items += [(9, prose(10, 15)), (10, prose(10, 14)), (10, prose(10, 14)), (None, prose(13, 20))]
     assert_as_plain(spark, odd_rows(), items)
 

@@ -12,14 +12,18 @@ from tidelog.llm.lookups import Lookup
 
 
 def lookup_of_remainders(spark):
-    return Lookup(table(spark, [(0, "hot", 20), (1, "cold", 1)], "key long, v string, demand long"), "key")
+    return Lookup(
+        table(spark, [(0, "hot", 20), (1, "cold", 1)], "key long, v string, demand long"), "key"
+    )
 
 
 def test_a_small_lookup_shuffles_nothing(spark):
     assert shuffle_count(lookup_of_remainders(spark).join(spark.range(9).toDF("key"))) == 0
 
 
-@pytest.mark.parametrize(("how", "keys"), [("left", [0, 1, 2]), ("inner", [0, 1]), ("left_anti", [2])])
+@pytest.mark.parametrize(
+    ("how", "keys"), [("left", [0, 1, 2]), ("inner", [0, 1]), ("left_anti", [2])]
+)
 def test_salting_neither_loses_nor_repeats_a_row(spark, salted_lookups, how, keys):
     rows = spark.range(0, 60, 1, 6).select((F.col("id") % 3).alias("key"))
     joined = lookup_of_remainders(spark).join(rows, how)
@@ -30,6 +34,7 @@ def test_running_folds_across_block_borders(spark):
     lists = [([n * 7 % 1_000 for n in range(size)],) for size in (0, 1, 255, 256, 257, 700)]
     values = F.col("values")
     rows = table(spark, lists, "values array<int>")
-    for given, totals, greatest in rows.select(values, running_total(values), running_greatest(values)).collect():
+    folded = rows.select(values, running_total(values), running_greatest(values))
+    for given, totals, greatest in folded.collect():
         assert totals == list(accumulate(given, initial=0))
         assert greatest == list(accumulate(given, max, initial=0))

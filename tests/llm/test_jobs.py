@@ -18,7 +18,9 @@ def test_every_job_explains_itself(capsys):
 
 def test_pages_are_archived_read_back_and_extracted(spark, tmp_path):
     def run(job, source, output):
-        cli.main([job, "--source", f"{tmp_path}/{source}", "--output", f"{tmp_path}/{output}"], JOBS)
+        cli.main(
+            [job, "--source", f"{tmp_path}/{source}", "--output", f"{tmp_path}/{output}"], JOBS
+        )
         return f"{tmp_path}/{output}"
 
     table(spark, [(1, "urn:x", "<p>ebb &amp; flow")], PAGES).write.parquet(f"{tmp_path}/pages")

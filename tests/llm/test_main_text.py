@@ -17,24 +17,30 @@ LINES = ["The heading", prose(1, 80), "Short.", prose(2, 120), "End."]
 BODY = "".join(f"<p>{line}</p>" for line in LINES[1:])
 ARTICLE = f"<h1>{LINES[0]}</h1>{BODY}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(8)) + "</ul>"
+SCRAPS = "<p> </p> <div> </div> <li> <td> <a> <br/> <h1> <article> <![ <! </ < > & &# x".split()
 OTHER = prose(3, 12)
 COMMENTS = "".join(f"<div><p>{prose(n, 150)}</p></div>" for n in range(5))
 
 LAYOUTS = {
-    "sectioning tags": f"<header>{OTHER}</header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
+    "sectioning tags": f"<header>{OTHER}</header><nav>{MENU}</nav><main>"
+    f"<article>{ARTICLE}</article>"
     f"<aside>{COMMENTS}</aside></main><footer>{OTHER}</footer>",
-    "named divs": f'<div id="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div class="post">'
+    "named divs": f'<div id="cookieNotice">{OTHER}</div>'
+    f'<div class="page has-sidebar"><div class="post">'
     f'{ARTICLE}</div><div class="comment-list">{COMMENTS}</div></div>',
-    "nameless divs": f"<div>{MENU}</div><div>{OTHER}</div><div>{ARTICLE}</div><div>{MENU}<p>{OTHER}</div>",
+    "nameless divs": f"<div>{MENU}</div><div>{OTHER}</div><div>{ARTICLE}</div>"
+    f"<div>{MENU}<p>{OTHER}</div>",
     "nameless comments": f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{prose(4, 150)}<p>{OTHER}",
     "comments outweigh": f"<article>{ARTICLE}</article><section>{COMMENTS}</section>",
     "flat page": f"<div>We bake</div>{MENU}{ARTICLE}{MENU}<div>Since 2031</div>",
     "table": f"<table><tr><td>{MENU}<td>{'<br>'.join(LINES)}<td>{OTHER}<tr><td>{OTHER}</table>",
     "heading outside": f"<div>{MENU}</div><h1>{LINES[0]}</h1><div>{BODY}</div><div>{OTHER}</div>",
-    "furniture inside": f'<article><header><h1>{LINES[0]}</h1>By someone</header><div class="ad">{OTHER}'
+    "furniture inside": f'<article><header><h1>{LINES[0]}</h1>By someone</header>'
+    f'<div class="ad">{OTHER}'
     f"</div>{BODY}{MENU}<form><p>{OTHER}<input></form><p hidden>{OTHER}</p></article>",
     "page in a form": f'<form>{MENU}<div id="content">{ARTICLE}</div></form>',
-    "no container": f"<title>{OTHER}</title><style>p{{}}</style><script>'</p>{OTHER}'</script>{ARTICLE}",
+    "no container": f"<title>{OTHER}</title><style>p{{}}</style>"
+    f"<script>'</p>{OTHER}'</script>{ARTICLE}",
     "unclosed tags": f"<nav>{MENU}</nav><div><h1>{LINES[0]}</h1><p><b>{'<p><i>'.join(LINES[1:])}",
 }
 
@@ -45,7 +51,8 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> a &amp;&#x20;\n\t b&eacute;<b>c</b><!-- d --> <a href=x>e</a> &lt;p&gt; &#128512; </p>"
+    page = "<p> a &amp;&#x20;\n\t b&eacute;<b>c</b><!-- d -->"
+    page += " <a href=x>e</a> &lt;p&gt; &#128512; </p>"
     assert extract(page) == "a & béc e <p> 😀"
 
 
@@ -55,14 +62,16 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> <br/> <![ <! </ < > & &# x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert all(line == line.strip() for line in extract("".join(parts)).split("\n"))
 
 
 def test_odd_rows(spark):
     long = [prose(n, 30) for n in range(5_000)]
-    cases = [(None, ""), ("", ""), (MENU, ""), ("bare text", "bare text"), ("<div>" * 20_000 + "x", "x")]
+    cases = [
+        (None, ""), ("", ""), (MENU, ""), ("bare text", "bare text"), ("<div>" * 20_000 + "x", "x")
+    ]
     cases.append(("<p><b>".join(long), "\n".join(long)))
     pages = [(None, None, page) for page, _ in cases] * 2
     found = extract_pages(with_clashes(table(spark, pages, PAGES)))
@@ -74,6 +83,8 @@ def test_query_on_sample_data(spark, medium_data):
     expected = []
     for page_id, url, page in sample_rows(medium_data, "pages", "page_id", "url", "html"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.page_main_texts(spark, medium_data), expected)

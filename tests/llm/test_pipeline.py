@@ -14,7 +14,8 @@ ITEM = prose(99, 30)
 
 def data_folder(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -18,7 +18,9 @@ LABELS = "doc_id long, quality int"
 def network():
     untrained = ByteNetwork()
     untrained.weights = {name: array.astype(float) for name, array in untrained.weights.items()}
-    untrained.weights["output"] += np.random.default_rng(0).normal(size=untrained.weights["output"].shape)
+    untrained.weights["output"] += np.random.default_rng(0).normal(
+        size=untrained.weights["output"].shape
+    )
     return untrained
 
 
@@ -74,5 +76,7 @@ def test_query_is_accurate_on_held_out_documents(spark, medium_data):
         assert row.predicted == (row.score >= 0.3)
     labels = sample_rows(medium_data, "labels", "doc_id", "quality")
     for label in (0, 1):
-        right = [scores[n].predicted == label for n, q in labels if q == label and scores[n].held_out]
+        right = [
+            scores[n].predicted == label for n, q in labels if q == label and scores[n].held_out
+        ]
         assert sum(right) >= 0.9 * len(right) > 0

@@ -20,7 +20,9 @@ def with_symbols(seed, count):
 
 def test_counts_of_odd_rows_and_at_the_base_rules_borders(spark):
     twice = f"{prose(1, 15)} between {prose(1, 15)} "
-    texts = [prose(2, 19), prose(2, 20), twice + prose(3, 69), twice + prose(3, 68), "a " * 8, "a " * 9]
+    texts = [
+        prose(2, 19), prose(2, 20), twice + prose(3, 69), twice + prose(3, 68), "a " * 8, "a " * 9
+    ]
     texts += ["x\n\n \nx\nx \n \nx\r\nx", "<a|b> #1 *&* 5% $"]
     rows = odd_rows() + list(enumerate(texts, 20))
     verdicts = quality_verdicts(with_clashes(documents(spark, rows)))
@@ -42,7 +44,9 @@ def test_a_text_is_judged_by_its_source_or_else_its_language_or_the_corpus(spark
 
 
 def test_a_signal_on_its_fence_passes(spark):
-    rules = QualityRules(signals=(Signal("symbols", "n_symbols", "n_words", 0.25),), fence_spreads=2)
+    rules = QualityRules(
+        signals=(Signal("symbols", "n_symbols", "n_words", 0.25),), fence_spreads=2
+    )
     docs = documents(spark, [(n, with_symbols(n, n if n >= 50 else 0)) for n in range(52)])
     assert_same_rows(group_fences(docs, rules).select("fences.symbols.*").distinct(), [(None, 0.5)])
     (rejected,) = quality_verdicts(docs, rules).where("NOT kept").collect()
@@ -55,7 +59,9 @@ def test_nothing_to_measure(spark):
 
 
 def test_query_keeps_what_is_labelled_good(spark, medium_data):
-    verdicts = {row.doc_id: row for row in queries.quality_rule_verdicts(spark, medium_data).collect()}
+    verdicts = {
+        row.doc_id: row for row in queries.quality_rule_verdicts(spark, medium_data).collect()
+    }
     for doc_id, text in sample_rows(medium_data, "documents", "doc_id", "text"):
         assert verdicts[doc_id][1:7] == plain.base_counts(text)
     labels = sample_rows(medium_data, "labels", "doc_id", "quality")

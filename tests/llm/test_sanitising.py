@@ -34,9 +34,13 @@ def replaced(spark, texts):
 
 def test_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(4)
-    parts = [*"a.@+- (😀", "255", "256.", "1.", "007", "b.co", ADDRESS, "4111 1111 1111 1111", "+1 555"]
+    parts = [
+        *"a.@+- (😀", "255", "256.", "1.", "007", "b.co", ADDRESS, "4111 1111 1111 1111", "+1 555"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1_500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "1.1.1." + "9" * 30, "0" * 30 + "1.1.1.1"]
+    texts += [
+        "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "1.1.1." + "9" * 30, "0" * 30 + "1.1.1.1"
+    ]
     rows = replaced(spark, texts)
     for row in rows:
         assert list(places(row.spans)) == plain.identifier_spans(row.text), row.text
@@ -50,8 +54,10 @@ def test_long_runs_and_many_spans(spark):
 
 
 def test_overlapping_spans_leave_nothing_of_either(spark):
-    texts = ["😀 root@10.0.0.1﻿!", "+1 555 010 10.2.3.4@b.co end"]
-    assert [row.result for row in replaced(spark, texts)] == ["😀 [EMAIL]﻿!", "[PHONE][EMAIL] end"]
+    texts = ["😀 root@10.0.0.1\ufeff!", "+1 555 010 10.2.3.4@b.co end"]
+    assert [
+        row.result for row in replaced(spark, texts)
+    ] == ["😀 [EMAIL]\ufeff!", "[PHONE][EMAIL] end"]
 
 
 def test_odd_rows(spark):
@@ -59,7 +65,9 @@ def test_odd_rows(spark):
     found = find_personal_data(with_clashes(documents(spark, rows))).collect()
     expected = [(doc_id, tuple(plain.identifier_spans(text))) for doc_id, text in rows]
     assert Counter((row.doc_id, places(row.spans)) for row in found) == Counter(expected)
-    assert Counter((row.doc_id, row.sanitised) for row in found if not row.spans) == Counter(odd_rows())
+    assert Counter(
+        (row.doc_id, row.sanitised) for row in found if not row.spans
+    ) == Counter(odd_rows())
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, salted_lookups):

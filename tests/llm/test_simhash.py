@@ -17,7 +17,9 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
-@pytest.mark.parametrize(("distance", "segment_bits"), [(0, 4), (1, 4), (2, 4), (2, 2), (3, 8), (4, 16)])
+@pytest.mark.parametrize(
+    ("distance", "segment_bits"), [(0, 4), (1, 4), (2, 4), (2, 2), (3, 8), (4, 16)]
+)
 def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     rng, prints = random.Random(distance), {0, 1 << 63, 2**64 - 1}
     for centre in (0, 2**64 - 1, rng.getrandbits(64), rng.getrandbits(64)):
@@ -26,7 +28,9 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
             prints.add(centre ^ sum(1 << bit for bit in flipped))
     rows = table(spark, [(signed(bits),) for bits in prints], "fingerprint long")
     found = set(map(frozenset, close_pairs(rows, distance, segment_bits).distinct().collect()))
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = (
+        pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    )
     assert found == {frozenset(map(signed, pair)) for pair in close}
 
 
@@ -42,7 +46,19 @@ def test_odd_rows_and_chains_of_near_copies(spark, salted_lookups):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d, e = (prose(seed, 30) for seed in range(5))
-    rows = [(3, a), (1, a), (None, a), (2, b), (2, b), (3, c), (None, d), (None, d), (4, e), (5, None), (6, "")]
+    rows = [
+        (3, a),
+        (1, a),
+        (None, a),
+        (2, b),
+        (2, b),
+        (3, c),
+        (None, d),
+        (None, d),
+        (4, e),
+        (5, None),
+        (6, ""),
+    ]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -41,7 +41,7 @@ def test_lengths_are_kept_apart_from_the_data():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*" \n\t.,!)\"'sAΣİé́ 7", "<|endoftext|>"]) | st.text()))
+@given(st.lists(st.sampled_from([*" \n\t.,!)\"'sAΣİé\u0301\u00a07", "<|endoftext|>"]) | st.text()))
 def test_encoding_by_word_changes_no_id(encoder, ids_of, parts):
     text = "".join(parts)
     assert tuple(np.frombuffer(encoder.encode(text.encode()), encoder.id_type)) == ids_of(text)

@@ -21,7 +21,9 @@ def edited(old: bytes, new: bytes) -> bytes:
 
 
 def test_records_are_framed_by_their_length_alone():
-    blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", MEMBER, random.Random(0).randbytes(100_000), bytes(10**6)]
+    blocks = [
+        b"", b"\r\n\r\nWARC/1.1\r\n\r\n", MEMBER, random.Random(0).randbytes(100_000), bytes(10**6)
+    ]
     members = [compressed_record({}, block) for block in blocks]
     records = list(read_records(io.BytesIO(b"".join(members))))
     assert [record.block for record in records] == blocks
@@ -34,7 +36,11 @@ def test_records_are_framed_by_their_length_alone():
         pytest.param(MEMBER[:-5], "cut off", id="truncated"),
         pytest.param(MEMBER[:-8] + bytes(8), "incorrect data check", id="checksum"),
         pytest.param(edited(b"hello", b"jello"), "block-digest", id="block"),
-        pytest.param(edited(b"Type: resource", b"Payload-Digest: sha1:" + b"A" * 32), "payload-digest", id="payload"),
+        pytest.param(
+            edited(b"Type: resource", b"Payload-Digest: sha1:" + b"A" * 32),
+            "payload-digest",
+            id="payload",
+        ),
         pytest.param(edited(b"Length: 5", b"Length: 4"), "Content-Length says", id="short"),
         pytest.param(edited(b"Length: 5", b"Length: 6"), "Content-Length says", id="long"),
         pytest.param(edited(b"WARC/1.1", b"HTTP/1.1"), "version", id="version"),
@@ -58,15 +64,20 @@ def test_large_copies_revisit_the_one_with_the_largest_id(spark, tmp_path, salte
         return page_id, url, kind, refers_to, len(payload), sha1(payload).hexdigest(), held
 
     expected = [row(*page, None) for page in responses] + [row(*page, 9) for page in revisits]
-    assert_same_rows(read_warc(spark, str(tmp_path)).drop("record_id", "archive", "offset"), expected)
+    assert_same_rows(
+        read_warc(spark, str(tmp_path)).drop("record_id", "archive", "offset"), expected
+    )
     archives = (io.BytesIO(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
     headers = [record.fields for archive in archives for record in read_records(archive)]
     targets = {fields["warc-refers-to"] for fields in headers if fields["warc-type"] == "revisit"}
-    assert targets == {fields["warc-record-id"] for fields in headers if fields.get("page-id") == "9"}
+    assert targets == {
+        fields["warc-record-id"] for fields in headers if fields.get("page-id") == "9"
+    }
 
 
 def test_archives_of_other_writers(spark, tmp_path):
-    header = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\ncontent-length: 2\r\n"
+    header = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\n"
+    header += "content-length: 2\r\n"
     record = f"{header}WARC-Block-Digest: sha256:{sha256(b'hi').hexdigest()}\r\n\r\nhi\r\n\r\n"
     (tmp_path / "a crawl.warc.gz").write_bytes(gzip.compress(record.encode()) * 2)
     records = read_warc(spark, str(tmp_path)).select("page_id", "url", "payload")

@@ -14,7 +14,8 @@ _BLOCK = 256
 
 def positions(count: Column) -> Column:
     """The integers from 0 up to `count`, which is left out; none if it isn't positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def with_next(values: Column, combine: Combine) -> Column:

@@ -45,7 +45,7 @@ class Training:
 
 
 def chunks_of(text: bytes) -> np.ndarray:
-    """Rows of symbols that cover a text. The last ends with the text; only a short text is padded."""
+    """Rows of symbols that cover a text. The last ends with it; only a short text is padded."""
     symbols = np.full(max(len(text), CHUNK_BYTES), _PADDING, SYMBOL)
     symbols[: len(text)] = np.frombuffer(text, np.uint8)
     last = len(symbols) - CHUNK_BYTES

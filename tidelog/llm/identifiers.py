@@ -134,7 +134,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), piece), "UTF-32")
 
         def up_to_end(span: Column, reach: Column) -> Column:
-            return F.when(span["end"] > reach, F.concat(between(reach, span["start"]), span["label"]))
+            return F.when(
+                span["end"] > reach, F.concat(between(reach, span["start"]), span["label"])
+            )
 
         rest = between(F.array_max(spans["end"]), F.length(text))
         return F.concat_ws("", with_reach(spans, up_to_end), rest)

@@ -29,11 +29,21 @@ def _creative_commons(code: str, words: str) -> tuple[tuple[str, ...], tuple[str
 # Each family's names in prose, and its SPDX identifiers.
 _NAMES = {
     "AGPL": (
-        ("GNU Affero General Public License", "GNU Affero General Public License, version 3", "AGPL", "AGPLv3"),
+        (
+            "GNU Affero General Public License",
+            "GNU Affero General Public License, version 3",
+            "AGPL",
+            "AGPLv3",
+        ),
         ("AGPL-3.0-only", "AGPL-3.0-or-later"),
     ),
     "Apache": (
-        ("Apache License", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"),
+        (
+            "Apache License",
+            "Apache License, Version 2.0",
+            "Apache License 2.0",
+            "Apache 2.0 license",
+        ),
         ("Apache-2.0",),
     ),
     "BSD": (
@@ -60,7 +70,12 @@ _NAMES = {
     ),
     "ISC": (("ISC License",), ("ISC",)),
     "LGPL": (
-        ("GNU Lesser General Public License", "GNU Lesser General Public License, version 3", "LGPL", "LGPLv3"),
+        (
+            "GNU Lesser General Public License",
+            "GNU Lesser General Public License, version 3",
+            "LGPL",
+            "LGPLv3",
+        ),
         ("LGPL-2.1-only", "LGPL-3.0-or-later"),
     ),
     "MIT": (("MIT License", "MIT licence", "Expat License"), ("MIT",)),
@@ -98,7 +113,9 @@ _PASSAGES = {
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "proprietary": (
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
@@ -120,7 +137,9 @@ LOOKALIKES = (
     *(
         frame.format(name)
         for frame in _FRAMES
-        for name in ("Example License", "Open Font License 1.1", "Eclipse Public License 2.0", "contract")
+        for name in (
+            "Example License", "Open Font License 1.1", "Eclipse Public License 2.0", "contract"
+        )
     ),
     "She studied physics at MIT.",
     "The Apache web server, version 2.0, was released in April.",

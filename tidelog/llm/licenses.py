@@ -116,8 +116,8 @@ def scan_licenses(
 
     Every paragraph with a word is classified. It is a finding if its chance of not being unknown is
     at least `min_probability`. A finding has the `paragraph`'s number, the likeliest `family` (the
-    first by name in a tie), its `probability`, the `similarity` to its closest template, and whether
-    that makes it `confirmed`. Unconfirmed findings are worth a look by hand.
+    first by name in a tie), its `probability`, the `similarity` to its closest template, and
+    whether that makes it `confirmed`. Unconfirmed findings are worth a look by hand.
 
     Null and empty texts have no paragraphs, and long ones are scanned whole. Repeated rows each get
     a row, an empty table gives none, and other columns are ignored.

@@ -46,7 +46,8 @@ class Lookup:
             marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
             return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
 
-        # The partition tells apart even rows that are equal, and is the same when a task is retried.
+        # The partition tells apart even rows that are equal, and is the same when a task is
+        # retried.
         salted = with_salts(rows).withColumn("_salts", F.spark_partition_id() % F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         repeated = with_salts(self.table.drop(DEMAND)).withColumn("_salts", every_salt)

@@ -1,9 +1,10 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
 A page is read as parser events and cut into lines at block tags, so minified pages work like any
-other. Each line's ratio of text to tags is smoothed with a Gaussian kernel, and two-means clustering
-finds the threshold between content and the rest. Ratios alone would lose an article's heading and
-its short paragraphs, so the content lines are then widened to the element that holds them.
+other. Each line's ratio of text to tags is smoothed with a Gaussian kernel, and two-means
+clustering finds the threshold between content and the rest. Ratios alone would lose an article's
+heading and its short paragraphs, so the content lines are then widened to the element that holds
+them.
 """
 
 import re
@@ -24,7 +25,8 @@ _CONTAINERS = frozenset("article body center div form html main section td".spli
 _BLOCKS = _HEADINGS.union(
     _CONTAINERS,
     """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer
-    header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split(),
+    header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead
+    tr ul""".split(),
 )
 _UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea

@@ -17,9 +17,9 @@ def train_quality_network(
 ) -> ByteNetwork:
     """Fit a network to a bounded sample of the documents that `labels` gives a `quality`.
 
-    The sample is the `max_docs` documents whose ids hash lowest, each as at most `max_chunks` chunks
-    spread evenly over its text: 18 MB by default. Labels other than 0 and 1, and null ids, are
-    ignored. An id with several labels takes the commoner one, and is left out in a tie. Without
+    The sample is the `max_docs` documents whose ids hash lowest, each as at most `max_chunks`
+    chunks spread evenly over its text: 18 MB by default. Labels other than 0 and 1, and null ids,
+    are ignored. An id with several labels takes the commoner one, and is left out in a tie. Without
     examples of both classes, every text gets the same score.
     """
     voted = (

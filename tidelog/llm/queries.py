@@ -54,17 +54,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     network = quality_classifier.train_quality_network(docs, labels.where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     scores = quality_classifier.score_quality(docs, network)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence families confirmed in each document, its surest notice, and counts of findings."""
+    """Each document's confirmed licence families, its surest notice, and counts of findings."""
     docs = read_table(spark, data_dir, "documents")
     scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
     confirmed = F.filter("findings", lambda found: found["confirmed"])
     fields = ("probability", "similarity", "family")
     surest = F.array_max(
-        F.transform(confirmed, lambda found: F.struct(*(found[name].alias(name) for name in fields)))
+        F.transform(
+            confirmed, lambda found: F.struct(*(found[name].alias(name) for name in fields))
+        )
     )
     return scanned.select(
         "doc_id",
@@ -79,7 +83,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether the quality rules keep it, and which signals speak against."""
+    """Each document's counts, whether the quality rules keep it, and its outlying signals."""
     verdicts = quality_rules.quality_verdicts(read_table(spark, data_dir, "documents"))
     return verdicts.withColumn("outliers", F.concat_ws(",", "outliers"))
 

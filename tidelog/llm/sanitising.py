@@ -109,7 +109,9 @@ def _carriers(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     text = F.col("text")
     entities = F.transform(identifiers.identifier_spans(text), identifiers.entity_of)
     if rule.protected_terms:
-        entities = F.concat(entities, F.filter(_terms(text), lambda term: _is_protected(term, rule)))
+        entities = F.concat(
+            entities, F.filter(_terms(text), lambda term: _is_protected(term, rule))
+        )
     return (
         texts.withColumn("entities", computed_once(F.array_distinct(entities)))
         .where(F.size("entities") > 0)
@@ -179,7 +181,8 @@ def _labels_by_text(rows: DataFrame, rule: DisclosureRule) -> DataFrame:
     labelled = labelled.select("term", F.coalesce("label", "class").alias("label"), DEMAND)
 
     uses = rows.select("text_hash", F.explode(_terms(F.col("text"))).alias("term"))
-    found = Lookup(labelled, "term").join(uses, "inner").groupBy("text_hash", "term", "label").count()
+    found = Lookup(labelled, "term").join(uses, "inner")
+    found = found.groupBy("text_hash", "term", "label").count()
     labels = F.map_from_entries(F.collect_list(F.struct("term", "label")))
     return found.groupBy("text_hash").agg(labels.alias("labels"), F.max("count").alias(DEMAND))
 

@@ -107,7 +107,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = stage(docs.select(_identity(), fingerprint("text", shingle_words).alias("fingerprint")))
     precedence = F.struct(F.isnull("identity.doc_id").alias("lacks_id"), "identity")
     distinct = stage(
-        rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias(DEMAND))
+        rows.groupBy("fingerprint").agg(
+            F.min(precedence).alias("first"), F.count("*").alias(DEMAND)
+        )
     )
     segment_bits = 4 if distinct.count() <= _COARSE_GRID_FINGERPRINTS else 2
     roots = component_roots(close_pairs(distinct, max_distance, segment_bits), "left", "right")
@@ -133,7 +135,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 def _identity() -> Column:
     """Tells documents apart even if their ids are null or repeated."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("hash")).alias("identity")
+    return F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("identity")
 
 
 def _height(name: str) -> Column:

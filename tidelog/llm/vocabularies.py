@@ -21,7 +21,8 @@ class Memo(dict):
     """A function's results for short keys. A hit costs one dictionary lookup and no call.
 
     When it is full it starts again, which bounds its memory; frequent keys soon return. A worker
-    outlives its jobs, so a new memo also empties the one that an earlier job kept for that function.
+    outlives its jobs, so a new memo also empties the one that an earlier job kept for that
+    function.
     """
 
     _latest: WeakValueDictionary[str, "Memo"] = WeakValueDictionary()
