@@ -75,7 +75,9 @@ def test_feedback_join_in_offset_order_sees_all_that_has_arrived(spark, awkward_
         for event in events:
             times = sorted(seen[event["device_id"]])
             before = times[: bisect_left(times, event["event_ms"])]
-            expected.append((event["log_partition"], event["log_offset"], max(before, default=None)))
+            expected.append(
+                (event["log_partition"], event["log_offset"], max(before, default=None))
+            )
     found = joined.select(*JOINED[:2], F.when(F.col("matched"), F.col("last_seen_ms")))
     assert_same_rows(found, expected)
 
@@ -88,13 +90,17 @@ def test_window_count_join_releases_closed_windows_and_keeps_its_rows(spark, awk
     assert_same_rows(found, [(*row[:2], row[5]) for row in expected])
 
     state = state_path(replay.progress)
-    held = OpenWindowCounts(spark, f"{state}/counts", PartitionClock(spark, f"{state}/clock"), DAY_MS)
+    held = OpenWindowCounts(
+        spark, f"{state}/counts", PartitionClock(spark, f"{state}/clock"), DAY_MS
+    )
     assert 0 < held.read().count() < len({(row[0], row[2], row[4]) for row in expected}) / 2
 
 
 def test_word_counts_and_lists_are_the_same_after_many_batches(spark, awkward_data):
     output = long_replay(spark, awkward_data, "text_log").run(words.start_windowed_word_count)
-    expected = [(*row[:2], row[3]) for row in run_sql("stream_word_count_windowed", awkward_data)[1]]
+    expected = [
+        (*row[:2], row[3]) for row in run_sql("stream_word_count_windowed", awkward_data)[1]
+    ]
     assert_same_rows(word_count_table(spark, output).read().drop("previous_count"), expected)
 
     output = long_replay(spark, awkward_data, "text_log").run(words.start_word_lists)
@@ -132,7 +138,7 @@ def test_a_late_line_scans_no_other_counts(spark, site, monkeypatch):
     with rows_moved(spark) as moved:
         site.run(job, [line(0, 0, "w0", partition=1), line(20_000, 3 * DAY_MS, "new")])
     assert max(moved.values()) < 100
-    assert words.count_updates(spark, site.output).read([1]).where("line = '[w0@0/60000] 2'").first()
+    assert ("[w0@0/60000] 2", 1) in words.count_updates(spark, site.output).read([1]).collect()
 
 
 def test_state_in_the_store_survives_failed_and_repeated_batches(site, monkeypatch):
@@ -155,7 +161,9 @@ def test_a_reader_gets_one_batchs_state_while_three_more_pass(spark, site):
         for event in EVENTS[3:6]:
             site.deliver([event])
             job.catch_up()
-        assert_same_rows(snapshot.counters.select("counter_key", "event_count"), [("d1", 2), ("A", 2)])
+        assert_same_rows(
+            snapshot.counters.select("counter_key", "event_count"), [("d1", 2), ("A", 2)]
+        )
         assert_same_rows(snapshot.last_seen, [(0, "d1", 70_000)])
 
 

@@ -80,24 +80,31 @@ def test_an_archive_takes_records_once_serves_as_a_source_and_shows_losses(spark
     site.run(job)
     site.forget_last_commit()
     site.run(job)
-    manifest = archive.archive_manifest(spark, site.output).read().select("day_start", "record_count")
-    assert_same_rows(manifest, [(-DAY_MS, 1), (0, 1), (DAY_MS, 1)])
+    manifest = archive.archive_manifest(spark, site.output).read()
+    days = manifest.select("day_start", "record_count")
+    assert_same_rows(days, [(-DAY_MS, 1), (0, 1), (DAY_MS, 1)])
 
     stored = archive.archived_log_path(site.output, "text")
     assert_same_rows(export_total_lines(spark, stored, str(tmp_path / "totals")), [("ebb 2",)])
     next(Path(stored).glob("batch=0/day_start=0/part-*")).unlink()
-    with pytest.raises(archive.ArchiveMismatch, match="text differs in partition 0 on the day from 0"):
+    with pytest.raises(
+        archive.ArchiveMismatch, match="text differs in partition 0 on the day from 0"
+    ):
         archive.verify_archive(spark, site.output)
 
 
 def test_a_late_event_corrects_the_rows_after_it(spark, tmp_path):
     def event(offset, ms, block, device):
-        return Record(0, offset, ms, block, document(device, history={"lastSeenTimestamp": 999_999}))
+        return Record(
+            0, offset, ms, block, document(device, history={"lastSeenTimestamp": 999_999})
+        )
 
     old = [event(0, 20, "A", "d"), event(1, 30, "A", "e"), event(2, 5, "B", "e")]
     old.append(event(3, 70_000, "B", "d"))
     output = str(tmp_path / "out")
-    assert corrections.correct_history(spark, append_records(tmp_path / "old", old), output).isEmpty()
+    assert corrections.correct_history(
+        spark, append_records(tmp_path / "old", old), output
+    ).isEmpty()
 
     only_new = append_records(tmp_path / "new", [event(4, 10, "A", "d")])
     with failing_once(KeyedTable, "upsert"):

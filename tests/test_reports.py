@@ -48,7 +48,9 @@ def test_a_spike_needs_ten_events_and_a_sixth_of_the_hour_before(report):
         for minute in [0] * before + [when] * now
     ]
     spikes = report("block_spikes", device_log=log).where("window_start > 0")
-    assert_same_rows(spikes, [("even", HOUR_MS, 10, 60, 1), ("past", HOUR_MS + MINUTE_MS, 10, 0, 1)])
+    assert_same_rows(
+        spikes, [("even", HOUR_MS, 10, 60, 1), ("past", HOUR_MS + MINUTE_MS, 10, 0, 1)]
+    )
 
 
 def test_drift_takes_the_lower_median_and_counts_more_than_a_minute_as_far(report):
@@ -72,7 +74,9 @@ def test_top_words_end_at_ten_and_break_ties_by_code_point(report):
 
 
 def test_a_word_is_new_in_its_earliest_hour_whenever_that_arrives(report):
-    growth = report("vocabulary_growth", text_log=[(HOUR_MS, None, "a b b"), (HOUR_MS - 1, None, "a")])
+    growth = report(
+        "vocabulary_growth", text_log=[(HOUR_MS, None, "a b b"), (HOUR_MS - 1, None, "a")]
+    )
     assert_same_rows(growth, [(0, 1, 1, 1, 1), (HOUR_MS, 3, 2, 1, 2)])
 
 

@@ -115,7 +115,9 @@ def test_no_version_is_lost_to_compaction(spark, tmp_path):
     for batch, (key, ms) in enumerate(times):
         table.add(spark.createDataFrame([(0, key, batch, ms, False)], UPDATE_SCHEMA), batch)
     for key, ms in times:
-        wanted = spark.range(1).select(F.lit(key).alias("record_key"), F.lit(ms + 1).alias("event_ms"))
+        wanted = spark.range(1).select(
+            F.lit(key).alias("record_key"), F.lit(ms + 1).alias("event_ms")
+        )
         assert (key, ms) in table.versions_for(wanted).select("record_key", "event_ms").collect()
 
 
@@ -131,7 +133,9 @@ def test_a_large_table_is_rewritten_only_once_half_of_it_has_changed(spark, tmp_
 def test_a_table_is_put_back_if_its_successor_cannot_be_moved(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(Exception, match="missing"):
-        Folder(spark, str(tmp_path / "table")).replace_with(Folder(spark, str(tmp_path / "missing")))
+        Folder(spark, str(tmp_path / "table")).replace_with(
+            Folder(spark, str(tmp_path / "missing"))
+        )
     assert spark.read.parquet(str(tmp_path / "table")).count() == 3
 
 
@@ -144,7 +148,9 @@ def test_a_job_releases_its_own_stages_and_no_others(spark, tmp_path):
 
 
 def test_a_jobs_settings_stay_out_of_the_callers_session(spark):
-    session = job_session(spark, {"spark.tidelog.example": "1", "spark.sql.shuffle.partitions": "1"})
+    session = job_session(
+        spark, {"spark.tidelog.example": "1", "spark.sql.shuffle.partitions": "1"}
+    )
     assert session.conf.get("spark.tidelog.example") == "1"
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.tidelog.example", None) is None

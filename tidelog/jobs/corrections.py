@@ -81,8 +81,8 @@ def _changed_rows(stored: DataFrame, events: DataFrame, window_ms: int) -> DataF
     fallback = F.struct(F.col("previous_last_seen_ms").alias("last_seen_ms"))
     recounted = with_global_history(together.withColumn("history", fallback), window_ms)
 
-    # A row that is here for its block may lack the other rows of its device, and the other way round.
-    # Its recount is then too low and its stored value still right, so the greater one holds.
+    # A row that is here for its block may lack the other rows of its device, and the other way
+    # round. Its recount is then too low and its stored value still right, so the greater one holds.
     seen_ms = F.greatest("previous_ms", F.when(F.col("was_seen"), F.col("previous_last_seen_ms")))
     repaired = recounted.withColumns(
         {

@@ -30,7 +30,9 @@ def as_total_lines(counts: DataFrame, count: str) -> DataFrame:
 def decode_total_lines(lines: DataFrame, count: str) -> DataFrame:
     """The `word` and the count of each `line` of `as_total_lines`, and the line."""
     number = F.substring_index("line", " ", -1).cast("bigint")
-    return lines.select(F.substring_index("line", " ", 1).alias("word"), number.alias(count), "line")
+    return lines.select(
+        F.substring_index("line", " ", 1).alias("word"), number.alias(count), "line"
+    )
 
 
 def as_event_lines(documents: DataFrame) -> DataFrame:

@@ -100,9 +100,9 @@ def with_history(
 def _with_measures(events: DataFrame, earlier: EarlierHistory) -> DataFrame:
     """Add `newest_ms`, a time in the partition's newest window, both full counts and `previous_ms`.
 
-    If every partition fits a task, one shuffle serves all four. Cutting partitions into slices would
-    carry every device through every slice, so larger inputs are shuffled twice instead, by block and
-    by device, and only keys that are hot themselves are sliced.
+    If every partition fits a task, one shuffle serves all four. Cutting partitions into slices
+    would carry every device through every slice, so larger inputs are shuffled twice instead, by
+    block and by device, and only keys that are hot themselves are sliced.
     """
     time, one, by_offset = F.col("event_ms"), F.lit(1), ["log_offset"]
     by_partition = OrderedPass(

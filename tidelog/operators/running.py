@@ -86,8 +86,8 @@ def with_preceding(
 class OrderedPass:
     """The two steps of `with_preceding`: planning from some rows, and running over them.
 
-    In between, the rows may gain columns. So several passes can be planned from one stored input and
-    then chained, without computing or storing the result of one for the planning of the next.
+    In between, the rows may gain columns. So several passes can be planned from one stored input
+    and then chained, without computing or storing the result of one for the planning of the next.
     """
 
     def __init__(

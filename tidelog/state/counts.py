@@ -70,13 +70,16 @@ class WindowCountTable(CountTable, WindowedTable):
 class OpenWindowCounts(CountTable):
     """Counts per block, partition and window.
 
-    Compaction releases the windows that started `lifetime_ms` or more behind their partition's clock.
+    Compaction releases the windows that started `lifetime_ms` or more behind their partition's
+    clock.
     """
 
     releases_rows = True
 
     def __init__(self, spark: SparkSession, path: str, clock: PartitionClock, lifetime_ms: int):
-        super().__init__(spark, path, "record_key string, log_partition bigint, window_start bigint")
+        super().__init__(
+            spark, path, "record_key string, log_partition bigint, window_start bigint"
+        )
         self._clock, self._lifetime_ms = clock, lifetime_ms
 
     def _next_base(self, batch: int, pending: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ class HistoryState:
     def _maybe_counted(self, ticks: DataFrame, batch: int) -> DataFrame:
         """The ticks of windows that were open before the batch; no others have a stored count."""
         was_open = F.col("newest_ms").between(F.col("window_start"), F.col("expires_ms") - 1)
-        return ticks.join(self._clock.newest_ms("newest_ms", batch), "log_partition").where(was_open)
+        clock = self._clock.newest_ms("newest_ms", before=batch)
+        return ticks.join(clock, "log_partition").where(was_open)
 
     def _earlier(self, counters: DataFrame, last_seen: DataFrame, batch: int) -> EarlierHistory:
         if batch == 0:

@@ -16,7 +16,8 @@ from tidelog.storage.outputs import no_rows
 
 BATCH = "batch"
 
-# How long files stay after a later batch has replaced them. A reader of a running job has this long.
+# How long files stay after a later batch has replaced them. A reader of a running job has this
+# long.
 KEEP_REPLACED_SETTING = "spark.tidelog.keepReplacedSeconds"
 _KEEP_REPLACED_SECONDS = "900"
 

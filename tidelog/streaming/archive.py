@@ -28,7 +28,9 @@ _FIGURES = {
     "value_bytes": F.sum,
     "value_checksum": F.sum,
 }
-_MANIFEST_SCHEMA = ", ".join(["log_name string", *(f"{n} bigint" for n in (*_ENTRY[1:], *_FIGURES))])
+_MANIFEST_SCHEMA = ", ".join(
+    ["log_name string", *(f"{n} bigint" for n in (*_ENTRY[1:], *_FIGURES))]
+)
 
 
 class ArchiveMismatch(RuntimeError):
@@ -45,9 +47,9 @@ def start_archiving(
 ) -> RunningJob:
     """Append the records of named logs, unchanged, to `archive/logs/<name>`, in folders by UTC day.
 
-    Such a folder is a source for any job, and a filter on `day_start` reads one day alone. A batch's
-    files are read back and checked before they become visible. Then `archive/manifest` gets the new
-    counts, offsets and checksums of each log, partition and day.
+    Such a folder is a source for any job, and a filter on `day_start` reads one day alone. A
+    batch's files are read back and checked before they become visible. Then `archive/manifest` gets
+    the new counts, offsets and checksums of each log, partition and day.
     """
     job = StreamJob(spark, archive, progress, pace)
     manifest = archive_manifest(spark, archive)
@@ -63,12 +65,16 @@ def start_archiving(
 
     def take(records: DataFrame, batch: int) -> None:
         with cached(records, fill=False), cached(_describe(records)) as entries:
-            run_together(spark, *(partial(store, records, entries, batch, name) for name in sources))
+            run_together(
+                spark, *(partial(store, records, entries, batch, name) for name in sources)
+            )
             manifest.replace(_combine(entries.unionByName(manifest.read(before=batch))), batch)
 
     logs = (job.read(sources[name]).withColumn("log_name", F.lit(name)) for name in sorted(sources))
     day = window_start(DAY_MS, F.unix_millis("record_ts"))
-    return job.start_unchecked(reduce(DataFrame.unionByName, logs).withColumn("day_start", day), take)
+    return job.start_unchecked(
+        reduce(DataFrame.unionByName, logs).withColumn("day_start", day), take
+    )
 
 
 def verify_archive(spark: SparkSession, archive: str) -> None:

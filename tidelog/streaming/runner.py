@@ -86,7 +86,8 @@ class StreamJob:
 
         `written` is where a job that leaves no reports shows which batches it has finished.
         """
-        finished = written.numbers() if written else Intake(self.spark, self.output).finished_batches()
+        intake = Intake(self.spark, self.output)
+        finished = written.numbers() if written else intake.finished_batches()
         is_new = not Folder(self.spark, f"{self.progress}/checkpoints").exists()
         if is_new and finished:
             raise ValueError(f"{self.output} holds batches that {self.progress} knows nothing of")

@@ -94,8 +94,8 @@ def start_total_updates(
 ) -> RunningJob:
     """For every occurrence, append its word's new all-time count to `output/updates` as text.
 
-    A line reads `word count`. A batch's words are counted first and their rises expanded afterwards,
-    so a frequent word costs no task more than any other.
+    A line reads `word count`. A batch's words are counted first and their rises expanded
+    afterwards, so a frequent word costs no task more than any other.
     """
     job = StreamJob(spark, output, progress, pace).claim("total_updates")
     totals = CountTable(spark, f"{job.state_path}/totals", "word string")
