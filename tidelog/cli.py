@@ -18,6 +18,7 @@ from tidelog.jobs import (
     documents,
     history,
     learning,
+    lists,
     lookups,
     summaries,
     words,
@@ -84,6 +85,7 @@ JOBS: dict[str, Callable] = {
     "version-table": change_logs.build_version_table,
     "compact": change_logs.compact_log,
     "apply-changes": change_logs.apply_new_changes,
+    "list-devices": lists.list_devices,
     "count-blocks": lookups.backfill_block_counts,
     "look-up-words": lookups.answer_word_requests,
     "look-up-blocks": lookups.answer_block_requests,

@@ -7,10 +7,11 @@ from tidelog.columns import POSITION
 from tidelog.functions.labels import label_text
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.jobs import learning, summaries
+from tidelog.jobs.lists import LIST_KEYS, list_devices
 from tidelog.operators.counts import count_windows, with_window_end
 from tidelog.operators.documents import decode_published
 from tidelog.operators.joins import join_final_window_count
-from tidelog.operators.lists import list_segments, whole_lists
+from tidelog.operators.lists import whole_lists
 from tidelog.operators.stamping import COUNT_LABEL
 from tidelog.plans.dataset import Dataset, table_path
 from tidelog.reports import blocks as reports
@@ -36,10 +37,8 @@ def stream_key_count_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_list_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices of each partition, block and minute, in the order in which their events came."""
-    events = Dataset(spark, data_dir).staged_events()
-    windowed = events.withColumn("window_start", window_start(MINUTE_MS))
-    keys = ["log_partition", "record_key", "window_start"]
-    lists = whole_lists(list_segments(windowed, keys, ["log_offset"], F.col("device_id")), keys)
+    segments = list_devices(spark, table_path(data_dir, "device_log"), scratch_folder(spark))
+    lists = whole_lists(segments, LIST_KEYS)
     return lists.withColumnsRenamed({"item_count": "event_count", "items": "device_ids"})
 
 

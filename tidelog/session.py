@@ -42,7 +42,8 @@ def job_session(spark: SparkSession, defaults: Mapping[str, str] | None = None)
     if all(spark.conf.get(name, None) is not None for name in wanted):
         return spark
     session = spark.newSession()
+    # Unlike `conf.set`, this also copies the application's settings that a builder has overridden.
+    settings = session._jsparkSession.sessionState().conf()
     for name, value in {**wanted, **spark.conf.getAll}.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+        settings.setConfString(name, value)
     return session

@@ -8,9 +8,13 @@ from tidelog.storage.folders import Folder
 
 _FILE = "settings.json"
 
+# Raised whenever state is stored differently, so that no job continues from state it would misread.
+_LAYOUT = 2
+
 
 def pin_settings(spark: SparkSession, path: str, **settings: str | int | None) -> None:
     """Save the settings that give a job's state its meaning, or check them against those saved."""
+    settings = {**settings, "layout": _LAYOUT}
     folder = Folder(spark, f"{path}/settings")
     if not folder.exists():
         with folder.draft() as draft:

@@ -113,3 +113,8 @@ class BatchLog:
             return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.folders.root.path, **options)
         return reader.load([self.folders.path(batch) for batch in chosen], self._format, schema)
+
+    def follow(self, session: SparkSession) -> DataFrame:
+        """The rows as a stream of the given session, without their batch numbers."""
+        path = self.folders.root.path
+        return session.readStream.load(path, self._format, self.schema, recursiveFileLookup=True)

@@ -54,8 +54,7 @@ class KeyedState:
         return self._spark.read.schema(self._schema).parquet(answers)
 
     def _held(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._inbox.schema)
-        messages = reader.option("recursiveFileLookup", True).parquet(self._inbox.folders.root.path)
+        messages = self._inbox.follow(self._spark)
         values = [name for name in self._schema.names if name not in self._keys]
         return messages.groupBy(self._keys).agg(
             *(F.max_by(name, "version").alias(name) for name in values),

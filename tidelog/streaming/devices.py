@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.functions.times import HOUR_MS, MINUTE_MS, watermark_shift
+from tidelog.functions.times import HOUR_MS, MINUTE_MS
 from tidelog.operators.alerts import SILENCE_ALERT_SCHEMA, silence_alerts
 from tidelog.operators.counts import count_windows
-from tidelog.operators.validation import accepted, check_events, slim
+from tidelog.operators.validation import check_events, slim
 from tidelog.state.counts import WindowCountTable
 from tidelog.storage.batches import BatchLog
 from tidelog.streaming.runner import Pace, RunningJob, StreamJob
@@ -59,11 +59,13 @@ def start_silence_alerts(
     Time is the newest event's, of any device. Batches should arrive in time order: an event that
     comes after its device's alert doesn't take the alert back.
     """
-    job = StreamJob(spark, output, progress, pace)
-    job.claim("silence_alerts", silence_ms=silence_ms, shift_ms=watermark_shift())
-    checked = check_events(job.read(source))
-    alerts = silence_alerts(accepted(checked), silence_ms)
-    return job.start_aggregation(slim(checked), alerts, "append", silence_alert_log(spark, output))
+    job = StreamJob(spark, output, progress, pace).claim("silence_alerts", silence_ms=silence_ms)
+    return job.start_relayed(
+        slim(check_events(job.read(source)), "device_id"),
+        "device_id string, event_ms bigint",
+        lambda sightings: silence_alerts(sightings, silence_ms),
+        silence_alert_log(spark, output),
+    )
 
 
 def silence_alert_log(spark: SparkSession, output: str) -> BatchLog:

@@ -1,7 +1,7 @@
 """Starting and stopping the streaming queries of a job."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -109,19 +109,40 @@ class StreamJob:
     def start_aggregation(
         self, checked: DataFrame, aggregated: DataFrame, output_mode: str, log: BatchLog
     ) -> RunningJob:
-        """Append an aggregation whose state Spark holds to `log`; a second query quarantines."""
+        """Append an aggregation whose state Spark holds to `log`.
 
-        def publish(rows: DataFrame, batch: int) -> None:
-            if log.folders.has(batch):
-                # Spark saves a batch's state only if the batch is computed.
-                compute(rows)
-            else:
-                log.append(rows, batch)
-
-        writer = aggregated.writeStream.outputMode(output_mode).foreachBatch(publish)
+        A second query reads the source too, to quarantine, so this suits records that are cheap to
+        check.
+        """
+        writer = aggregated.writeStream.outputMode(output_mode).foreachBatch(partial(_publish, log))
         aggregation = self._launch(writer, "aggregation")
         return RunningJob([aggregation, *self.start(checked, lambda *_: None).queries])
 
+    def start_relayed(
+        self,
+        checked: DataFrame,
+        schema: str,
+        aggregate: Callable[[DataFrame], DataFrame],
+        log: BatchLog,
+    ) -> RunningJob:
+        """Append an aggregation whose state Spark holds to `log`, decoding the source only once.
+
+        Each batch leaves the columns in `schema` in a relay folder, and lets the aggregation catch
+        up with that.
+        """
+        relay = BatchLog(self.spark, f"{self.state_path}/relay", schema)
+        checkpoint = f"{self.progress}/checkpoints/aggregation"
+
+        def pass_on(records: DataFrame, batch: int) -> None:
+            relay.append(records, batch)
+            writer = aggregate(relay.follow(self._session)).writeStream
+            launch(
+                writer.foreachBatch(partial(_publish, log)), checkpoint, Pace()
+            ).awaitTermination()
+            relay.folders.retire(lambda number: number < batch)
+
+        return self.start(checked, pass_on)
+
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         return launch(writer, f"{self.progress}/checkpoints/{name}", self.pace)
 
@@ -136,6 +157,14 @@ def launch(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQu
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _publish(log: BatchLog, rows: DataFrame, batch: int) -> None:
+    if log.folders.has(batch):
+        # Spark saves a batch's state only if the batch is computed.
+        compute(rows)
+    else:
+        log.append(rows, batch)
+
+
 def _await_end_of_batch(query: StreamingQuery) -> None:
     """Wait until the query is idle or, if it has a backlog, has just finished a batch."""
 

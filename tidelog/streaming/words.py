@@ -133,9 +133,8 @@ def start_closed_word_count(
     A count can only be final by a clock that all partitions share, so this job uses Spark's
     watermark, which also releases the state of closed windows.
     """
-    job, shift_ms = StreamJob(spark, output, progress, pace), watermark_shift(window_ms)
-    job.claim("closed_word_count", window_ms=window_ms, shift_ms=shift_ms)
-    checked = check_lines(job.read(source))
+    job = StreamJob(spark, output, progress, pace).claim("closed_word_count", window_ms=window_ms)
+    checked, shift_ms = check_lines(job.read(source)), watermark_shift(window_ms)
     closed = (
         counts.tokenize(accepted(checked))
         .withColumn("shifted", F.timestamp_millis(F.col("event_ms") + shift_ms))
