@@ -37,17 +37,18 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 _BLOCK_BYTES = 1 << 18
 _MIN_FILE_TOKENS = 1 << 20
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_390_000
 
-# Its encoding tells whether a tokenizer sees the white space between words.
-_PROBE = "One two,  three\n4 5 it 's\t(é) ".encode()
+# Its encoding tells whether a tokenizer sees case, white space, or punctuation as part of a word.
+_PROBE = "One TWO,  three.\n4 5. it 's it's\t(é) É, etc.) x<|endoftext|>! ".encode()
+_CLOSING_MARKS = b'.,;:!?)"'
 
 
 class TextEncoder:
     """A tokenizer of the `tokenizers` library that ends each text with `end_id`.
 
     `by_word` encodes each distinct word once, which is many times faster. It is for tokenizers that
-    split at white space and drop it; others are refused.
+    lower-case, drop white space and part punctuation from letters; others are refused.
     """
 
     def __init__(self, path: str, end_id: int, *, by_word: bool = False):
@@ -77,7 +78,14 @@ class TextEncoder:
 
     @cached_property
     def _words(self) -> Memo:
-        return Memo(self._encode_whole, _REMEMBERED_WORDS)
+        return Memo(self._encode_word, _REMEMBERED_WORDS)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """Forms that differ only by a capital or by closing marks share one call of the tokenizer."""
+        stem = word.rstrip(_CLOSING_MARKS)
+        if stem.lower() == word or not stem.decode(errors="replace").isalpha():
+            return self._encode_whole(word)
+        return self._words[stem.lower()] + self._words[word[len(stem) :]]
 
     def _encode_whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -110,7 +118,7 @@ def write_token_files(
     by_frequency = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     ranked_ids = spark.sparkContext.broadcast(by_frequency.astype("<u4"))
     total = int(counts.sum())
-    files = max(total // file_tokens + 1, min(4 * core_count(spark), total // _MIN_FILE_TOKENS))
+    files = max(total // file_tokens + 1, min(8 * core_count(spark), total // _MIN_FILE_TOKENS))
     ordered = encoded.repartitionByRange(files, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
     write_files(
         ordered.select("doc_id", "ids"),
