@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, sample_rows, with_clashes
 from tidelog.llm import queries, varbyte
-from tidelog.llm.token_files import TextEncoder, read_token_files, write_token_files
+from tidelog.llm.text_encoder import TextEncoder
+from tidelog.llm.token_files import read_token_files, write_token_files
 from tidelog.llm.vocabularies import Memo, vocabulary_path
 
 
@@ -28,6 +30,11 @@ def ids_of():
     return lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)
 
 
+def encoded(encoder, text):
+    batch = pa.array([b"another text", text.encode()])
+    return np.frombuffer(encoder.encode(batch.slice(1))[0].as_py(), encoder.id_type).tolist()
+
+
 @given(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
 def test_integers_survive_the_coding(values):
     assert varbyte.decode(*varbyte.encode(np.array(values)), len(values)).tolist() == values
@@ -44,7 +51,13 @@ def test_lengths_are_kept_apart_from_the_data():
 @given(st.lists(st.sampled_from([*" \n\t.,!)\"'sAΣİé\u0301\u00a07", "<|endoftext|>"]) | st.text()))
 def test_encoding_by_word_changes_no_id(encoder, ids_of, parts):
     text = "".join(parts)
-    assert tuple(np.frombuffer(encoder.encode(text.encode()), encoder.id_type)) == ids_of(text)
+    assert tuple(encoded(encoder, text)) == ids_of(text)
+
+
+def test_encoding_by_word_is_right_for_characters_of_all_scripts(encoder, ids_of):
+    points = [*range(0x3000), *range(0x3000, 0xD800, 37), *range(0xE000, 0x20000, 37)]
+    text = " ".join(f"{letter}x{letter}{letter}." for letter in map(chr, points))
+    assert tuple(encoded(encoder, text)) == ids_of(text)
 
 
 def test_a_tokenizer_that_keeps_spaces_is_applied_to_whole_texts_only():
@@ -53,7 +66,7 @@ def test_a_tokenizer_that_keeps_spaces_is_applied_to_whole_texts_only():
         TextEncoder(path, 2, by_word=True)
     wide = TextEncoder(path, 70_000)
     expected = [*Tokenizer.from_file(path).encode("a b").ids, 70_000]
-    assert np.frombuffer(wide.encode(b"a b"), wide.id_type).tolist() == expected
+    assert encoded(wide, "a b") == expected
 
 
 def test_a_memo_stays_within_its_capacity():

@@ -16,6 +16,7 @@ from tidelog.llm import (
     warc,
 )
 from tidelog.llm.byte_pairs import BytePairCodec, Vocabulary
+from tidelog.llm.text_encoder import TextEncoder
 from tidelog.storage.outputs import write_table
 from tidelog.storage.scratch import scratch_scope
 
@@ -88,7 +89,7 @@ def write_tokens(
     by_word: bool = False,
 ) -> None:
     """Write the documents as compact token files, in the order of their ids."""
-    encoder = token_files.TextEncoder(tokenizer, end_id, by_word=by_word)
+    encoder = TextEncoder(tokenizer, end_id, by_word=by_word)
     token_files.write_token_files(spark.read.parquet(source), output, encoder)
 
 

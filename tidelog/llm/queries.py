@@ -16,6 +16,7 @@ from tidelog.llm import (
     warc,
 )
 from tidelog.llm.byte_pairs import BytePairCodec, Vocabulary
+from tidelog.llm.text_encoder import TextEncoder
 from tidelog.llm.vocabularies import vocabulary_path
 from tidelog.plans.dataset import table_path
 from tidelog.storage.scratch import scratch_folder
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and list each one's place and checksum as read back."""
     folder = scratch_folder(spark)
-    encoder = token_files.TextEncoder(vocabulary_path(WORD_VOCABULARY), END_ID, by_word=True)
+    encoder = TextEncoder(vocabulary_path(WORD_VOCABULARY), END_ID, by_word=True)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
     written = token_files.read_token_files(spark, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -11,21 +11,18 @@ and the ranks are coded as in `varbyte`. A file stands alone; its numbers are li
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
-from pathlib import Path
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidelog.execution import core_count
 from tidelog.llm import varbyte
 from tidelog.llm.filesets import read_files, read_manifest, write_files
-from tidelog.llm.vocabularies import Memo
-from tidelog.llm.workers import in_groups, per_value, rows_of, utf8
+from tidelog.llm.text_encoder import TextEncoder
+from tidelog.llm.workers import in_groups, per_slice, rows_of, utf8
 from tidelog.storage.scratch import scratch_scope, stage
 
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
@@ -35,64 +32,9 @@ _FILE_HEADER = struct.Struct("<8sI")
 _BLOCK_HEADER = struct.Struct("<IQQI")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
+_TEXTS_AT_ONCE = 5_000
 _BLOCK_BYTES = 1 << 18
 _MIN_FILE_TOKENS = 1 << 20
-_REMEMBERED_WORDS = 1_390_000
-
-# Its encoding tells whether a tokenizer sees case, white space, or punctuation as part of a word.
-_PROBE = "One TWO,  three.\n4 5. it 's it's\t(é) É, etc.) x<|endoftext|>! ".encode()
-_CLOSING_MARKS = b'.,;:!?)"'
-
-
-class TextEncoder:
-    """A tokenizer of the `tokenizers` library that ends each text with `end_id`.
-
-    `by_word` encodes each distinct word once, which is many times faster. It is for tokenizers that
-    lower-case, drop white space and part punctuation from letters; others are refused.
-    """
-
-    def __init__(self, path: str, end_id: int, *, by_word: bool = False):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self.id_count = max(*self._tokenizer.get_vocab().values(), end_id) + 1
-        self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self._end = self._pack([end_id])
-        if by_word and self.encode(_PROBE) != self._encode_whole(_PROBE) + self._end:
-            raise ValueError(f"{path} keeps white space, so it can't be applied word by word")
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k not in ("_tokenizer", "_words")}
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text and the end id, packed as `id_type`."""
-        if self._by_word:
-            return b"".join(map(self._words.__getitem__, text.split())) + self._end
-        return self._encode_whole(text) + self._end
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _words(self) -> Memo:
-        return Memo(self._encode_word, _REMEMBERED_WORDS)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """Forms that differ only by a capital or by closing marks share one call of the tokenizer."""
-        stem = word.rstrip(_CLOSING_MARKS)
-        if stem.lower() == word or not stem.decode(errors="replace").isalpha():
-            return self._encode_whole(word)
-        return self._words[stem.lower()] + self._words[word[len(stem) :]]
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return self._pack(encoding.ids)
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
 
 
 @scratch_scope()
@@ -108,7 +50,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     shared, id_type = spark.sparkContext.broadcast(encoder), encoder.id_type
-    ids = per_value(lambda text: shared.value.encode(text), "binary", utf8("text"))
+    ids = per_slice(
+        lambda texts: shared.value.encode(texts), "binary", utf8("text"), _TEXTS_AT_ONCE
+    )
     encoded = docs.select(F.col("doc_id").cast("long"), ids.alias("ids"))
     # The row number lets a run of equal rows spread over files.
     ties = {"ids_hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
@@ -119,7 +63,8 @@ def write_token_files(
     ranked_ids = spark.sparkContext.broadcast(by_frequency.astype("<u4"))
     total = int(counts.sum())
     files = max(total // file_tokens + 1, min(8 * core_count(spark), total // _MIN_FILE_TOKENS))
-    ordered = encoded.repartitionByRange(files, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
+    order = ("doc_id", *ties)
+    ordered = encoded.repartitionByRange(files, *order).sortWithinPartitions(*order)
     write_files(
         ordered.select("doc_id", "ids"),
         path,

@@ -40,15 +40,20 @@ def per_value(function: Callable[[Any], Any], result_type: str, values: Column)
     return per_slice(apply, result_type, values)
 
 
-def per_slice(function: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """Apply a function to short Arrow slices of a column."""
+def per_slice(
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    values: Column,
+    slice_rows: int = _SLICE_ROWS,
+) -> Column:
+    """Apply a function to slices of a column's Arrow batches."""
     supply_package(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _SLICE_ROWS):
-                yield function(batch.slice(start, _SLICE_ROWS))
+            for start in range(0, len(batch), slice_rows):
+                yield function(batch.slice(start, slice_rows))
 
     # The mark keeps the optimizer from copying the call into filters and other projections.
     return apply.asNondeterministic()(values)
