@@ -5,13 +5,14 @@ document of the window's size contains it if enough of those shingles recur ther
 may miss k shingles must have one of any k + 1, so only each window's k + 1 rarest shingles, its
 prefix, are joined to the corpus. See Chaudhuri et al. (2006) and Xiao et al. (2008).
 
-The corpus is scanned twice, to count the benchmark's shingles and to join, and is never shuffled.
+The corpus is scanned twice, to count the benchmark's shingles and to join. The join is map-side.
 """
 
 import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.barriers import in_steps
 from tidelog.llm.arrays import running_greatest
+from tidelog.llm.lookups import DEMAND, Lookup
 from tidelog.llm.workers import per_value, rows_of, supply_package, utf8
 from tidelog.operators.running import Total, with_preceding
 from tidelog.storage.scratch import stage
@@ -92,12 +94,17 @@ def _with_overlap(
     docs: DataFrame, row: Column, benchmark: DataFrame, rule: OverlapRule, block_bytes: int
 ) -> DataFrame:
     texts = docs.select(row.alias("row"), utf8("text").alias("text"))
-    found = texts.withColumn("blocks", F.array().cast(f"array<struct<{_MATCHES}>>"))
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        # Staging between blocks keeps more than one index from being in memory at a time.
-        found = stage(found) if number else found
-        matches = _matches(texts, _Windows(items, rule))
-        found = found.withColumn("blocks", F.array_append("blocks", matches))
+    indexed = (_matches(texts, _Windows(items, rule)) for items in _blocks(benchmark, block_bytes))
+    first = next(indexed)
+    blocks = F.array(F.col("matches"))
+    # Further blocks take a pass each, with one index in memory at a time, and store only their
+    # hits.
+    if further := [stage(_hits(texts, matches)) for matches in indexed]:
+        hits = reduce(DataFrame.union, further).groupBy("text_key")
+        hits = hits.agg(F.collect_list("matches").alias("further"), F.max("count").alias(DEMAND))
+        texts = Lookup(hits, "text_key").join(texts.select("*", _text_key()))
+        blocks = F.coalesce(F.concat(blocks, "further"), blocks)
+    found = texts.withColumn("matches", first).withColumn("blocks", blocks)
 
     merged = found.select(
         "row",
@@ -111,6 +118,16 @@ def _with_overlap(
     return counted.withColumn("contaminated", contaminated)
 
 
+def _hits(texts: DataFrame, matches: Column) -> DataFrame:
+    """The `matches` of each distinct text that has any, and the `count` of its copies."""
+    found = texts.withColumn("matches", matches).where(F.size("matches.spans") > 0)
+    return found.groupBy(_text_key(), "matches").count()
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("text_key")
+
+
 def _covered(spans: Column) -> Column:
     """The size of the union of sorted ranges."""
     reaches = F.slice(running_greatest(spans["end"]), 1, F.size(spans))
@@ -118,7 +135,7 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(gains, F.lit(0).cast("long"), lambda n, gain: n + F.greatest(gain, F.lit(0)))
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
     size = F.length("text") + F.length(utf8("item_id")) + _ITEM_OVERHEAD_BYTES
     if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
@@ -256,7 +273,7 @@ class _PrefixIndex:
         return {
             "n_words": len(words),
             "spans": list(map(tuple, borders.reshape(-1, 2).tolist())),
-            "item_ids": list(item_ids - {None}),
+            "item_ids": sorted(item_ids - {None}),
         }
 
     def _candidates(
