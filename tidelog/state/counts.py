@@ -1,5 +1,7 @@
 """Tables of counts and of list items that batches add to."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +29,8 @@ class CountTable(StateTable):
     def add(self, counts: DataFrame, batch: int) -> DataFrame:
         """Add a batch's `count` per key, and return the rows that changed."""
         previous = F.coalesce(F.max_by("count", BATCH), F.lit(0))
-        with cached(counts, fill=False):
+        # Only a lookup in a large table reads the counts a second time.
+        with nullcontext() if self._is_small(before=batch) else cached(counts, fill=False):
             changed = (
                 self._stored_for(counts, before=batch)
                 .unionByName(counts.withColumnRenamed("count", "added"), allowMissingColumns=True)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.execution import Step, cached, run_together
+from tidelog.execution import Step, run_together
 from tidelog.operators.history import CounterWindows, EarlierHistory, with_history
 from tidelog.state.clock import ExpiringTable, PartitionClock
 from tidelog.storage.batches import BatchFolders
@@ -58,19 +58,17 @@ class HistoryState:
             lambda: self._counters.read_for(self._maybe_counted(ticks, batch), before=batch),
             lambda: self._last_seen.read_for(events, before=batch),
         )
-        with cached(counters, fill=False), cached(last_seen, fill=False):
-            earlier = self._earlier(counters, last_seen, batch)
-            _, history = run_together(
-                self._spark,
-                lambda: self._clock.advance(events, batch),
-                lambda: with_history(events, self._windows, earlier),
-            )
-            run_together(
-                self._spark,
-                lambda: publish(history, batch),
-                lambda: self._save_counters(ticks, counters, batch),
-                lambda: self._save_last_seen(events, batch),
-            )
+        _, history = run_together(
+            self._spark,
+            lambda: self._clock.advance(events, batch),
+            lambda: with_history(events, self._windows, self._earlier(counters, last_seen, batch)),
+        )
+        run_together(
+            self._spark,
+            lambda: publish(history, batch),
+            lambda: self._save_counters(ticks, counters, batch),
+            lambda: self._save_last_seen(events, batch),
+        )
         self._finished.mark(batch)
 
     def _ticks(self, events: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tidelog.operators.broadcasts import narrow_to_keys
 from tidelog.storage.batches import BATCH, BatchFolders, BatchLog
 from tidelog.storage.keyed_state import KeyedState
 from tidelog.storage.outputs import no_rows
+from tidelog.storage.scratch import stage
 
 _PART = "part"
 
@@ -201,8 +202,13 @@ class StateTable(KeyedTable):
             self._exchange(before=batch + 1)
 
     def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """At least the current rows of the `wanted` keys. Only the table's own job may ask."""
-        return self._newest(self._stored_for(wanted, before))
+        """At least the current rows of the `wanted` keys, in a form that is cheap to read again.
+
+        Only the table's own job may ask.
+        """
+        stored = self._stored_for(wanted, before)
+        # In one partition, a small table's changes are merged without a shuffle.
+        return self._newest(stored.coalesce(1) if self._is_small(before) else stored)
 
     def _stored_for(self, wanted: DataFrame, before: int | None) -> DataFrame:
         upcoming = self._changes.last_batch() + 1
@@ -210,7 +216,7 @@ class StateTable(KeyedTable):
             return self._stored(before)
         if before is not None and before < upcoming:
             # This batch is being repeated, and the store may hold its changes already.
-            return narrow_to_keys(self._stored(before), wanted.select(self.keys))
+            return stage(narrow_to_keys(self._stored(before), wanted.select(self.keys)))
         return self._exchange(upcoming, wanted).withColumn(BATCH, F.lit(upcoming - 1))
 
     def _is_small(self, before: int | None) -> bool:
