@@ -135,10 +135,9 @@ class StreamJob:
 
         def pass_on(records: DataFrame, batch: int) -> None:
             relay.append(records, batch)
-            writer = aggregate(relay.follow(self._session)).writeStream
-            launch(
-                writer.foreachBatch(partial(_publish, log)), checkpoint, Pace()
-            ).awaitTermination()
+            aggregated = aggregate(relay.follow(self._session))
+            writer = aggregated.writeStream.foreachBatch(partial(_publish, log))
+            launch(writer, checkpoint, Pace()).awaitTermination()
             relay.folders.retire(lambda number: number < batch)
 
         return self.start(checked, pass_on)
