@@ -33,6 +33,8 @@ LAYOUTS = {
     "nameless comments": f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{prose(4, 150)}<p>{OTHER}",
     "comments outweigh": f"<article>{ARTICLE}</article><section>{COMMENTS}</section>",
     "flat page": f"<div>We bake</div>{MENU}{ARTICLE}{MENU}<div>Since 2031</div>",
+    "misleading wrapper": f'<div class="sidebar-left"><article>{ARTICLE}</article>{OTHER}</div>',
+    "teaser first": f"<article><h1>Teaser</h1>{OTHER}</article><article>{ARTICLE}</article>",
     "table": f"<table><tr><td>{MENU}<td>{'<br>'.join(LINES)}<td>{OTHER}<tr><td>{OTHER}</table>",
     "heading outside": f"<div>{MENU}</div><h1>{LINES[0]}</h1><div>{BODY}</div><div>{OTHER}</div>",
     "furniture inside": f'<article><header><h1>{LINES[0]}</h1>By someone</header>'

@@ -62,8 +62,8 @@ _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# How many open elements are searched for one that a start tag ends.
-_IMPLIED_END_DEPTH = 32
+# A start tag affects only this many of the open elements, which keeps deep nesting cheap.
+_SEARCH_DEPTH = 32
 
 # The share of the content lines' text that a region must hold, by whether it is an `article` and
 # whether it has a main heading.
@@ -172,19 +172,23 @@ class _Line:
 
 
 def _content_region(page: "_PageReader", content: np.ndarray) -> _Element:
-    """The innermost `article` that holds enough of the content, or else any container that does.
+    """Of the containers that hold enough content, the fullest `article`, or else the innermost.
 
     One that has a main heading needs less, since what readers add may be longer than the article.
     """
     before = np.concatenate([[0], content.cumsum()]) / content.sum()
     headings = np.cumsum([0, *(line.tag == "h1" and not line.is_furniture for line in page.lines)])
 
+    def share(element: _Element) -> float:
+        return before[element.end_line] - before[element.first_line]
+
     def holds_enough(element: _Element) -> bool:
         first, end = element.first_line, element.end_line
         has_heading = headings[end] > headings[first] and end - first > 1
-        return before[end] - before[first] >= _REGION_SHARES[element.tag == "article", has_heading]
+        return share(element) >= _REGION_SHARES[element.tag == "article", has_heading]
 
-    return min(filter(holds_enough, page.containers), key=lambda element: element.tag != "article")
+    candidates = list(filter(holds_enough, page.containers))
+    return max((c for c in candidates if c.tag == "article"), key=share, default=candidates[0])
 
 
 class _PageReader(HTMLParser):
@@ -206,6 +210,8 @@ class _PageReader(HTMLParser):
                 self._end_implied({"p"})
         if tag in _ENDED_BY:
             self._end_implied(_ENDED_BY[tag])
+        if tag == "h1" and not any(self._open_tags[other] for other in _FURNITURE - {"header"}):
+            self._reclaim_article()
         self._tags += 1
         if tag not in _VOID:
             self._open.append(self._element(tag, dict(attrs)))
@@ -262,10 +268,15 @@ class _PageReader(HTMLParser):
             in_article_header=parent.in_article_header or (is_header and parent.in_article),
         )
 
+    def _reclaim_article(self) -> None:
+        """An article with a main heading isn't furniture, even in a wrapper like "sidebar-left"."""
+        for element in self._open[-_SEARCH_DEPTH:]:
+            element.is_furniture &= not element.in_article
+
     def _end_implied(self, tags: set[str]) -> None:
         if not any(self._open_tags[tag] for tag in tags):
             return
-        for element in reversed(self._open[-_IMPLIED_END_DEPTH:]):
+        for element in reversed(self._open[-_SEARCH_DEPTH:]):
             if element.tag in tags:
                 while self._pop() is not element:
                     pass
