@@ -72,7 +72,7 @@ def test_a_tokenizer_that_keeps_spaces_is_applied_to_whole_texts_only():
 def test_a_memo_stays_within_its_capacity():
     memo = Memo(str.upper, capacity=2, longest_key=3)
     assert [memo[key] for key in ("a", "b", "c", "long")] == ["A", "B", "C", "LONG"]
-    assert list(memo) == ["c"]
+    assert list(memo) == ["a", "c"]
 
 
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, encoder, ids_of):

@@ -24,9 +24,10 @@ from tidelog.llm.workers import per_slice, per_value, utf8
 # The pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 1_390_000
-_REMEMBERED_PIECES = 170_000
-_REMEMBERED_PAIRS = 690_000
+# Together these take about 160 MB of each worker.
+_REMEMBERED_WORDS = 690_000
+_REMEMBERED_PIECES = 40_000
+_REMEMBERED_PAIRS = 340_000
 _NO_MERGE = float("inf")
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Hashable, Sized
+from itertools import islice
 from pathlib import Path
 from typing import Any
 from weakref import WeakValueDictionary
@@ -20,8 +21,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Memo(dict):
     """A function's results for short keys. A hit costs one dictionary lookup and no call.
 
-    When it is full it starts again, which bounds its memory; frequent keys soon return. A worker
-    outlives its jobs, so a new memo also empties the one that an earlier job kept for that
+    When it is full it keeps only the keys that came first, among which are the frequent ones. A
+    worker outlives its jobs, so a new memo empties the one that an earlier job kept for its
     function.
     """
 
@@ -37,6 +38,8 @@ class Memo(dict):
         value = self._function(key)
         if len(key) <= self._longest_key:
             if len(self) >= self._capacity:
+                earliest = dict(islice(self.items(), self._capacity // 2))
                 self.clear()
+                self.update(earliest)
             self[key] = value
         return value
