@@ -2,10 +2,12 @@
 
 Two base rules reject texts that are too short or too repetitive to measure. For the other texts,
 each signal's quartiles are sketched per language and source, and a text is rejected if a signal
-lies beyond its group's fences. Unlike cutting at a percentile, that takes nothing from a clean group.
+lies beyond its group's fences. Unlike cutting at a percentile, that takes nothing from a clean
+group.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
 _WINDOW_WORDS = 8
 
+# What texts are grouped by, from the narrowest group to the whole corpus.
+_LEVELS = (("lang", "source"), ("lang",), ())
+_MERGE_SALTS = 16
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -57,7 +63,8 @@ class QualityRules:
     """The base rules, and where fences go: `fence_spreads` interquartile ranges past a quartile.
 
     A group with fewer than `min_group_docs` texts takes its language's fences, and a language with
-    too few takes those of the corpus. A sketch's ranks are off by at most 1 / `sketch_accuracy`.
+    too few takes those of the corpus. Quartiles are exact for up to `sketch_size` texts; beyond
+    that the sketches are randomised, and ranks are off by about 1.5% at the default size.
     """
 
     min_words: int = 20
@@ -65,15 +72,15 @@ class QualityRules:
     signals: tuple[Signal, ...] = SIGNALS
     fence_spreads: float = 3.0
     min_group_docs: int = 50
-    sketch_accuracy: int = 10_000
+    sketch_size: int = 200
 
 
 def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's `doc_id`, the `COUNTS`, `base_failed`, `kept`, and its signals that are `outliers`.
+    """Each row's `doc_id`, the `COUNTS`, `base_failed`, `kept`, and the names of its `outliers`.
 
     Null and empty texts have no words and fail the base rules; long ones are measured whole. A null
-    `lang` or `source` is a value like any other. A signal that lies on a fence passes. Repeated rows
-    each count and each get a row. An empty table gives none, and other columns are ignored.
+    `lang` or `source` is a value like any other. A signal that lies on a fence passes. Repeated
+    rows each count and each get a row. An empty table gives none, and other columns are ignored.
     """
     measured = stage(_measured(docs, F.struct("doc_id"), rules))
     counts = (f"counts.{name}" for name in COUNTS)
@@ -90,8 +97,10 @@ def filter_by_quality(docs: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def group_fences(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The `fences` of each `group` that has its own: level 0 a source, 1 a language, 3 the corpus."""
-    return _fences(_measured(docs, F.struct("doc_id"), rules), rules).drop(DEMAND)
+    """The `fences` and `n_docs` of each group that has its own, and what it is `grouped_by`."""
+    levels = zip(_LEVELS, _fences(_measured(docs, F.struct("doc_id"), rules), rules))
+    named = (level.withColumn("grouped_by", F.lit(",".join(keys))) for keys, level in levels)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def text_counts(text: Column) -> Column:
@@ -160,37 +169,58 @@ def _measured(docs: DataFrame, row: Column, rules: QualityRules) -> DataFrame:
     return counted.withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
 
 
-def _fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each task sketches its own rows and the sketches are merged, so a hot source costs no more."""
+def _sketches(measured: DataFrame, rules: QualityRules) -> list[DataFrame]:
+    """`n_docs` and a KLL sketch of each signal, for each group of each of the `_LEVELS`.
+
+    Tasks sketch their own rows. Those sketches are merged in a tree, first by a salt, so that not
+    even those of a source that is in every task all meet in one.
+    """
+    size, names = rules.sketch_size, [signal.name for signal in rules.signals]
+    own = (F.kll_sketch_agg_float(s.value.cast("float"), size).alias(s.name) for s in rules.signals)
+    sketches = (
+        measured.where(~F.col("base_failed"))
+        .groupBy("lang", "source", F.spark_partition_id() % _MERGE_SALTS)
+        .agg(F.count("*").alias("n_docs"), *own)
+    )
+    levels = []
+    for keys in _LEVELS:
+        merged = (F.kll_merge_agg_float(name, size).alias(name) for name in names)
+        sketches = stage(sketches.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), *merged))
+        levels.append(sketches)
+    return levels
+
+
+def _fences(measured: DataFrame, rules: QualityRules) -> list[DataFrame]:
+    """For each of the `_LEVELS`, the `fences` and `n_docs` of its groups that are large enough."""
 
     def fence(signal: Signal) -> Column:
-        values = F.when(~F.col("base_failed"), signal.value)
-        quartiles = F.percentile_approx(values, [0.25, 0.75], rules.sketch_accuracy)
-        spread = F.greatest(quartiles[1] - quartiles[0], F.lit(signal.min_spread))
-        low = F.when(F.lit(signal.low_is_bad), quartiles[0] - rules.fence_spreads * spread)
-        high = F.when(F.lit(signal.high_is_bad), quartiles[1] + rules.fence_spreads * spread)
+        is_filled = F.kll_sketch_get_n_float(signal.name) > 0
+        lower, upper = (
+            F.when(is_filled, F.kll_sketch_get_quantile_float(signal.name, F.lit(rank)))
+            for rank in (0.25, 0.75)
+        )
+        reach = rules.fence_spreads * F.greatest(upper - lower, F.lit(signal.min_spread))
+        low = F.when(F.lit(signal.low_is_bad), lower - reach)
+        high = F.when(F.lit(signal.high_is_bad), upper + reach)
         return F.struct(low.alias("low"), high.alias("high")).alias(signal.name)
 
-    groups = measured.rollup("lang", "source").agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.struct(*map(fence, rules.signals)).alias("fences"),
-        F.count_if(~F.col("base_failed")).alias("n_docs"),
-        F.count("*").alias(DEMAND),
-    )
-    is_large = (F.col("n_docs") >= rules.min_group_docs) | (F.col("level") == 3)
-    group = F.struct("level", "lang", "source").alias("group")
-    return groups.where(is_large).select(group, "fences", DEMAND)
+    fences = F.struct(*map(fence, rules.signals)).alias("fences")
+    is_large = F.col("n_docs") >= rules.min_group_docs
+    return [
+        level.where(is_large | (not keys)).select(*keys, "n_docs", fences)
+        for keys, level in zip(_LEVELS, _sketches(measured, rules))
+    ]
 
 
 def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    lookup = Lookup(_fences(measured, rules), "group")
-    lang, source, every = F.col("lang"), F.col("source"), F.lit(None).cast("string")
-    levels = {0: (lang, source), 1: (lang, every), 3: (every, every)}
-    for level, (of_lang, of_source) in levels.items():
-        group = F.struct(F.lit(level).alias("level"), of_lang.alias("lang"), of_source.alias("source"))
-        measured = lookup.join(measured.withColumn("group", group))
-        measured = measured.withColumnRenamed("fences", f"fences_{level}")
-    fences = F.coalesce(*(f"fences_{level}" for level in levels))
+    *of_groups, of_corpus = _fences(measured, rules)
+    for number, (keys, level) in enumerate(zip(_LEVELS, of_groups)):
+        group = F.struct(*keys).alias("group")
+        table = level.select(group, "fences", "n_docs").toDF("group", f"fences_{number}", DEMAND)
+        measured = Lookup(table, "group").join(measured.select("*", group)).drop("group")
+    (written,) = of_corpus.agg(F.first(F.to_json("fences"))).first()
+    last_resort = F.from_json(F.lit(written or "{}"), of_corpus.schema["fences"].dataType)
+    fences = F.coalesce(*(f"fences_{number}" for number in range(len(of_groups))), last_resort)
 
     def name_if_beyond(signal: Signal) -> Column:
         fence = fences[signal.name]
