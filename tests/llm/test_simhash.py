@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, table, with_clashes
-from tidelog.llm import queries
+from tidelog.llm import queries, simhash
 from tidelog.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 
 
@@ -18,22 +18,44 @@ def signed(bits):
 
 
 @pytest.mark.parametrize(
-    ("distance", "segment_bits"), [(0, 4), (1, 4), (2, 4), (2, 2), (3, 8), (4, 16)]
+    ("distance", "segment_bits", "capacity"),
+    [
+        *((*grid, 1_000) for grid in [(0, 4), (1, 4), (2, 4), (2, 2), (3, 8), (4, 16)]),
+        *[(2, 4, 1), (2, 4, 3), (3, 8, 4)],
+    ],
 )
-def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bits):
+def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bits, capacity):
     rng, prints = random.Random(distance), {0, 1 << 63, 2**64 - 1}
     for centre in (0, 2**64 - 1, rng.getrandbits(64), rng.getrandbits(64)):
         for _ in range(60):
             flipped = rng.sample([0, 1, 2, 3, 4, 17, 31, 32, 60, 61, 62, 63], rng.randint(0, 4))
             prints.add(centre ^ sum(1 << bit for bit in flipped))
     rows = table(spark, [(signed(bits),) for bits in prints], "fingerprint long")
-    found = set(map(frozenset, close_pairs(rows, distance, segment_bits).distinct().collect()))
+    pairs = close_pairs(rows, distance, segment_bits, capacity)
+    found = set(map(frozenset, pairs.distinct().collect()))
     close = (
         pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
     )
     assert found == {frozenset(map(signed, pair)) for pair in close}
 
 
+def test_a_crowded_cell_is_not_paired_with_itself(spark, monkeypatch):
+    # One set bit in every two puts these in one cell of all grids but the finest.
+    rng = random.Random(5)
+    crowd = [sum(rng.choice([1, 2]) << at for at in range(0, 62, 2)) for _ in range(2_000)]
+    links = {(bits | 1 << 62, bits) for bits in crowd[:5]}
+    rows = table(spark, [(bits,) for bits in [*crowd, *dict(links)]], "fingerprint long")
+    in_range, candidates = simhash._in_range, []
+
+    def watched(*arguments):
+        candidates.append(in_range(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(simhash, "_in_range", watched)
+    assert set(map(tuple, close_pairs(rows, 2).collect())) == links
+    assert sum(pairs.count() for pairs in candidates) < 40 * len(crowd)
+
+
 def test_odd_rows_and_chains_of_near_copies(spark, salted_lookups):
     words = prose(1, 900).split()
     drifting = [(100 + n, " ".join(words[n : 800 + n])) for n in range(0, 60, 3)]

@@ -29,6 +29,7 @@ class Lookup:
         self.table = stage(table)
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
         size, demand = self.table.agg(F.sum(row_bytes), F.sum(DEMAND)).first()
+        self.is_empty = size is None
         self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
         self._rows_per_salt = max(ROWS_PER_SALT, (demand or 0) // _MAX_HOT_KEYS)
 

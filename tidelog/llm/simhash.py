@@ -3,6 +3,7 @@
 A fingerprint is embedded in a grid by counting the set bits of each of its segments. Flipping a bit
 moves it by one cell, so the Manhattan distance between two cells is a lower bound on the number of
 differing bits. A range join on the grid therefore loses no link, and its pairs are then verified.
+Crowded cells are split by halving the segments, so no fingerprint is compared with a whole crowd.
 """
 
 from itertools import islice, repeat
@@ -76,27 +77,54 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int = 4) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, segment_bits: int = 4, cell_capacity: int = 16
+) -> DataFrame:
     """Pairs `left`, `right` of distinct `fingerprint`s within `max_distance` bits; some repeat.
 
+    A cell with more than `cell_capacity` fingerprints is joined as a single point, which finds the
+    fingerprints in its range. Those and its own are then joined on a grid with half the segment
+    width, and so on down to one bit, where a cell holds one fingerprint. So a fingerprint meets at
+    most `cell_capacity` others per cell in range, and the capacity changes no link.
+    """
+    if segment_bits not in (1, 2, 4, 8, 16) or cell_capacity < 1:
+        raise ValueError("segments have 1, 2, 4, 8 or 16 bits, and cells hold at least one point")
+    points = fingerprints.select(
+        "fingerprint", _cell(F.col("fingerprint"), segment_bits).alias("cell")
+    )
+    sizes = points.groupBy("cell").agg(F.count("*").alias(DEMAND))
+    crowded = Lookup(sizes.where(F.col(DEMAND) > cell_capacity), "cell")
+    differing = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
+    is_link = differing.between(1, max_distance) & (_height("left") > _height("right"))
+    if segment_bits == 1 or crowded.is_empty:
+        return _in_range(points, max_distance, segment_bits).where(is_link)
+
+    # The point that stands for a crowded cell has a null fingerprint.
+    thinned = crowded.join(points, "left_anti").unionByName(
+        crowded.table.select("cell"), allowMissingColumns=True
+    )
+    meets_crowd = F.isnull("left") != F.isnull("right")
+    met = stage(_in_range(thinned, max_distance, segment_bits).where(is_link | meets_crowd))
+    neighbours = met.where(meets_crowd).select(F.coalesce("left", "right")).distinct()
+    crowds = stage(crowded.join(points, "left_semi").select("fingerprint").union(neighbours))
+    in_crowds = close_pairs(crowds, max_distance, segment_bits // 2, cell_capacity)
+    return met.where(~meets_crowd).union(in_crowds)
+
+
+def _in_range(points: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
+    """The fingerprints `left`, `right` of points whose cells are at most `max_distance` apart.
+
     Two points within range meet halfway. The one with more set bits has at least as many steps down
-    to take as up, so it walks its half downward only, and the other walks in any direction. A cell
-    only gets visitors from its few neighbours, however many near copies a text has.
+    to take as up, so it walks its half downward only, as `left`; the other walks in any direction.
     """
-    if segment_bits not in (2, 4, 8, 16):
-        raise ValueError("segments have 2, 4, 8 or 16 bits")
 
     def visits(name: str, steps: int, directions: tuple[int, ...]) -> DataFrame:
-        home = _cell(F.col("fingerprint"), segment_bits)
-        walkers = fingerprints.select(F.col("fingerprint").alias(name), home.alias("cell"))
-        return _walk(walkers, steps, directions, segment_bits)
+        return _walk(points.withColumnRenamed("fingerprint", name), steps, directions, segment_bits)
 
     downward = visits("left", (max_distance + 1) // 2, (-1,))
     around = visits("right", max_distance // 2, (-1, 1))
-    differing = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-    is_higher = _height("left") > _height("right")
-    in_range = downward.join(around, "cell")
-    return in_range.where(differing.between(1, max_distance) & is_higher).select("left", "right")
+    # The optimizer doesn't know how walking multiplies rows, and might broadcast a large side.
+    return downward.join(around.hint("merge"), "cell").select("left", "right")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
