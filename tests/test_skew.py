@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, shuffle_count
-from tidelog.operators import broadcasts, skew
+from tests.measuring import rows_moved
+from tidelog.operators import broadcasts, counts, skew
 from tidelog.operators.lists import list_segments, whole_lists
 from tidelog.operators.running import Greatest, Latest, Total, with_preceding
 
@@ -73,6 +74,30 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, time):
     assert sliced.where((F.col("key") >= 0) & (F.col(skew.SLICE_COUNT) > 1)).isEmpty()
 
 
+def lines_with_a_hot_word(spark):
+    """30,000 lines of three words, and one line of 20,000."""
+    return spark.range(30_001).selectExpr(
+        "id AS event_ms",
+        "0L AS log_partition",
+        "id AS log_offset",
+        "if(id = 0, repeat('long ', 20000), concat('the a', id, ' b', id)) AS line",
+    )
+
+
+def test_tokens_of_long_and_short_lines_are_sampled_alike(spark):
+    sample = counts.token_sampler(lines_with_a_hot_word(spark)).draw(0.02)
+    drawn = dict(sample.groupBy("word").count().collect())
+    assert (drawn["the"], drawn["long"]) == pytest.approx((600, 400), rel=0.2)
+
+
+def test_occurrences_are_numbered_in_one_shuffle_without_being_stored(spark):
+    with rows_moved(spark) as moved:
+        numbered = counts.number_occurrences(lines_with_a_hot_word(spark), ["word"]).toPandas()
+    assert moved["written"] == 0 and moved["shuffled"] < 1.01 * len(numbered)
+    hot = numbered[numbered.word == "the"]
+    assert len(hot) == 30_000 and (hot.running_count == hot.log_offset).all()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one(spark, tiny_slices, how):
     rows = frame(spark, random_rows(200))

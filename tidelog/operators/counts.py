@@ -11,11 +11,17 @@ from tidelog.execution import core_count
 from tidelog.functions.text import has_words, words
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.operators.lateness import with_overdue
-from tidelog.operators.running import Total, with_preceding
+from tidelog.operators.running import OrderedPass, Total
+from tidelog.operators.skew import Sampler
 
 # The longest run of updates that one row is expanded into.
 _RUN_LENGTH = 10_000
 
+# Usual sizes, for sampling. A word with its delimiter takes two bytes or more, so a sample is at
+# most three times as large as planned.
+_WORD_BYTES = 6
+_LINE_BYTES = 64
+
 
 def tokenize(lines: DataFrame, text: str = "line") -> DataFrame:
     """One row per word of each line, with `word_pos` and `word` in place of the text."""
@@ -106,10 +112,30 @@ def roll_up_words(lines: DataFrame, window_sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def number_occurrences(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `running_count`, which numbers the tokens of each key from 1 in time order."""
-    counted = with_preceding(tokens, keys, [*TIME_ORDER, "word_pos"], running_count=Total(F.lit(1)))
-    return counted.withColumn("running_count", F.col("running_count") + 1)
+def number_occurrences(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines' tokens, with `running_count`, which numbers each key's from 1 in time order.
+
+    Hot keys are found in a sample of the lines, so the tokens go straight into their shuffle.
+    """
+    tokens, order = tokenize(lines), [*TIME_ORDER, "word_pos"]
+    counting = OrderedPass(tokens, keys, order, token_sampler(lines), running_count=Total(F.lit(1)))
+    return counting.over(tokens).withColumn("running_count", F.col("running_count") + 1)
+
+
+def token_sampler(lines: DataFrame) -> Sampler:
+    """Draws every token with the same chance, but splits only a share of the lines.
+
+    A long line is drawn more often and then thinned, so that one can't pass for a hot key.
+    """
+    size = F.octet_length("line")
+
+    def draw(share: float) -> DataFrame:
+        chance = F.least(share * (1 + size / _LINE_BYTES), F.lit(1.0))
+        drawn = lines.withColumn("_chance", chance).where(F.rand(0) < F.col("_chance"))
+        # A task adds its number to the seed, so the two seeds lie far apart.
+        return tokenize(drawn).where(F.rand(1 << 32) * F.col("_chance") < share).drop("_chance")
+
+    return Sampler(int(lines.agg(F.sum(1 + size / _WORD_BYTES)).first()[0] or 0), draw)
 
 
 def every_step(changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidelog.operators.skew import SLICE, SLICE_COUNT, plan_slices
+from tidelog.operators.skew import SLICE, SLICE_COUNT, Sampler, plan_slices
 
 _IS_ROW = "_is_row"
 _SCOPE = "_scope"
@@ -88,14 +88,21 @@ class OrderedPass:
 
     In between, the rows may gain columns. So several passes can be planned from one stored input
     and then chained, without computing or storing the result of one for the planning of the next.
+    With a `sampler`, planning doesn't compute the rows at all.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sampler: Sampler | None = None,
+        /,
+        **measures: Measure,
     ):
         self._keys, self._order, self._measures = keys, order, measures
         self._planned = _with_inputs(rows, keys, measures)
-        self._slicing = plan_slices(self._planned, keys, order)
+        self._slicing = plan_slices(self._planned, keys, order, sampler)
 
     @property
     def has_hot_groups(self) -> bool:

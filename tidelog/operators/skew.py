@@ -5,7 +5,7 @@ are distributed. The sample decides only how work is divided, never a result. In
 than once and should be cached or staged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +43,14 @@ _MAX_TASK_ROWS = 4_000_000
 _MAX_SAMPLES = 2_000_000
 
 
+@dataclass(frozen=True)
+class Sampler:
+    """About how many rows there are, and how to `draw` a share of them without computing all."""
+
+    total: int
+    draw: Callable[[float], DataFrame]
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Where to cut the hot groups of a DataFrame. Without hot groups, `cuts` is None."""
@@ -96,7 +104,9 @@ def with_cuts_reached(rows: DataFrame, name: str, cuts: str, place: Column, most
     return rows
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
+def plan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sampler: Sampler | None = None
+) -> Slicing:
     """Choose a number of tasks for the rows, and where to cut hot groups. Others stay whole.
 
     The `order` columns must be of fixed width, and rows that are equal in them stay together.
@@ -106,7 +116,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     named_limit = spark.conf.get(HOT_GROUP_ROWS_SETTING, None)
     if named_limit is None and _is_small_batch(rows):
         return Slicing(keys, order, cores)
-    total = rows.count()
+    sampler = sampler or Sampler(rows.count(), lambda share: rows.sample(share, seed=0))
+    total = sampler.total
     tasks = min(max(_TASKS_PER_CORE * cores, total // _MAX_TASK_ROWS), total // _MIN_TASK_ROWS + 2)
     usual_limit = max(int(_HOT_SHARES * min(total / cores, _MAX_TASK_ROWS)), _MIN_HOT_ROWS)
     hot_rows = int(named_limit or usual_limit)
@@ -116,8 +127,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     least_slice_rows = total * _SAMPLES_PER_SLICE // _MAX_SAMPLES + 1
     slice_rows = max(hot_rows // _SLICES_PER_HOT_GROUP, least_slice_rows)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    places = rows.select(_group_hash(keys).alias("_group"), *order)
-    cuts = _cuts_of_hot_groups(places.sample(step / slice_rows, seed=0).toArrow(), step)
+    places = sampler.draw(step / slice_rows).select(_group_hash(keys).alias("_group"), *order)
+    cuts = _cuts_of_hot_groups(places.toArrow(), step)
     if cuts.num_rows == 0:
         return Slicing(keys, order, tasks)
     # As local data the cuts are the same for every use, even if the sample were drawn again.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.columns import POSITION, TIME_ORDER
+from tidelog.columns import POSITION
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.jobs import words as jobs
 from tidelog.operators import counts, exports
@@ -11,7 +11,7 @@ from tidelog.plans.dataset import Dataset, table_path
 from tidelog.reports import words as reports
 from tidelog.sources.logs import fill_cores, scan_lines
 from tidelog.storage.batches import BATCH
-from tidelog.storage.scratch import scratch_folder, stage
+from tidelog.storage.scratch import scratch_folder
 from tidelog.streaming import words as streams
 from tidelog.streaming.replay import Replay
 
@@ -51,14 +51,14 @@ def word_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occurrence with its word's count so far in its minute: the count's update history."""
-    tokens = _staged_tokens(spark, data_dir).withColumn("window_start", window_start(MINUTE_MS))
-    numbered = counts.number_occurrences(tokens, ["word", "window_start"])
+    lines = Dataset(spark, data_dir).lines().withColumn("window_start", window_start(MINUTE_MS))
+    numbered = counts.number_occurrences(lines, ["word", "window_start"])
     return numbered.select(*POSITION, "word_pos", "word", "window_start", "running_count")
 
 
 def word_count_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occurrence with its word's all-time count so far."""
-    numbered = counts.number_occurrences(_staged_tokens(spark, data_dir), ["word"])
+    numbered = counts.number_occurrences(Dataset(spark, data_dir).lines(), ["word"])
     return numbered.select(*POSITION, "word_pos", "word", "event_ms", "running_count")
 
 
@@ -199,11 +199,6 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.by_offset(Dataset(spark, data_dir).log("text_log"))
 
 
-def _staged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = counts.tokenize(Dataset(spark, data_dir).lines())
-    return stage(tokens.select(*TIME_ORDER, "word_pos", "word"))
-
-
 def _in_hex(decoded: DataFrame) -> DataFrame:
     raw = {"key_hex": "record_key", "value_hex": "record_value"}
     in_hex = [F.hex(column).alias(name) for name, column in raw.items()]
