@@ -2,6 +2,7 @@
 
 import base64
 import random
+import tracemalloc
 from hashlib import sha256
 from pathlib import Path
 
@@ -58,7 +59,7 @@ def test_the_longest_match_is_given_up_where_merges_would_not_reach_it():
     assert Vocabulary(ranks).encode(b"abc").tolist() == [ord("a"), 256]
 
 
-@pytest.mark.parametrize("seed", range(20))
+@pytest.mark.parametrize("seed", range(200))
 def test_vocabularies_with_ranks_in_any_order(seed):
     rng = random.Random(seed)
     tokens = dict.fromkeys(bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25))
@@ -69,6 +70,19 @@ def test_vocabularies_with_ranks_in_any_order(seed):
         assert vocabulary.encode(text.encode()).tolist() == ids_of(text)
 
 
+def test_a_long_piece_takes_little_memory_however_many_tokens_match_in_it():
+    ranks = BYTES | {b"a" * length: 254 + length for length in range(2, 17)}
+    vocabulary, text = Vocabulary(ranks), b"a" * 20_003
+    tracemalloc.start()
+    try:
+        ids = vocabulary.encode(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.tolist() == library_encoder(ranks)(text.decode())
+    assert peak < 25 * len(text)
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary({b"a": 0})

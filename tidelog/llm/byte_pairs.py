@@ -89,34 +89,67 @@ class Vocabulary:
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, letters: str) -> list[str]:
-        # Matches come in the order of their ends, so each position's longest is its last.
-        untried: list[list[str]] = [[] for _ in letters]
+        # Matches come in the order of their ends, so each position's longest is its last. Its
+        # others are prefixes of that one, and needn't be held.
+        untried = [""] * len(letters)
         for end, token in self._automaton.iter(letters):
-            untried[end + 1 - len(token)].append(token)
+            untried[end + 1 - len(token)] = token
 
         # The empty token makes the first one pass the test too; merges may never reach some tokens.
-        compatible, tokens, position = self._compatible, [""], 0
+        compatible, shorter, tokens, position = self._compatible, self._shorter, [""], 0
         while position < len(letters):
-            if not untried[position]:
+            token = untried[position]
+            if not token:
                 position -= len(tokens.pop())
                 continue
-            token = untried[position].pop()
+            untried[position] = shorter[token]
             if compatible[tokens[-1], token]:
                 tokens.append(token)
                 position += len(token)
         return tokens[1:]
 
+    def _longest_prefix(self, token: str) -> str:
+        """The longest other token that a token starts with, or the empty one."""
+        prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
+        return next(filter(self._ranks.__contains__, prefixes), "")
+
     def _survive_merging(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in those two."""
-        parts = list("".join(pair))
+        """Whether merging the bytes of two tokens, lowest rank first, ends in those two.
+
+        Each goes through its own merges unless one across their border comes first. Of merges with
+        equal ranks, the leftmost does.
+        """
+        lefts, rights = self._merges[pair[0]], self._merges[pair[1]]
+        if not (lefts and rights):
+            return bool(rights)
+        left = right = 0
+        while True:
+            (left_rank, _, last), (right_rank, first, _) = lefts[left], rights[right]
+            across = self._ranks.get(last + first, _NO_MERGE)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right += 1
+            elif left_rank < _NO_MERGE:
+                left += 1
+            else:
+                return True
+
+    def _merges_of(self, token: str) -> list[tuple[float, str, str]]:
+        """The next merge's rank and the outer parts, at each step from a token's bytes to itself.
+
+        There are no steps if merging never gets there.
+        """
+        parts, steps = list(token), []
         while len(parts) > 1:
             ranks = [self._ranks.get(a + b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
             lowest = min(ranks)
             if lowest == _NO_MERGE:
                 break
+            steps.append((lowest, parts[0], parts[-1]))
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [token for token in pair if token]
+        return [*steps, (_NO_MERGE, token, token)] if parts == [token] else []
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -138,6 +171,14 @@ class Vocabulary:
     def _compatible(self) -> Memo:
         return Memo(self._survive_merging, _REMEMBERED_PAIRS)
 
+    @cached_property
+    def _shorter(self) -> Memo:
+        return Memo(self._longest_prefix, len(self._ranks))
+
+    @cached_property
+    def _merges(self) -> Memo:
+        return Memo(self._merges_of, len(self._ranks))
+
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
         by_rank = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
