@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
 
 # Names that operators use for their results and their working columns.
-CLASHING = """blocks class content contaminated counts demand fences fingerprint findings group
+CLASHING = """blocks case class content contaminated counts demand fences fingerprint findings group
 identity ids kept labels n_words original paragraphs payload quality row score share spans start
 term text_hash token_ids""".split()
 

@@ -1,5 +1,7 @@
 """The counts against plain Python, and how the fences adapt."""
 
+import pytest
+
 from tests.comparing import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashes
@@ -43,6 +45,23 @@ def test_a_text_is_judged_by_its_source_or_else_its_language_or_the_corpus(spark
     assert_same_rows(kept.select("doc_id"), [(n,) for n in [*range(75), 101, 102]])
 
 
+@pytest.mark.parametrize("join", ["broadcast", "salted"])
+def test_the_filter_applies_the_verdicts_without_measuring_again(spark, request, capsys, join):
+    if join == "salted":
+        request.getfixturevalue("salted_lookups")
+    usual = [(n, with_symbols(n, 0), "en", "news") for n in range(100, 130)]
+    usual += [(n, with_symbols(n, 30), "en", "code") for n in range(130, 160)]
+    copies = [(99, with_symbols(99, 30), "en", source) for source in ("news", "code")] * 5
+    docs = with_clashes(documents(spark, odd_rows() + usual + copies))
+    rules = QualityRules(min_group_docs=10)
+    kept = filter_by_quality(docs, rules)
+    verdicts = quality_verdicts(docs, rules).where("kept").collect()
+    assert_same_rows(kept.select("doc_id"), [(row.doc_id,) for row in verdicts])
+    assert_same_rows(kept.where("doc_id = 99").select("source"), [("code",)] * 5)
+    kept.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+
+
 def test_a_signal_on_its_fence_passes(spark):
     rules = QualityRules(
         signals=(Signal("symbols", "n_symbols", "n_words", 0.25),), fence_spreads=2

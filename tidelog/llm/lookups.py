@@ -1,6 +1,6 @@
 """Joining a corpus to a table that was aggregated from it, however large or skewed either is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.storage.scratch import stage
@@ -17,6 +17,11 @@ _MAX_HOT_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
 
 
+def is_in_demand() -> Column:
+    """Whether so many rows ask for a key that it may be salted. Only listed keys can be."""
+    return F.col(DEMAND) > ROWS_PER_SALT
+
+
 class Lookup:
     """A staged table with one row per `key`, and a `DEMAND` column.
 

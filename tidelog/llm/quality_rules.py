@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.barriers import computed_once, in_steps
 from tidelog.llm.arrays import positions, with_next
-from tidelog.llm.lookups import DEMAND, Lookup
+from tidelog.llm.lookups import DEMAND, Lookup, is_in_demand
 from tidelog.storage.scratch import stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -91,9 +91,20 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def filter_by_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, with all their columns, that `quality_verdicts` keeps.
 
-    Texts are measured twice, for the sketches and for the filter, instead of being copied.
+    Measuring a text costs far more than moving it, so it is done once. A verdict depends only on
+    the text, its language and its source, and is joined back to the rows by those.
     """
-    return _judged(_measured(docs, F.struct("*"), rules), rules).where("kept").select("row.*")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    case = F.struct(*_group_columns(), digest).alias("case")
+    # Kept texts with many copies are listed too, so that the join spreads them over tasks.
+    verdicts = (
+        _judged(stage(_measured(docs, case, rules)), rules)
+        .groupBy(F.col("row").alias("case"), "kept")
+        .agg(F.count("*").alias(DEMAND))
+        .where(~F.col("kept") | is_in_demand())
+    )
+    found = Lookup(verdicts, "case").join(docs.select(F.struct("*").alias("row"), case))
+    return found.where(F.coalesce("kept", F.lit(True))).select("row.*")
 
 
 def group_fences(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -160,10 +171,14 @@ def _repeat_words(words: Column) -> Column:
     return F.when(may_repeat, in_steps(F.sort_array(windows), repeated, covered)).otherwise(0)
 
 
+def _group_columns() -> list[Column]:
+    return [F.col(name).cast("string").alias(name) for name in _LEVELS[0]]
+
+
 def _measured(docs: DataFrame, row: Column, rules: QualityRules) -> DataFrame:
-    counted = docs.select(
-        row.alias("row"), F.col("lang").cast("string"), F.col("source").cast("string"), "text"
-    ).select("row", "lang", "source", computed_once(text_counts(F.col("text"))).alias("counts"))
+    counts = computed_once(text_counts(F.col("text"))).alias("counts")
+    counted = docs.select(row.alias("row"), *_group_columns(), "text")
+    counted = counted.select("row", "lang", "source", counts)
     n_words = F.col("counts.n_words")
     too_repetitive = 100 * F.col("counts.n_repeat_words") > rules.max_repeat_percent * n_words
     return counted.withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
