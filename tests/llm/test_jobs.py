@@ -27,5 +27,6 @@ def test_pages_are_archived_read_back_and_extracted(spark, tmp_path):
     run("write-warc", "pages", "archives")
     records = spark.read.parquet(run("read-warc", "archives", "records"))
     assert_same_rows(records.select("page_id", "payload"), [(1, b"<p>ebb &amp; flow")])
-    texts = spark.read.parquet(run("extract-text", "pages", "texts"))
+    run("read-pages", "archives", "restored")
+    texts = spark.read.parquet(run("extract-text", "restored", "texts"))
     assert_same_rows(texts, [(1, "urn:x", "ebb & flow")])

@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import PAGES, prose, sample_rows, table, with_clashes
 from tidelog.llm import queries
-from tidelog.llm.warc import read_warc, write_warc
+from tidelog.llm.warc import read_pages, read_warc, write_warc
 from tidelog.llm.warc_records import DamagedArchive, compressed_record, read_records
 
 MEMBER = compressed_record({"WARC-Type": "resource"}, b"hello")
@@ -84,9 +84,36 @@ def test_archives_of_other_writers(spark, tmp_path):
     assert_same_rows(records, [(None, "urn:x", b"hi")] * 2)
 
 
+def test_pages_come_back_with_their_revisits_restored(spark, tmp_path, salted_lookups):
+    large, other = "é" * 500, prose(1, 400)
+    rows = [(9, large), (9, large), (1, large), (2, large), (None, large), (3, other), (4, other)]
+    pages = [(n, n and f"urn:{n}", page) for n, page in [*rows, (5, ""), (6, None)]]
+    write_warc(table(spark, pages, PAGES), str(tmp_path))
+    expected = [(n, url, page or "") for n, url, page in pages]
+    assert_same_rows(read_pages(spark, str(tmp_path)), expected)
+
+
+def test_pages_of_other_writers_are_matched_by_digest(spark, tmp_path):
+    def record(kind, url, payload):
+        digest = f"sha1:{sha1(payload).hexdigest()}"
+        fields = {"WARC-Type": kind, "WARC-Target-URI": url, "WARC-Payload-Digest": digest}
+        return compressed_record(fields, b"" if kind == "revisit" else payload)
+
+    records = [
+        record("request", "urn:a", b"GET"),
+        record("response", "urn:a", b"hi\xff"),
+        record("revisit", "urn:b", b"hi\xff"),
+        record("revisit", "urn:c", b"in another crawl"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    expected = [(None, "urn:a", "hi\ufffd"), (None, "urn:b", "hi\ufffd"), (None, "urn:c", None)]
+    assert_same_rows(read_pages(spark, str(tmp_path)), expected)
+
+
 def test_no_pages(spark, tmp_path):
     write_warc(table(spark, [], PAGES), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []
+    assert read_pages(spark, str(tmp_path)).collect() == []
 
 
 def test_query_on_sample_data(spark, small_data):

@@ -103,6 +103,12 @@ def read_warc(spark: SparkSession, source: str, output: str) -> None:
     write_table(warc.read_warc(spark, source), output)
 
 
+@scratch_scope()
+def read_pages(spark: SparkSession, source: str, output: str) -> None:
+    """Verify WARC archives and write their web pages, with revisits restored, as a table."""
+    write_table(warc.read_pages(spark, source), output)
+
+
 JOBS: dict[str, Callable] = {
     "filter-quality": filter_quality,
     "score-quality": score_quality,
@@ -115,4 +121,5 @@ JOBS: dict[str, Callable] = {
     "write-tokens": write_tokens,
     "write-warc": write_warc,
     "read-warc": read_warc,
+    "read-pages": read_pages,
 }

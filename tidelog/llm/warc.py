@@ -16,7 +16,7 @@ from tidelog.llm.lookups import DEMAND, Lookup
 from tidelog.llm.warc_records import DamagedArchive, Record
 from tidelog.llm.workers import in_groups, utf8
 from tidelog.storage.folders import Folder
-from tidelog.storage.scratch import scratch_scope
+from tidelog.storage.scratch import scratch_scope, stage
 
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, record_id string, refers_to long,"
@@ -83,6 +83,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return read_files(archives.select("path"), RECORD_SCHEMA, _read_archive)
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The `page_id`, `url` and `html` of each response and revisit in the archives under `path`.
+
+    A revisit gets the payload of the response that it refers to, or null if the archives lack it.
+    Archives from other writers are matched by payload digest alone. Payloads are read as UTF-8,
+    with broken bytes replaced. Repeated records each get a row, and no archives give none.
+    """
+    records = stage(read_warc(spark, path))
+
+    def of_type(record_type: str, original_id: str) -> DataFrame:
+        original = F.struct(F.col(original_id).alias("page_id"), "payload_digest")
+        return records.where(F.col("record_type") == record_type).withColumn("original", original)
+
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
+    responses = of_type("response", "page_id").withColumn("html", html)
+    revisits = of_type("revisit", "refers_to")
+    references = revisits.where(F.isnotnull("payload_digest")).groupBy("original").count()
+    originals = (
+        Lookup(references.withColumn(DEMAND, F.lit(1)), "original")
+        .join(responses, "inner")
+        .groupBy("original")
+        .agg(F.min("html").alias("html"), F.max("count").alias(DEMAND))
+    )
+    restored = Lookup(originals, "original").join(revisits)
+    return responses.unionByName(restored).select("page_id", "url", "html")
+
+
 def _write_archive(pages: Iterator[dict], stream: BinaryIO, date: str) -> int:
     count = 0
     for count, page in enumerate(pages, 1):
