@@ -96,6 +96,38 @@ def test_a_term_that_reveals_a_protected_one_goes_even_where_that_is_absent(spar
     assert texts[9] == "write [REMOVED]" and texts[0].startswith("[REMOVED]")
 
 
+def test_a_name_beside_an_address_in_one_or_two_texts_goes_by_default(spark):
+    rows = [
+        (1, "Zyxwell: write to one@example.org"),
+        (2, "write to two@example.org, Jorvath"),
+        (3, "Jorvath: two@example.org"),
+        *[(4, "Wexcombe: write to 10.0.0.4")] * 2,
+        (5, "Fyndale: write to +1 555 010 0005"),
+        (6, "write to Fyndale, +1 555 010 0005"),
+        (7, "write to Fyndale"),
+    ]
+    result = sanitise(documents(spark, rows + FILLER * 20)).where("doc_id < 100")
+    expected = [
+        (1, "[REMOVED]: write to [EMAIL]"),
+        (2, "write to [EMAIL], [REMOVED]"),
+        (3, "[REMOVED]: [EMAIL]"),
+        *[(4, "[REMOVED]: write to [IP]")] * 2,
+        (5, "[REMOVED]: write to [PHONE]"),
+        (6, "write to [REMOVED], [PHONE]"),
+        (7, "write to [REMOVED]"),
+    ]
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_a_rare_word_far_from_an_address_goes_only_if_they_meet_often(spark):
+    gap = "the quay " * 150
+    rows = [(1, f"Oxbarrow \0 {gap} Zyxwell one@example.org Jorvath {gap} Ulmstead {gap} Zyxwell")]
+    rows += [(n, f"Fyndale {gap * n} {ADDRESS}") for n in (2, 3, 4)]
+    found = {row.term for row in revealing_terms(documents(spark, rows + FILLER * 20)).collect()}
+    assert found >= {"zyxwell", "jorvath", "fyndale"}
+    assert not found & {"oxbarrow", "ulmstead", "the", "quay"}
+
+
 def test_no_documents(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 

@@ -5,6 +5,10 @@ an entity c is no use if a term t that stays reveals it. The share of c's inform
 discloses is PMI(c; t) / IC(c), estimated from the documents that hold both. See Sánchez and Batet,
 "C-sanitized" (2016).
 
+Every entity is measured, even one that a single text holds. All rare words of that text would look
+revealing, so the estimate is damped: the PMI is smoothed, and then weighted by how unlikely it is
+that the two met by chance. Standing near an entity rules chance out, and so does meeting it often.
+
 A term that discloses too much is generalised to its first characters, as `94107` to `941*`. Those
 classes are measured like terms, and where the class discloses too much too, the term is removed.
 """
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.barriers import computed_once, in_steps
 from tidelog.llm import identifiers
+from tidelog.llm.arrays import running_greatest
 from tidelog.llm.lookups import DEMAND, Lookup
 from tidelog.storage.scratch import stage
 
@@ -25,18 +30,27 @@ REMOVED = "[REMOVED]"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _CLASS_CHARS = 3
 
+# Tags the words of identifiers while a text is cut into words.
+_MARK = "\0"
+_MARKED_TERM = r"[\p{L}\p{M}\p{N}\x00]+"
+
+# Smoothing adds this much of a text that has the term but not the entity.
+_UNSEEN_TEXTS = 0.5
+# How likely a term is to share one text with an entity by chance, if it stands very far from it.
+_CHANCE_WHEN_FAR = 1 / 3
+
 
 @dataclass(frozen=True)
 class DisclosureRule:
     """When a term gives an entity away.
 
-    It must disclose more than `max_disclosure` of the entity's information, and be seen with it in
-    `min_support` different texts; one text would make all its rare words look revealing. The
-    `protected_terms`, single words, are entities besides the identifiers.
+    After damping, it must disclose more than `max_disclosure` of the entity's information. A text
+    counts in full if the term stands within `near_words` of an entity, and less the further off it
+    is. The `protected_terms`, single words, are entities besides the identifiers.
     """
 
-    max_disclosure: float = 0.98
-    min_support: int = 3
+    max_disclosure: float = 0.9
+    near_words: int = 8
     protected_terms: tuple[str, ...] = ()
 
 
@@ -66,12 +80,12 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
 
 
 def revealing_terms(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
-    """Each `term` or class that gives an entity away, its greatest `disclosure` and `term_docs`."""
+    """Each revealing `term` or class, its `term_docs` and its greatest undamped `disclosure`."""
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     n_docs = F.lit(docs.count())
     carriers = stage(_carriers(texts, rule))
     mentions = carriers.select("text_key", "copies", F.explode("entities").alias("entity"))
-    entities = Lookup(_distinguishable_entities(mentions, rule), "entity")
+    entities = Lookup(_distinguishable_entities(mentions), "entity")
 
     # A term in more documents than this stays under the threshold even if all the entity's have it.
     entity_docs = F.col("entity_docs")
@@ -81,24 +95,33 @@ def revealing_terms(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) ->
         texts.select(F.explode(_terms_and_classes(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("term_docs"))
-        .where(F.col("term_docs").between(rule.min_support, most_for_any))
+        .where(F.col("term_docs") <= most_for_any)
         .withColumn(DEMAND, F.col("term_docs"))
     )
-    uses = carriers.select("text_key", F.explode("terms").alias("term"))
+    uses = carriers.select("text_key", F.inline("terms"))
+    distance = F.col("distance")
+    farness = F.when(distance > rule.near_words, 1 - rule.near_words / distance).otherwise(0)
     together = (
         Lookup(frequencies, "term")
         .join(uses, "inner")
         .join(entities.join(mentions, "inner"), "text_key")
         .where(F.col("term_docs") <= most_docs)
         .groupBy("entity", "entity_docs", "term", "term_docs")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("support"))
+        .agg(
+            F.sum("copies").alias("shared_docs"),
+            F.avg("copies").alias("docs_per_text"),
+            F.product(_CHANCE_WHEN_FAR * farness).alias("chance"),
+        )
     )
     information = F.log2(n_docs / entity_docs)
-    mutual_information = F.log2(F.col("shared_docs") / F.col("term_docs")) + information
+
+    def disclosure(term_docs: Column) -> Column:
+        return F.try_divide(F.log2(F.col("shared_docs") / term_docs) + information, information)
+
+    smoothed = disclosure(F.col("term_docs") + _UNSEEN_TEXTS * F.col("docs_per_text"))
     return (
-        together.where(F.col("support") >= rule.min_support)
-        .withColumn("disclosure", F.try_divide(mutual_information, information))
-        .where(F.col("disclosure") > rule.max_disclosure)
+        together.where(smoothed * (1 - F.col("chance")) > rule.max_disclosure)
+        .withColumn("disclosure", disclosure(F.col("term_docs")))
         .groupBy("term", "term_docs")
         .agg(F.max("disclosure").alias("disclosure"))
     )
@@ -106,26 +129,67 @@ def revealing_terms(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) ->
 
 def _carriers(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     """Each distinct text that holds entities: `text_key`, `copies`, `entities` and `terms`."""
-    text = F.col("text")
-    entities = F.transform(identifiers.identifier_spans(text), identifiers.entity_of)
+    text, spans = F.col("text"), F.col("spans")
+    entities = F.transform(spans, identifiers.entity_of)
     if rule.protected_terms:
         entities = F.concat(
             entities, F.filter(_terms(text), lambda term: _is_protected(term, rule))
         )
     return (
-        texts.withColumn("entities", computed_once(F.array_distinct(entities)))
+        texts.withColumn("spans", computed_once(identifiers.identifier_spans(text)))
+        .withColumn("entities", computed_once(F.array_distinct(entities)))
         .where(F.size("entities") > 0)
-        .groupBy(
+        .groupBy("text", "spans", "entities")
+        .agg(F.count("*").alias("copies"))
+        .select(
             F.unhex(F.md5(text)).alias("text_key"),
+            "copies",
             "entities",
-            _terms_and_classes(text).alias("terms"),
+            _placed_terms(text, spans, rule).alias("terms"),
         )
-        .agg(F.count("*").alias("copies"))
     )
 
 
-def _distinguishable_entities(mentions: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Entities with enough support. One stands for all that occur in the very same texts.
+def _placed_terms(text: Column, spans: Column, rule: DisclosureRule) -> Column:
+    """Each distinct `term` or class of a text, and its least `distance` in words from an entity."""
+
+    def marked(span: Column) -> Column:
+        return span.withField("label", F.regexp_replace(span["value"], _TERM, f"$0{_MARK}"))
+
+    def is_entity(word: Column) -> Column:
+        return word.contains(_MARK) | _is_protected(word, rule)
+
+    def with_class(word: Column, distance: Column) -> Column:
+        both = (word, _class_of(word))
+        return F.array(*(F.struct(term.alias("term"), distance.alias("distance")) for term in both))
+
+    def nearest(ordered: Column) -> Column:
+        def is_first(one: Column, at: Column) -> Column:
+            return ~one["term"].eqNullSafe(F.get(ordered, at - 1)["term"])
+
+        return F.filter(ordered, is_first)
+
+    unmarked = F.replace(text, F.lit(_MARK), F.lit(" "))
+    tagged = identifiers.replace_spans(unmarked, F.transform(spans, marked))
+    flags = F.transform(F.regexp_extract_all(F.lower(tagged), F.lit(_MARKED_TERM), 0), is_entity)
+    placed = F.zip_with(_words(text), in_steps(flags, _distances), with_class)
+    return in_steps(F.sort_array(F.flatten(placed)), nearest)
+
+
+def _distances(flags: Column) -> Column:
+    """How far each element of an array is from the nearest true one."""
+
+    def since_last(values: Column) -> Column:
+        numbers = F.transform(values, lambda value, at: F.when(value, at + 1).otherwise(0))
+        lasts = F.slice(running_greatest(numbers), 2, F.size(values))
+        return F.transform(lasts, lambda last, at: F.when(last > 0, at + 1 - last))
+
+    until_next = F.reverse(since_last(F.reverse(flags)))
+    return F.zip_with(since_last(flags), until_next, lambda back, ahead: F.least(back, ahead))
+
+
+def _distinguishable_entities(mentions: DataFrame) -> DataFrame:
+    """The entities, of which one stands for all that occur in the very same texts.
 
     So versions of a long list of addresses don't pair every address with every term.
     """
@@ -136,7 +200,6 @@ def _distinguishable_entities(mentions: DataFrame, rule: DisclosureRule) -> Data
             F.count("*").alias(DEMAND),
             F.bit_xor(F.xxhash64("text_key")).alias("texts"),
         )
-        .where(F.col(DEMAND) >= rule.min_support)
         .groupBy("texts", "entity_docs", DEMAND)
         .agg(F.min("entity").alias("entity"))
         .drop("texts")
@@ -187,8 +250,12 @@ def _labels_by_text(rows: DataFrame, rule: DisclosureRule) -> DataFrame:
     return found.groupBy("text_hash").agg(labels.alias("labels"), F.max("count").alias(DEMAND))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+    return F.array_distinct(_words(text))
 
 
 def _terms_and_classes(text: Column) -> Column:
