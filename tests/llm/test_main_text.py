@@ -46,12 +46,49 @@ LAYOUTS = {
     "unclosed tags": f"<nav>{MENU}</nav><div><h1>{LINES[0]}</h1><p><b>{'<p><i>'.join(LINES[1:])}",
 }
 
+TEASER = f"<article><h1>Teaser</h1><p>{OTHER}</p></article>"
+OPENING = f"<h1>Title</h1><p>{prose(5, 70)}</p>"
+SEQUEL = f"<h2>Sequel</h2><p>{prose(6, 105)}</p>"
+MORE = f"<p>{prose(7, 60)}</p><p>{prose(8, 50)}</p>"
+ADVERT = f'<div class="ad">{OTHER}</div>'
+
+SPLIT_LAYOUTS = {
+    "sections": f"<main><section>{OPENING}</section><section>{SEQUEL}</section></main>",
+    "bare sections": f"<section>{ARTICLE}</section>{ADVERT}<section>{MORE}</section>",
+    "short last section": f"<section>{ARTICLE}</section><section><h2>Z</h2><p>No.</p></section>",
+    "divs in a wrapper": f"<div><div>{ARTICLE}</div>{ADVERT}<div>{MORE}</div><p>Fin.</p></div>",
+    "divs with headings": f"<div>{ARTICLE}</div><div>{SEQUEL}</div>",
+    "divs of one class": f'<div class="part">{ARTICLE}</div><div class="part">{MORE}</div>',
+    "bare line between": f"<div><div>{ARTICLE}</div><div>So.</div><div>{MORE}</div></div>",
+    "closed too early": f"<div>{ARTICLE}</div>{MORE}",
+    "lead and body": f"<div>{OPENING}</div><div>{MORE}</div>",
+    "loose paragraphs": f"<main><p>{OTHER}</p><div>{BODY * 9}</div>{MORE}</main>",
+    "two articles": f"<article>{ARTICLE}</article><article>{SEQUEL}</article>",
+    "teaser and untitled story": f"{TEASER}<div>{BODY}</div>",
+    "long teaser and untitled story": f"<article><h1>T</h1>{MORE}</article><div>{BODY}</div>",
+}
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left(layout):
     assert extract(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}").split("\n") == LINES
 
 
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_in_several_elements_is_kept_whole(layout):
+    story = SPLIT_LAYOUTS[layout]
+    expected = [block for block in re.split("<[^>]*>", story.replace(ADVERT, "")) if block]
+    page = f"<html><body><nav>{MENU}</nav>{story}<footer>{OTHER}</footer>"
+    assert extract(page).split("\n") == expected
+
+
+@pytest.mark.parametrize("tag", ["div", "main"])
+def test_a_teaser_does_not_replace_the_story(tag):
+    story = f"<{tag}>{ARTICLE}</{tag}>"
+    assert extract(TEASER + story).split("\n") == LINES
+    assert extract(story + TEASER).split("\n") == LINES
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a &amp;&#x20;\n\t b&eacute;<b>c</b><!-- d -->"
     page += " <a href=x>e</a> &lt;p&gt; &#128512; </p>"

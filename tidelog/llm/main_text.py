@@ -3,15 +3,16 @@
 A page is read as parser events and cut into lines at block tags, so minified pages work like any
 other. Each line's ratio of text to tags is smoothed with a Gaussian kernel, and two-means
 clustering finds the threshold between content and the rest. Ratios alone would lose an article's
-heading and its short paragraphs, so the content lines are then widened to the element that holds
-them.
+heading and its short paragraphs, so the content lines are then widened to the elements that hold
+them. Every such region stays, unless the markup shows it to be a teaser, comments or a label.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import compress, count, groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -65,9 +66,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # A start tag affects only this many of the open elements, which keeps deep nesting cheap.
 _SEARCH_DEPTH = 32
 
-# The share of the content lines' text that a region must hold, by whether it is an `article` and
-# whether it has a main heading.
-_REGION_SHARES = {(False, False): 0.85, (False, True): 0.35, (True, False): 0.5, (True, True): 0}
+# Fewer characters of content than this may be a label or a teaser.
+_BRIEF_CHARS = 200
 _MAX_LINK_SHARE = 0.7
 
 
@@ -100,20 +100,19 @@ def extract(html: str, sigma: float = 1.0) -> str:
     ratios = prose / [max(line.tags, 1) for line in page.lines]
     smoothed = smooth(np.log1p(ratios), sigma)
     content = prose * (smoothed >= cluster_threshold(smoothed))
-    region = _content_region(page, content if content.any() else prose)
-    first = region.first_line
-    if first and page.lines[first - 1].tag == "h1" and region.tag != "article":
-        first -= 1
+    if not content.any():
+        content = prose
 
     # Where no element sets the article apart, menus and furniture do: a run of lines between them
     # needs a content line, or else only its paragraphs and headings stay.
-    is_whole_page, kept = region.tag in ("", "html", "body"), []
-    weighed = zip(page.lines[first : region.end_line], content[first:])
-    for may_be_content, group in groupby(weighed, lambda pair: pair[0].may_be_content):
-        lines, weights = zip(*group)
-        is_content = any(weights) or not is_whole_page or not content.any()
-        if may_be_content:
-            kept += (line.text for line in lines if is_content or line.is_running_text)
+    kept = []
+    for region in _content_regions(page, content):
+        weighed = zip(region.lines, region.content)
+        for may_be_content, group in groupby(weighed, lambda pair: pair[0].may_be_content):
+            lines, weights = zip(*group)
+            is_content = any(weights) or not region.element.is_whole_page
+            if may_be_content:
+                kept += (line.text for line in lines if is_content or line.is_running_text)
     return "\n".join(kept)
 
 
@@ -135,7 +134,7 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     first_line: int
@@ -146,6 +145,20 @@ class _Element:
     in_link: bool = False
     in_article: bool = False
     in_article_header: bool = False
+    container_number: int = 0
+    classes: str = ""
+
+    @property
+    def is_whole_page(self) -> bool:
+        return self.tag in ("", "html", "body")
+
+    def holds(self, other: "_Element") -> bool:
+        return self.first_line <= other.first_line and other.end_line <= self.end_line
+
+    def is_like(self, other: "_Element") -> bool:
+        """Whether both look like parts of one whole: sections, or elements of the same classes."""
+        same_classes = bool(self.classes) and self.classes == other.classes
+        return self.tag == other.tag and (self.tag == "section" or same_classes)
 
 
 @dataclass(slots=True)
@@ -155,12 +168,17 @@ class _Line:
     tags: int
     link_share: float
     is_furniture: bool
+    container_number: int
 
     @property
     def prose(self) -> float:
         """The characters that count as text. Those of links and furniture don't."""
         return 0 if self.is_furniture else len(self.text) * (1 - self.link_share)
 
+    @property
+    def is_title(self) -> bool:
+        return self.tag == "h1" and not self.is_furniture
+
     @property
     def is_running_text(self) -> bool:
         return self.tag == "p" or self.tag in _HEADINGS
@@ -171,24 +189,129 @@ class _Line:
         return not (self.is_furniture or is_menu_entry)
 
 
-def _content_region(page: "_PageReader", content: np.ndarray) -> _Element:
-    """Of the containers that hold enough content, the fullest `article`, or else the innermost.
+class _Region:
+    """The `lines` of an element, and the characters of `content` that the clustering gave each."""
+
+    def __init__(self, page: "_PageReader", content: np.ndarray, element: _Element):
+        self.element = element
+        self.lines = page.lines[element.first_line : element.end_line]
+        self.content = content[element.first_line : element.end_line]
+        self.weight = self.content.sum()
+        self.has_title = any(line.is_title for line in self.lines)
+        body = [line for line in compress(self.lines, self.content) if line.tag not in _HEADINGS]
+        self.is_full = len(body) > 1 and self.weight >= _BRIEF_CHARS
+
+    @property
+    def has_heading(self) -> bool:
+        """Whether it has a heading, other than one like "3 comments"."""
+        headings = (line for line in self.lines if line.tag in _HEADINGS and line.prose)
+        named = (set(_NAME_WORDS.findall(line.text.lower())) for line in headings)
+        return any(not words or words - _FURNITURE_WORDS for words in named)
+
+    @property
+    def pieces(self) -> Counter[int]:
+        """The content that each container holds directly. Comments tend to have one each."""
+        pieces: Counter[int] = Counter()
+        for line, weight in zip(self.lines, self.content):
+            pieces[line.container_number] += weight
+        return pieces
 
-    One that has a main heading needs less, since what readers add may be longer than the article.
+    @property
+    def is_label(self) -> bool:
+        """Whether it is only a little bare text, in nothing that is marked as content."""
+        is_bare = all(line.tag in _CONTAINERS for line in self.lines if line.may_be_content)
+        return is_bare and self.weight < _BRIEF_CHARS and not self.element.in_article
+
+
+def _content_regions(page: "_PageReader", content: np.ndarray) -> list[_Region]:
+    """The article's core, the other regions with content, and the short ones that go with them."""
+    core = _core(page, content)
+    regions, borders = [core], [core.element]
+    for element, shared in _elements_beside(page, core.element):
+        region = _Region(page, content, element)
+        if not _is_set_apart(region, core, shared):
+            regions.append(region)
+            if (region.weight or element.is_like(core.element)) and not region.is_label:
+                borders.append(element if shared.is_whole_page else shared)
+    whole = _Element("", min(b.first_line for b in borders), max(b.end_line for b in borders))
+    inside = (region for region in regions if whole.holds(region.element))
+    return sorted(inside, key=lambda region: region.element.first_line)
+
+
+def _core(page: "_PageReader", content: np.ndarray) -> _Region:
+    """Of the elements that content lines widen to, the fullest story, or else the fullest.
+
+    A line widens to its `article`, or else to its innermost container. A story has a main heading
+    and isn't brief; it comes first since what readers add may be longer.
     """
-    before = np.concatenate([[0], content.cumsum()]) / content.sum()
-    headings = np.cumsum([0, *(line.tag == "h1" and not line.is_furniture for line in page.lines)])
+    articles = _innermost(page, [c for c in page.containers if c.tag == "article"])
+    weights: Counter[_Element] = Counter()
+    for article, container, weight in zip(articles, _innermost(page, page.containers), content):
+        if weight:
+            weights[article or container] += weight
+    titles = np.cumsum([0, *(line.is_title for line in page.lines)])
 
-    def share(element: _Element) -> float:
-        return before[element.end_line] - before[element.first_line]
+    def start(element: _Element) -> int:
+        first = element.first_line
+        return first - bool(first and page.lines[first - 1].is_title and element.tag != "article")
 
-    def holds_enough(element: _Element) -> bool:
-        first, end = element.first_line, element.end_line
-        has_heading = headings[end] > headings[first] and end - first > 1
-        return share(element) >= _REGION_SHARES[element.tag == "article", has_heading]
+    def rank(element: _Element) -> tuple[bool, float]:
+        has_title = titles[element.end_line] > titles[start(element)]
+        return has_title and weights[element] >= _BRIEF_CHARS, weights[element]
+
+    best = max(weights, key=rank)
+    return _Region(page, content, replace(best, first_line=start(best)))
 
-    candidates = list(filter(holds_enough, page.containers))
-    return max((c for c in candidates if c.tag == "article"), key=share, default=candidates[0])
+
+def _elements_beside(page: "_PageReader", core: _Element) -> Iterator[tuple[_Element, _Element]]:
+    """The outermost containers and the runs of loose lines outside the core.
+
+    Each comes with the innermost container that it shares with the core.
+    """
+    shared = _innermost(page, [c for c in page.containers if c.holds(core)])
+    owners: list[_Element | None] = [None] * len(page.lines)
+    for element in [core, *reversed(page.containers)]:
+        first, end = element.first_line, element.end_line
+        is_outside = end <= core.first_line or core.end_line <= first
+        if element is core or (is_outside and first < end and not owners[first]):
+            owners[first:end] = [element] * (end - first)
+
+    end = 0
+    places = zip(owners, shared, page.lines)
+    for (owner, parent, _), run in groupby(places, lambda p: (*p[:2], p[0] or p[2].may_be_content)):
+        first, end = end, end + len(list(run))
+        if owner is not core:
+            yield owner or _Element("", first, end, in_article=parent.in_article), parent
+
+
+def _innermost(page: "_PageReader", elements: list[_Element]) -> list[_Element | None]:
+    """For each line, the innermost of some elements, given in the order in which they end."""
+    waiting, around, found = list(elements), [], []
+    for number in reversed(range(len(page.lines))):
+        while waiting and waiting[-1].end_line > number:
+            around.append(waiting.pop())
+        while around and around[-1].first_line > number:
+            around.pop()
+        found.append(around[-1] if around else None)
+    return found[::-1]
+
+
+def _is_set_apart(region: _Region, core: _Region, shared: _Element) -> bool:
+    """Whether the markup shows a region to be a teaser or comments beside a titled core."""
+    element, pieces = region.element, region.pieces
+    if not core.has_title:
+        return False
+    if element.tag == "article":
+        return region.weight < _BRIEF_CHARS <= core.weight
+    continues_core = (
+        region.has_heading
+        or element.is_like(core.element)
+        or (element.in_article and not shared.in_article)
+        or (core.element.tag != "article" and not shared.is_whole_page)
+        or pieces[shared.container_number] >= _BRIEF_CHARS
+        or max(pieces.values()) >= core.weight
+    )
+    return core.is_full and not continues_core
 
 
 class _PageReader(HTMLParser):
@@ -202,6 +325,7 @@ class _PageReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._link_chars = 0
+        self._numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -266,6 +390,8 @@ class _PageReader(HTMLParser):
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             in_article=parent.in_article or is_content or tag == "article",
             in_article_header=parent.in_article_header or (is_header and parent.in_article),
+            container_number=next(self._numbers) if tag in _CONTAINERS else parent.container_number,
+            classes=attributes.get("class") or "",
         )
 
     def _reclaim_article(self) -> None:
@@ -305,7 +431,8 @@ class _PageReader(HTMLParser):
             is_byline = element.in_article_header and element.block_tag not in _HEADINGS
             link_share = min(self._link_chars / len(text), 1)
             is_furniture = element.is_furniture or is_byline
-            self.lines.append(_Line(text, element.block_tag, self._tags, link_share, is_furniture))
+            tag, number = element.block_tag, element.container_number
+            self.lines.append(_Line(text, tag, self._tags, link_share, is_furniture, number))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
