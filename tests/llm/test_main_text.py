@@ -89,6 +89,16 @@ def test_a_teaser_does_not_replace_the_story(tag):
     assert extract(story + TEASER).split("\n") == LINES
 
 
+def test_the_ratios_decide_on_a_region_beside_an_article():
+    def page(text):
+        return f"<article>{ARTICLE}</article>{MENU}<div><h2>Sequel</h2><p>{text}</p></div>"
+
+    text = prose(6, 105)
+    tagged = " ".join(f"<b><i>{word}</i></b>" for word in text.split())
+    assert extract(page(text)).split("\n") == [*LINES, "Sequel", text]
+    assert extract(page(tagged)).split("\n") == LINES
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a &amp;&#x20;\n\t b&eacute;<b>c</b><!-- d -->"
     page += " <a href=x>e</a> &lt;p&gt; &#128512; </p>"
