@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, table, with_clashes
-from tidelog.llm import queries
+from tidelog.llm import contamination, queries
 from tidelog.llm.contamination import OverlapRule, benchmark_overlap, drop_contaminated
 
 ITEMS = "item_id long, text string"
@@ -45,6 +45,25 @@ def test_texts_of_two_words_in_which_windows_overlap_everywhere(spark, block_byt
     assert_as_plain(spark, [(n, text(n)) for n in range(80)], items, block_bytes=block_bytes)
 
 
+@pytest.mark.parametrize("join", ["broadcast", "salted"])
+def test_a_large_benchmark_gives_the_same_rows_without_being_collected(
+    spark, request, monkeypatch, join
+):
+    rule = OverlapRule()
+    if join == "salted":
+        request.getfixturevalue("salted_lookups")
+        rule = OverlapRule(shingle_words=2, min_containment=0.8)
+    texts = [f"{PASSAGE} {PASSAGE} x {PASSAGE}", PASSAGE.replace("w6", "x"), PASSAGE[3:]]
+    docs = with_clashes(documents(spark, [*odd_rows(), *enumerate(texts, 20), (30, PASSAGE[:-4])]))
+    items = [(1, None), (2, "ONE"), (3, "ÉCOLE"), (4, PASSAGE), (5, PASSAGE), (None, prose(13, 20))]
+    benchmark = table(spark, items, ITEMS)
+    expected = benchmark_overlap(docs, benchmark, rule).collect()
+
+    monkeypatch.delattr(contamination, "_Windows")
+    found = benchmark_overlap(docs, benchmark, rule, block_bytes=100).collect()
+    assert Counter(map(repr, found)) == Counter(map(repr, expected))
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     rows = [(1, f"{prose(1, 247)} {PASSAGE}"), (2, f"{prose(1, 248)} {PASSAGE}"), (3, PASSAGE[:-4])]
     docs = with_clashes(documents(spark, [*rows, (4, None), (4, None)]))

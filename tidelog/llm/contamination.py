@@ -5,25 +5,26 @@ document of the window's size contains it if enough of those shingles recur ther
 may miss k shingles must have one of any k + 1, so only each window's k + 1 rarest shingles, its
 prefix, are joined to the corpus. See Chaudhuri et al. (2006) and Xiao et al. (2008).
 
-The corpus is scanned twice, to count the benchmark's shingles and to join. The join is map-side.
+The corpus is scanned twice, to count the benchmark's shingles and to join. A small benchmark is
+indexed in memory, and the join is map-side. A larger one stays a table from start to end, and a
+third scan joins the hits back to the documents.
 """
 
 import math
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.barriers import in_steps
-from tidelog.llm.arrays import running_greatest
+from tidelog.functions.barriers import computed_once, in_steps
+from tidelog.llm.arrays import positions, running_greatest, with_next
 from tidelog.llm.lookups import DEMAND, Lookup
 from tidelog.llm.workers import per_value, rows_of, supply_package, utf8
-from tidelog.operators.running import Total, with_preceding
 from tidelog.storage.scratch import stage
 
 _MATCHES = "n_words long, spans array<struct<start int, end int>>, item_ids array<string>"
@@ -33,6 +34,7 @@ _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SCREEN_BITS = 22
+_SCREEN_ROWS = 1 << 19
 _CANDIDATES_AT_ONCE = 100_000
 _PADDING, _OTHER_WORD = -1, -2
 _ITEM_OVERHEAD_BYTES = 32
@@ -57,6 +59,12 @@ class OverlapRule:
         if min(self.window_words, self.shingle_words) < 1 or not 0 < self.min_containment <= 1:
             raise ValueError("windows and shingles need words, and containment lies in (0, 1]")
 
+    @property
+    def needed_shingles(self) -> list[int]:
+        """How many of a window's shingles must recur, by the number that it has."""
+        shares = (size * self.min_containment for size in range(self.window_words + 1))
+        return [max(math.ceil(round(share, 9)), 1) for share in shares]
+
 
 def benchmark_overlap(
     docs: DataFrame,
@@ -68,8 +76,8 @@ def benchmark_overlap(
 
     Words are runs of anything but ASCII punctuation, space and controls, with A to Z lower-cased.
     `spans` are ranges of word numbers that cover the hit words, and `item_ids` are sorted strings.
-    The benchmark (`item_id`, `text`) is broadcast in blocks of `block_bytes` plus at most one item;
-    a larger one takes more passes and gives the same counts.
+    A benchmark (`item_id`, `text`) of up to `block_bytes` is broadcast; a larger one is joined as a
+    table and gives the same rows.
 
     Null and empty texts have no words, on either side, and long ones are searched whole. An item
     with a null id marks words but isn't listed, and a repeated id is listed once. Repeated
@@ -94,34 +102,136 @@ def _with_overlap(
     docs: DataFrame, row: Column, benchmark: DataFrame, rule: OverlapRule, block_bytes: int
 ) -> DataFrame:
     texts = docs.select(row.alias("row"), utf8("text").alias("text"))
-    indexed = (_matches(texts, _Windows(items, rule)) for items in _blocks(benchmark, block_bytes))
-    first = next(indexed)
-    blocks = F.array(F.col("matches"))
-    # Further blocks take a pass each, with one index in memory at a time, and store only their
-    # hits.
-    if further := [stage(_hits(texts, matches)) for matches in indexed]:
-        hits = reduce(DataFrame.union, further).groupBy("text_key")
-        hits = hits.agg(F.collect_list("matches").alias("further"), F.max("count").alias(DEMAND))
-        texts = Lookup(hits, "text_key").join(texts.select("*", _text_key()))
-        blocks = F.coalesce(F.concat(blocks, "further"), blocks)
-    found = texts.withColumn("matches", first).withColumn("blocks", blocks)
-
-    merged = found.select(
-        "row",
-        F.col("blocks")[0]["n_words"].alias("n_words"),
-        F.sort_array(F.flatten("blocks.spans")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten("blocks.item_ids"))).alias("item_ids"),
-    )
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    size = F.length("text") + F.length(utf8("item_id")) + _ITEM_OVERHEAD_BYTES
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
+        found = texts.withColumn("matches", _matches(texts, _Windows(items.collect(), rule)))
+        found = found.select("row", "matches.*")
+    else:
+        found = _joined_matches(texts, items, rule)
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (100 * n_hit >= rule.min_hit_percent * F.col("n_words"))
-    counted = merged.withColumn("n_hit", in_steps(F.col("spans"), _covered))
+    counted = found.withColumn("n_hit", in_steps(F.col("spans"), _covered))
     return counted.withColumn("contaminated", contaminated)
 
 
-def _hits(texts: DataFrame, matches: Column) -> DataFrame:
-    """The `matches` of each distinct text that has any, and the `count` of its copies."""
-    found = texts.withColumn("matches", matches).where(F.size("matches.spans") > 0)
-    return found.groupBy(_text_key(), "matches").count()
+def _joined_matches(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each `row` with its `n_words`, `spans` and `item_ids`, without collecting the benchmark."""
+    windows = stage(_window_table(items, rule))
+    widths = [width for (width,) in windows.select("width").distinct().collect()]
+    every = (_placed_shingles(F.lit(width)) for width in widths or [rule.shingle_words])
+    uses = (
+        texts.select(_text_key(), computed_once(_word_array()).alias("words"))
+        .withColumn("placed", computed_once(F.concat(*every)))
+        .select("text_key", "words", F.inline("placed"))
+    )
+    hits = _hits(uses, _prefix_table(windows, uses), rule)
+    found = Lookup(hits, "text_key").join(texts.select("*", _text_key()))
+    return found.select(
+        "row",
+        F.size(_word_array()).cast("long").alias("n_words"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
+    )
+
+
+def _window_table(items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each distinct window's `words` and `item_ids`, its shingles' `width` and those `needed`."""
+    length = F.size("words")
+    starts = positions(length - F.least(length, F.lit(rule.window_words)) + 1)
+    cut = F.transform(starts, lambda start: F.slice("words", start + 1, rule.window_words))
+    return (
+        items.select("item_id", computed_once(_word_array()).alias("words"))
+        .where(length > 0)
+        .select("item_id", F.explode(cut).alias("words"))
+        .groupBy("words")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumn("width", F.least(length, F.lit(rule.shingle_words)))
+        .withColumn("needed", F.lit(rule.needed_shingles)[length - F.col("width") + 1])
+    )
+
+
+def _prefix_table(windows: DataFrame, uses: DataFrame) -> Lookup:
+    """Each `window` by the shingles of its prefix, but for those that no document has."""
+    shingles = windows.select("words", F.inline(_placed_shingles(F.col("width"))))
+    counts = _screened(uses.select("shingle"), shingles).groupBy("shingle").count()
+    entry = F.struct(F.coalesce("count", F.lit(0)).alias(DEMAND), "shingle", "position")
+    ranked = shingles.join(counts, "shingle", "left").groupBy("words")
+    ranked = ranked.agg(F.sort_array(F.collect_list(entry)).alias("rarest_first"))
+    prefix = F.slice("rarest_first", 1, F.size("rarest_first") - F.col("needed") + 1)
+    prefixes = windows.join(ranked, "words").select(*windows.columns, F.inline(prefix))
+    prefixes = prefixes.withColumnsRenamed({"words": "window", "position": "offset"})
+    return Lookup(prefixes.where(F.col(DEMAND) > 0), "shingle")
+
+
+def _hits(uses: DataFrame, prefixes: Lookup, rule: OverlapRule) -> DataFrame:
+    """The `spans` and `item_ids` of each distinct text that has any. Words decide, not hashes."""
+    lead = F.least("position", F.lit(rule.window_words - 1))
+    around = F.slice("words", F.col("position") - lead + 1, 2 * rule.window_words - 1)
+    likely = _screened(uses, prefixes.table)
+    likely = likely.select("text_key", "shingle", "position", around.alias("around"))
+    start, length = F.col("position") - F.col("offset"), F.size("window")
+
+    def recurs(at: Column) -> Column:
+        seen = F.slice("around", lead - F.col("offset") + at + 1, "width")
+        return seen == F.slice("window", at + 1, "width")
+
+    shared = F.when(start >= 0, F.size(F.filter(positions(length - F.col("width") + 1), recurs)))
+    fits = lead - F.col("offset") + length <= F.size("around")
+    span = F.struct(start.alias("start"), (start + length).alias("end"))
+    return (
+        prefixes.join(likely, "inner")
+        .where(fits & (shared >= F.col("needed")))
+        .groupBy("text_key", span.alias("span"), "item_ids")
+        .count()
+        .groupBy("text_key")
+        .agg(
+            in_steps(F.sort_array(F.collect_set("span")), _merged).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.max("count").alias(DEMAND),
+        )
+    )
+
+
+def _screened(uses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The uses whose `shingle` may be wanted. A bitmap of fixed size spares the rest a shuffle."""
+    slot = F.pmod(F.shiftright("shingle", 6), F.lit(_SCREEN_ROWS)).alias("slot")
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    screen = wanted.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    marked = uses.select("*", slot).join(F.broadcast(screen), "slot")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(uses.columns)
+
+
+def _word_array() -> Column:
+    """What `_words` gives for `text`, with a character for each byte."""
+    text = F.decode("text", "ISO-8859-1")
+    text = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(text, F.lit(r"[0-9a-z\x80-\xFF]+"), 0)
+
+
+def _placed_shingles(width: Column) -> Column:
+    """The `position` of each run of `width` of the `words`, and its hash as `shingle`."""
+
+    def placed(at: Column) -> Column:
+        shingle = F.xxhash64(F.slice("words", at + 1, width))
+        return F.struct(at.alias("position"), shingle.alias("shingle"))
+
+    return F.transform(positions(F.size("words") - width + 1), placed)
+
+
+def _merged(spans: Column) -> Column:
+    """Sorted ranges, with those that overlap or touch made one."""
+
+    def joined(reaches: Column) -> Column:
+        def opens(at: Column) -> Column:
+            return (at == 0) | (spans[at]["start"] > reaches[at])
+
+        def span(first: Column, following: Column) -> Column:
+            end = reaches[F.coalesce(following, F.size(spans))]
+            return F.struct(spans[first]["start"].alias("start"), end.alias("end"))
+
+        return in_steps(F.filter(positions(F.size(spans)), opens), lambda at: with_next(at, span))
+
+    return in_steps(running_greatest(spans["end"]), joined)
 
 
 def _text_key() -> Column:
@@ -135,21 +245,6 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(gains, F.lit(0).cast("long"), lambda n, gain: n + F.greatest(gain, F.lit(0)))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
-    size = F.length("text") + F.length(utf8("item_id")) + _ITEM_OVERHEAD_BYTES
-    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
-        yield items.collect()
-        return
-    numbered = stage(items.withColumn("number", F.monotonically_increasing_id()))
-    placed = with_preceding(
-        numbered.withColumn("all", F.col("number") >= 0), ["all"], ["number"], before=Total(size)
-    )
-    placed = stage(placed.withColumn("block", F.floor(F.col("before") / block_bytes)))
-    for (block,) in placed.select("block").distinct().collect():
-        yield placed.where(F.col("block") == block).select(items.columns).collect()
-
-
 def _matches(texts: DataFrame, windows: "_Windows") -> Column:
     frequencies = _corpus_frequencies(texts, windows.shingles)
     index = texts.sparkSession.sparkContext.broadcast(_PrefixIndex(windows, frequencies))
@@ -215,8 +310,7 @@ class _Windows:
         self.lengths = (self.words != _PADDING).sum(axis=1)
         self.widths = np.minimum(self.lengths, rule.shingle_words)
         self.sizes = self.lengths - self.widths + 1
-        shares = (size * rule.min_containment for size in range(rule.window_words + 1))
-        self.needed = np.array([max(math.ceil(round(share, 9)), 1) for share in shares])[self.sizes]
+        self.needed = np.array(rule.needed_shingles)[self.sizes]
 
         self.has_shingle = np.arange(self.sizes.max(initial=1)) < self.sizes[:, None]
         self.hashes = np.zeros(self.has_shingle.shape, np.uint64)
