@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows, shuffle_count
 from tests.measuring import rows_moved
 from tidelog.operators import broadcasts, counts, skew
 from tidelog.operators.lists import list_segments, whole_lists
-from tidelog.operators.running import Greatest, Latest, Total, with_preceding
+from tidelog.operators.running import Greatest, Latest, OrderedPass, Total, with_preceding
 
 
 def random_rows(count: int) -> list[tuple]:
@@ -74,6 +74,22 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, time):
     assert sliced.where((F.col("key") >= 0) & (F.col(skew.SLICE_COUNT) > 1)).isEmpty()
 
 
+@pytest.mark.parametrize("total", [12_000_000, 36_000_000])
+def test_tasks_stay_small_while_a_few_even_groups_grow(spark, total):
+    rows = spark.range(total).withColumn("key", F.col("id") % 16)
+    slicing = skew.plan_slices(rows, ["key"], ["id"])
+    tasks = slicing.assign(rows).groupBy(F.pmod(F.hash(*slicing.group), F.lit(slicing.tasks)))
+    assert tasks.count().agg(F.max("count")).first()[0] < 1_500_000
+
+
+def test_a_pass_that_sorts_more_often_cuts_smaller_groups(spark):
+    rows = spark.range(4_800_000).selectExpr("id", "id % 16 AS key", "1 AS a", "2 AS b", "3 AS c")
+    one = F.lit(1)
+    narrowed = {f"per_{name}": Total(one, per=(name,)) for name in "abc"}
+    assert not OrderedPass(rows, ["key"], ["id"], total=Total(one)).has_hot_groups
+    assert OrderedPass(rows, ["key"], ["id"], total=Total(one), **narrowed).has_hot_groups
+
+
 def lines_with_a_hot_word(spark):
     """30,000 lines of three words, and one line of 20,000."""
     return spark.range(30_001).selectExpr(

@@ -102,7 +102,8 @@ class OrderedPass:
     ):
         self._keys, self._order, self._measures = keys, order, measures
         self._planned = _with_inputs(rows, keys, measures)
-        self._slicing = plan_slices(self._planned, keys, order, sampler)
+        sorts = len({measure.per for measure in measures.values()}) or 1
+        self._slicing = plan_slices(self._planned, keys, order, sampler, sorts)
 
     @property
     def has_hot_groups(self) -> bool:

@@ -37,7 +37,10 @@ _SAMPLES_PER_SLICE = 16
 _TASKS_PER_CORE = 2
 _MIN_CORES = 8
 _MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 4_000_000
+
+# The rows that a task is planned to hold in all its sorts together, some 100 MB of events. Larger
+# inputs get more tasks. Groups that hash alike can bring one task to a few times as much.
+MAX_SORTED_ROWS = 500_000
 
 # About the most sampled rows, each a few numbers wide, that are collected to choose cuts from.
 _MAX_SAMPLES = 2_000_000
@@ -105,11 +108,16 @@ def with_cuts_reached(rows: DataFrame, name: str, cuts: str, place: Column, most
 
 
 def plan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sampler: Sampler | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sampler: Sampler | None = None,
+    sorts: int = 1,
 ) -> Slicing:
     """Choose a number of tasks for the rows, and where to cut hot groups. Others stay whole.
 
     The `order` columns must be of fixed width, and rows that are equal in them stay together.
+    A task holds a copy of its rows for each of its `sorts`, so more sorts make for smaller tasks.
     """
     spark = rows.sparkSession
     cores = max(core_count(spark), _MIN_CORES)
@@ -117,9 +125,9 @@ def plan_slices(
     if named_limit is None and _is_small_batch(rows):
         return Slicing(keys, order, cores)
     sampler = sampler or Sampler(rows.count(), lambda share: rows.sample(share, seed=0))
-    total = sampler.total
-    tasks = min(max(_TASKS_PER_CORE * cores, total // _MAX_TASK_ROWS), total // _MIN_TASK_ROWS + 2)
-    usual_limit = max(int(_HOT_SHARES * min(total / cores, _MAX_TASK_ROWS)), _MIN_HOT_ROWS)
+    total, task_rows = sampler.total, MAX_SORTED_ROWS // sorts
+    tasks = max(min(_TASKS_PER_CORE * cores, total // _MIN_TASK_ROWS + 2), total // task_rows + 1)
+    usual_limit = int(min(max(_HOT_SHARES * total / cores, _MIN_HOT_ROWS), _HOT_SHARES * task_rows))
     hot_rows = int(named_limit or usual_limit)
     if total <= hot_rows:
         return Slicing(keys, order, tasks)
