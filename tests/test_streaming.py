@@ -15,6 +15,7 @@ from tests.walkthrough import EVENTS, EXPECTED
 from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tidelog.jobs.change_logs import latest_value_table
 from tidelog.jobs.quarantine import read_quarantine
+from tidelog.operators import skew
 from tidelog.plans.dataset import Dataset
 from tidelog.plans.lookups.queries import live_state_lookup
 from tidelog.plans.words.queries import stream_word_count_closed
@@ -230,3 +231,16 @@ def test_live_answers_grow_into_the_final_ones(spark, awkward_data):
             expected.append((request_id, bool(found), None, max(found, default=None)))
     final = answers.where("batches_read = 3").select("request_id", "found", "word_count", "seen_ms")
     assert_same_rows(final, expected)
+
+
+def test_a_resumed_enrichment_spreads_large_partitions_over_small_tasks(spark, site, monkeypatch):
+    monkeypatch.setattr(skew, "_SMALL_BATCH_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_SORTED_ROWS", 800)
+    events = [Record(n % 4, n, n, f"b{n % 200}", document(f"d{n % 1000}")) for n in range(8_000)]
+    site.run(history.start_enrichment, events[:4_000])
+    site.run(history.start_enrichment, events[4_000:])
+    expected = [(n % 4, n, n // 1000, n // 200, max(n - 1000, 0)) for n in range(8_000)]
+    assert_same_rows(site.enriched(), expected)
+
+    files = history.enriched_log(spark, site.output).read().groupBy("_metadata.file_path").count()
+    assert files.where("count > 600").isEmpty()
