@@ -141,6 +141,23 @@ def test_a_late_line_scans_no_other_counts(spark, site, monkeypatch):
     assert ("[w0@0/60000] 2", 1) in words.count_updates(spark, site.output).read([1]).collect()
 
 
+def test_lists_store_and_shuffle_each_occurrence_once(spark, site, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 20_000)
+    with rows_moved(spark) as moved:
+        site.run(words.start_word_lists, [line(n, n * 100, "a b c d") for n in range(10_000)])
+    assert max(moved["written"], moved["shuffled"]) < 1.1 * 40_000
+    with rows_moved(spark) as moved:
+        site.run(words.start_word_lists, [line(10_000, HOUR_MS, "a")])
+    assert max(moved.values()) < 100
+    with rows_moved(spark) as moved:
+        site.run(words.start_word_lists, [line(0, 50, "a a", partition=1)])
+    assert moved["shuffled"] < 700
+
+    items = ",".join(["0:0", "1:0", "1:0", *(f"0:{n}" for n in range(1, 600))])
+    first = words.last_published_lists(spark, site.output).where("word = 'a' AND window_start = 0")
+    assert_same_rows(first, [("a", 0, 602, items)])
+
+
 def test_state_in_the_store_survives_failed_and_repeated_batches(site, monkeypatch):
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     site.run(history.start_enrichment, EVENTS[:2])

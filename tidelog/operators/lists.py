@@ -19,8 +19,9 @@ def list_segments(
     """
     slicing = plan_slices(rows, keys, order)
     return (
-        slicing.assign(rows.withColumn("_item", item))
+        slicing.assign(rows)
         .repartition(slicing.tasks, *slicing.group)
+        .withColumn("_item", item)
         .groupBy(*keys, SLICE)
         .agg(F.count("*").alias("item_count"), _joined("_item", order).alias("items"))
         .withColumnRenamed(SLICE, "segment")

@@ -1,20 +1,24 @@
 """Tables of counts and of list items that batches add to."""
 
 from contextlib import nullcontext
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidelog.columns import TIME_ORDER
 from tidelog.execution import cached
 from tidelog.functions.times import DAY_MS, window_start
-from tidelog.operators.broadcasts import broadcast_if_small
-from tidelog.operators.counts import every_step
-from tidelog.operators.running import Total, with_preceding
+from tidelog.operators.broadcasts import broadcast_if_small, narrow_to_keys
 from tidelog.state.clock import PartitionClock
 from tidelog.storage.batches import BATCH
-from tidelog.storage.tables import COMPACT_EVERY, PartitionedTable, StateTable
+from tidelog.storage.scratch import stage
+from tidelog.storage.tables import COMPACT_EVERY, KeyedTable, PartitionedTable, StateTable
+
+# Up to this many windows are named in a filter that lets a scan skip the others. More than that
+# are covered by one range.
+MAX_FILTER_WINDOWS = 64
 
 
 class CountTable(StateTable):
@@ -42,7 +46,7 @@ class CountTable(StateTable):
         return self.changed_in([batch])
 
 
-class WindowedTable(StateTable):
+class WindowedTable(KeyedTable):
     """A table whose keys include `window_start`.
 
     No window is ever forgotten, so a partition that lags by days still adds to the right rows. The
@@ -91,30 +95,39 @@ class OpenWindowCounts(CountTable):
         return self._clock.unexpired(counts, before=batch + 1)
 
 
-class OccurrenceLists:
+class OccurrenceLists(WindowedTable):
     """The occurrences of each word in each window.
 
-    Each is a row of its own, numbered within its list, so a long list is spread over all tasks.
+    Each is a row of its own, so a long list is spread over all tasks. Rows are only ever added, so
+    they are stored as they come, without a shuffle, and reads have nothing to merge.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
-            "word string, window_start bigint, number bigint, event_ms bigint, "
+            "word string, window_start bigint, event_ms bigint, "
             "log_partition bigint, log_offset bigint, word_pos int"
         )
-        self._lengths = WindowCountTable(spark, f"{path}/lengths", "word string")
-        self._items = WindowedTable(spark, f"{path}/items", schema, [*self._lengths.keys, "number"])
+        super().__init__(spark, f"{path}/items", schema, ["word", "window_start"])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._stored(before).drop(BATCH)
 
     def extend(self, occurrences: DataFrame, batch: int) -> DataFrame:
-        """Add a batch's cached occurrences, and return all those of the lists that grew."""
-        keys = self._lengths.keys
-        grown = self._lengths.add(occurrences.groupBy(keys).count(), batch)
-        lengths = grown.select(*keys, F.col("previous_count").alias("value")).where("value > 0")
-        from_zero = lengths.select(*keys, F.lit(0), "value").toDF(*keys, "previous_count", "count")
-        wanted = every_step(from_zero).withColumnRenamed("count", "number")
-        earlier = self._items.read_for(wanted, before=batch).join(lengths, keys, "left_semi")
-
-        before = Total(F.lit(1), start=lengths)
-        numbered = with_preceding(occurrences, keys, [*TIME_ORDER, "word_pos"], number=before)
-        self._items.upsert(numbered.withColumn("number", F.col("number") + 1), batch)
-        return earlier.drop("number").unionByName(occurrences)
+        """Add a batch's occurrences, and return all those of the lists that grew, from files."""
+        self.upsert(occurrences, batch)
+        added, stored = self.changed_in([batch]), self.read(before=batch)
+        windows = stored.where(_in_windows_of(added)).agg(F.max("window_start"))
+        if (newest := windows.first()[0]) is None:
+            return added
+        continued = stage(added.where(F.col("window_start") <= newest).select(self.keys).distinct())
+        earlier = narrow_to_keys(stored.where(_in_windows_of(continued)), continued)
+        return stage(earlier).unionByName(added)
+
+
+def _in_windows_of(rows: DataFrame) -> Column:
+    """A filter for a scan that holds for at least the rows' values of `window_start`."""
+    start = F.col("window_start")
+    few = rows.select(start).distinct().limit(MAX_FILTER_WINDOWS + 1).collect()
+    if len(few) <= MAX_FILTER_WINDOWS:
+        return reduce(or_, (start == row.window_start for row in few), F.lit(False))
+    return start.between(*rows.agg(F.min(start), F.max(start)).first())

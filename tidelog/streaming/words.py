@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION, TIME_ORDER
-from tidelog.execution import Step, cached
+from tidelog.execution import Step
 from tidelog.functions.text import has_words
 from tidelog.functions.times import MINUTE_MS, watermark_shift
 from tidelog.jobs.words import word_count_table
@@ -173,11 +173,8 @@ def start_word_lists(
 
     def extend(lines: DataFrame, batch: int) -> None:
         order, item = [*TIME_ORDER, "word_pos"], F.concat_ws(":", *POSITION)
-        with (
-            cached(counts.tokenize(lines).select(*_WORD_WINDOW, *order), fill=False) as tokens,
-            cached(stored.extend(tokens, batch), fill=False) as whole,
-        ):
-            published.append(lists.list_segments(whole, _WORD_WINDOW, order, item), batch)
+        whole = stored.extend(counts.tokenize(lines), batch)
+        published.append(lists.list_segments(whole, _WORD_WINDOW, order, item), batch)
 
     return _start_within_grace(job, source, window_ms, grace_ms, extend)
 
