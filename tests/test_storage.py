@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import Record, append_records, document
 from tests.comparing import assert_same_rows, shuffle_count
 from tests.failing import failing_once
+from tests.measuring import rows_moved
 from tidelog.functions.times import DAY_MS
 from tidelog.jobs import change_logs, words
 from tidelog.operators import broadcasts
@@ -100,6 +101,26 @@ def test_counts_survive_repeats_and_compactions(spark, tmp_path, monkeypatch, br
         assert rewritten == {f"part={day * DAY_MS}" for day in days}
 
 
+def test_a_backlog_stays_out_of_the_store_until_batches_get_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 20_000)
+    table = WindowCountTable(spark, str(tmp_path), "key string")
+
+    def add(first, end, batch):
+        columns = ("md5(string(id)) AS key", "id div 1000 AS window_start", "1L AS count")
+        with rows_moved(spark) as moved:
+            changed = table.add(spark.range(first, end).selectExpr(*columns), batch)
+        return moved, changed.groupBy("previous_count", "count").agg(F.count("*"))
+
+    add(0, 60_000, batch=0)
+    moved, rises = add(59_000, 120_000, batch=1)
+    assert moved["written"] < 1.1 * 61_000 and moved["shuffled"] < 3_000
+    assert_same_rows(rises, [(1, 2, 1_000), (0, 1, 60_000)])
+    for batch in (2, 3):
+        moved, rises = add(59_500, 59_501, batch)
+        assert_same_rows(rises, [(batch, batch + 1, 1)])
+    assert max(moved.values()) < 100
+
+
 def test_a_few_changes_are_merged_without_shuffling_the_base(spark, tmp_path):
     schema = "key string, amount bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=2)

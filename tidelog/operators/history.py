@@ -21,6 +21,9 @@ HISTORY_INPUT = (*TIME_ORDER, "record_key", "device_id", "history")
 # What enrichment reads of an event. It replaces the document's timestamp and meta unseen.
 ENRICHMENT_INPUT = (*ENVELOPE, "event_ms", "device_id", "device_action", "payload_count", "history")
 
+# What an enriched document holds in its `history`.
+HISTORY_FIELDS = ("device_count", "block_count", "last_seen_ms", "window_start")
+
 NEVER_EXPIRE = 2**62
 
 
@@ -211,10 +214,9 @@ def as_enriched_documents(
     history: DataFrame, extra_labels: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stamped documents that hold the history columns in `history` and their source in `meta`."""
-    fields = ("device_count", "block_count", "last_seen_ms", "window_start")
     return (
         stamp(history, extra_labels=extra_labels)
-        .withColumn("history", history_with(**{name: F.col(name) for name in fields}))
+        .withColumn("history", history_with(**{name: F.col(name) for name in HISTORY_FIELDS}))
         .select(*ENVELOPE, *DOCUMENT)
     )
 

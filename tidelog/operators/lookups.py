@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION, TIME_ORDER
 from tidelog.functions.times import MINUTE_MS, window_number
-from tidelog.operators.broadcasts import collect_if_small
+from tidelog.operators.broadcasts import MAX_BROADCAST_KEYS
 from tidelog.operators.joins import asof_join
 from tidelog.operators.running import Latest
 from tidelog.operators.skew import lookup_join
@@ -89,8 +89,8 @@ def requested_events(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _requested(rows: DataFrame, key: str, requests: DataFrame) -> DataFrame:
     """Leave out keys that nobody asked for, if few enough were asked for to do so at the scan."""
-    hashes = collect_if_small(requests.select(F.xxhash64("lookup_key").alias("_hash")).distinct())
-    if hashes is None:
+    hashes = requests.select(F.xxhash64("lookup_key").alias("_hash")).distinct()
+    if hashes.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 

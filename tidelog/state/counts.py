@@ -14,7 +14,13 @@ from tidelog.operators.broadcasts import broadcast_if_small, narrow_to_keys
 from tidelog.state.clock import PartitionClock
 from tidelog.storage.batches import BATCH
 from tidelog.storage.scratch import stage
-from tidelog.storage.tables import COMPACT_EVERY, KeyedTable, PartitionedTable, StateTable
+from tidelog.storage.tables import (
+    COMPACT_EVERY,
+    KeyedTable,
+    PartitionedTable,
+    StateTable,
+    is_small_table,
+)
 
 # Up to this many windows are named in a filter that lets a scan skip the others. More than that
 # are covered by one range.
@@ -31,20 +37,26 @@ class CountTable(StateTable):
         super().__init__(spark, path, schema, StructType.fromDDL(key_schema).names, compact_every)
 
     def add(self, counts: DataFrame, batch: int) -> DataFrame:
-        """Add a batch's `count` per key, and return the rows that changed."""
-        previous = F.coalesce(F.max_by("count", BATCH), F.lit(0))
-        # Only a lookup in a large table reads the counts a second time.
-        with nullcontext() if self._is_small(before=batch) else cached(counts, fill=False):
-            changed = (
-                self._stored_for(counts, before=batch)
-                .unionByName(counts.withColumnRenamed("count", "added"), allowMissingColumns=True)
-                .groupBy(self.keys)
-                .agg(previous.alias("previous_count"), (previous + F.sum("added")).alias("count"))
-                .where(F.col("count").isNotNull())
-            )
-            self.upsert(changed, batch)
+        """Add a batch's `count`, one row per key, and return the rows that changed."""
+        if self._can_ask_store(before=batch):
+            with cached(counts, fill=False):
+                self.upsert(self._added_to(self._ask_store(counts), counts), batch)
+        else:
+            self.upsert(self._added_by_scan(counts, batch), batch)
         return self.changed_in([batch])
 
+    def _added_by_scan(self, counts: DataFrame, batch: int) -> DataFrame:
+        return self._added_to(self._stored(before=batch), counts)
+
+    def _added_to(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
+        previous = F.coalesce(F.max_by("count", BATCH), F.lit(0))
+        return (
+            stored.unionByName(counts.withColumnRenamed("count", "added"), allowMissingColumns=True)
+            .groupBy(self.keys)
+            .agg(previous.alias("previous_count"), (previous + F.sum("added")).alias("count"))
+            .where(F.col("count").isNotNull())
+        )
+
 
 class WindowedTable(KeyedTable):
     """A table whose keys include `window_start`.
@@ -73,6 +85,17 @@ class WindowCountTable(CountTable, WindowedTable):
     ):
         super().__init__(spark, path, f"{key_schema}, window_start bigint", compact_every)
 
+    def _added_by_scan(self, counts: DataFrame, batch: int) -> DataFrame:
+        """Windows beyond the stored ones start from zero. Only the others' keys are merged."""
+        if is_small_table(self._size(before=batch)):
+            return super()._added_by_scan(counts, batch)
+        stored, start = self._stored(before=batch), F.col("window_start")
+        newest = F.lit(stored.agg(F.max(start)).first()[0])
+        is_new = F.coalesce(start > newest, F.lit(False))
+        continued = stage(counts.where(~is_new))
+        merged = self._added_to(narrow_to_keys(stored, continued.select(self.keys)), continued)
+        return merged.unionByName(counts.where(is_new).withColumn("previous_count", F.lit(0)))
+
 
 class OpenWindowCounts(CountTable):
     """Counts per block, partition and window.

@@ -27,6 +27,11 @@ _MAX_PENDING_BATCHES = 1_000
 # Up to this size, reading a table whole costs less than working out which rows a batch needs.
 SMALL_TABLE_BYTES = 4 << 20
 
+# A batch that changes this share of a table, and at least this many bytes, is part of a backlog.
+# For such batches a scan of the table costs far less than passing every key through the store.
+_BACKLOG_SHARE = 0.05
+BACKLOG_BYTES = 1 << 20
+
 
 def is_small_table(size: int) -> bool:
     """Whether a batch may as well read all of a table of this many bytes."""
@@ -177,6 +182,9 @@ class StateTable(KeyedTable):
 
     While it is small they read all of it. From then on its changes also go to Spark's state store,
     which answers the lookups, so that a batch's cost follows the batch and not the table.
+
+    A backlog's batches leave the store alone and scan the table, which is at most a fixed multiple
+    of what they change. The first smaller batch scans it once more and brings the store up to date.
     """
 
     # Whether compaction drops rows. If so, the state store starts afresh from each new base.
@@ -196,9 +204,11 @@ class StateTable(KeyedTable):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         super().upsert(rows, batch)
+        size, changed = self._size(before=batch + 1), self._changes.folders.size(batch)
+        if is_small_table(size) or changed >= max(BACKLOG_BYTES, _BACKLOG_SHARE * size):
+            return
         # Small changes travel with the next lookup, which saves a turn of the store's query.
-        is_bulk = not is_small_table(self._changes.folders.size(batch))
-        if is_bulk or (self._base.folders.has(batch) and not self._is_small(before=batch + 1)):
+        if self._base.folders.has(batch) or self._is_store_behind(before=batch + 1):
             self._exchange(before=batch + 1)
 
     def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -206,31 +216,51 @@ class StateTable(KeyedTable):
 
         Only the table's own job may ask.
         """
-        stored = self._stored_for(wanted, before)
-        # In one partition, a small table's changes are merged without a shuffle.
-        return self._newest(stored.coalesce(1) if self._is_small(before) else stored)
-
-    def _stored_for(self, wanted: DataFrame, before: int | None) -> DataFrame:
-        upcoming = self._changes.last_batch() + 1
-        if self._is_small(before):
-            return self._stored(before)
-        if before is not None and before < upcoming:
-            # This batch is being repeated, and the store may hold its changes already.
-            return stage(narrow_to_keys(self._stored(before), wanted.select(self.keys)))
-        return self._exchange(upcoming, wanted).withColumn(BATCH, F.lit(upcoming - 1))
-
-    def _is_small(self, before: int | None) -> bool:
+        if is_small_table(self._size(before)):
+            # In one partition, a small table's changes are merged without a shuffle.
+            return self._newest(self._stored(before).coalesce(1))
+        if self._can_ask_store(before):
+            return self._newest(self._ask_store(wanted))
+        return stage(self._newest(narrow_to_keys(self._stored(before), wanted.select(self.keys))))
+
+    def _size(self, before: int | None) -> int:
         compacted, pending = self._batches(before)
         base = self._base.size(compacted) if compacted >= 0 else 0
-        return is_small_table(base + sum(map(self._changes.folders.size, pending)))
+        return base + sum(map(self._changes.folders.size, pending))
+
+    def _can_ask_store(self, before: int | None) -> bool:
+        upcoming = self._changes.last_batch() + 1
+        # If a batch is being repeated, the store may hold its changes already.
+        if is_small_table(self._size(before)) or (before is not None and before < upcoming):
+            return False
+        return not self._is_store_behind(upcoming)
+
+    def _ask_store(self, wanted: DataFrame) -> DataFrame:
+        last = self._changes.last_batch()
+        return self._exchange(last + 1, wanted).withColumn(BATCH, F.lit(last))
+
+    def _is_store_behind(self, before: int) -> bool:
+        """Whether the store lacks more changes than should travel with a lookup."""
+        unsent = self._unsent(self._store(before), before)
+        return unsent is None or not is_small_table(sum(map(self._changes.folders.size, unsent)))
 
     def _exchange(self, before: int, wanted: DataFrame | None = None) -> DataFrame:
         """Bring the state store up to date, and look up keys in it."""
-        generation = self._base.folders.last(before) + 1 if self.releases_rows else 0
-        self._stores.mark(generation)
-        store = KeyedState(self._spark, self._stores.path(generation), self._schema, self.keys)
+        self._stores.mark(self._generation(before))
+        store = self._store(before)
+        unsent = self._unsent(store, before)
+        rows = self._stored(before) if unsent is None else self._changes.read(unsent)
+        return store.exchange(rows, before - 1, wanted)
+
+    def _generation(self, before: int) -> int:
+        return self._base.folders.last(before) + 1 if self.releases_rows else 0
+
+    def _store(self, before: int) -> KeyedState:
+        path = self._stores.path(self._generation(before))
+        return KeyedState(self._spark, path, self._schema, self.keys)
+
+    def _unsent(self, store: KeyedState, before: int) -> list[int] | None:
+        """The batches whose changes the store lacks, or None if it needs the whole table."""
         sent = store.sent_through()
         unsent = [batch for batch in self._changes.folders.numbers(before) if batch > sent]
-        can_catch_up = sent >= 0 and len(unsent) == before - 1 - sent
-        rows = self._changes.read(unsent) if can_catch_up else self._stored(before)
-        return store.exchange(rows, before - 1, wanted)
+        return unsent if sent >= 0 and len(unsent) == before - 1 - sent else None

@@ -12,7 +12,12 @@ from tidelog.jobs.history import ENRICHED_SCHEMA, check_for_enrichment
 from tidelog.operators.alerts import BURST_ALERT_SCHEMA, burst_alerts
 from tidelog.operators.documents import encode_documents
 from tidelog.operators.exports import LINES_SCHEMA, as_event_lines
-from tidelog.operators.history import CounterWindows, as_enriched_documents
+from tidelog.operators.history import (
+    ENRICHMENT_INPUT,
+    HISTORY_FIELDS,
+    CounterWindows,
+    as_enriched_documents,
+)
 from tidelog.operators.latest import last_arrived
 from tidelog.operators.validation import partition_stops
 from tidelog.sources.logs import LOG_SCHEMA
@@ -117,11 +122,13 @@ def start_fan_out(
     log, table = enriched_log(spark, output), last_event_table(spark, output)
 
     def publish(history: DataFrame, batch: int) -> None:
-        with cached(as_enriched_documents(history)) as documents:
+        # A document's lineage is larger than all the rest of it, so it is built after the cache.
+        with cached(history.select(*ENRICHMENT_INPUT, *HISTORY_FIELDS)) as events:
+            latest = last_arrived(events, "device_id")
             run_together(
                 spark,
-                lambda: log.append(encode_documents(documents), batch),
-                lambda: table.upsert(last_arrived(documents, "device_id"), batch),
+                lambda: log.append(encode_documents(as_enriched_documents(events)), batch),
+                lambda: table.upsert(as_enriched_documents(latest), batch),
             )
 
     return job.start(check_for_enrichment(job.read(source)), _enriching(job, windows, publish))
