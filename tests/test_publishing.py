@@ -6,15 +6,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import Record, append_records, awkward_tables, document
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, shuffle_count
 from tests.failing import failing_once
 from tests.sites import line
 from tidelog import cli
 from tidelog.functions.times import DAY_MS
 from tidelog.jobs import corrections
 from tidelog.jobs.words import export_total_lines
+from tidelog.operators import broadcasts
 from tidelog.operators.stamping import lineage
 from tidelog.plans.dataset import Dataset
 from tidelog.plans.health.queries import stream_log_archive
@@ -124,3 +126,33 @@ def test_the_corrected_table_is_the_history_of_the_whole_log(spark, awkward_data
         corrections.correct_history(spark, data.path("device_log"), output, until=until)
     table = corrections.history_table(spark, output).read().drop("was_seen")
     assert_matches_sql(table, "device_history_global", awkward_data)
+
+
+def stored_and_new_events(spark):
+    """90,000 stored events, a third of them of one device, and a new one of that device."""
+    stored = spark.range(90_000).selectExpr(
+        "0L AS log_partition",
+        "id AS log_offset",
+        "if(id % 3 = 0, 'busy', string(id)) AS device_id",
+        "'A' AS record_key",
+        "id div 30 AS window_start",
+    )
+    return stored, stored.where("log_offset = 0")
+
+
+def test_rows_to_correct_are_found_once_each_without_a_shuffle(spark):
+    neighbours = corrections._neighbours(*stored_and_new_events(spark))
+    assert shuffle_count(neighbours) == 0
+    expected = [(n,) for n in range(90_000) if n < 30 or n % 3 == 0]
+    assert_same_rows(neighbours.select("log_offset"), expected)
+
+
+def test_a_busy_devices_rows_to_correct_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_KEYS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    neighbours = corrections._neighbours(*stored_and_new_events(session))
+    sizes = [size for _, size in neighbours.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_020 and max(sizes) < 15_000

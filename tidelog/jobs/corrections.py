@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.columns import POSITION
 from tidelog.functions.times import MINUTE_MS, window_start
 from tidelog.jobs.increments import run_increment
-from tidelog.operators.broadcasts import narrow_to_keys
+from tidelog.operators.broadcasts import narrow_to_keys, without_keys
 from tidelog.operators.history import HISTORY_INPUT, with_global_history
 from tidelog.operators.stamping import own_last_seen
 from tidelog.operators.validation import check_events, slim
@@ -71,11 +71,8 @@ def _changed_rows(stored: DataFrame, events: DataFrame, window_ms: int) -> DataF
         window_start(window_ms).alias("window_start"),
         own_last_seen().alias("previous_last_seen_ms"),
     )
-    neighbours = (
-        narrow_to_keys(stored, new.select("device_id"))
-        .unionByName(narrow_to_keys(stored, new.select("record_key", "window_start")))
-        .distinct()
-        .withColumnsRenamed({name: f"previous_{name}" for name in _CORRECTED})
+    neighbours = _neighbours(stored, new).withColumnsRenamed(
+        {name: f"previous_{name}" for name in _CORRECTED}
     )
     together = stage(new.unionByName(neighbours, allowMissingColumns=True))
     fallback = F.struct(F.col("previous_last_seen_ms").alias("last_seen_ms"))
@@ -94,3 +91,14 @@ def _changed_rows(stored: DataFrame, events: DataFrame, window_ms: int) -> DataF
     )
     before = F.struct(*(F.col(f"previous_{name}").alias(name) for name in _CORRECTED))
     return repaired.where(before != F.struct(*_CORRECTED))
+
+
+def _neighbours(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """At least the stored rows that share a device, or a block and window, with a new event.
+
+    The two parts have no row in common, so no task has to remember its rows to drop repeats.
+    """
+    devices = new.select("device_id")
+    of_devices = narrow_to_keys(stored, devices, POSITION)
+    of_blocks = stage(narrow_to_keys(stored, new.select("record_key", "window_start"), POSITION))
+    return of_devices.unionByName(without_keys(of_blocks, devices, POSITION))

@@ -1,8 +1,12 @@
 """Broadcasts behind a check of their size. Beyond it, the same joins run as shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.skew import lookup_join
+
 # The most rows, each a few numbers wide, that are collected.
 MAX_SMALL_ROWS = 200_000
 
@@ -22,12 +26,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table if local is None else F.broadcast(local)
 
 
-def narrow_to_keys(table: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow_to_keys(table: DataFrame, wanted: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """At least those rows of a large table that agree with a row of `wanted` in all its columns.
 
-    If few enough are wanted, the others are left out at the scan and never shuffled.
+    If few enough are wanted, the others are left out at the scan and never shuffled. Otherwise a
+    key with many rows in the table is cut along `spread_by`, as in `lookup_join`.
     """
-    key_hash = F.xxhash64(*wanted.columns)
-    hashes = wanted.select(key_hash.alias("_wanted"))
-    hashes = F.broadcast(hashes) if wanted.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
-    return table.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    return _join_by_hash(table, wanted, spread_by, "left_semi")
+
+
+def without_keys(table: DataFrame, wanted: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Exactly the rows that `narrow_to_keys` leaves out."""
+    return _join_by_hash(table, wanted, spread_by, "left_anti")
+
+
+def _join_by_hash(
+    table: DataFrame, wanted: DataFrame, spread_by: Sequence[str], how: str
+) -> DataFrame:
+    key_hash = F.xxhash64(*wanted.columns).alias("_wanted")
+    rows, hashes = table.select("*", key_hash), wanted.select(key_hash)
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        joined = rows.join(F.broadcast(hashes), "_wanted", how)
+    elif spread_by:
+        joined = lookup_join(rows, hashes.distinct(), ["_wanted"], spread_by, how)
+    else:
+        joined = rows.join(hashes.distinct(), "_wanted", how)
+    return joined.select(table.columns)
