@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Past this many, Spark forgets stages, even some that `rows_moved` has yet to read.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(map=_FOR_TINY_JOBS)
