@@ -1,7 +1,7 @@
-"""Counting the rows that Spark's tasks read, shuffle and write."""
+"""Counting the rows that Spark's tasks read, shuffle and write, and the memory that they hold."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -19,3 +19,14 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         moved["read"] += stage.inputRecords()
         moved["shuffled"] += stage.shuffleWriteRecords()
         moved["written"] += stage.outputRecords()
+
+
+def bytes_held(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The memory for sorts and hash tables that the action took in stages that write files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    stages = map(context.statusStore().lastStageAttempt, numbers)
+    return sum(stage.peakExecutionMemory() for stage in stages if stage.outputRecords())

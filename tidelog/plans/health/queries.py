@@ -9,7 +9,7 @@ from tidelog.reports import health as reports
 from tidelog.sources.logs import scan_log
 from tidelog.streaming import archive
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import RunningJob
+from tidelog.streaming.runner import Pace, RunningJob
 
 _LOGS = ("device_log", "text_log", "last_seen_log")
 
@@ -25,9 +25,10 @@ def stream_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verified manifest of an archive that a stream has filled from all three logs."""
     data = Dataset(spark, data_dir)
 
-    def start(session: SparkSession, *locations: str) -> RunningJob:
+    def start(session: SparkSession, *locations: str, pace: Pace) -> RunningJob:
         *sources, output, progress = locations
-        return archive.start_archiving(session, dict(zip(_LOGS, sources)), output, progress)
+        named = dict(zip(_LOGS, sources))
+        return archive.start_archiving(session, named, output, progress, pace=pace)
 
     output = Replay.by_offset(*(scan_log(spark, data.path(name)) for name in _LOGS)).run(start)
     archive.verify_archive(spark, output)

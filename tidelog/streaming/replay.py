@@ -1,24 +1,27 @@
 """Feeding stored logs to streaming jobs, one batch after another."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.columns import POSITION
-from tidelog.execution import core_count
+from tidelog.execution import core_count, run_together
 from tidelog.session import job_session
 from tidelog.sources.offsets import records_before, records_from
 from tidelog.storage.folders import Folder
 from tidelog.storage.scratch import scratch_folder
-from tidelog.streaming.runner import RunningJob
+from tidelog.streaming.runner import Pace, RunningJob
 
 BATCHES = 3
 
 _DELIVERY = "delivery"
 _SAMPLES_PER_BATCH = 100
 
+# A delivery's files overlap in offsets, so a job that took only some would read out of order.
+_WHOLE_DELIVERIES = {"maxFilesPerTrigger": str(2**31 - 1)}
+
 
 class Replay:
     """Stored logs cut into batches, with source folders that receive them one at a time.
@@ -37,7 +40,8 @@ class Replay:
         self.progress = f"{self._root.path}/progress"
         self.sources = [f"{self._root.path}/source-{index}" for index in range(len(logs))]
         for log, source in zip(logs, self.sources):
-            log.write.partitionBy(_DELIVERY).parquet(f"{source}-waiting")
+            # One write partitioned by delivery would sort, and so hold, all of each task's records.
+            run_together(spark, *(partial(_set_aside, log, source, n) for n in range(batches)))
             Folder(self._spark, source).create()
 
     @classmethod
@@ -61,14 +65,20 @@ class Replay:
         """Move one batch after another into the source folders, yielding its number."""
         for batch in range(self._batches):
             for source in self.sources:
-                waiting = Folder(self._spark, f"{source}-waiting/{_DELIVERY}={batch}")
+                waiting = Folder(self._spark, _waiting_path(source, batch))
                 if waiting.exists():
                     waiting.move_to(Folder(self._spark, f"{source}/{batch}"))
             yield batch
 
-    def start(self, job: Callable[..., RunningJob], **settings: object) -> RunningJob:
-        """Call a job's `start_` function with the folders of this replay."""
-        return job(self._spark, *self.sources, self.output, self.progress, **settings)
+    def start(
+        self, job: Callable[..., RunningJob], *, pace: Pace = Pace(), **settings: object
+    ) -> RunningJob:
+        """Call a job's `start_` function with the folders of this replay.
+
+        Unless `pace` has source options of its own, the job never splits a delivery.
+        """
+        pace = Pace(pace.interval, pace.source_options or _WHOLE_DELIVERIES)
+        return job(self._spark, *self.sources, self.output, self.progress, pace=pace, **settings)
 
     def runs(self, job: Callable[..., RunningJob], **settings: object) -> Iterator[int]:
         """After each delivery, start the job from its saved progress and let it finish."""
@@ -82,6 +92,17 @@ class Replay:
         return self.output
 
 
+def _waiting_path(source: str, batch: int) -> str:
+    return f"{source}-waiting/{batch}"
+
+
+def _set_aside(log: DataFrame, source: str, batch: int) -> None:
+    """Store a batch's records until their delivery. An empty file would count as a batch."""
+    records = log.where(F.col(_DELIVERY) == batch).drop(_DELIVERY)
+    if not records.isEmpty():
+        records.write.parquet(_waiting_path(source, batch))
+
+
 def _cut(logs: Sequence[DataFrame], expression: str, batches: int) -> list[DataFrame]:
     """Number the batches by ranges of an expression, cut where a repeatable sample divides."""
     value, lot = F.expr(expression), F.xxhash64(*POSITION)
