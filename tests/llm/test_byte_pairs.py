@@ -7,6 +7,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +55,12 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, ids_of, parts):
     assert vocabulary.encode(text.encode()).tolist() == ids_of(text)
 
 
+def test_every_letter_and_number_is_split_off_as_the_library_does(vocabulary, ids_of):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = (f"{character}'ll {character}'ll" for character in characters)
+    assert not [text for text in texts if vocabulary.encode(text.encode()).tolist() != ids_of(text)]
+
+
 def test_the_longest_match_is_given_up_where_merges_would_not_reach_it():
     ranks = BYTES | {b"bc": 256, b"ab": 257}
     assert Vocabulary(ranks).encode(b"abc").tolist() == [ord("a"), 256]

@@ -7,6 +7,7 @@ match is tried twice, and the time is linear in the text for a given vocabulary.
 """
 
 import base64
+import re
 from array import array
 from functools import cached_property
 from pathlib import Path
@@ -24,6 +25,23 @@ from tidelog.llm.workers import per_slice, per_value, utf8
 # The pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers added after Unicode 16. To tiktoken they are unassigned, while `regex` may
+# know them, so they are masked with a code point that will never be assigned.
+_RECENT_CHARACTER = re.compile(
+    r"[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    r"\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    r"\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f]"
+)
+_UNASSIGNED = "\uffff"
+
 # Together these take about 160 MB of each worker.
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_PIECES = 40_000
@@ -70,13 +88,19 @@ class Vocabulary:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _RECENT_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        masked = _RECENT_CHARACTER.sub(_UNASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, text: bytes) -> bytes:
-        pieces = self._pattern.findall(text.decode(errors="replace"))
+        pieces = self._split(text.decode(errors="replace"))
         return b"".join(map(self._pieces.__getitem__, pieces))
 
     def _encode_word(self, word: bytes) -> bytes | None:
         """The ids of a space and the word after it, or None if the space starts no piece."""
-        first, *others = self._pattern.findall(" " + word.decode(errors="replace"))
+        first, *others = self._split(" " + word.decode(errors="replace"))
         if first.isspace():
             return None
         if not others:
